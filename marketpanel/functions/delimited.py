@@ -12,6 +12,8 @@ import zlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketpanel.session import task_function
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -47,14 +49,17 @@ def cell_under(header: Column, cells: Column, name: Column | str) -> Column:
     return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
 
 
-def gunzip(content: Column) -> Column:
-    """Gzipped UTF-8 as text, or null unless it decompresses and decodes completely."""
+@task_function
+def _inflate(data: bytes | None) -> str | None:
+    try:
+        return None if data is None else gzip.decompress(data).decode("utf-8")
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        return None
 
-    # Nested, so that it is shipped by value and executors don't need this package installed.
-    def inflate(data):
-        try:
-            return None if data is None else gzip.decompress(data).decode("utf-8")
-        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-            return None
 
-    return F.udf(inflate, "string", useArrow=True)(content)
+def gunzip(content: Column) -> Column:
+    """Gzipped UTF-8 as text, or null unless it decompresses and decodes completely.
+
+    Spark has no function for this, so it is the one step of decoding in Python: one call per file.
+    """
+    return F.udf(_inflate, "string", useArrow=True)(content)

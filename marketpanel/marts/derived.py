@@ -75,11 +75,17 @@ def rent_burden(
     )
 
 
+def with_short_growth(monthly: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """The base mart's rows that have permits, labor force or rent, with their growth added."""
+    reported = require_any(monthly, [PERMITS, LABOR_FORCE, RENT])
+    return lag_features(growth_pct(reported, SHORT_GROWTH, 3, keys), LAGGED_GROWTH, 3, keys)
+
+
 def supply_demand(monthly: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     """Three-row growth of rent, labor force and permits, and that growth three rows earlier."""
-    reported = require_any(monthly, [PERMITS, LABOR_FORCE, RENT])
-    levels = reported.select(*keys, DATE, PERMITS, UNEMPLOYMENT, LABOR_FORCE, RENT)
-    return lag_features(growth_pct(levels, SHORT_GROWTH, 3, keys), LAGGED_GROWTH, 3, keys)
+    return with_short_growth(monthly, keys).select(
+        *keys, DATE, PERMITS, UNEMPLOYMENT, LABOR_FORCE, RENT, *SHORT_GROWTH, *LAGGED_GROWTH
+    )
 
 
 def index_components(monthly: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Building a Spark session, and submitting independent jobs to it side by side."""
+"""Building a Spark session, and handing it task functions and concurrent jobs."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -33,6 +34,15 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def task_function(function: Callable) -> Callable:
+    """Mark a function that runs in tasks. It is sent by value, with its module's helpers.
+
+    Executors then need NumPy, pandas and Arrow, but not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -12,7 +12,8 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def _files() -> dict[str, Path]:
+def statement_files() -> dict[str, Path]:
+    """The file of every statement, by its name."""
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
@@ -21,7 +22,7 @@ def sql_text(name: str, **overrides: str) -> str:
 
     ``overrides`` swaps statements by name, for example the ``calendar``.
     """
-    files = _files()
+    files = statement_files()
     bodies: dict[str, str] = {}
 
     def visit(part: str) -> None:
