@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.statistics import pearson, varies
@@ -79,17 +79,28 @@ def _standardized(traits: DataFrame, markets: int) -> DataFrame:
     return laid_out.withColumn("point", F.array(*scores))
 
 
-def _cluster(points: DataFrame, segments: int) -> tuple[DataFrame, dict[int, list[float]]]:
-    """The points with a ``cluster``, and each cluster's mean. Starts anew if one stays empty."""
-    vectors = points.withColumn("features", array_to_vector("point"))
-    mean = F.array(*(F.avg(F.get("point", axis)) for axis in range(len(TRAITS))))
+def _distances(centres: Iterable[Sequence[float]]) -> Column:
+    """An array with the distance from ``point`` to each centre."""
+
+    def to(centre: Sequence[float]) -> Column:
+        squares = (f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        return F.sqrt(F.expr(" + ".join(squares)))
+
+    return F.array(*map(to, centres))
+
+
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The centres that k-means finds, or the distinct points if there are no more than that."""
+    distinct = points.select("point").distinct().take(segments + 1)
+    if len(distinct) <= segments:
+        return sorted(row.point for row in distinct)
+    vectors = points.select(array_to_vector("point").alias("features"))
+    # A start can leave a segment empty; the next seed gets another try.
     for seed in range(MAX_STARTS):
-        estimator = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, predictionCol="cluster")
-        clustered = estimator.fit(vectors).transform(vectors)
-        means = dict(clustered.groupBy("cluster").agg(mean).collect())
-        if len(means) == segments or len(means) == points.select("point").distinct().count():
+        fit = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100).fit(vectors)
+        if all(fit.summary.clusterSizes):
             break
-    return clustered, {cluster: [_steady(x) for x in centre] for cluster, centre in means.items()}
+    return sorted([_steady(value) for value in centre] for centre in fit.clusterCenters())
 
 
 def market_segments(affordability: DataFrame, supply: DataFrame, segments: int = 5) -> DataFrame:
@@ -103,13 +114,17 @@ def market_segments(affordability: DataFrame, supply: DataFrame, segments: int =
     markets = traits.count()
     if not markets:
         return traits.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
-    clustered, means = _cluster(_standardized(traits, markets), segments)
-    by_burden = sorted(means, key=means.get)
-    segment = F.array_position(F.lit(by_burden), F.col("cluster")).cast("int") - 1
-    centre = F.get(F.lit([means[cluster] for cluster in by_burden]), segment)
-    squares = F.zip_with("point", centre, lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.select("market_id", *TRAITS, segment.alias("segment"), distance.alias("distance"))
+    points = _standardized(traits, markets)
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    measured = points.withColumn("distances", _distances(_centres(points, segments)))
+    assigned = measured.withColumn("segment", nearest)
+
+    # The fit stops just short of convergence, so its centres aren't quite the segments' means.
+    mean = F.array(*(F.avg(F.get("point", axis)) for axis in range(len(TRAITS))))
+    used, means = zip(*sorted(assigned.groupBy("segment").agg(mean).collect()))
+    to_means = _distances([_steady(value) for value in centre] for centre in means)
+    distance = F.map_from_arrays(F.lit(list(used)), to_means)[F.col("segment")]
+    return assigned.select("market_id", *TRAITS, "segment", distance.alias("distance"))
 
 
 def principal_components(affordability: DataFrame) -> DataFrame:
