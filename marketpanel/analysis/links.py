@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components, neighbour_counts, shared_groups
-from marketpanel.operators.filters import filter_members
+from marketpanel.operators.skew import splittable
 from marketpanel.storage.scratch import materialize
 
 
 def linked_markets(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
     """Each market's group of directly or indirectly overlapping markets, named by its smallest id."""
-    listings = filter_members(market_codes.where("code <> ''"), "market_id", markets)
+    listings = market_codes.where("code <> ''").join(markets, "market_id", "left_semi")
     shared = shared_groups(
         listings.selectExpr("market_id AS member", "struct(feed, code) AS group").distinct()
     )
@@ -20,8 +20,12 @@ def linked_markets(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
     groups = components.groupBy("component").agg(
         F.min("member").alias("smallest"), F.count("*").alias("members")
     )
-    linked = components.join(groups, "component").join(neighbour_counts(shared), "member")
-    return markets.join(linked.withColumnRenamed("member", "market_id"), "market_id", "left").select(
+    linked = (
+        components.join(splittable(groups), "component")
+        .join(neighbour_counts(shared), "member")
+        .withColumnRenamed("member", "market_id")
+    )
+    return markets.join(linked, "market_id", "left").select(
         "market_id",
         F.coalesce("smallest", "market_id").alias("group_id"),
         F.coalesce("members", F.lit(1)).alias("group_size"),

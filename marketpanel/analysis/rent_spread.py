@@ -35,15 +35,14 @@ def premiums(raw_rent: DataFrame) -> DataFrame:
 
 def distribution(raw_rent: DataFrame) -> DataFrame:
     """The deciles, median and Gini coefficient of each market's positive rents per month."""
+    deciles = (quantile("value", percent / 100).alias(f"p{percent}") for percent in (10, 50, 90))
+    zips = F.count_distinct("region_name").alias("zip_count")
     return aggregate_ranked(
         raw_rent.where("value > 0").withColumn(DATE, period_start()),
         MARKET_MONTH,
         "value",
-        F.count("*").alias("value_count"),
-        F.count_distinct("region_name").alias("zip_count"),
-        *(quantile("value", percent / 100).alias(f"p{percent}") for percent in (10, 50, 90)),
-        gini("value").alias("gini"),
-        sized_by=raw_rent,
+        ranked=[*deciles, gini("value").alias("gini")],
+        plain=[F.count("*").alias("value_count"), zips],
     )
 
 
@@ -57,10 +56,10 @@ def chained_index(raw_rent: DataFrame) -> DataFrame:
         zip_rents(raw_rent).withColumn("ratio", ratio),
         MARKET_MONTH,
         "ratio",
-        F.count("ratio").alias("matched"),
-        F.coalesce(median("ratio"), F.lit(1.0)).alias("link"),
-        sized_by=raw_rent,
-    )
+        ranked=[median("ratio").alias("link")],
+        plain=[F.count("ratio").alias("matched")],
+        sized_by=raw_rent.select("market_id", period_start().alias(DATE)),
+    ).fillna({"link": 1.0})
     empty_after = month_number(F.lead(DATE).over(in_date_order(MARKET))) - month_number() - 1
     chained = links.withColumns(
         {

@@ -9,6 +9,7 @@ from marketpanel.functions.arithmetic import pct_change
 from marketpanel.functions.dates import month_number
 from marketpanel.marts.derived import burden_pct, is_burdened
 from marketpanel.operators.filters import filter_calendar
+from marketpanel.operators.skew import splittable
 from marketpanel.operators.windows import in_date_order, minmax_score, months_earlier, rebase_index
 from marketpanel.schemas import DATE, ZIP_SERIES
 from marketpanel.settings import Calendar
@@ -69,7 +70,7 @@ def yearly_burden(rents: DataFrame, raw_survey: DataFrame) -> DataFrame:
         F.avg("rent").alias("mean_rent"), F.collect_list("rent").alias("rents")
     )
     income = F.col("income")
-    return years.join(incomes, ["market_id", "year"]).select(
+    return years.join(splittable(incomes), ["market_id", "year"]).select(
         *ZIP_SERIES,
         "year",
         income,

@@ -79,9 +79,9 @@ def monthly_median(rent: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
         rent.withColumn(DATE, period_start()),
         [*keys, DATE],
         "asking_rent_usd",
-        median("asking_rent_usd").alias(RENT),
-        F.count_distinct("zip_code").alias("zip_count"),
-    )
+        ranked=[median("asking_rent_usd").alias(RENT)],
+        plain=[F.count_distinct("zip_code").alias("zip_count")],
+    ).select(*keys, DATE, RENT, "zip_count")
 
 
 _TO_MONTHS = {

@@ -17,6 +17,7 @@ from marketpanel.analysis.states import with_state
 from marketpanel.functions.dates import month_number
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.joins import align_to_spine
+from marketpanel.operators.skew import splittable
 from marketpanel.operators.windows import in_date_order, months_earlier, so_far, whole_series
 from marketpanel.schemas import DATE, MARKET, MARKET_MONTH, ZIP_SERIES
 from marketpanel.settings import Calendar
@@ -56,7 +57,8 @@ def market_paths(changes: DataFrame, markets: DataFrame, calendar: Calendar) ->
     states = by_state.join(nation, DATE).select(
         "state_code", DATE, _shrunk("nation_step").alias("state_step")
     )
-    stepped = local.join(states, ["state_code", DATE]).withColumn("step", _shrunk("state_step"))
+    stepped = local.join(splittable(states), ["state_code", DATE])
+    stepped = stepped.withColumn("step", _shrunk("state_step"))
     path = F.sum("step").over(so_far(MARKET)).alias("path")
     return materialize(stepped.select(*MARKET_MONTH, "zips", "changes", "step", path))
 
@@ -66,7 +68,7 @@ def _distances(changes: DataFrame, paths: DataFrame) -> DataFrame:
     own_pull = (F.col("change") - F.col("step")) / (F.col("changes") + PRIOR_ZIPS - 1)
     path_of_others = F.col("path") - F.zeroifnull(F.sum(own_pull).over(so_far(ZIP_SERIES)))
     place = F.row_number().over(in_date_order(ZIP_SERIES))
-    return changes.join(paths, list(MARKET_MONTH)).select(
+    return changes.join(paths.hint("merge"), list(MARKET_MONTH)).select(
         *ZIP_SERIES,
         DATE,
         (F.col("zips") > 1).alias("has_peers"),

@@ -21,6 +21,7 @@ from marketpanel.functions.arithmetic import clip, positive, safe_rate
 from marketpanel.functions.dates import month_number
 from marketpanel.marts.derived import COMPONENTS, index_components
 from marketpanel.operators.filters import filter_calendar
+from marketpanel.operators.skew import spread
 from marketpanel.schemas import CPI, INCOME, LABOR_FORCE, PERMITS, RENT
 from marketpanel.session import task_function
 from marketpanel.settings import BURDEN_LIMIT, STANDARD_WEIGHTS, Calendar, shift_month
@@ -175,8 +176,7 @@ def project_affordability(
         )
     )
     inputs = histories.join(ranges, "market_id").where(F.lit(dynamics is not None))
-    cores = monthly.sparkSession.sparkContext.defaultParallelism
-    projected = inputs.repartition(cores, "market_id").mapInPandas(
+    projected = spread(inputs, "market_id").mapInPandas(
         partial(_project, dynamics, years, coverage),
         ", ".join(["market_id bigint", "years_ahead int", *(f"{name} double" for name in _FIGURES)]),
     )

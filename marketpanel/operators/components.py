@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.operators.skew import splittable
 from marketpanel.storage.scratch import materialize
 
 # Members of a group up to this size are paired directly; larger groups are counted as wholes.
@@ -22,7 +23,7 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     groups = memberships.groupBy("group").agg(
         F.count("*").alias("size"), F.min("member").alias("anchor")
     )
-    return materialize(memberships.join(groups.where("size > 1"), "group"))
+    return materialize(memberships.join(splittable(groups.where("size > 1")), "group"))
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -86,7 +87,7 @@ def neighbour_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataF
     signatures = materialize(
         large.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("large"))
     )
-    through_large = signatures.join(_reach_of_large_groups(signatures), "large")
+    through_large = signatures.join(splittable(_reach_of_large_groups(signatures)), "large")
     only_through_small = (
         pairs.join(signatures, "member", "left")
         .join(signatures.toDF("other", "other_large"), "other", "left")

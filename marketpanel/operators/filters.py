@@ -45,6 +45,18 @@ def filter_members(df: DataFrame, column: str, members: Collection | DataFrame)
     return df.where(F.col(column).isin(*members))
 
 
+def within_range_of(df: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows between the extremes that ``other`` has in each column.
+
+    Ahead of a join with a small batch, this lets Parquet skip the parts of a large table that
+    can't match.
+    """
+    extremes = other.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
+    for column, (lowest, highest) in zip(columns, extremes):
+        df = df.where(F.col(column).between(lowest, highest))
+    return df
+
+
 def require_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which every listed column has a value."""
     return df.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.reshape import month_spine, stack
+from marketpanel.operators.skew import splittable
 from marketpanel.schemas import DATE
 from marketpanel.settings import Calendar
 
@@ -60,11 +61,11 @@ def validity_periods(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_as_of(rows: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the one of :func:`validity_periods` that holds on its date, if any does.
 
-    ``rows`` may be a stream. A row is compared only with the periods of its own series.
+    A row is compared only with the periods of its own series.
     """
     day, ends = F.col(DATE), F.col("valid_to")
     holds = (F.col("valid_from") <= day) & (ends.isNull() | (day < ends))
-    return rows.join(periods, list(keys)).where(holds).drop("valid_from", "valid_to")
+    return rows.join(splittable(periods), list(keys)).where(holds).drop("valid_from", "valid_to")
 
 
 def join_on_substring(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Exact ranks, medians and quantiles for groups of any size.
 
 Spark's ``median`` and ``rank`` bring a whole group to one task, which fails when one market holds
-a third of the rows. Here every statistic is derived from three numbers attached to each row:
+a third of the rows. Here every statistic is derived from counts attached to each row:
 
 * ``smaller`` and ``larger``: how many values of its group are strictly below and above its own;
-* ``peers``: how many non-null values the group has.
+* ``peers``: how many non-null values the group has;
+* ``weight``: how many of those the row stands for.
 
 Groups of a checked size get them from a window. Hot groups are reduced to counts per distinct
 value, cut into value ranges that are ranked side by side, and offset by the ranges below them.
-The three numbers mean nothing on a row whose value is null.
+The counts mean nothing on a row whose value is null.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from marketpanel.storage.scratch import materialize
 
 
 def quantile(value: str, q: float, over: WindowSpec | None = None) -> Column:
-    """The exact, linearly interpolated quantile, as an aggregate over ranked rows or a tally.
+    """The exact, linearly interpolated quantile, as an aggregate over ranked rows.
 
     It keeps three running maxima rather than the values, so it combines before a shuffle.
     """
@@ -47,13 +48,14 @@ def median(value: str, over: WindowSpec | None = None) -> Column:
 
 def gini(value: str) -> Column:
     """The Gini coefficient of ranked rows, without forming the pairs that define it."""
-    spread = F.sum(F.col(value) * (F.col("smaller") - F.col("larger")))
-    return F.try_divide(spread, F.count(value) * F.sum(value))
+    mass = F.col(value) * F.col("weight")
+    spread = F.sum(mass * (F.col("smaller") - F.col("larger")))
+    return F.try_divide(spread, F.max("peers") * F.sum(mass))
 
 
 def tally_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One ranked row per group and distinct non-null value. No task sees a whole large group."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("ties"))
+    counts = df.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("weight"))
     # Range bounds come from a sample, so the slices are stored to give both readers the same ones.
     sliced = materialize(
         counts.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id())
@@ -61,7 +63,7 @@ def tally_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     group = Window.partitionBy(*keys)
     offsets = (
         sliced.groupBy(*keys, "slice")
-        .agg(F.sum("ties").alias("size"))
+        .agg(F.sum("weight").alias("size"))
         .select(
             *keys,
             "slice",
@@ -71,19 +73,21 @@ def tally_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
     in_slice = Window.partitionBy(*keys, "slice").orderBy(value)
     not_larger = F.col("offset") + F.col("running")
-    running = sliced.withColumn("running", F.sum("ties").over(in_slice))
+    running = sliced.withColumn("running", F.sum("weight").over(in_slice))
     return join_null_safe(running, offsets, [*keys, "slice"]).select(
         *keys,
         value,
-        (not_larger - F.col("ties")).alias("smaller"),
+        (not_larger - F.col("weight")).alias("smaller"),
         (F.col("peers") - not_larger).alias("larger"),
         "peers",
+        "weight",
     )
 
 
 def rank_in_slices(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank the rows of groups that may be as large as the table, such as all markets in a month."""
-    return join_null_safe(df, tally_values(df, keys, value), [*keys, value], "left")
+    tally = tally_values(df, keys, value).drop("weight")
+    return join_null_safe(df, tally, [*keys, value], "left")
 
 
 def _rank_in_place(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -95,6 +99,7 @@ def _rank_in_place(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             "smaller": F.rank().over(ascending).cast("bigint") - 1,
             "larger": peers - F.count(value).over(ascending),
             "peers": peers,
+            "weight": F.lit(1),
         }
     )
 
@@ -103,25 +108,28 @@ def aggregate_ranked(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    *aggregates: Column,
+    ranked: Sequence[Column],
+    plain: Sequence[Column],
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """``groupBy(keys).agg(...)`` in which :func:`quantile`, :func:`median` and :func:`gini` work.
+    """Per group, the ``plain`` aggregates and then the ``ranked`` ones, such as :func:`median`.
 
-    The first key, usually the market, decides whether a group counts as hot.
+    ``sized_by`` can stand in for a costly ``df`` when looking for hot groups; see
+    :func:`marketpanel.operators.skew.split_hot_keys`.
     """
-    usual, hot = split_hot_keys(df, keys[:1], sized_by)
-    parts = ((usual, _rank_in_place), (hot, rank_in_slices))
-    return stack(
-        rank(rows, keys, value).groupBy(*keys).agg(*aggregates)
-        for rows, rank in parts
-        if rows is not None
-    )
+    usual, hot = split_hot_keys(df, df.select(*keys) if sized_by is None else sized_by)
+    parts = []
+    if usual is not None:
+        parts.append(_rank_in_place(usual, keys, value).groupBy(*keys).agg(*plain, *ranked))
+    if hot is not None:
+        from_tally = tally_values(hot, keys, value).groupBy(*keys).agg(*ranked)
+        parts.append(join_null_safe(hot.groupBy(*keys).agg(*plain), from_tally, keys, "left"))
+    return stack(parts)
 
 
 def with_rank_and_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Every row that has a value, ranked, beside its ``group_median``."""
-    usual, hot = split_hot_keys(df.where(F.col(value).isNotNull()), keys[:1], sized_by=df)
+    usual, hot = split_hot_keys(df.where(F.isnotnull(value)), df.select(*keys))
     parts = []
     if usual is not None:
         group_median = median(value, Window.partitionBy(*keys))
@@ -130,4 +138,4 @@ def with_rank_and_median(df: DataFrame, keys: Sequence[str], value: str) -> Data
         tally = tally_values(hot, keys, value)
         medians = tally.groupBy(*keys).agg(median(value).alias("group_median"))
         parts.append(join_null_safe(hot, join_null_safe(tally, medians, keys), [*keys, value]))
-    return stack(parts)
+    return stack(parts).drop("weight")

@@ -54,8 +54,8 @@ def in_sequence(
     """Apply ``step``, handing it a sequencer for rows that are distinct in ``keys`` and ``order``.
 
     Keys of a checked size get one that uses a window. Hot keys get one that ranks across tasks and
-    joins on the rank. ``sized_by`` holds some of the key columns, with a row for each of ``df``.
+    joins on the rank. They are found in ``sized_by``, a cheaper table with about as many rows.
     """
-    usual, hot = split_hot_keys(df, sized_by.columns, sized_by)
+    usual, hot = split_hot_keys(df, sized_by.select(*keys))
     parts = ((usual, _by_window), (hot, _by_rank))
     return stack(step(rows, partial(way, keys, order)) for rows, way in parts if rows is not None)

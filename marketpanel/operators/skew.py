@@ -2,47 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.marketpanel.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
-# Lists of ids up to this length are a few megabytes at most.
-MAX_BROADCAST_ROWS = 200_000
+# Only keys and short labels are broadcast, so this many rows are some tens of megabytes.
+BROADCAST_SETTING = "spark.marketpanel.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 400_000
+
+
+def _limit(df: DataFrame, setting: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(setting, str(default)))
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast for a narrow table of counted ``rows``; larger ones are shuffled."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+    """The small side of a join: broadcast if its counted ``rows`` allow, otherwise shuffled.
+
+    Spark's own choice goes by file size, and sorted keys compress so well that it would broadcast
+    millions of rows.
+    """
+    small = rows <= _limit(df, BROADCAST_SETTING, DEFAULT_BROADCAST_ROWS)
+    return F.broadcast(df) if small else df.hint("merge")
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows in which one key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+    an aggregate or window on the join's own keys does not.
+    """
+    return lookup.hint("rebalance")
+
 
+def _keys_above(keys: DataFrame, rows: int, at_most: int) -> pa.Table:
+    sizes = keys.groupBy(*keys.columns).count()
+    return sizes.where(F.col("count") > rows).limit(at_most).toArrow()
 
-def split_hot_keys(
-    df: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
-) -> tuple[DataFrame | None, DataFrame | None]:
+
+def _match(df: DataFrame, found: pa.Table, how: str) -> DataFrame:
+    listed = df.sparkSession.createDataFrame(found).drop("count")
+    # Structs compare their null fields as equal, so a null key can be hot too.
+    key = F.struct(*listed.columns)
+    return df.join(F.broadcast(listed.select(key.alias("listed"))), key == F.col("listed"), how)
+
+
+def split_hot_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of keys that fit in one task, and the rows of keys that don't; None for no rows.
 
-    A key is hot above ``spark.marketpanel.hotKeyRows`` rows. Finding out takes one pre-aggregated
-    count over the key columns of ``df``, or of ``sized_by``, a cheaper table with at least as many
-    rows per key. If the hot keys are too many to broadcast, all rows are treated as hot.
+    ``keys`` holds just the key columns, of ``df`` or of a cheaper table with as many rows per key.
+    A key is hot above ``spark.marketpanel.hotKeyRows`` rows. Counting by the first column alone
+    shuffles next to nothing and usually settles the matter; whole keys are counted only where it
+    doesn't. If the hot keys are too many to broadcast, all rows are treated as hot.
     """
-    spark = df.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = (df if sized_by is None else sized_by).groupBy(*keys).count()
-    found = sizes.where(F.col("count") > limit).take(MAX_BROADCAST_ROWS + 1)
-    if not found:
+    rows = _limit(df, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS)
+    too_many = _limit(df, BROADCAST_SETTING, DEFAULT_BROADCAST_ROWS) + 1
+    found = _keys_above(keys.select(keys.columns[:1]), rows, too_many)
+    if len(found) and len(keys.columns) > 1:
+        suspects = keys if len(found) == too_many else _match(keys, found, "left_semi")
+        found = _keys_above(suspects, rows, too_many)
+    if not len(found):
         return df, None
-    if not keys or len(found) > MAX_BROADCAST_ROWS:
+    if not keys.columns or len(found) == too_many:
         return None, df
-    # Structs compare their null fields as equal, so a null key can be hot too.
-    hot = spark.createDataFrame(found, sizes.schema).select(F.struct(*keys).alias("hot_key"))
-    is_hot = F.struct(*keys) == F.col("hot_key")
-    return (
-        df.join(F.broadcast(hot), is_hot, "left_anti"),
-        df.join(F.broadcast(hot), is_hot, "left_semi"),
-    )
+    return _match(df, found, "left_anti"), _match(df, found, "left_semi")
+
+
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle small rows that each stand for much work.
+
+    Naming the number of partitions keeps adaptive execution from merging them by their bytes.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.operators.skew import broadcast_if_small
+
+ACTION = "action"
 REVISION = "revision"
 
 _AS_WHOLE_NUMBER = {
@@ -28,9 +31,27 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: in
     return ranked.where(F.col("recency") <= rows).drop("recency")
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with the rows of ``batch``, one per key, replacing or joining its own."""
-    return batch.unionByName(stored.join(batch.select(*keys), list(keys), "left_anti"))
+def merge_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``stored`` with the ``rows`` rows of ``batch``, one per key, replacing or joining its own.
+
+    A small batch leaves ``stored`` unshuffled.
+    """
+    batch_keys = broadcast_if_small(batch.select(*keys), rows)
+    return batch.unionByName(stored.join(batch_keys, list(keys), "left_anti"))
+
+
+def merge_with_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`merge_batch`, with each row's ``action``: kept, updated or inserted."""
+    values = [column for column in stored.columns if column not in keys]
+    old, new = (
+        rows.select(*keys, F.struct(*values).alias(side))
+        for side, rows in (("old", stored), ("new", batch))
+    )
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+    row = F.coalesce("new", "old")
+    return old.join(new, list(keys), "full").select(
+        *keys, *(row[column].alias(column) for column in values), action.alias(ACTION)
+    )
 
 
 def with_revision(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -53,7 +74,7 @@ def merge_revisions(stored: DataFrame, changes: DataFrame, keys: Sequence[str])
 
     Only stored rows that both carry a revision and are contested take part in the ranking.
     """
-    changed_keys = changes.select(*keys)
-    contested = stored.where(F.col(REVISION).isNotNull()).join(changed_keys, list(keys), "left_semi")
+    changed_keys = broadcast_if_small(changes.select(*keys), changes.count())
+    contested = stored.where(F.isnotnull(REVISION)).join(changed_keys, list(keys), "left_semi")
     winners = newest_revisions(changes.unionByName(contested), keys)
     return winners.unionByName(stored.join(changed_keys, list(keys), "left_anti"))

@@ -94,16 +94,8 @@ def upsert_rent_updates(
 ) -> DataFrame:
     """Merge the pending rent updates; return the table with what happened to each row."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    merge = upsert(warehouse, RAW_RENT, warehouse.read(RENT_UPDATES), UPDATE_ORDER)
-    keys = list(RAW_RENT.keys)
-    upserted = merge.winners.select(keys)
-    # Narrowing the stored keys first lets a small batch be broadcast, so the table isn't shuffled.
-    updated = merge.before.join(upserted, keys, "left_semi").select(*keys, F.lit(True).alias("found"))
-    actions = upserted.join(updated.hint("merge"), keys, "left").select(
-        *keys, F.when(F.col("found"), "updated").otherwise("inserted").alias("action")
-    )
-    action = F.coalesce("action", F.lit("kept")).alias("action")
-    return merge.after.join(actions, keys, "left").select(*RAW_RENT.columns, action)
+    updates = warehouse.read(RENT_UPDATES)
+    return upsert(warehouse, RAW_RENT, updates, UPDATE_ORDER, with_actions=True).after
 
 
 def refresh_changed_markets(

@@ -13,8 +13,9 @@ from marketpanel.operators.filters import require_all
 from marketpanel.operators.ranks import aggregate_ranked, median
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.sequences import Sequencer, in_sequence
+from marketpanel.operators.skew import splittable
 from marketpanel.operators.upsert import keep_last
-from marketpanel.schemas import DATE, RAW_RENT, UPDATE_ORDER, ZIP_SERIES
+from marketpanel.schemas import DATE, RAW_RENT, UPDATE_ORDER
 
 KEY = list(RAW_RENT.keys)
 
@@ -56,7 +57,7 @@ def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     keyed = require_all(updates, KEY)
     versions = _after_stored(stored, keyed, keyed.select(*KEY, "value", *UPDATE_ORDER).distinct())
-    return in_sequence(versions, KEY, _VERSION_ORDER, changes_only, keyed.select(*ZIP_SERIES))
+    return in_sequence(versions, KEY, _VERSION_ORDER, changes_only, keyed)
 
 
 def load_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def load_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     keyed = require_all(updates, KEY)
     versions = _after_stored(stored, keyed, last_per_load(keyed).drop("copies"))
-    compared = in_sequence(versions, KEY, _VERSION_ORDER, with_predecessor, keyed.select(*ZIP_SERIES))
+    compared = in_sequence(versions, KEY, _VERSION_ORDER, with_predecessor, keyed)
     known, same = F.col("sequence") > 1, F.col("value").eqNullSafe(F.col("previous"))
     return compared.groupBy("load_id").agg(
         F.count_if(~known).alias("inserted"),
@@ -99,7 +100,7 @@ def rent_as_known(stored: DataFrame, updates: DataFrame, known_on: Sequence[date
     kept = (
         stored.join(replaced, KEY, "left")
         .withColumn("month", period_start())
-        .join(touched.withColumn("touched", F.lit(True)), ["market_id", "month"], "left")
+        .join(splittable(touched).withColumn("touched", F.lit(True)), touched.columns, "left")
         .withColumn("known_on", F.explode(valid_days))
     )
 
@@ -111,9 +112,9 @@ def rent_as_known(stored: DataFrame, updates: DataFrame, known_on: Sequence[date
         rents.where("value IS NOT NULL"),
         ["market_id", DATE, "known_on"],
         "value",
-        median("value").alias("median_rent"),
-        F.count("*").alias("value_count"),
-        sized_by=stack(part.select("market_id") for part in (stored, updates)),
+        ranked=[median("value").alias("median_rent")],
+        plain=[F.count("*").alias("value_count")],
+        sized_by=stack([stored, keyed]).select("market_id", period_start().alias(DATE)),
     )
     result_days = F.when(F.isnull("known_on"), days).otherwise(F.array("known_on"))
     return medians.select(

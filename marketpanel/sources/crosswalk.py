@@ -1,29 +1,43 @@
 """Which series, county, ZIP or metro region belongs to which market.
 
-The list of codes grows with the markets, so it is joined and never broadcast by force.
+The list of codes grows with the markets, so it is counted before it is broadcast.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import join_on_substring
+from marketpanel.operators.skew import broadcast_if_small
+from marketpanel.storage.scratch import materialize
+
+
+class Listings(NamedTuple):
+    """Distinct ``(market_id, code, market_name)`` rows, and a bound on their number."""
+
+    rows: DataFrame
+    at_most: int
 
 
-def market_listings(market_codes: DataFrame, markets: DataFrame, feed: str) -> DataFrame:
-    """Each ``code`` that a known market lists for the feed, once, with the market's name."""
+def market_listings(market_codes: DataFrame, markets: DataFrame, feed: str) -> Listings:
+    """The codes that known markets list for a feed."""
     listed = market_codes.where((F.col("feed") == feed) & F.col("code").isNotNull())
     names = markets.select("market_id", "market_name")
-    return listed.select("market_id", "code").distinct().join(names, "market_id")
+    rows = listed.select("market_id", "code").distinct().join(names, "market_id")
+    return Listings(rows, listed.count())
 
 
-def assign_market(rows: DataFrame, listings: DataFrame, code: str) -> DataFrame:
+def assign_market(rows: DataFrame, listings: Listings, code: str) -> DataFrame:
     """Send each row to every market that lists exactly its ``code``. Unlisted rows are dropped."""
-    return rows.join(listings.withColumnRenamed("code", code), code)
+    markets = listings.rows.withColumnRenamed("code", code)
+    return rows.join(broadcast_if_small(markets, listings.at_most), code)
 
 
-def assign_market_by_name(rows: DataFrame, listings: DataFrame, name: str) -> DataFrame:
+def assign_market_by_name(rows: DataFrame, listings: Listings, name: str) -> DataFrame:
     """Send each row, once, to every market with a code that occurs anywhere in its ``name``."""
-    matches = join_on_substring(rows.select(name).distinct(), name, listings, "code")
-    return rows.join(matches.drop("code").distinct(), name)
+    matches = join_on_substring(rows.select(name).distinct(), name, listings.rows, "code")
+    markets = materialize(matches.drop("code").distinct())
+    return rows.join(broadcast_if_small(markets, markets.count()), name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from marketpanel import schemas
 from marketpanel.quality.checks import check_contract
 from marketpanel.schemas import OBSERVATION_NOT_NULL, Table
-from marketpanel.sources.crosswalk import assign_market, assign_market_by_name
+from marketpanel.sources.crosswalk import Listings, assign_market, assign_market_by_name
 from marketpanel.sources.decoding import RECEIPT_COLUMNS, Decoder, run_decoder
 from marketpanel.sources.deliveries import DELIVERIES
 from marketpanel.sources.labor_json import decode_labor_json
@@ -37,7 +37,7 @@ class Feed:
     decoder: Decoder
     table: Table
     code: str | None = None
-    assign: Callable[[DataFrame, DataFrame, str], DataFrame] = assign_market
+    assign: Callable[[DataFrame, Listings, str], DataFrame] = assign_market
     body_order: tuple[str, ...] = ("position",)
 
     @property

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.delimited import split_fields, split_lines, unquote
+from marketpanel.operators.skew import spread
 
 LINES_PER_BLOCK = 256
 
@@ -24,9 +25,7 @@ def explode_lines(files: DataFrame, delimiter: str) -> DataFrame:
     """
     data = F.when(F.col("fault").isNull(), F.slice("lines", 2, F.size("lines")))
     lines = files.select("*", F.posexplode_outer(data).alias("position", "line"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, files.rdd.getNumPartitions())
-    blocks = lines.repartition(tasks, "landed_id", F.floor(F.col("position") / LINES_PER_BLOCK))
+    blocks = spread(lines, "landed_id", F.floor(F.col("position") / LINES_PER_BLOCK))
     return blocks.withColumns(
         {"position": F.col("position") + 1, "cells": split_fields(F.col("line"), delimiter)}
     )

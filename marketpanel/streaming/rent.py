@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from marketpanel.functions.dates import period_start
 from marketpanel.marts.monthly import monthly_median
 from marketpanel.marts.staging import stage_rent
+from marketpanel.operators.filters import within_range_of
+from marketpanel.operators.skew import splittable
 from marketpanel.operators.upsert import REVISION
 from marketpanel.schemas import (
     DATE,
+    MARKET,
     MARKET_MONTH,
     RAW_RENT,
     RENT,
@@ -58,10 +61,11 @@ def follow_market_rent(warehouse: Warehouse, landing_dir: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied = apply_updates(warehouse, batch)
         touched = applied.select("market_id", period_start().alias(DATE)).distinct()
-        rents = stage_rent(warehouse.read(RAW_RENT)).select(
+        rents = stage_rent(within_range_of(warehouse.read(RAW_RENT), applied, MARKET)).select(
             "market_id", period_start().alias(DATE), "zip_code", "asking_rent_usd"
         )
-        medians = monthly_median(materialize(rents.join(touched, list(MARKET_MONTH), "left_semi")))
+        affected = rents.join(splittable(touched), list(MARKET_MONTH), "left_semi")
+        medians = monthly_median(materialize(affected))
         numbered = medians.withColumns({"median_rent": F.col(RENT), "batch_id": F.lit(batch_id)})
         warehouse.amend(MARKET_RENT, numbered, ["batch_id"])
 
