@@ -17,9 +17,13 @@ TIE_MARGIN = 1e-9
 
 
 def labor_totals(labor: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Staged county figures summed per market, and how many published rates don't fit their counts."""
+    """Staged county figures summed per market, and how many rates don't fit their counts."""
     counties = labor.withColumn("county", F.left("series_id", F.length("series_id") - 2))
-    columns = {"labor_force": "force", "unemployment_count": "unemployed", "unemployment_rate": "rate"}
+    columns = {
+        "labor_force": "force",
+        "unemployment_count": "unemployed",
+        "unemployment_rate": "rate",
+    }
     figures = pivot_max(counties, ["market_id", "county"], columns)
     misfit = F.abs(F.col("rate") - safe_rate(F.col("unemployed"), F.col("force"))) > tolerance
     return (

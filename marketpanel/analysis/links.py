@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.functions.dates import period_start
 from marketpanel.operators.components import connected_components, neighbour_counts, shared_groups
+from marketpanel.operators.ranks import aggregate_ranked, median
 from marketpanel.operators.skew import splittable
+from marketpanel.schemas import DATE
 from marketpanel.storage.scratch import materialize
 
 
 def linked_markets(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
-    """Each market's group of directly or indirectly overlapping markets, named by its smallest id."""
+    """Each market's group of markets that overlap through any chain, named by its smallest id."""
     listings = market_codes.where("code <> ''").join(markets, "market_id", "left_semi")
     shared = shared_groups(
         listings.selectExpr("market_id AS member", "struct(feed, code) AS group").distinct()
@@ -31,3 +34,24 @@ def linked_markets(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
         F.coalesce("members", F.lit(1)).alias("group_size"),
         F.zeroifnull("neighbours").alias("direct_links"),
     )
+
+
+def regional_rent(raw_rent: DataFrame, groups: DataFrame) -> DataFrame:
+    """The exact monthly median rent of each group of linked markets, every ZIP counted once.
+
+    ``repeated_rows`` is how many more rows adding up the markets would have counted.
+    """
+    usable = raw_rent.where("value > 0 AND region_name IS NOT NULL")
+    rents = usable.join(materialize(groups.select("market_id", "group_id")), "market_id")
+    months = rents.withColumn(DATE, period_start())
+    zips = months.groupBy("group_id", DATE, "region_name").agg(
+        F.max("value").alias("rent"), (F.count("*") - 1).alias("repeats")
+    )
+    return aggregate_ranked(
+        zips,
+        ["group_id", DATE],
+        "rent",
+        ranked=[median("rent").alias("median_rent")],
+        plain=[F.count("*").alias("zip_count"), F.sum("repeats").alias("repeated_rows")],
+        sized_by=months.select("group_id", DATE),
+    )

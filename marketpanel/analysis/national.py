@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.analysis.states import ROLLUP, at_all_levels, with_state
@@ -115,11 +115,15 @@ def weight_scenarios(
     affordability: DataFrame, scenarios: Mapping[str, IndexWeights] = WEIGHT_SCENARIOS
 ) -> DataFrame:
     """Each market's index under other weights, and how far it strays from the standard one."""
+
+    def index(weights: IndexWeights) -> Column:
+        return weighted_score(weights._asdict(), digits=None)
+
     outcomes = (
-        F.struct(F.lit(name).alias("scenario"), weighted_score(weights._asdict(), None).alias("index"))
+        F.struct(F.lit(name).alias("scenario"), index(weights).alias("index"))
         for name, weights in scenarios.items()
     )
-    standard = weighted_score(STANDARD_WEIGHTS._asdict(), digits=None)
+    standard = index(STANDARD_WEIGHTS)
     return (
         with_scores(affordability)
         .where(standard.isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel import schemas
 from marketpanel.analysis import (
+    attribution,
     labor,
     links,
     market_costs,
@@ -19,6 +20,7 @@ from marketpanel.analysis.seasonal import seasonally_adjust
 from marketpanel.marts.access import ALL_FEEDS, BURDEN_FEEDS, open_mart, open_monthly
 from marketpanel.marts.series import SERIES, stacked_series, zip_rents
 from marketpanel.marts.staging import stage_labor
+from marketpanel.operators.filters import filter_years
 from marketpanel.operators.windows import forward_fill
 from marketpanel.reports.charts import Years, with_labor_and_rent_growth
 from marketpanel.schemas import (
@@ -73,6 +75,14 @@ def fastest_rising_zips(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     return zip_series.fastest_rising(decembers, tables.read(MARKETS), top)
 
 
+def zip_rent_convergence(
+    spark: SparkSession, data_dir: str, years: Years = (2019, 2024)
+) -> DataFrame:
+    """Whether each market's cheaper ZIPs are catching up, which squeezes the poorest renters."""
+    in_either_year = scan_table(spark, data_dir, RAW_RENT).where(F.year(DATE).isin(*years))
+    return zip_series.convergence(zip_rents(filter_years(in_either_year, *years)), years)
+
+
 def zip_rent_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ZIP's rank within its market each month, and its distance from the median."""
     return rent_spread.premiums(scan_table(spark, data_dir, RAW_RENT))
@@ -159,6 +169,17 @@ def index_weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return national.weight_scenarios(open_mart(spark, data_dir, AFFORDABILITY_INDEX))
 
 
+def index_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points each component added to a market's index over twelve months."""
+    return attribution.index_attribution(open_mart(spark, data_dir, AFFORDABILITY_INDEX))
+
+
+def burden_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a year's change in burden is rent, income, or a changed mix of ZIPs."""
+    burden = open_mart(spark, data_dir, RENT_BURDEN)
+    return attribution.burden_attribution(burden, same_zip_rent_index(spark, data_dir))
+
+
 def approx_market_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's monthly median rent, estimated in one pass with bounded memory."""
     return sketches.market_medians(scan_table(spark, data_dir, RAW_RENT))
@@ -180,3 +201,9 @@ def linked_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of markets that share feed codes, so that regional totals don't count them twice."""
     tables = Tables(spark, data_dir)
     return links.linked_markets(tables.read(MARKETS), tables.read(schemas.MARKET_CODES))
+
+
+def linked_region_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly median rent of each group of linked markets, with shared ZIPs counted once."""
+    groups = linked_markets(spark, data_dir)
+    return links.regional_rent(scan_table(spark, data_dir, RAW_RENT), groups)

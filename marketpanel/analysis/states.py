@@ -9,7 +9,7 @@ ROLLUP = ("level", "state_code", "year")
 
 
 def with_state(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """The rows of known markets with their ``state_code``, which is ``unknown`` if there is none."""
+    """The rows of known markets with their ``state_code``, or ``unknown`` if there is none."""
     state = F.coalesce("state_code", F.lit("unknown")).alias("state_code")
     return rows.join(markets.select("market_id", state), "market_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.arithmetic import pct_change
 from marketpanel.functions.dates import month_number
+from marketpanel.functions.statistics import varies
 from marketpanel.marts.derived import burden_pct, is_burdened
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.skew import splittable
@@ -94,3 +95,27 @@ def fastest_rising(december_rents: DataFrame, markets: DataFrame, top: int = 10)
         .where(F.col("position") <= top)
         .select("state_code", "year", "position", *ZIP_SERIES, "rent", "growth_pct")
     )
+
+
+def convergence(rents: DataFrame, years: tuple[int, int], min_zips: int = 5) -> DataFrame:
+    """Whether a market's cheaper ZIPs caught up with its dearer ones between two years.
+
+    ``slope`` regresses each ZIP's log growth on its log rent in the first year, and is negative
+    where they did. Growth and the spreads, which are standard deviations, are in log percent.
+    """
+    typical = (F.log(F.median(F.when(F.year(DATE) == year, F.col("rent")))) for year in years)
+    levels = rents.groupBy(*ZIP_SERIES).agg(*typical).toDF(*ZIP_SERIES, "first", "last")
+    rise = F.col("last") - F.col("first")
+    slope = F.try_divide(F.covar_pop(rise, "first"), F.var_pop("first"))
+    markets = (
+        levels.where(rise.isNotNull())
+        .groupBy("market_id")
+        .agg(
+            F.count("*").alias("zip_count"),
+            (F.avg(rise) * 100).alias("mean_growth"),
+            F.when(varies("first"), slope).alias("slope"),
+            (F.stddev_pop("first") * 100).alias("first_spread"),
+            (F.stddev_pop("last") * 100).alias("last_spread"),
+        )
+    )
+    return markets.where((F.col("zip_count") >= min_zips) & F.isnotnull("slope"))

@@ -68,7 +68,9 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Refresh from just the payloads that are new in a landing folder."""
-    return payloads.refresh_incrementally(_warehouse(spark, args), args.landing_dir, _calendar(args))
+    return payloads.refresh_incrementally(
+        _warehouse(spark, args), args.landing_dir, _calendar(args)
+    )
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:

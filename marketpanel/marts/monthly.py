@@ -108,5 +108,6 @@ def monthly_metrics(
         _TO_MONTHS[feed](filter_calendar(view, calendar), keys) for feed, view in staged.items()
     ]
     aligned = align_to_spine(markets.select(*keys), calendar, frames)
-    measures = set(aligned.columns) - {*keys, DATE}
-    return aligned.select(*keys, DATE, *(name for name in MONTHLY_METRICS.columns if name in measures))
+    present = set(aligned.columns) - {*keys, DATE}
+    measures = (column for column in MONTHLY_METRICS.columns if column in present)
+    return aligned.select(*keys, DATE, *measures)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel import schemas
-from marketpanel.marts.access import derive_mart, open_marts
+from marketpanel.marts import monthly
+from marketpanel.marts.access import derive_mart, open_mart, open_marts
 from marketpanel.marts.staging import publish_views, stage_feeds, view_name
+from marketpanel.operators import latest
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.windows import in_date_order
 from marketpanel.schemas import DATE, Table
@@ -27,7 +29,13 @@ _COMMON_SHAPE = {
         "permit_count AS metric_value",
     ),
     "labor": ("market_id", "series_id AS code", "metric_name", "metric_value"),
-    "survey": ("market_id", "geography AS code", "metric_name", "metric_value", "is_forward_filled"),
+    "survey": (
+        "market_id",
+        "geography AS code",
+        "metric_name",
+        "metric_value",
+        "is_forward_filled",
+    ),
     "rent": (
         "market_id",
         "region_id AS code",
@@ -61,6 +69,60 @@ def publish_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _view(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return stage_feeds(Tables(spark, data_dir), [feed])[feed]
+
+
+def stage_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPI view, with the value as ``cpi_index``."""
+    return _view(spark, data_dir, "cpi")
+
+
+def stage_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The permits view, with the value as ``permit_count``."""
+    return _view(spark, data_dir, "permits")
+
+
+def stage_labor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labor view, with ``metric_name`` and ``metric_value``."""
+    return _view(spark, data_dir, "labor")
+
+
+def stage_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of county estimates, with each yearly row in all twelve months."""
+    return _view(spark, data_dir, "survey")
+
+
+def stage_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rent view, with ``zip_code`` and ``asking_rent_usd``."""
+    return _view(spark, data_dir, "rent")
+
+
+def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home-sales view, with the value as ``metric_value``."""
+    return _view(spark, data_dir, "sales")
+
+
+def pivot_labor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's labor metrics side by side, for all stored dates."""
+    return monthly.pivot_labor(_view(spark, data_dir, "labor"))
+
+
+def pivot_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's county estimates side by side, for all months of the stored years."""
+    return monthly.pivot_survey(_view(spark, data_dir, "survey"))
+
+
+def pivot_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's home-sales metrics side by side, for all stored dates."""
+    return monthly.pivot_sales(_view(spark, data_dir, "sales"))
+
+
+def monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's exact median rent and number of ZIPs, for all stored months."""
+    return monthly.monthly_median(_view(spark, data_dir, "rent"))
+
+
 def _build(warehouse: Warehouse, mart: Table, calendar: Calendar) -> DataFrame:
     return warehouse.replace(mart, derive_mart(warehouse, mart, calendar))
 
@@ -105,6 +167,13 @@ def affordability_index(
     return _build(Warehouse(spark, data_dir, output_dir), schemas.AFFORDABILITY_INDEX, calendar)
 
 
+def ordered_series(
+    spark: SparkSession, data_dir: str, mart: Table = schemas.MONTHLY_METRICS
+) -> DataFrame:
+    """A whole mart for serving, market after market and each in date order."""
+    return latest.ordered_series(open_mart(spark, data_dir, mart), schemas.MARKET)
+
+
 def export_marts_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -44,7 +44,9 @@ def _shrunk(wider: str) -> Column:
 def market_paths(changes: DataFrame, markets: DataFrame, calendar: Calendar) -> DataFrame:
     """Per market and month: its ``zips``, their mean log ``step``, and the running ``path``."""
     sums = changes.groupBy(*MARKET_MONTH).agg(
-        F.count("*").alias("zips"), F.count("change").alias("changes"), F.sum("change").alias("total")
+        F.count("*").alias("zips"), F.count("change").alias(
+            "changes"
+        ), F.sum("change").alias("total")
     )
     local = materialize(
         with_state(align_to_spine(markets.select(*MARKET), calendar, [sums]).fillna(0), markets)
@@ -94,8 +96,9 @@ def _error_margins(distances: DataFrame, calendar: Calendar, coverage: float) ->
         }
     ).where(~late)
     # Errors are counted in steps of 0.1%, so the groups stay small and the result is repeatable.
-    steps = errors.groupBy("has_peers", "years", (F.ceil(F.col("error") * 1000) / 1000).alias("step"))
-    margins = steps.count().groupBy("has_peers", "years").agg(F.percentile("step", coverage, F.col("count")))
+    step = (F.ceil(F.col("error") * 1000) / 1000).alias("step")
+    steps = errors.groupBy("has_peers", "years", step).agg(F.count("*").alias("rows"))
+    margins = steps.groupBy("has_peers", "years").agg(F.percentile("step", coverage, F.col("rows")))
     measured = {(has_peers, years): margin for has_peers, years, margin in margins.collect()}
 
     def by_years_back(has_peers: bool) -> Column:
@@ -129,7 +132,8 @@ def backcast_rents(
     )
     missing = month_number("entry") - month_number(F.lit(calendar.first_month))
     back = F.col("months_before_entry")
-    margin = F.get(F.when(F.col("zips") > 0, margins[True]).otherwise(margins[False]), _years_back(back))
+    applicable = F.when(F.col("zips") > 0, margins[True]).otherwise(margins[False])
+    margin = F.get(applicable, _years_back(back))
     estimate = F.col("path") + F.col("distance")
     return (
         entries.withColumn("months_before_entry", F.explode(F.sequence(F.lit(1), missing)))

@@ -45,7 +45,8 @@ def crossing_risk(monthly: DataFrame, test_from: date) -> Evaluated:
     examples = materialize(labelled.where(~F.col(above)).select(*known, *features))
 
     settled = F.col(DATE) < shift_month(test_from, -HORIZON_MONTHS)
-    model = fit_logistic(examples.where(settled & F.isnotnull("crossed")), features, F.col("crossed"))
+    training = examples.where(settled & F.isnotnull("crossed"))
+    model = fit_logistic(training, features, F.col("crossed"))
     held_out = examples.where(F.col(DATE) >= test_from)
     risks = held_out.select(*known, model.probability.alias("probability"))
     return Evaluated(risks, {"area_under_curve": area_under_curve(risks, "probability", "crossed")})

@@ -26,7 +26,9 @@ def log_percent(column: str) -> Column:
     return 100 * F.log(positive(F.col(column)))
 
 
-def with_momentum(monthly: DataFrame, features: Mapping[str, Momentum], delay: int = 0) -> DataFrame:
+def with_momentum(
+    monthly: DataFrame, features: Mapping[str, Momentum], delay: int = 0
+) -> DataFrame:
     """Add each feature as it stood ``delay`` months before the row; 0 where it is unknown.
 
     A month without a value uses the last one before it.

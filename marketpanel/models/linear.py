@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.statistics import varies
 
-# Tasks finish in any order, which moves the last digits of a fit. Keeping fewer makes it repeatable.
+# The order in which tasks finish moves the last digits of a fit. Keeping fewer makes it repeatable.
 COEFFICIENT_DIGITS = 4
 # With fewer examples per feature than this, a model predicts a constant instead of fitting noise.
 MIN_EXAMPLES_PER_FEATURE = 5
@@ -46,7 +46,10 @@ def _fit(estimator, examples: DataFrame, features: Sequence[str], label: Column)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     fitted = estimator.fit(vectors.select("features", label.cast("double").alias("label")))
     intercept, *weights = (
-        round(float(value), COEFFICIENT_DIGITS) for value in (fitted.intercept, *fitted.coefficients)
+        round(float(value), COEFFICIENT_DIGITS) for value in (
+            fitted.intercept,
+            *fitted.coefficients,
+        )
     )
     return LinearModel(intercept, dict(zip(features, weights)))
 
@@ -62,7 +65,8 @@ def fit_robust(examples: DataFrame, features: Sequence[str], target: Column) ->
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """A logistic regression for a boolean ``label``."""
     positives, negatives = examples.agg(F.count_if(label), F.count_if(~label)).first()
-    if positives + negatives < MIN_EXAMPLES_PER_FEATURE * len(features) or 0 in (positives, negatives):
+    enough = positives + negatives >= MIN_EXAMPLES_PER_FEATURE * len(features)
+    if not (enough and positives and negatives):
         return LinearModel(math.log((positives + 1) / (negatives + 1)), {})
     return _fit(LogisticRegression(regParam=PENALTY), examples, features, label)
 
@@ -85,7 +89,10 @@ def least_squares(
     system = df.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         *(F.avg(column).alias(f"mean_{i}") for i, column in enumerate(columns)),
-        *(F.when(varies(column), F.var_pop(column)).alias(f"spread_{i}") for i, column in enumerate(columns)),
+        *(
+            F.when(varies(column), F.var_pop(column)).alias(f"spread_{i}")
+            for i, column in enumerate(columns)
+        ),
         *(
             F.covar_pop(columns[min(i, j)], columns[max(i, j)]).alias(f"cell_{i}_{j}")
             for i in places

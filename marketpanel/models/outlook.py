@@ -72,7 +72,7 @@ def yearly_histories(monthly: DataFrame, calendar: Calendar) -> DataFrame:
 
 def fit_dynamics(histories: DataFrame) -> Dynamics | None:
     """Fit on every run of three complete years of any market; None if there are too few."""
-    years = histories.select("history", F.posexplode("history").alias("year", "logs")).where("year >= 2")
+    years = histories.select("history", F.posexplode("history").alias("year", "logs"))
     growth = {
         f"{name}_{back}": clip(
             F.expr(f"history[year - {back}][{axis}] - history[year - {back + 1}][{axis}]"), limit
@@ -80,7 +80,7 @@ def fit_dynamics(histories: DataFrame) -> Dynamics | None:
         for back in (1, 0)
         for axis, (name, limit) in enumerate(GROWTH_LIMITS.items())
     }
-    pairs = years.withColumns(growth).dropna(subset=list(growth))
+    pairs = years.where("year >= 2").withColumns(growth).dropna(subset=list(growth))
     covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in growth for b in growth)
     size, means, cells = pairs.agg(
         F.count("*"), F.array(*map(F.avg, growth)), F.expr(f"array({covariances})")
@@ -98,7 +98,7 @@ def fit_dynamics(histories: DataFrame) -> Dynamics | None:
     return Dynamics(np.array(means[SIZE:]), persistence, noise)
 
 
-def filter_years_ahead(
+def states_ahead(
     history: np.ndarray, dynamics: Dynamics, years: int
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """The mean and covariance of (log levels, log growth) for each year after ``history``."""
@@ -127,7 +127,8 @@ def _figures(
     rent, income, _, supply, _, income_growth, cpi_growth, _ = np.exp(draws).T
     burden = rent * 12 / income * 100
     measures = np.column_stack([burden, (cpi_growth - 1) * 100, (income_growth - 1) * 100, supply])
-    scores = np.clip((measures - lowest) / np.where(highest > lowest, highest - lowest, np.nan), 0, 1)
+    width = np.where(highest > lowest, highest - lowest, np.nan)
+    scores = np.clip((measures - lowest) / width, 0, 1)
     scores[:, 2:] = 1 - scores[:, 2:]
     bounds = [(1 - coverage) / 2, 0.5, (1 + coverage) / 2]
     burdens, indexes = np.quantile([burden, 100 * scores @ _WEIGHTS], bounds, axis=1).T
@@ -146,10 +147,11 @@ def _project(
         for market in batch.itertuples():
             history = np.vstack(market.history).astype(float)
             never_seen = np.tile(np.isnan(history).all(axis=0), 2)
-            for ahead, (mean, covariance) in enumerate(filter_years_ahead(history, dynamics, years), 1):
+            states = states_ahead(history, dynamics, years)
+            for ahead, (mean, covariance) in enumerate(states, start=1):
                 mean = np.where(never_seen, np.nan, mean)
-                spread = np.linalg.cholesky(covariance + 1e-9 * np.eye(2 * SIZE))
-                draws = mean + shocks @ spread.T
+                scale = np.linalg.cholesky(covariance + 1e-9 * np.eye(2 * SIZE))
+                draws = mean + shocks @ scale.T
                 figures = _figures(mean, draws, market.lowest, market.highest, coverage)
                 rows.append((market.market_id, ahead, *figures))
         yield pd.DataFrame(rows, columns=["market_id", "years_ahead", *_FIGURES])
@@ -176,9 +178,10 @@ def project_affordability(
         )
     )
     inputs = histories.join(ranges, "market_id").where(F.lit(dynamics is not None))
+    figures = ", ".join(f"{name} double" for name in _FIGURES)
     projected = spread(inputs, "market_id").mapInPandas(
         partial(_project, dynamics, years, coverage),
-        ", ".join(["market_id bigint", "years_ahead int", *(f"{name} double" for name in _FIGURES)]),
+        f"market_id bigint, years_ahead int, {figures}",
     )
     period_end = F.add_months(F.lit(shift_month(calendar.end, -1)), F.col("years_ahead") * 12)
     return projected.where("rent_burden_pct IS NOT NULL").select(

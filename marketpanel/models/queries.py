@@ -46,7 +46,7 @@ def backcast_zip_rent(
 
 
 def rent_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How earlier rent, labor force and permit growth together explain each market's rent growth."""
+    """How earlier rent, labor force and permit growth together explain a market's rent growth."""
     return rent_growth.growth_regression(open_mart(spark, data_dir, SUPPLY_DEMAND))
 
 
@@ -78,7 +78,7 @@ def income_nowcast(
     data_dir: str,
     target_years: Sequence[int] = (LAST_SURVEY_YEAR, LAST_SURVEY_YEAR + 1),
 ) -> DataFrame:
-    """Household income for the first unpublished year, with a backtest on the last published one."""
+    """Household income for the first unpublished year, backtested on the last published one."""
     monthly = open_monthly(spark, data_dir, ["cpi", "labor", *BURDEN_FEEDS])
     return nowcast_income(monthly, target_years)
 

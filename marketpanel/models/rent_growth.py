@@ -53,9 +53,8 @@ def forecast_growth(monthly: DataFrame, test_from: date) -> Evaluated:
     """
     featured = with_short_growth(with_momentum(monthly, FEATURES, delay=HORIZON_MONTHS))
     named = featured.withColumnsRenamed({GROWTH: "actual", "rent_growth_lag_3m": "previous"})
-    examples = materialize(
-        require_all(named, ["actual", "previous"]).select(*MARKET_MONTH, "actual", "previous", *FEATURES)
-    )
+    usable = require_all(named, ["actual", "previous"])
+    examples = materialize(usable.select(*MARKET_MONTH, "actual", "previous", *FEATURES))
     actual, training = F.col("actual"), examples.where(F.col(DATE) < test_from)
     model = fit_robust(training, list(FEATURES), clip(actual, GROWTH_LIMIT))
     held_out = examples.where(F.col(DATE) >= test_from).withColumn("predicted", model.score)
@@ -67,6 +66,9 @@ def forecast_growth(monthly: DataFrame, test_from: date) -> Evaluated:
         "previous_growth_baseline_loss": F.col("previous"),
     }
     losses = held_out.agg(
-        *(capped_error(actual, forecast, ERROR_CAP).alias(name) for name, forecast in forecasts.items())
+        *(
+            capped_error(actual, forecast, ERROR_CAP).alias(name)
+            for name, forecast in forecasts.items()
+        )
     )
     return Evaluated(held_out.select(*MARKET_MONTH, "actual", "predicted"), losses.first().asDict())

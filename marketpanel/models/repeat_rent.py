@@ -20,7 +20,8 @@ from marketpanel.session import task_function
 
 
 def _month_totals(logs: DataFrame) -> DataFrame:
-    deviations = logs.withColumn("deviation", F.col("log") - F.avg("log").over(whole_series(ZIP_SERIES)))
+    series_mean = F.avg("log").over(whole_series(ZIP_SERIES))
+    deviations = logs.withColumn("deviation", F.col("log") - series_mean)
     return deviations.groupBy("market_id", "month").agg(
         F.count("*").alias("series_count"), F.sum("deviation").alias("deviation")
     )
@@ -72,16 +73,17 @@ def _solve_market(months: pa.Table, corners: pa.Table) -> pa.Table:
     matrix = np.diag(months["series_count"].to_numpy()) - pair_totals("weight")
     linked = _linked_to_first(pair_totals("shared") > 0)
     free = np.flatnonzero(linked)[1:]
-    effects = np.zeros(size)
-    effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], months["deviation"].to_numpy()[free])
+    effects, deviations = np.zeros(size), months["deviation"].to_numpy()
+    effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], deviations[free])
     index = pa.array(100 * np.exp(effects), mask=~linked)
     return months.drop_columns("deviation").append_column("rent_index", index)
 
 
 def repeat_rent_index(rents: DataFrame) -> DataFrame:
-    """Each market's index, 100 in its first month; null for months that no ZIP links to that one."""
+    """Each market's index, 100 in its first month; null for months that no ZIP links to it."""
     logs = rents.withColumns({"month": month_number(), "log": F.log("rent")})
-    systems = _month_totals(logs).groupBy("market_id").cogroup(_corner_totals(logs).groupBy("market"))
+    months, corners = _month_totals(logs), _corner_totals(logs)
+    systems = months.groupBy("market_id").cogroup(corners.groupBy("market"))
     solved = systems.applyInArrow(
         _solve_market, "market_id bigint, month int, series_count bigint, rent_index double"
     )

@@ -24,12 +24,14 @@ def smooth_rents(rents: DataFrame, level_gain: float = 0.5, trend_gain: float =
         trend = state["trend"]
         before = state["level"] + (point["month"] - state["month"] - 1) * trend
         level = level_gain * point["rent"] + (1 - level_gain) * (before + trend)
-        return _state(point["month"], level, trend_gain * (level - before) + (1 - trend_gain) * trend)
+        new_trend = trend_gain * (level - before) + (1 - trend_gain) * trend
+        return _state(point["month"], level, new_trend)
 
+    points = F.collect_list(F.struct(month_number().alias("month"), "rent"))
     series = rents.groupBy(*ZIP_SERIES).agg(
         F.count("*").alias("observations"),
         F.max(DATE).alias("last_month"),
-        F.sort_array(F.collect_list(F.struct(month_number().alias("month"), "rent"))).alias("points"),
+        F.sort_array(points).alias("points"),
     )
     first, later = F.get("points", 0), F.slice("points", 2, F.size("points"))
     final = F.aggregate(later, _state(first["month"], first["rent"], F.lit(0.0)), observe)

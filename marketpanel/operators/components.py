@@ -72,7 +72,8 @@ def _reach_of_large_groups(signatures: DataFrame) -> DataFrame:
     overlapping = by_group.select("group", "large").join(
         by_group.withColumnRenamed("large", "other"), "group"
     )
-    return overlapping.drop("group").distinct().groupBy("large").agg(F.sum("members").alias("reach"))
+    counted_once = overlapping.drop("group").distinct()
+    return counted_once.groupBy("large").agg(F.sum("members").alias("reach"))
 
 
 def neighbour_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:

@@ -25,7 +25,7 @@ from marketpanel.storage.scratch import materialize
 BLOCK_POINTS = 256
 CURVES_PER_PASS = 8
 
-# The search ends when the later half of a pass's curves supplies less than this share of the result.
+# The search ends when the later half of a pass supplies less than this share of the result.
 SETTLED_SHARE = 0.02
 
 _BITS = 32
@@ -39,7 +39,8 @@ def z_order(vectors: np.ndarray, radius: float, curve: int) -> list[bytes]:
     unit = (vectors @ rotation / radius + 1 + random.random(dimensions)) / 3
     grid = np.ascontiguousarray(np.clip(unit, 0, 1) * (2**_BITS - 1)).astype(">u4")
     bits = np.unpackbits(grid.view(np.uint8), axis=1).reshape(points, dimensions, _BITS)
-    return [key.tobytes() for key in np.packbits(bits.transpose(0, 2, 1).reshape(points, -1), axis=1)]
+    interleaved = bits.transpose(0, 2, 1).reshape(points, -1)
+    return [key.tobytes() for key in np.packbits(interleaved, axis=1)]
 
 
 @task_function
@@ -74,7 +75,8 @@ def _candidates(points: DataFrame, curves: range, radius: float, k: int, blocks:
         partial(_place_on_curves, curves, radius),
         "id bigint, vector array<double>, curve int, z binary",
     )
-    ranked = rank_in_slices(materialize(placed).withColumn("place", F.struct("z", "id")), ["curve"], "place")
+    along_curves = materialize(placed).withColumn("place", F.struct("z", "id"))
+    ranked = rank_in_slices(along_curves, ["curve"], "place")
     blocked = ranked.selectExpr("id", "vector", "curve", f"smaller * {blocks} DIV peers AS block")
     return blocked.groupBy("curve", "block").applyInPandas(
         lambda block: _nearest_in_block(k, block),
@@ -88,7 +90,8 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     distinct = pairs.groupBy("id", "neighbour").agg(
         F.min("distance").alias("distance"), F.min("curve").alias("curve")
     )
-    return distinct.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {k}").drop("rank")
+    ranked = distinct.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).drop("rank")
 
 
 def nearest_neighbours(points: DataFrame, k: int, block_points: int = BLOCK_POINTS) -> DataFrame:

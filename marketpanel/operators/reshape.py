@@ -25,7 +25,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def month_spine(entities: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per entity and calendar month, dated the first."""
-    months = F.sequence(F.lit(calendar.first_month), F.lit(calendar.end), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(
+        F.lit(calendar.first_month), F.lit(calendar.end), F.expr("INTERVAL 1 MONTH")
+    )
     return entities.withColumn(DATE, F.explode(F.slice(months, 1, calendar.months)))
 
 

@@ -61,7 +61,9 @@ def lag_features(
 ) -> DataFrame:
     """Add the values of ``rows`` rows earlier; ``columns`` maps new names to inputs."""
     series = in_date_order(keys)
-    return df.withColumns({name: F.lag(column, rows).over(series) for name, column in columns.items()})
+    return df.withColumns(
+        {name: F.lag(column, rows).over(series) for name, column in columns.items()}
+    )
 
 
 def carried(value: Column | str, keys: Sequence[str]) -> Column:
@@ -88,7 +90,9 @@ def minmax_score(
     return 100 - score if invert else score
 
 
-def yoy_pct(df: DataFrame, columns: Mapping[str, str], keys: Sequence[str], nulls: str) -> DataFrame:
+def yoy_pct(
+    df: DataFrame, columns: Mapping[str, str], keys: Sequence[str], nulls: str
+) -> DataFrame:
     """Add growth over twelve rows, to 2 places; ``columns`` maps new names to inputs.
 
     With ``nulls="drop"`` only rows with a value count towards the twelve, and a null has no

@@ -26,7 +26,9 @@ def check_contract(df: DataFrame, required: Iterable[str], not_null: Sequence[st
     # As a filter this is answered from Parquet's null counts; clean row groups aren't read.
     offending = df.where(" OR ".join(f"`{column}` IS NULL" for column in not_null) or "false")
     if offending.count():
-        nulls = offending.select(*(F.count_if(F.isnull(name)).alias(name) for name in set(not_null)))
+        nulls = offending.select(
+            *(F.count_if(F.isnull(name)).alias(name) for name in set(not_null))
+        )
         columns = sorted(name for name, count in nulls.first().asDict().items() if count)
         raise ContractViolation(f"nulls in non-null columns: {', '.join(columns)}")
 
@@ -65,7 +67,9 @@ def _result(table: str, check: str, column: str, failures: Column) -> Column:
 
 def run_row_checks(table: str, df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """One result row per check, all from a single pass over the table."""
-    results = (_result(table, check.name, check.column, F.count_if(check.fails)) for check in checks)
+    results = (
+        _result(table, check.name, check.column, F.count_if(check.fails)) for check in checks
+    )
     return df.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import splittable
+from marketpanel.operators.upsert import keep_last
 from marketpanel.sources.crosswalk import market_listings
 from marketpanel.sources.decoding import run_decoder
 from marketpanel.sources.feeds import FEEDS, Feed
@@ -20,7 +21,7 @@ FILE_FEEDS = ("rent", "sales")
 
 
 def crosswalk_audit(market_codes: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Per market, feed and code: how often it is listed, how many rows it has, and who shares it."""
+    """Per market, feed and code: its listings, its stored rows, and how many markets share it."""
     listed = market_codes.where(F.col("feed").isin(*raw) & F.col("code").isNotNull())
     stored = (
         rows.select("market_id", F.lit(feed).alias("feed"), F.col(FEEDS[feed].code).alias("code"))
@@ -48,12 +49,34 @@ def crosswalk_audit(market_codes: DataFrame, raw: Mapping[str, DataFrame]) -> Da
     )
 
 
+def suggest_codes(audit: DataFrame) -> DataFrame:
+    """For each listed code without data, the market's stored code that it was meant to be.
+
+    Two codes are taken for the same if they differ only in case, blanks or leading zeros. Among
+    several, the one with the most rows is suggested.
+    """
+    loose = audit.withColumn("loose_code", F.ltrim(F.lower(F.trim("code")), F.lit("0")))
+    alike = ["market_id", "feed", "loose_code"]
+    unmatched = loose.where("stored_rows = 0").select(*alike, F.col("code").alias("listed_code"))
+    best = keep_last(loose.where("stored_rows > 0"), alike, ["stored_rows", "code"])
+    return unmatched.join(best, alike).select(
+        "market_id",
+        "feed",
+        "listed_code",
+        F.col("code").alias("suggested_code"),
+        "stored_rows",
+        (F.col("listings") > 0).alias("already_listed"),
+    )
+
+
 def matched_lines(
     feed: Feed, deliveries: DataFrame, market_codes: DataFrame, markets: DataFrame
 ) -> DataFrame:
     """Per market, how many lines of a file feed's accepted files belong to it, of whatever date."""
     records = run_decoder(feed.decoder, deliveries, [feed.code, "starts_line", "in_segment"])
-    is_line = F.col("starts_line") & (F.col("in_segment") if "in_segment" in records.columns else True)
+    is_line = F.col("starts_line")
+    if "in_segment" in records.columns:
+        is_line &= F.col("in_segment")
     per_file = materialize(
         records.groupBy("landed_id", feed.code).agg(
             F.count_if(is_line).alias("lines"), F.count("fault").alias("faults")
@@ -66,5 +89,9 @@ def matched_lines(
     return (
         stack([markets.select("market_id"), assigned.select("market_id", "lines")])
         .groupBy("market_id")
-        .agg(F.lit(feed.name).alias("feed"), lines.alias("matched_lines"), (lines > 0).alias("passed"))
+        .agg(
+            F.lit(feed.name).alias("feed"),
+            lines.alias("matched_lines"),
+            (lines > 0).alias("passed"),
+        )
     )

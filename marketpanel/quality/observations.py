@@ -51,7 +51,11 @@ _RULES = {
     ),
     "sales": _Rules(
         "region_id",
-        {**_NULL_VALUE, **_OFF_CALENDAR, "unknown_metric": _not_among("metric_name", SALES_COLUMNS)},
+        {
+            **_NULL_VALUE,
+            **_OFF_CALENDAR,
+            "unknown_metric": _not_among("metric_name", SALES_COLUMNS),
+        },
         "metric_name",
     ),
 }
@@ -123,7 +127,10 @@ def rent_outliers(raw_rent: DataFrame, reach: int = 3, factor: float = 2.0) -> D
     """
     series = in_date_order(ZIP_SERIES)
     offsets = [offset for offset in range(-reach, reach + 1) if offset]
-    near = {f"near_{index}": F.lead("value", offset).over(series) for index, offset in enumerate(offsets)}
+    near = {
+        f"near_{index}": F.lead("value", offset).over(series)
+        for index, offset in enumerate(offsets)
+    }
     rows = raw_rent.where("value IS NOT NULL").select(*ZIP_SERIES, DATE, "value").withColumns(near)
 
     # A rent within the factor of every neighbour is within it of their median, so few get sorted.
@@ -137,3 +144,24 @@ def rent_outliers(raw_rent: DataFrame, reach: int = 3, factor: float = 2.0) -> D
         .where((expected > 0) & ((value > expected * factor) | (value < expected / factor)))
         .select(*ZIP_SERIES, DATE, value, expected, (value / expected).alias("ratio"))
     )
+
+
+def rent_corrections(outliers: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """A diagnosis for each outlier, and the value that should be stored in its place.
+
+    A decimal point is moved back if that lands within ``tolerance`` of the expected rent. A value
+    that isn't positive is withdrawn, and one that can't be explained is left as it is.
+    """
+    value, ratio = F.col("value"), F.col("ratio")
+    rules = {
+        "not_a_rent": (value <= 0, F.lit(None).cast("double")),
+        "ten_times_too_high": (F.abs(ratio / 10 - 1) <= tolerance, value / 10),
+        "ten_times_too_low": (F.abs(ratio * 10 - 1) <= tolerance, value * 10),
+        "unexplained": (F.lit(True), value),
+    }
+    findings = (
+        F.when(applies, F.struct(F.lit(name).alias("diagnosis"), fixed.alias("corrected_value")))
+        for name, (applies, fixed) in rules.items()
+    )
+    diagnosed = outliers.withColumn("finding", F.coalesce(*findings))
+    return diagnosed.select(*ZIP_SERIES, DATE, "value", "expected", "finding.*")

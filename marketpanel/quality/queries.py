@@ -11,10 +11,18 @@ from marketpanel.marts.access import INDEX_FEEDS, open_marts
 from marketpanel.marts.series import stacked_series
 from marketpanel.marts.staging import stage_feeds
 from marketpanel.operators.reshape import stack
-from marketpanel.quality import assertions, crosswalk, loads, observations
+from marketpanel.quality import assertions, coverage, crosswalk, loads, observations
 from marketpanel.quality.checks import require_columns
 from marketpanel.quality.freshness import check_freshness
-from marketpanel.schemas import MARKET_CODES, MARKETS, RAW_RENT, RAW_TABLES, RENT_UPDATES
+from marketpanel.schemas import (
+    AFFORDABILITY_INDEX,
+    MARKET_CODES,
+    MARKETS,
+    MONTHLY_METRICS,
+    RAW_RENT,
+    RAW_TABLES,
+    RENT_UPDATES,
+)
 from marketpanel.session import run_together
 from marketpanel.settings import FRESHNESS_CHECK_TIME
 from marketpanel.sources.feeds import FEEDS
@@ -71,6 +79,11 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalk.crosswalk_audit(tables.read(MARKET_CODES), raw)
 
 
+def crosswalk_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs for listed codes that miss their data only by case, blanks or lost leading zeros."""
+    return crosswalk.suggest_codes(crosswalk_audit(spark, data_dir))
+
+
 def repeated_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market figures that come from several series, counties or regions."""
     feeds = ("permits", "labor", "survey", "sales")
@@ -95,3 +108,19 @@ def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """ZIP rents far from their neighbours in time, such as slipped decimal points and zeros."""
     return observations.rent_outliers(scan_table(spark, data_dir, RAW_RENT))
+
+
+def rent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each outlying rent, and the value to store instead."""
+    return observations.rent_corrections(rent_outliers(spark, data_dir))
+
+
+def distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a market's ZIPs stand behind each monthly median."""
+    return coverage.distinct_coverage(scan_table(spark, data_dir, RAW_RENT))
+
+
+def index_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each market has an affordability index, and if not, which input it lacks."""
+    marts = open_marts(spark, data_dir, INDEX_FEEDS)
+    return coverage.index_readiness(marts[MONTHLY_METRICS], marts[AFFORDABILITY_INDEX])

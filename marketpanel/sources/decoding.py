@@ -1,4 +1,4 @@
-"""What all decoders share: faults, receipts, and the rule that a delivery counts whole or not at all.
+"""What all decoders share: faults, receipts, and that a delivery counts whole or not at all.
 
 A decoder turns deliveries into *records*, at least one per delivery, without failing and without
 dropping the columns it was given. A record is marked ``wanted`` if it is an observation, and
@@ -79,7 +79,9 @@ def receipts_of(records: DataFrame) -> DataFrame:
     """One row per delivery: how many observations it gave, or where and why it was rejected."""
     # Counting first keeps the pass over all records a hash aggregate; the minimum of a string
     # would make it sort them.
-    counted = records.groupBy(*_IDENTITY, "fetched", "fault").agg(F.count_if("wanted").alias("rows"))
+    counted = records.groupBy(*_IDENTITY, "fetched", "fault").agg(
+        F.count_if("wanted").alias("rows")
+    )
     rejected = F.min("fault").isNotNull()
     return counted.groupBy(*_IDENTITY).agg(
         F.when(rejected, 0).otherwise(F.sum("rows")).alias("observations"),
@@ -101,7 +103,8 @@ class Decoded:
     def accepted(self) -> DataFrame:
         """The records of the deliveries without any fault."""
         rejected_ids = self.receipts.where("reason IS NOT NULL").select("landed_id")
-        return self.records.join(broadcast_if_small(rejected_ids, self.rejected), "landed_id", "anti")
+        rejected_ids = broadcast_if_small(rejected_ids, self.rejected)
+        return self.records.join(rejected_ids, "landed_id", "left_anti")
 
     @property
     def observations(self) -> DataFrame:

@@ -73,9 +73,11 @@ def read_market_tsv(
     property_type: str = ALL_RESIDENTIAL,
     start: date = HISTORY_START,
 ) -> Decoded:
-    """Gzipped sales files, limited to names that contain ``region``. It is an error if none does."""
+    """Gzipped sales files, limited to names that contain ``region``; an error if none does."""
     options = {"region": region, "property_type": property_type, "start": start}
     decoded = read_folder(spark, path, FEEDS["sales"], also=["in_segment"], **options)
     if region:
-        check_not_empty(decoded.accepted.where("in_segment"), f"no sales region contains {region!r}")
+        check_not_empty(
+            decoded.accepted.where("in_segment"), f"no sales region contains {region!r}"
+        )
     return replace(decoded, records=decoded.records.drop("in_segment"))

@@ -32,7 +32,9 @@ def file_receipts(warehouse: Warehouse, feed: Feed, records: DataFrame) -> Decod
     return settle(feed.name, records, partial(_record, warehouse, feed.receipts))
 
 
-def quarantine(warehouse: Warehouse, feed: Feed, deliveries: DataFrame, decoded: Decoded) -> DataFrame:
+def quarantine(
+    warehouse: Warehouse, feed: Feed, deliveries: DataFrame, decoded: Decoded
+) -> DataFrame:
     """Store the rejected deliveries with their content unchanged, and return them."""
     reasons = decoded.receipts.where("reason IS NOT NULL").select("landed_id", "stage", "reason")
     rejected = deliveries.join(broadcast_if_small(reasons, decoded.rejected), "landed_id")

@@ -70,5 +70,5 @@ def decode_rent_csv(deliveries: DataFrame, start: date = HISTORY_START) -> DataF
     files = _with_layout(with_header(deliveries, F.col("body"), ","))
     cells = unpivot_dates(_region_lines(files)).withColumn("value", parse_number(F.col("cell")))
     reported = F.col("reported")
-    checked = flag(cells, (reported & F.col("value").isNull(), citing("not a number", F.col("cell"))))
+    checked = flag(cells, (reported & F.isnull("value"), citing("not a number", F.col("cell"))))
     return to_observations(checked, "USD", adjusted=True, wanted=reported & since(start, "month"))

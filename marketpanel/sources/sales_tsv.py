@@ -36,7 +36,8 @@ def in_region_segment(region: str = "", property_type: str = ALL_RESIDENTIAL) ->
 
 
 def _sales_lines(deliveries: DataFrame) -> DataFrame:
-    files = with_header(deliveries.withColumn("text", gunzip(F.col("content"))), F.col("text"), "\t")
+    unpacked = deliveries.withColumn("text", gunzip(F.col("content")))
+    files = with_header(unpacked, F.col("text"), "\t")
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
     readable = flag(
         files.withColumn("header", F.transform("header", F.lower)),

@@ -51,7 +51,7 @@ class Tables:
         return merge_revisions(reader.parquet(*whole), reader.parquet(*changes), table.keys)
 
     def stored_columns(self, table: Table) -> list[str]:
-        """The columns that the files really have; a read fills declared but absent ones with null."""
+        """The columns that the files really have; a read fills absent ones with null."""
         whole, changes = self._current_paths(table)
         return [name.lower() for name in self.spark.read.parquet(*whole, *changes).columns]
 

@@ -82,7 +82,8 @@ def burden_alerts(updates: DataFrame, raw_rent: DataFrame, raw_survey: DataFrame
     )
     value, income = F.col("value"), F.col("income")
     once = usable.select("update_id", *RAW_RENT.keys, value).distinct()
-    above = join_as_of(once, validity_periods(incomes, MARKET), MARKET).where(is_burdened(value, income))
+    with_income = join_as_of(once, validity_periods(incomes, MARKET), MARKET)
+    above = with_income.where(is_burdened(value, income))
     compared = join_as_of(above, validity_periods(rents, ZIP_SERIES), ZIP_SERIES)
     crossing = compared.where(~is_burdened(F.col("stored_rent"), income))
     return BURDEN_ALERTS.conform(crossing.withColumn("burden_pct", burden_pct(value, income)))
@@ -126,7 +127,7 @@ def follow_disputed_rents(warehouse: Warehouse, landing_dir: str, spread: float
 
 
 def follow_load_activity(warehouse: Warehouse, landing_dir: str) -> None:
-    """Keep ``load_activity``: rows and faults per UTC hour, load and market, without redeliveries."""
+    """Keep ``load_activity``: distinct rows and their faults per UTC hour, load and market."""
     updates = read_landed(warehouse.spark, landing_dir, RENT_UPDATES)
     rows = updates.select(
         "update_id",

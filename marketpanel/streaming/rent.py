@@ -35,13 +35,16 @@ MARKET_RENT = Table(
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Amend ``raw_rent`` with a batch, at a cost that depends on the batch and not on the table."""
-    return warehouse.amend(RAW_RENT, set_aside_null_keys(warehouse, RAW_RENT, updates), UPDATE_ORDER)
+    keyed = set_aside_null_keys(warehouse, RAW_RENT, updates)
+    return warehouse.amend(RAW_RENT, keyed, UPDATE_ORDER)
 
 
 def follow_rent_updates(warehouse: Warehouse, landing_dir: str) -> None:
     """Apply new updates to ``raw_rent``. One that arrives late never overwrites a newer one."""
     updates = read_landed(warehouse.spark, landing_dir, RENT_UPDATES)
-    for_each_batch(updates, warehouse, "rent_upsert", lambda batch, _: apply_updates(warehouse, batch))
+    for_each_batch(
+        updates, warehouse, "rent_upsert", lambda batch, _: apply_updates(warehouse, batch)
+    )
 
 
 def rents_with_origin(tables: Tables) -> DataFrame:

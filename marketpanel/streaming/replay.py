@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def _instalments(warehouse: Warehouse, count: int, table: Table) -> list[DataFra
     archive, arrival = warehouse.read(table), F.col(table.keys[0])
     first, last = archive.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
     starts = [first + (last - first + 1) * index // count for index in range(count + 1)]
-    return [archive.where(arrival.between(start, end - 1)) for start, end in zip(starts, starts[1:])]
+    return [archive.where(arrival.between(start, end - 1)) for start, end in pairwise(starts)]
 
 
 def replay(

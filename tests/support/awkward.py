@@ -63,7 +63,10 @@ class _Builder:
         usual = {"03": 4, "04": 3200, "06": 80000, "99": 1}
         for county in (market, market + 100)[: 1 + market % 2]:
             for suffix, level in usual.items():
-                own = {"series_id": f"C{county}{suffix}", "unit": LABOR_METRICS.get(suffix, "unknown")}
+                own = {
+                    "series_id": f"C{county}{suffix}",
+                    "unit": LABOR_METRICS.get(suffix, "unknown"),
+                }
                 yield from self.series("labor", level, _MONTHS, market_id=market, **own)
 
     def estimates(self, market: int) -> Iterator[dict]:
@@ -113,7 +116,14 @@ class _Builder:
                 region_name=self.random.choice(["0101", "0102", ""]),
                 loaded_at=moment((load * 7 % 19 - 7) * 7 + self.random.choice([0, 0, 0.03])),
             )
-            for column in ("region_id", "region_name", "observation_date", "source", "geography", "unit"):
+            for column in (
+                "region_id",
+                "region_name",
+                "observation_date",
+                "source",
+                "geography",
+                "unit",
+            ):
                 if self.sometimes(0.02):
                     row[column] = None
             yield from [row] * self.random.choice([1, 1, 1, 2])
@@ -134,7 +144,9 @@ def _codes() -> Iterator[dict]:
     shared = {
         ("rent", "SHARED"): (2, 3, 3, 99),
         ("rent", "101"): (4,),
+        ("rent", "201"): (2,),
         ("labor", "101"): (5,),
+        ("labor", "c104 "): (1,),
         ("permits", "P1"): (2,),
         ("survey", "Peñal County"): (4, 99),
         ("sales", "Peñal (East)"): (5, 6),

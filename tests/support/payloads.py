@@ -13,7 +13,9 @@ ERROR_PAGE = "<html><body>Try again later.</body></html>"
 
 
 def series_body(*observations: tuple) -> str:
-    return json.dumps({"observations": [{"date": day, "value": text} for day, text in observations]})
+    return json.dumps(
+        {"observations": [{"date": day, "value": text} for day, text in observations]}
+    )
 
 
 def labor_body(*series: tuple, status: str = "REQUEST_SUCCEEDED") -> str:
@@ -48,7 +50,12 @@ def response(payload_id: int, feed: str, key, body, status=200, days: float = 0)
 
 
 def landed_file(file_id: int, days: float = 0, **payload) -> dict:
-    return {"file_id": file_id, "file_name": f"file-{file_id}", "landed_at": moment(days), **payload}
+    return {
+        "file_id": file_id,
+        "file_name": f"file-{file_id}",
+        "landed_at": moment(days),
+        **payload,
+    }
 
 
 _GOOD_SERIES = series_body(("2014-12-01", "9"), ("2020-01-01", "100.5"), ("2020-02-01", "."))
@@ -57,7 +64,7 @@ _SERIES_BODIES = (
     _GOOD_SERIES,
     series_body(("2020-01-01", "1"), ("2020-01-01", "2e1"), ("2025-03-01", "-.5")),
     series_body(("no date", "."), ("2021-05-15", "+7.")),
-    '\n{ "extra": {"a": [1]},\n "observations": [ {"value": "3", "date": "2022-01-01", "x": null} ] }',
+    '\n{ "y": {"a": [1]},\n "observations": [ {"value": "3", "date": "2022-01-01", "x": null} ] }',
     series_body(),
     series_body(("2020-02-30", "1"), ("2020-03-01", "1")),
     series_body(("2020-3-1", "1")),
@@ -80,8 +87,12 @@ _SERIES_BODIES = (
 
 _PERIODS = (("2020", "M01", "3.1"), ("2020", "M02", "-"), ("2020", "M03", ""), ("2014", "M12", "1"))
 _LABOR_BODIES = (
-    labor_body(("C103", *_PERIODS, ("2020", "M13", "junk"), ("x", "Q01", "3")), ("C199", *_PERIODS)),
-    labor_body(("C106", _PERIODS[1], ("2021", "M05", "1")), ("C106", ("2021", "M05", "2")), ("C104",)),
+    labor_body(
+        ("C103", *_PERIODS, ("2020", "M13", "junk"), ("x", "Q01", "3")), ("C199", *_PERIODS)
+    ),
+    labor_body(
+        ("C106", _PERIODS[1], ("2021", "M05", "1")), ("C106", ("2021", "M05", "2")), ("C104",)
+    ),
     labor_body(("6", ("2025", "M01", "5")), (None, ("2020", "Q01", "1"))),
     labor_body(),
     labor_body(status="REQUEST_REFUSED"),
@@ -170,10 +181,13 @@ def awkward_sales_files() -> list[dict]:
         sales_line("2020-01-01", "", "", "junk"),
         good.replace("All Residential", "Townhouse").replace("300000", "junk"),
     )
-    reordered = f"homes_sold\tTABLE_ID\tproperty_type\tregion\tperiod_begin\r\n4\t7\tAll Residential\t{town}"
+    reordered = (
+        "homes_sold\tTABLE_ID\tproperty_type\tregion\tperiod_begin\r\n"
+        f"4\t7\tAll Residential\t{town}\t2025-02-01\r\n"
+    )
     contents = (
         whole,
-        gzip.compress(f"{reordered}\t2025-02-01\r\n".encode()),
+        gzip.compress(reordered.encode()),
         sales_content("other", good),
         sales_content(metrics),
         sales_content(metrics, good, sales_line("2020-13-01", town, "7", "1")),

@@ -1,4 +1,4 @@
-"""Decoding and loading one delivery at a time with the standard library, to check the Spark jobs."""
+"""Decoding and loading one delivery at a time in plain Python, to check the Spark jobs."""
 
 from __future__ import annotations
 
@@ -149,11 +149,15 @@ def deliveries(data_dir: str, feed: str) -> list[dict]:
             "is_seasonally_adjusted": feed in ("cpi", "permits", "rent"),
             "loaded_at": delivery["landed_at"],
         }
-        if delivery.get("http_status", 200) != 200 or delivery.get("body", delivery.get("content")) is None:
+        if delivery.get("http_status", 200) != 200 or delivery.get(
+            "body", delivery.get("content")
+        ) is None:
             delivery["stage"] = "fetch"
             continue
         try:
-            delivery["rows"] = [row | shared for row in decode(delivery) if row[schemas.DATE] >= START]
+            delivery["rows"] = [
+                row | shared for row in decode(delivery) if row[schemas.DATE] >= START
+            ]
         except BROKEN:
             delivery["stage"] = "decode"
     return landed
@@ -181,11 +185,15 @@ def markets_of(data_dir: str, feed: str, text: str | None) -> dict[int, str]:
 def incoming(data_dir: str, feed: str) -> dict[tuple, dict]:
     """The last incoming row of each upsert key."""
     keys, code, batch = schemas.RAW_TABLES[feed].keys, _FEEDS[feed][2], {}
-    in_order = sorted(deliveries(data_dir, feed), key=lambda one: (one["landed_at"], one["landed_id"]))
+    in_order = sorted(
+        deliveries(data_dir, feed), key=lambda one: (one["landed_at"], one["landed_id"])
+    )
     for row in (row for delivery in in_order for row in delivery["rows"]):
         markets = markets_of(data_dir, feed, row[code]) if code else {None: "National"}
         for market, name in markets.items():
-            assigned = row | {"market_id": market} | ({} if feed == "survey" else {"geography": name})
+            assigned = row | {"market_id": market} | (
+                {} if feed == "survey" else {"geography": name}
+            )
             batch[tuple(assigned[key] for key in keys)] = assigned
     return batch
 

@@ -85,7 +85,9 @@ def recall(found, vectors: pd.DataFrame, k: int) -> float:
         pairs = list(zip(rows["distance"], rows["neighbour"]))
         assert list(rows["position"]) == list(range(1, expected + 1))
         assert pairs == sorted(set(pairs)) and point not in set(rows["neighbour"])
-        assert np.allclose(rows["distance"], distances[vectors.index.get_indexer(rows["neighbour"])])
+        assert np.allclose(
+            rows["distance"], distances[vectors.index.get_indexer(rows["neighbour"])]
+        )
         hits += (rows["distance"] <= np.partition(distances, expected)[expected] + 1e-9).sum()
     return hits / len(result) if expected else 1.0
 

@@ -24,7 +24,9 @@ def land(tmp_path):
 
 def test_series_responses_take_their_id_from_the_folder(spark, land):
     body = payloads.series_body(("2019-12-01", "99"), ("2020-01-01", "100.5"), ("2020-02-01", "."))
-    path = land({"series_id=CPI A+/1.json": body, "series_id=B/1.json": body[:-1], "loose.json": body})
+    path = land(
+        {"series_id=CPI A+/1.json": body, "series_id=B/1.json": body[:-1], "loose.json": body}
+    )
     decoded = folders.read_series_json(spark, path, start=month(0))
     assert tuples(decoded.observations, "series_id", DATE, "value") == [("CPI A+", month(0), 100.5)]
     assert tuples(decoded.receipts, "request_key", "observations", "stage") == [
@@ -35,7 +37,12 @@ def test_series_responses_take_their_id_from_the_folder(spark, land):
 
 
 def test_labor_responses_keep_missing_months_and_check_the_status(spark, land):
-    periods = [("2020", "M01", "3.1"), ("2020", "M02", "-"), ("2020", "M13", "3"), ("2020", "Q01", "3")]
+    periods = [
+        ("2020", "M01", "3.1"),
+        ("2020", "M02", "-"),
+        ("2020", "M13", "3"),
+        ("2020", "Q01", "3"),
+    ]
     good, refused = payloads.labor_body(("C103", *periods)), payloads.labor_body(status="REFUSED")
     decoded = folders.read_labor_json(spark, land({"a.json": good, "b.json": refused}), month(6))
     assert tuples(decoded.observations, DATE, "unit", "value") == [

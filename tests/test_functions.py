@@ -114,7 +114,9 @@ def test_what_the_csv_module_writes_splits_back(check, delimiter):
         ]
         text, quoting = io.StringIO(), chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         ending = chance.choice(["\n", "\r\n"])
-        csv.writer(text, delimiter=delimiter, lineterminator=ending, quoting=quoting).writerows(rows)
+        csv.writer(
+            text, delimiter=delimiter, lineterminator=ending, quoting=quoting
+        ).writerows(rows)
         cases[text.getvalue()] = rows
     check(cells(delimiter), "string", cases)
 

@@ -102,7 +102,9 @@ def test_a_further_feed_gets_its_own_table(warehouse):
 )
 def test_a_feed_that_fails_is_skipped_and_the_others_load(warehouse, decoder, problem):
     feeds = {**SERIES_FEEDS, "cpi": replace(FEEDS["cpi"], decoder=decoder)}
-    cpi, permits = tuples(ingest_feeds(warehouse, feeds), "feed", "status", "rows_stored", "problem")
+    cpi, permits = tuples(
+        ingest_feeds(warehouse, feeds), "feed", "status", "rows_stored", "problem"
+    )
     assert cpi[:3] == ("cpi", "skipped", 0) and problem in cpi[3]
     assert permits == ("permits", "loaded", 2, None)
 
@@ -152,7 +154,9 @@ def test_the_rows_of_failed_loads_are_held_back(spark, awkward_dir, tmp_path):
     passed, _ = split_by_verdict(scan_table(spark, awkward_dir, RENT_UPDATES), verdicts)
     updates = read_rows(awkward_dir, RENT_UPDATES)
     for rows, verdict in ((passed, True), (scan_table(spark, tmp_path, HELD_UPDATES), False)):
-        expected = sorted((row["update_id"],) for row in updates if accepted[row["load_id"]] is verdict)
+        expected = sorted(
+            (row["update_id"],) for row in updates if accepted[row["load_id"]] is verdict
+        )
         assert expected and tuples(rows, "update_id") == expected
 
 

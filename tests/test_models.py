@@ -70,7 +70,9 @@ def distorted_from(monthly, first_month, columns):
 
 def two_way_fit(rents: pd.DataFrame) -> np.ndarray:
     """The index from a dense regression on a dummy per month and per series."""
-    months, series = (pd.get_dummies(rents[name]).to_numpy(float) for name in ("month", "region_id"))
+    months, series = (
+        pd.get_dummies(rents[name]).to_numpy(float) for name in ("month", "region_id")
+    )
     design = np.hstack([months, series])
     normal = design.T @ design
     inverse = np.linalg.pinv(normal, 1e-10, hermitian=True)
@@ -83,7 +85,9 @@ def two_way_fit(rents: pd.DataFrame) -> np.ndarray:
 def test_repeat_rent_index_is_the_two_way_least_squares_fit(spark, data_dir):
     result = indexed(models.repeat_rent_index(spark, data_dir), KEY)
     rents = stated(data_dir, "zip_rents").to_pandas(date_as_object=False)
-    assert result["series_count"].to_dict() == rents.groupby(["market_id", "month"]).size().to_dict()
+    assert result["series_count"].to_dict() == rents.groupby(
+        ["market_id", "month"]
+    ).size().to_dict()
     for market, rows in rents.groupby("market_id"):
         close(result.loc[market, "rent_index"], two_way_fit(rows))
 
@@ -97,7 +101,9 @@ def test_growth_regression_matches_numpy(spark, data_dir):
     for market, rows in markets.items():
         design, target = np.column_stack([np.ones(len(rows)), rows[predictors]]), rows[GROWTH]
         fit, (residual,), *_ = np.linalg.lstsq(design, target)
-        close(result.loc[market], [len(rows), *fit, 1 - residual / (target.var(ddof=0) * len(rows))])
+        close(
+            result.loc[market], [len(rows), *fit, 1 - residual / (target.var(ddof=0) * len(rows))]
+        )
 
 
 def test_least_squares_is_null_where_it_is_undefined(spark):
@@ -110,7 +116,9 @@ def test_least_squares_is_null_where_it_is_undefined(spark):
     }
     rows = [(name, *row) for name, case in cases.items() for row in case]
     df = frame(spark, "name string, a double, b double, y double", rows)
-    fits = {name: fit for name, _, *fit in tuples(least_squares(df, ["name"], "y", dict(p="a", q="b")))}
+    fits = {
+        name: fit for name, _, *fit in tuples(least_squares(df, ["name"], "y", dict(p="a", q="b")))
+    }
     assert fits["dependent"] == fits["flat predictor"] == [None] * 4
     assert fits["exact"] == pytest.approx([1, 2, -1, 1])
     assert fits["flat target"][:3] == pytest.approx([0.3, 0, 0]) and fits["flat target"][3] is None
@@ -118,7 +126,9 @@ def test_least_squares_is_null_where_it_is_undefined(spark):
 
 def test_growth_forecast_beats_both_baselines(spark, data_dir, tmp_path):
     result = indexed(models.rent_growth_forecast(spark, data_dir, tmp_path), KEY)
-    examples = indexed(stated(data_dir, "supply_demand"), KEY)[[GROWTH, "rent_growth_lag_3m"]].dropna()
+    examples = indexed(stated(data_dir, "supply_demand"), KEY)[
+        [GROWTH, "rent_growth_lag_3m"]
+    ].dropna()
     later = examples.index.get_level_values(DATE) >= "2023-01-01"
     assert result["actual"].to_dict() == examples[GROWTH][later].to_dict()
     assert np.isfinite(result["predicted"]).all()
@@ -128,7 +138,9 @@ def test_growth_forecast_beats_both_baselines(spark, data_dir, tmp_path):
         "median_baseline_loss": examples[GROWTH][~later].median(),
         "previous_growth_baseline_loss": examples["rent_growth_lag_3m"][later],
     }
-    losses = {name: (result["actual"] - x).abs().clip(upper=5).mean() for name, x in forecasts.items()}
+    losses = {
+        name: (result["actual"] - x).abs().clip(upper=5).mean() for name, x in forecasts.items()
+    }
     assert stored_scores(spark, tmp_path, "rent_growth_forecast") == pytest.approx(losses)
     if len(result) >= 1000:
         assert losses.pop("model_loss") <= 0.97 * min(losses.values())
@@ -153,7 +165,9 @@ def test_crossing_risk_separates_the_markets_that_cross(spark, data_dir, tmp_pat
     }
     assert result["probability"].between(0, 1).all()
 
-    yes, no = (result["probability"][result["crossed"] == label].to_numpy() for label in (True, False))
+    yes, no = (
+        result["probability"][result["crossed"] == label].to_numpy() for label in (True, False)
+    )
     area = (np.sign(np.subtract.outer(yes, no)).mean() + 1) / 2
     reported = stored_scores(spark, tmp_path, "burden_crossing_risk")
     assert reported == {"area_under_curve": pytest.approx(area)}
@@ -175,7 +189,10 @@ def test_income_nowcast_beats_carrying_income_forward(spark, data_dir):
     base = indexed(stated(data_dir, "monthly_metrics"), KEY)[INCOME]
     incomes = {(market, month.year): income for (market, month), income in base[base > 0].items()}
     assert result["previous_income"].to_dict() == {
-        (market, year + 1): income for (market, year), income in incomes.items() if year in (2022, 2023)
+        (
+            market,
+            year + 1,
+        ): income for (market, year), income in incomes.items() if year in (2022, 2023)
     }
     close(result["actual_income"], [incomes.get(key, np.nan) for key in result.index])
     assert (np.isfinite(result["predicted_income"]) & (result["predicted_income"] > 0)).all()
@@ -197,7 +214,10 @@ def test_segments_are_a_converged_k_means_of_the_standardized_traits(spark, data
     result = indexed(models.market_segments(spark, data_dir), "market_id")
     medians = (
         stated(data_dir, mart).to_pandas().groupby("market_id")[list(traits)].median()
-        for mart, traits in (("affordability_index", INDEX_TRAITS), ("supply_demand", SUPPLY_TRAITS))
+        for mart, traits in (
+            ("affordability_index", INDEX_TRAITS),
+            ("supply_demand", SUPPLY_TRAITS),
+        )
     )
     traits = pd.concat(medians, axis=1).dropna().sort_index()
     assert list(result.index) == list(traits.index)
@@ -244,7 +264,9 @@ def test_backcast_recovers_histories_that_were_hidden(spark, sample_dir):
     hidden = (F.pmod(F.xxhash64("region_id"), F.lit(5)) == 0) & (F.col(DATE) < date(2020, 1, 1))
     markets, keys = scan_table(spark, sample_dir, MARKETS), ["market_id", "region_id", DATE]
     estimates = indexed(backcast_rents(rents.where(~hidden), markets, STORED_CALENDAR), keys)
-    first_seen = indexed(rents.where(~hidden), keys)["rent"].groupby(keys[:2]).first().rename("first")
+    first_seen = indexed(
+        rents.where(~hidden), keys
+    )["rent"].groupby(keys[:2]).first().rename("first")
     tested = estimates.join(indexed(rents.where(hidden), keys), how="inner").join(first_seen)
 
     errors = np.log(tested[["estimated_rent", "first"]].div(tested["rent"], axis=0)).abs().median()
@@ -256,7 +278,9 @@ def test_backcast_recovers_histories_that_were_hidden(spark, sample_dir):
 def test_outlook_has_ordered_intervals_for_every_market_with_a_burden(spark, data_dir):
     result = indexed(models.affordability_outlook(spark, data_dir), ["market_id", "years_ahead"])
     burdened = stated(data_dir, "rent_burden").to_pandas().query(f"{RENT} > 0 and {INCOME} > 0")
-    assert list(result.index) == [(m, n) for m in sorted(set(burdened["market_id"])) for n in (1, 2)]
+    assert list(result.index) == [
+        (m, n) for m in sorted(set(burdened["market_id"])) for n in (1, 2)
+    ]
     assert set(result["period_end"].dt.date) == {date(2025, 12, 1), date(2026, 12, 1)}
     assert result.eval("0 <= burden_low <= rent_burden_pct <= burden_high").all()
     assert result["probability_above_30"].between(0, 1).all()
@@ -267,9 +291,13 @@ def test_outlook_from_an_earlier_year_anticipates_what_followed(monthly, sample_
     outlook = project_affordability(monthly, Calendar(as_of=date(2019, 12, 1)))
     projected = indexed(outlook.where("years_ahead = 1"), "market_id")
     burden = stated(sample_dir, "rent_burden").to_pandas(date_as_object=False)
-    yearly = burden.pivot_table([RENT, "rent_burden_pct"], "market_id", burden[DATE].dt.year, "median")
+    yearly = burden.pivot_table(
+        [RENT, "rent_burden_pct"], "market_id", burden[DATE].dt.year, "median"
+    )
     tested = projected.assign(
-        actual=yearly["rent_burden_pct"][2020], new_rent=yearly[RENT][2020], old_rent=yearly[RENT][2019]
+        actual=yearly[
+            "rent_burden_pct"
+        ][2020], new_rent=yearly[RENT][2020], old_rent=yearly[RENT][2019]
     ).dropna(subset=["actual", "old_rent"])
 
     errors = np.log(tested[["rent", "old_rent"]].div(tested["new_rent"], axis=0)).abs().median()

@@ -90,7 +90,9 @@ def test_the_calendar_and_the_needed_columns_reach_the_scan(tables, plan):
 @pytest.mark.parametrize("name", FEEDS)
 def test_a_payload_is_parsed_once_and_only_gzip_needs_python(tables, plan, name):
     feed = FEEDS[name]
-    text = plan(run_decoder(feed.decoder, landed_deliveries(tables, feed), list(feed.table.columns)))
+    text = plan(
+        run_decoder(feed.decoder, landed_deliveries(tables, feed), list(feed.table.columns))
+    )
     assert text.count("from_json(") == (name not in ("rent", "sales"))
     assert text.count("ArrowEvalPython") == (name == "sales")
     assert "BatchEvalPython" not in text

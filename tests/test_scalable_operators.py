@@ -38,7 +38,11 @@ def values(spark, groups):
 
 @NONE_SOME_OR_ALL_HOT
 def test_quantiles_and_gini_are_exact(values, groups, hot_key_rows):
-    ranked = [median("x").alias("middle"), quantile("x", 0.9).alias("high"), gini("x").alias("gini")]
+    ranked = [
+        median("x").alias("middle"),
+        quantile("x", 0.9).alias("high"),
+        gini("x").alias("gini"),
+    ]
     result = aggregate_ranked(values, ["name", "part"], "x", ranked, [F.count("*").alias("rows")])
     found = {row[:2]: row[2:] for row in tuples(result)}
     assert found.keys() == groups.keys()
@@ -46,7 +50,9 @@ def test_quantiles_and_gini_are_exact(values, groups, hot_key_rows):
     for key, figures in found.items():
         xs = np.array([x for x in groups[key] if x is not None])
         inequality = np.abs(np.subtract.outer(xs, xs)).sum() / (2 * len(xs) * xs.sum())
-        assert figures == pytest.approx((len(groups[key]), *np.quantile(xs, [0.5, 0.9]), inequality))
+        assert figures == pytest.approx(
+            (len(groups[key]), *np.quantile(xs, [0.5, 0.9]), inequality)
+        )
 
 
 def test_ranks_across_many_slices_count_ties_once(spark, values, groups):
@@ -83,7 +89,7 @@ def test_sequences_see_the_rows_before_and_after(values, groups, hot_key_rows):
 
 @pytest.fixture(scope="module")
 def members_by_group():
-    """A long chain in shuffled order, three large groups that overlap, and small groups among them."""
+    """A long chain in shuffled order, three large groups that overlap, and many small ones."""
     chance = random.Random(2)
     chain = chance.sample(range(1000, 1400), 400)
     large = [range(0, 150), range(100, 220), range(90, 130)]
@@ -109,7 +115,9 @@ def test_components_follow_chains_of_any_length(shared, members_by_group):
 
 
 @pytest.mark.parametrize("small_group", [1, 32, 1000])
-def test_neighbours_are_counted_once_whatever_counts_as_small(shared, members_by_group, small_group):
+def test_neighbours_are_counted_once_whatever_counts_as_small(
+    shared, members_by_group, small_group
+):
     near = defaultdict(set)
     for members in members_by_group:
         for member in members:

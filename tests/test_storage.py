@@ -125,7 +125,9 @@ def test_exported_records_spell_out_nulls(spark, tmp_path):
     assert json.loads(record) == {"market_id": 1, DATE: "2020-01-01", "x": None}
 
 
-@pytest.mark.parametrize("row", [(1, None, 1.0), (1, month(0), float("nan")), (1, month(0), -1e999)])
+@pytest.mark.parametrize(
+    "row", [(1, None, 1.0), (1, month(0), float("nan")), (1, month(0), -1e999)]
+)
 def test_rows_that_break_the_record_schema_stop_the_export(spark, row):
     with pytest.raises(Exception, match="invalid scores record"):
         json_records(frame(spark, SCORES.ddl, [row]), SCORES).collect()

@@ -81,7 +81,9 @@ def test_arrival_order_stops_and_replays_change_nothing(spark, awkward_dir, tmp_
 
 
 def test_an_alert_is_appended_once_though_its_update_comes_again(spark, awkward_dir, tmp_path):
-    warehouse, updates = Warehouse(spark, awkward_dir, tmp_path), read_rows(awkward_dir, RENT_UPDATES)
+    warehouse, updates = Warehouse(spark, awkward_dir, tmp_path), read_rows(
+        awkward_dir, RENT_UPDATES
+    )
     for part in range(2):
         write_rows(tmp_path / "in" / RENT_UPDATES.name / f"{part}.parquet", RENT_UPDATES, updates)
         monitors.follow_burden_alerts(warehouse, f"{tmp_path}/in")
@@ -92,8 +94,16 @@ def test_an_alert_is_appended_once_though_its_update_comes_again(spark, awkward_
 def test_a_dispute_is_reported_by_the_batch_that_reveals_it(spark, tmp_path):
     warehouse, reported = Warehouse(spark, tmp_path, tmp_path), []
     for part, value in enumerate([100.0, 105.0, 105.5]):
-        row = {"market_id": 1, "region_id": "r", DATE: month(0), "loaded_at": moment(), "value": value}
-        write_rows(tmp_path / "in" / RENT_UPDATES.name / f"{part}.parquet", RENT_UPDATES, [row, row])
+        row = {
+            "market_id": 1,
+            "region_id": "r",
+            DATE: month(0),
+            "loaded_at": moment(),
+            "value": value,
+        }
+        write_rows(
+            tmp_path / "in" / RENT_UPDATES.name / f"{part}.parquet", RENT_UPDATES, [row, row]
+        )
         monitors.follow_disputed_rents(warehouse, f"{tmp_path}/in")
         reported.append(tuples(warehouse.read(monitors.DISPUTED_RENTS), "versions", "max_value"))
     assert reported == [[], [], [(3, 105.5)]]
@@ -107,7 +117,9 @@ def test_a_backfill_can_be_repeated(spark, awkward_dir, tmp_path):
 
 def test_the_refresh_reads_only_new_payloads_and_prefers_the_newest_landed(spark, tmp_path):
     folder = write_folder(tmp_path, markets=[{"market_id": 1, "market_name": "Alder"}])
-    warehouse, calendar, decoded = Warehouse(spark, folder, folder), Calendar(month(1), month(0)), []
+    warehouse, calendar, decoded = Warehouse(spark, folder, folder), Calendar(
+        month(1), month(0)
+    ), []
 
     def decoder(deliveries):
         decoded.append([landed_id for (landed_id,) in tuples(deliveries, "landed_id")])
