@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpanel import schemas
 from marketpanel.marts import derived
 from marketpanel.marts.monthly import monthly_metrics
 from marketpanel.marts.staging import STAGES, stage_feeds
-from marketpanel.schemas import MARKETS, MONTHLY_METRICS, Table
+from marketpanel.schemas import DATE, MARKETS, MONTHLY_METRICS, Table
 from marketpanel.settings import STORED_CALENDAR, Calendar
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.warehouse import Tables
@@ -52,6 +53,14 @@ def derive_mart(tables: Tables, mart: Table, calendar: Calendar) -> DataFrame:
     return build(derive_monthly(tables, feeds, calendar))
 
 
+def mart_calendar(tables: Tables) -> Calendar:
+    """The months of the stored marts, or the default calendar if none are stored."""
+    if not tables.exists(MONTHLY_METRICS):
+        return STORED_CALENDAR
+    start, as_of = tables.read(MONTHLY_METRICS).agg(F.min(DATE), F.max(DATE)).first()
+    return Calendar(as_of, start) if start else STORED_CALENDAR
+
+
 def open_monthly(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> DataFrame:
     """The base mart with at least the columns of ``feeds``."""
     tables = Tables(spark, data_dir)

@@ -16,7 +16,6 @@ from marketpanel.schemas import DATE, Table
 from marketpanel.session import run_together
 from marketpanel.settings import STORED_CALENDAR, Calendar
 from marketpanel.storage.json_export import export_json
-from marketpanel.storage.scratch import scratch_folder
 from marketpanel.storage.warehouse import Tables, Warehouse
 
 # How each view's own columns appear in the common shape of publish_staging.
@@ -177,12 +176,12 @@ def ordered_series(
 def export_marts_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export each mart as JSON lines to a new folder ``<mart>.json``, and read the export back."""
-    folder = output_dir or scratch_folder(spark)
+    """Export each mart as JSON lines to a new version of ``<mart>_json``, and read that back."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
     marts = open_marts(spark, data_dir)
 
     def export(mart: Table) -> DataFrame:
-        lines = export_json(marts[mart], mart, f"{folder}/{mart.name}.json")
+        lines = export_json(marts[mart], mart, warehouse.next_version(f"{mart.name}_json"))
         return lines.withColumn("mart", F.lit(mart.name))
 
     key = F.from_json("record", f"market_id bigint, {DATE} date").alias("key")

@@ -165,7 +165,7 @@ def project_affordability(
     ``period_end`` is a period's last month. Every market that ever had a rent burden is projected;
     its index is null where the mart's is. Without enough history to learn from there are no rows.
     """
-    monthly = materialize(filter_calendar(monthly, calendar))
+    monthly = materialize(filter_calendar(monthly, calendar).drop("zip_count"))
     histories = materialize(yearly_histories(monthly, calendar))
     dynamics = fit_dynamics(histories)
     measures = [F.zeroifnull(measure) for measure in COMPONENTS.values()]

@@ -11,6 +11,7 @@ from marketpanel.marts.access import (
     BURDEN_FEEDS,
     INDEX_FEEDS,
     SUPPLY_FEEDS,
+    mart_calendar,
     open_mart,
     open_marts,
     open_monthly,
@@ -24,7 +25,7 @@ from marketpanel.models.outlook import project_affordability
 from marketpanel.models.smoothing import smooth_rents
 from marketpanel.schemas import AFFORDABILITY_INDEX, MARKETS, RAW_RENT, RENT_BURDEN, SUPPLY_DEMAND
 from marketpanel.settings import HISTORY_START, LAST_SURVEY_YEAR, STORED_CALENDAR, Calendar
-from marketpanel.storage.warehouse import Warehouse, scan_table
+from marketpanel.storage.warehouse import Tables, Warehouse, scan_table
 
 
 def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,13 @@ def income_nowcast(
 
 
 def affordability_outlook(
-    spark: SparkSession, data_dir: str, calendar: Calendar = STORED_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
-    """Each market's burden and index for the two years after the calendar, with 90% intervals."""
+    """Each market's burden and index for the next two years, with 90% intervals.
+
+    The years follow the marts' last month, or that of an earlier ``calendar`` for a backtest.
+    """
+    calendar = calendar or mart_calendar(Tables(spark, data_dir))
     return project_affordability(open_monthly(spark, data_dir, INDEX_FEEDS), calendar)
 
 

@@ -63,17 +63,24 @@ def connected_components(shared: DataFrame) -> DataFrame:
 
 
 def _reach_of_large_groups(signatures: DataFrame) -> DataFrame:
-    """Per set of large groups, how many members belong to at least one of them.
+    """Per list of large groups, how many members belong to at least one of them.
 
-    Members with the same large groups are interchangeable, so sets are compared and not members.
+    Members with the same list are interchangeable, so lists are compared and not members. A list
+    is walked from its largest group down, counting those that each group adds. That gain is
+    computed once for all lists that begin alike, so the very largest groups are met rarely.
     """
     classes = signatures.groupBy("large").agg(F.count("*").alias("members"))
-    by_group = classes.withColumn("group", F.explode("large"))
-    overlapping = by_group.select("group", "large").join(
-        by_group.withColumnRenamed("large", "other"), "group"
+    steps = classes.select("*", F.posexplode("large").alias("place", "group"))
+    walks = steps.select("large", "group", F.slice("large", 1, "place").alias("earlier"))
+    gains = (
+        splittable(walks.select("group", "earlier").distinct())
+        .join(steps, "group")
+        .where(~F.arrays_overlap("earlier", "large"))
+        .groupBy("group", "earlier")
+        .agg(F.sum("members").alias("gain"))
     )
-    counted_once = overlapping.drop("group").distinct()
-    return counted_once.groupBy("large").agg(F.sum("members").alias("reach"))
+    gained = walks.join(splittable(gains), ["group", "earlier"])
+    return gained.groupBy("large").agg(F.sum("gain").alias("reach"))
 
 
 def neighbour_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -85,9 +92,8 @@ def neighbour_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataF
     if large.isEmpty():
         return pairs.groupBy("member").agg(F.count("*").alias("neighbours"))
 
-    signatures = materialize(
-        large.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("large"))
-    )
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)
+    signatures = materialize(large.groupBy("member").agg(largest_first.alias("large")))
     through_large = signatures.join(splittable(_reach_of_large_groups(signatures)), "large")
     only_through_small = (
         pairs.join(signatures, "member", "left")

@@ -28,9 +28,9 @@ def align_to_spine(
 ) -> DataFrame:
     """One row per entity and month, with the columns of every monthly frame or nulls.
 
-    A frame has one row per entity and date. It comes from an aggregate on those very columns, so
-    the join reuses its partitioning. A frame without the entity columns is national: it has at
-    most one row per day of the calendar, and is broadcast.
+    A frame has one row per entity and date. It grows with the entities and is never broadcast; if
+    it is an aggregate on those columns, the join reuses its partitioning. A frame without the
+    entity columns is national: it has at most one row per day of the calendar, and is broadcast.
     """
     keys = entities.columns
     aligned = month_spine(entities, calendar)

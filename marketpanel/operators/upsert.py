@@ -74,7 +74,7 @@ def merge_revisions(stored: DataFrame, changes: DataFrame, keys: Sequence[str])
 
     Only stored rows that both carry a revision and are contested take part in the ranking.
     """
-    changed_keys = broadcast_if_small(changes.select(*keys), changes.count())
+    changed_keys = broadcast_if_small(changes.select(*keys).distinct(), changes.count())
     contested = stored.where(F.isnotnull(REVISION)).join(changed_keys, list(keys), "left_semi")
     winners = newest_revisions(changes.unionByName(contested), keys)
     return winners.unionByName(stored.join(changed_keys, list(keys), "left_anti"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.marts.access import mart_calendar
 from marketpanel.plans.ingest import ingest_feed, ingest_feeds, load_feed
 from marketpanel.plans.refresh import headline_panel, run_refresh
 from marketpanel.plans.transform import mart_contents, rebuild_markets, run_transform
@@ -99,16 +100,15 @@ def upsert_rent_updates(
 
 
 def refresh_changed_markets(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    calendar: Calendar = STORED_CALENDAR,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the pending rent updates and rebuild the marts for just the markets they touch.
 
-    Marts that were never stored are built first. Returns the affordability mart's main figures.
+    The marts keep their months; if they were never stored they are built first. Returns the
+    affordability mart's main figures.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    calendar = mart_calendar(warehouse)
     if not all(warehouse.exists(mart) for mart in MARTS):
         run_transform(warehouse, "marts", calendar)
     merge = upsert(warehouse, RAW_RENT, warehouse.read(RENT_UPDATES), UPDATE_ORDER)

@@ -37,7 +37,8 @@ def last_per_load(updates: DataFrame) -> DataFrame:
 
 def _after_stored(stored: DataFrame, keyed: DataFrame, versions: DataFrame) -> DataFrame:
     """``versions`` together with the stored rows of the keys in ``keyed``."""
-    revised = stored.select(*KEY, "value", "loaded_at").join(keyed.select(KEY), KEY, "left_semi")
+    updated_keys = keyed.select(KEY).distinct()
+    revised = stored.select(*KEY, "value", "loaded_at").join(updated_keys, KEY, "left_semi")
     return stack([versions, revised]).withColumn("is_update", F.isnotnull("update_id"))
 
 

@@ -3,6 +3,10 @@
 A decoder turns deliveries into *records*, at least one per delivery, without failing and without
 dropping the columns it was given. A record is marked ``wanted`` if it is an observation, and
 carries a ``fault`` if something is wrong with it. One fault anywhere rejects the delivery.
+
+To write one, parse the body, explode it with an ``_outer`` function into a ``position``, add the
+date, the value and the feed's own columns, :func:`flag` what is wrong, and end with
+:func:`to_observations`.
 """
 
 from __future__ import annotations
@@ -42,8 +46,8 @@ def flag(records: DataFrame, *faults: tuple[Column, str | Column]) -> DataFrame:
 
 
 def citing(problem: str, text: Column) -> Column:
-    """A reason that quotes the offending text and says where it stands."""
-    return F.format_string(f"{problem} at position %s: %s", "position", text)
+    """A reason that says where the offending text stands and how it begins."""
+    return F.format_string(f"{problem} at position %s: %.80s", "position", text)
 
 
 def to_observations(

@@ -42,7 +42,7 @@ def read_delivery_folder(
     """One delivery per file under ``path``, which landed when it was last modified.
 
     The request key comes from a folder named ``series_id=``, ``survey_year=`` or ``request_key=``.
-    The id is a hash of the file's path.
+    The id is a hash of the file's path. Spark doesn't list empty files.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     key = F.replace(F.regexp_extract("path", _KEY_FOLDER, 1), F.lit("+"), F.lit("%2B"))

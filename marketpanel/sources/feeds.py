@@ -61,16 +61,22 @@ class Feed:
         columns = {**DELIVERIES.columns, "stage": "string", "reason": "string"}
         return Table(f"quarantine_{self.name}", columns, DELIVERIES.keys)
 
+    @property
+    def decoded_columns(self) -> list[str]:
+        """What the decoder must produce: the order, and the raw columns that no market supplies."""
+        from_market = {"market_id"}
+        if "geography" not in (self.code, *self.table.keys):
+            from_market.add("geography")
+        return [name for name in (*self.order, *self.table.columns) if name not in from_market]
+
     def decode(self, deliveries: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """Parse the deliveries once into stored records, and validate the observations among them.
 
-        ``also`` names columns of the decoder to keep besides those of the raw table.
+        ``also`` names further columns of the decoder to keep.
         """
-        identifying = {self.code, *self.table.keys}
-        from_market = {"market_id"} | ({"geography"} - identifying)
-        required = [name for name in (*self.order, *self.table.columns) if name not in from_market]
-        records = materialize(run_decoder(self.decoder, deliveries, [*required, *also]))
+        required = self.decoded_columns
         not_null = [name for name in (*self.table.keys, *OBSERVATION_NOT_NULL) if name in required]
+        records = materialize(run_decoder(self.decoder, deliveries, [*required, *also]))
         check_contract(records.where("wanted AND fault IS NULL"), required, not_null)
         return records
 

@@ -70,7 +70,7 @@ def decode_sales_tsv(
 def rejected_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Move a copy of every undecodable delivery to ``quarantine_<feed>``, and list them.
+    """Copy every undecodable delivery to ``quarantine_<feed>``, and list them.
 
     The stage tells a failed download, which is worth fetching again, from broken content.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.codes import decode_code
 from marketpanel.functions.delimited import cell_under, gunzip, unquote
 from marketpanel.functions.parsing import parse_date, parse_number
+from marketpanel.operators.skew import use_all_cores
 from marketpanel.schemas import DATE
 from marketpanel.settings import HISTORY_START
 from marketpanel.sources.decoding import citing, flag, to_observations
@@ -36,7 +37,7 @@ def in_region_segment(region: str = "", property_type: str = ALL_RESIDENTIAL) ->
 
 
 def _sales_lines(deliveries: DataFrame) -> DataFrame:
-    unpacked = deliveries.withColumn("text", gunzip(F.col("content")))
+    unpacked = use_all_cores(deliveries, "landed_id").withColumn("text", gunzip(F.col("content")))
     files = with_header(unpacked, F.col("text"), "\t")
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
     readable = flag(

@@ -55,15 +55,15 @@ class Tables:
         whole, changes = self._current_paths(table)
         return [name.lower() for name in self.spark.read.parquet(*whole, *changes).columns]
 
-    def _versions(self, folder: str, table: Table) -> list[str]:
-        names = files.child_names(self.spark, f"{folder}/{table.name}")
-        return [name for name in names if _VERSION.fullmatch(name)]
+    def _versions(self, folder: str, name: str) -> list[str]:
+        children = files.child_names(self.spark, f"{folder}/{name}")
+        return [child for child in children if _VERSION.fullmatch(child)]
 
     def _current_paths(self, table: Table) -> tuple[list[str], list[str]]:
         """The newest complete whole version, if there is one, and the changes written since."""
         changes: list[str] = []
         for folder in reversed(self.folders):
-            for version in reversed(self._versions(folder, table)):
+            for version in reversed(self._versions(folder, table.name)):
                 path = f"{folder}/{table.name}/{version}"
                 if not files.exists(self.spark, f"{path}/_SUCCESS"):
                     continue
@@ -114,13 +114,17 @@ class Warehouse(Tables):
         """The versions that no new read needs. Deleting them is left to the folder's owner."""
         whole = self._current_paths(table)[0]
         folder = f"{self.output_dir}/{table.name}"
-        paths = [f"{folder}/{version}" for version in self._versions(self.output_dir, table)]
+        paths = [f"{folder}/{version}" for version in self._versions(self.output_dir, table.name)]
         return paths[: paths.index(whole[0])] if whole and whole[0] in paths else []
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
-        earlier = self._versions(self.output_dir, table)
+    def next_version(self, name: str, kind: str = "whole") -> str:
+        """The path for the next write of ``name``. Numbers of unfinished writes aren't reused."""
+        earlier = self._versions(self.output_dir, name)
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
-        path = f"{self.output_dir}/{table.name}/{number:08d}-{kind}"
+        return f"{self.output_dir}/{name}/{number:08d}-{kind}"
+
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
+        path = self.next_version(table.name, kind)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return path
 

@@ -1,10 +1,13 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketpanel.catalog import all_queries
 from marketpanel.sqltext import statement_files
-from tests.support.compare import assert_same_rows, stated
+from tests.support.compare import assert_same_rows, run_sql, stated
+from tests.support.tables import frame
 
 QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & statement_files())
@@ -21,9 +24,22 @@ HOT_KEY_CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The selected comparisons, started a few at a time: on small data they mostly wait."""
+
+    def compare(name):
+        assert_same_rows(QUERIES[name](spark, data_dir), stated(data_dir, name))
+
+    tests = (item for item in request.session.items if item.obj is test_query_matches_its_statement)
+    selected = sorted({item.callspec.params["name"] for item in tests})
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), stated(data_dir, name))
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(("name", "hot_key_rows"), HOT_KEY_CASES, indirect=["hot_key_rows"])
@@ -34,3 +50,24 @@ def test_splitting_hot_keys_changes_nothing(spark, awkward_dir, name, hot_key_ro
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables_give_every_statement_rows(awkward_dir, name):
     assert stated(awkward_dir, name).num_rows > 0
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        "VALUES (1, 0.5), (2, 0.0)",
+        "VALUES (1, 0.5000001), (2, NULL)",
+        "VALUES (1, NULL), (2, 0.5)",
+        "VALUES (1, 0.5), (2, NULL), (2, NULL)",
+        "VALUES (CAST(1 AS BIGINT), 0.5), (2, NULL)",
+    ],
+)
+def test_the_comparison_notices_any_difference(spark, awkward_dir, other):
+    def rows(values):
+        sql = f"SELECT k, CAST(x AS DOUBLE) AS x FROM ({values}) AS given (k, x)"
+        return run_sql(awkward_dir, sql)
+
+    actual = frame(spark, "k int, x double", [(2, None), (1, 0.5)])
+    assert_same_rows(actual, rows("VALUES (1, 0.5), (2, NULL)"))
+    with pytest.raises(AssertionError):
+        assert_same_rows(actual, rows(other))
