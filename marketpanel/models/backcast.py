@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.analysis.states import with_state
+from marketpanel.analysis.zip_series import fill_gaps
 from marketpanel.functions.dates import month_number
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.joins import align_to_spine
+from marketpanel.operators.ranks import aggregate_ranked, median
+from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import splittable
 from marketpanel.operators.windows import in_date_order, months_earlier, so_far, whole_series
 from marketpanel.schemas import DATE, MARKET, MARKET_MONTH, ZIP_SERIES
@@ -149,3 +152,25 @@ def backcast_rents(
             F.round(F.exp(estimate + margin), 2).alias("rent_high"),
         )
     )
+
+
+def balanced_medians(rents: DataFrame, backcast: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each market's exact monthly median, had all its ZIPs been in the feed from the start.
+
+    A ZIP's months before its entry are backcast and its gaps interpolated, so the median no longer
+    jumps when a ZIP appears. ``estimated_zips`` is how many of the rents are such estimates.
+    """
+    filled = fill_gaps(rents, calendar).selectExpr(
+        *MARKET_MONTH, "interpolated_rent AS estimated_rent", "rent IS NOT NULL AS observed"
+    )
+    panel = materialize(
+        stack([filled, backcast]).select(filled.columns).where("estimated_rent IS NOT NULL")
+    )
+    zips = F.count("*")
+    return aggregate_ranked(
+        panel,
+        MARKET_MONTH,
+        "estimated_rent",
+        ranked=[median("estimated_rent").alias("median_rent")],
+        plain=[zips.alias("zip_count"), (zips - F.count_if("observed")).alias("estimated_zips")],
+    )

@@ -18,7 +18,7 @@ from marketpanel.marts.access import (
 )
 from marketpanel.marts.series import zip_rents
 from marketpanel.models import rent_growth, repeat_rent, similarity
-from marketpanel.models.backcast import backcast_rents
+from marketpanel.models.backcast import backcast_rents, balanced_medians
 from marketpanel.models.crossing import crossing_risk
 from marketpanel.models.income import nowcast_income
 from marketpanel.models.outlook import project_affordability
@@ -46,6 +46,14 @@ def backcast_zip_rent(
     return backcast_rents(rents, scan_table(spark, data_dir, MARKETS), calendar)
 
 
+def balanced_market_rent(
+    spark: SparkSession, data_dir: str, calendar: Calendar = STORED_CALENDAR
+) -> DataFrame:
+    """Each market's monthly median rent over observed, interpolated and backcast ZIP rents."""
+    rents = zip_rents(scan_table(spark, data_dir, RAW_RENT))
+    return balanced_medians(rents, backcast_zip_rent(spark, data_dir, calendar), calendar)
+
+
 def rent_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How earlier rent, labor force and permit growth together explain a market's rent growth."""
     return rent_growth.growth_regression(open_mart(spark, data_dir, SUPPLY_DEMAND))

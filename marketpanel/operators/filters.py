@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from marketpanel.schemas import DATE
 from marketpanel.settings import Calendar
 
+MAX_LISTED_VALUES = 1_000
+
 
 def since(start: date, grain: str = "day", end_year: int | None = None) -> Column:
     """Whether a row is dated in or after the day, month or year of ``start``."""
@@ -45,16 +47,17 @@ def filter_members(df: DataFrame, column: str, members: Collection | DataFrame)
     return df.where(F.col(column).isin(*members))
 
 
-def within_range_of(df: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows between the extremes that ``other`` has in each column.
+def could_match(batch: DataFrame, column: str = "market_id") -> Column:
+    """A filter on an integer column that every row with a partner in ``batch`` passes.
 
-    Ahead of a join with a small batch, this lets Parquet skip the parts of a large table that
-    can't match.
+    Ahead of a join with a small batch, it lets Parquet skip the parts of a large table that can't
+    match. It lists the batch's values if they are few, and otherwise gives their range.
     """
-    extremes = other.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
-    for column, (lowest, highest) in zip(columns, extremes):
-        df = df.where(F.col(column).between(lowest, highest))
-    return df
+    values = require_all(batch, [column]).select(column).distinct()
+    listed = [str(value) for (value,) in values.take(MAX_LISTED_VALUES + 1)]
+    if len(listed) > MAX_LISTED_VALUES:
+        return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+    return F.expr(f"`{column}` IN ({', '.join(listed)})" if listed else "false")
 
 
 def require_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.marts.derived import burden_pct, is_burdened
-from marketpanel.operators.filters import require_all, within_range_of
+from marketpanel.operators.filters import could_match, require_all
 from marketpanel.operators.joins import join_as_of, validity_periods
 from marketpanel.operators.reshape import stack
 from marketpanel.schemas import (
@@ -93,7 +93,7 @@ def follow_burden_alerts(warehouse: Warehouse, landing_dir: str) -> None:
     """Append each new alert to ``burden_alerts``, once, however often its update is delivered."""
 
     def append(batch: DataFrame, _: int) -> None:
-        rents = within_range_of(warehouse.read(RAW_RENT), batch, MARKET)
+        rents = warehouse.read(RAW_RENT).where(could_match(batch))
         alerts = burden_alerts(batch, rents, warehouse.read(RAW_SURVEY))
         raised = warehouse.read(BURDEN_ALERTS, missing_ok=True)
         warehouse.amend(BURDEN_ALERTS, alerts.join(raised, "update_id", "left_anti"))

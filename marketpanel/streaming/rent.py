@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from marketpanel.functions.dates import period_start
 from marketpanel.marts.monthly import monthly_median
 from marketpanel.marts.staging import stage_rent
-from marketpanel.operators.filters import within_range_of
+from marketpanel.operators.filters import could_match
 from marketpanel.operators.skew import splittable
 from marketpanel.operators.upsert import REVISION
 from marketpanel.schemas import (
     DATE,
-    MARKET,
     MARKET_MONTH,
     RAW_RENT,
     RENT,
@@ -64,7 +63,7 @@ def follow_market_rent(warehouse: Warehouse, landing_dir: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied = apply_updates(warehouse, batch)
         touched = applied.select("market_id", period_start().alias(DATE)).distinct()
-        rents = stage_rent(within_range_of(warehouse.read(RAW_RENT), applied, MARKET)).select(
+        rents = stage_rent(warehouse.read(RAW_RENT).where(could_match(applied))).select(
             "market_id", period_start().alias(DATE), "zip_code", "asking_rent_usd"
         )
         affected = rents.join(splittable(touched), list(MARKET_MONTH), "left_semi")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from marketpanel import cli, schemas
 from marketpanel.marts.access import RECIPES
-from marketpanel.plans.ingest import ingest_feeds
+from marketpanel.plans import queries as plans
+from marketpanel.plans.ingest import UndecodableFeed, ingest_feeds
 from marketpanel.plans.refresh import RUN_STATUS, STAGES, run_refresh
 from marketpanel.plans.transform import run_transform
 from marketpanel.quality import queries as quality
@@ -109,6 +110,17 @@ def test_a_feed_that_fails_is_skipped_and_the_others_load(warehouse, decoder, pr
     assert permits == ("permits", "loaded", 2, None)
 
 
+def test_a_skipped_feed_does_not_load_the_batch_of_an_earlier_run(warehouse):
+    run_refresh(warehouse, CALENDAR, "ingest", only="cpi")
+    ingest_feeds(warehouse, {"cpi": replace(FEEDS["cpi"], decoder=fail)})
+    assert warehouse.read(RAW_CPI).isEmpty()
+
+
+def test_loading_a_single_feed_that_cannot_be_read_raises(spark, tmp_path):
+    with pytest.raises(UndecodableFeed, match="no table api_payloads"):
+        plans.load_cpi(spark, tmp_path)
+
+
 def test_a_batch_that_matches_no_market_is_reported_and_writes_nothing(spark, warehouse, tmp_path):
     warehouse.replace(schemas.MARKET_CODES, schemas.MARKET_CODES.of(spark, [(1, "permits", "p1")]))
     report = ingest_feeds(warehouse, only="permits")

@@ -33,7 +33,7 @@ from marketpanel.settings import STORED_CALENDAR, Calendar
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.warehouse import scan_table
 from tests.support.compare import stated
-from tests.support.tables import frame, tuples
+from tests.support.tables import frame, month, tuples, write_folder
 
 KEY = ["market_id", DATE]
 
@@ -159,9 +159,9 @@ def test_crossing_risk_separates_the_markets_that_cross(spark, data_dir, tmp_pat
     result = indexed(models.burden_crossing_risk(spark, data_dir, tmp_path), KEY)
     flags = indexed(stated(data_dir, "rent_burden"), KEY)["is_above_30_pct_threshold"].to_dict()
     assert result["crossed"].to_dict() == {
-        (market, month): flags.get((market, month + pd.DateOffset(years=1)))
-        for (market, month), above in flags.items()
-        if above is False and month.year >= 2022
+        (market, day): flags.get((market, day + pd.DateOffset(years=1)))
+        for (market, day), above in flags.items()
+        if above is False and day.year >= 2022
     }
     assert result["probability"].between(0, 1).all()
 
@@ -187,7 +187,7 @@ def test_crossing_risk_sees_nothing_of_later_months(monthly):
 def test_income_nowcast_beats_carrying_income_forward(spark, data_dir):
     result = indexed(models.income_nowcast(spark, data_dir), ["market_id", "target_year"])
     base = indexed(stated(data_dir, "monthly_metrics"), KEY)[INCOME]
-    incomes = {(market, month.year): income for (market, month), income in base[base > 0].items()}
+    incomes = {(market, day.year): income for (market, day), income in base[base > 0].items()}
     assert result["previous_income"].to_dict() == {
         (
             market,
@@ -275,6 +275,24 @@ def test_backcast_recovers_histories_that_were_hidden(spark, sample_dir):
     assert 0.8 <= tested.eval("rent_low <= rent <= rent_high").mean() <= 0.97
 
 
+def test_a_dear_zip_entering_does_not_move_the_balanced_median(spark, tmp_path):
+    histories = {
+        "a": (1000, range(24)),
+        "b": (2000, [*range(3), *range(4, 24)]),
+        "c": (4000, range(12, 24)),
+    }
+    rents = [
+        {"market_id": 1, "region_id": region, DATE: month(i), "value": level * 1.01**i}
+        for region, (level, months) in histories.items()
+        for i in months
+    ]
+    folder = write_folder(tmp_path, markets=[{"market_id": 1}], raw_rent=rents)
+    result = indexed(models.balanced_market_rent(spark, folder, Calendar(month(23), month(0))), KEY)
+    assert list(result["zip_count"]) == [3] * 24
+    assert list(result["estimated_zips"]) == [1, 1, 1, 2] + [1] * 8 + [0] * 12
+    assert list(result["median_rent"]) == pytest.approx([2000 * 1.01**i for i in range(24)], 1e-4)
+
+
 def test_outlook_has_ordered_intervals_for_every_market_with_a_burden(spark, data_dir):
     result = indexed(models.affordability_outlook(spark, data_dir), ["market_id", "years_ahead"])
     burdened = stated(data_dir, "rent_burden").to_pandas().query(f"{RENT} > 0 and {INCOME} > 0")

@@ -6,12 +6,12 @@ import pytest
 
 from marketpanel.functions.arithmetic import round_half_even
 from marketpanel.operators.filters import (
+    could_match,
     filter_members,
     filter_since,
     filter_years,
     require_all,
     require_any,
-    within_range_of,
 )
 from marketpanel.operators.latest import (
     latest_row,
@@ -124,5 +124,11 @@ def test_row_filters(spark):
     assert tuples(require_any(rows, ["a", "b"]), "a") == [(1,), (2,), (3,)]
     assert tuples(filter_members(rows, "a", {3}), "a") == [(3,)]
     assert tuples(filter_members(rows, "a", chosen), "a") == [(1,), (2,)]
-    assert tuples(within_range_of(rows, chosen, ["a"]), "a") == [(1,), (2,)]
-    assert tuples(within_range_of(rows, chosen.where("a > 9"), ["a"])) == []
+
+
+def test_a_scan_is_narrowed_to_the_values_of_a_batch_or_their_range(spark, monkeypatch):
+    table, batch = spark.range(6), frame(spark, "id bigint", zip([1, 1, 4, None]))
+    assert tuples(table.where(could_match(batch, "id"))) == [(1,), (4,)]
+    assert tuples(table.where(could_match(batch.where("id > 9"), "id"))) == []
+    monkeypatch.setattr("marketpanel.operators.filters.MAX_LISTED_VALUES", 1)
+    assert tuples(table.where(could_match(batch, "id"))) == [(1,), (2,), (3,), (4,)]
