@@ -70,16 +70,20 @@ def open_monthly(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> Da
 
 
 def open_mart(spark: SparkSession, data_dir: str, mart: Table) -> DataFrame:
+    """One mart, stored or derived."""
     tables = Tables(spark, data_dir)
     return tables.read(mart) if tables.exists(mart) else derive_mart(tables, mart, STORED_CALENDAR)
 
 
-def open_marts(
-    spark: SparkSession, data_dir: str, feeds: Sequence[str] = ALL_FEEDS
-) -> dict[Table, DataFrame]:
-    """All four marts. If they have to be derived, the base mart is computed only once."""
+def open_marts(spark: SparkSession, data_dir: str, whole: bool = False) -> dict[Table, DataFrame]:
+    """All four marts. If they have to be derived, the base mart is computed only once.
+
+    Unless it is wanted ``whole``, it may lack the sales figures and the ZIP count, which are
+    costly and which no other mart reads.
+    """
     tables = Tables(spark, data_dir)
     if all(tables.exists(mart) for mart in RECIPES):
         return {mart: tables.read(mart) for mart in RECIPES}
-    monthly = materialize(open_monthly(spark, data_dir, feeds))
+    base = open_monthly(spark, data_dir, ALL_FEEDS if whole else INDEX_FEEDS)
+    monthly = materialize(base if whole else base.drop("zip_count"))
     return {mart: recipe.build(monthly) for mart, recipe in RECIPES.items()}

@@ -57,19 +57,23 @@ def monthly_cpi(cpi: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
 
 
 def monthly_permits(permits: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """The homes permitted per date."""
     return permits.groupBy(*keys, DATE).agg(F.max("permit_count").alias(PERMITS))
 
 
 def pivot_labor(labor: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """Unemployment and labor force side by side per date."""
     return pivot_max(labor, keys, LABOR_COLUMNS)
 
 
 def pivot_survey(survey: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """Income and gross rent side by side per month, and whether they were filled from January."""
     filled = F.bool_or("is_forward_filled").alias("county_acs_is_forward_filled")
     return pivot_max(survey, keys, SURVEY_COLUMNS, filled)
 
 
 def pivot_sales(sales: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """The six home-sales metrics side by side per date."""
     return pivot_max(sales, keys, SALES_COLUMNS)
 
 

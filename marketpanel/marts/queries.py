@@ -178,7 +178,7 @@ def export_marts_json(
 ) -> DataFrame:
     """Export each mart as JSON lines to a new version of ``<mart>_json``, and read that back."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    marts = open_marts(spark, data_dir)
+    marts = open_marts(spark, data_dir, whole=True)
 
     def export(mart: Table) -> DataFrame:
         lines = export_json(marts[mart], mart, warehouse.next_version(f"{mart.name}_json"))

@@ -27,14 +27,17 @@ def _stage(raw: DataFrame, **names: str) -> DataFrame:
 
 
 def stage_cpi(raw: DataFrame) -> DataFrame:
+    """The national rent price index."""
     return _stage(raw, value="cpi_index")
 
 
 def stage_permits(raw: DataFrame) -> DataFrame:
+    """The homes permitted in a month, whatever the feed's unit says."""
     return _stage(raw, value="permit_count")
 
 
 def stage_labor(raw: DataFrame) -> DataFrame:
+    """County labor figures. The raw table's unit is really the metric's name."""
     return _stage(raw, unit="metric_name", value="metric_value")
 
 
@@ -44,10 +47,12 @@ def stage_survey(raw: DataFrame) -> DataFrame:
 
 
 def stage_rent(raw: DataFrame) -> DataFrame:
+    """Asking rents by ZIP, still dated as the feed dates them."""
     return _stage(raw, region_name="zip_code", value="asking_rent_usd")
 
 
 def stage_sales(raw: DataFrame) -> DataFrame:
+    """Metro home-sales figures."""
     return _stage(raw, value="metric_value")
 
 
@@ -67,6 +72,7 @@ def stage_feeds(tables: Tables, feeds: Iterable[str] = tuple(STAGES)) -> dict[st
 
 
 def view_name(feed: str) -> str:
+    """What a feed's view is called in SQL and in the quality report."""
     return f"stg_{feed}"
 
 

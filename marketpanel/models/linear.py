@@ -33,6 +33,7 @@ class LinearModel:
 
     @property
     def score(self) -> Column:
+        """The model's prediction as a plain column expression."""
         terms = (F.col(feature) * weight for feature, weight in self.coefficients.items())
         return sum(terms, F.lit(self.intercept))
 

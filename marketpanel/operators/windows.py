@@ -16,6 +16,7 @@ from marketpanel.schemas import DATE
 
 
 def in_date_order(keys: Sequence[str]) -> WindowSpec:
+    """The series from its oldest row to its newest."""
     return Window.partitionBy(*keys).orderBy(DATE)
 
 
@@ -25,6 +26,7 @@ def so_far(keys: Sequence[str]) -> WindowSpec:
 
 
 def whole_series(keys: Sequence[str]) -> WindowSpec:
+    """All rows of the series, in the same sort as the other windows."""
     return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 

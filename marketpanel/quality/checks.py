@@ -34,6 +34,7 @@ def check_contract(df: DataFrame, required: Iterable[str], not_null: Sequence[st
 
 
 def check_not_empty(df: DataFrame, complaint: str) -> None:
+    """Raise ``complaint`` if there are no rows."""
     if df.isEmpty():
         raise ContractViolation(complaint)
 
@@ -47,6 +48,7 @@ class RowCheck(NamedTuple):
 
 
 def check_not_null(*columns: str) -> list[RowCheck]:
+    """None of the columns holds a null."""
     return [RowCheck("not_null", column, F.isnull(column)) for column in columns]
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.marts.access import INDEX_FEEDS, open_marts
+from marketpanel.marts.access import open_marts
 from marketpanel.marts.series import stacked_series
 from marketpanel.marts.staging import stage_feeds
 from marketpanel.operators.reshape import stack
@@ -36,7 +36,7 @@ def _raw(tables: Tables, feeds: Iterable[str] = tuple(RAW_TABLES)) -> dict[str,
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every assertion on the staging views and marts, with its number of failures."""
-    marts = open_marts(spark, data_dir, INDEX_FEEDS)
+    marts = open_marts(spark, data_dir)
     return assertions.quality_report(stage_feeds(Tables(spark, data_dir)), marts)
 
 
@@ -50,7 +50,7 @@ def source_freshness(
 
 
 def validate_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge each pending rent load, and put the rows of failed ones in ``rent_updates_held``."""
+    """Check each pending rent load, and put the rows of failed ones in ``rent_updates_held``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     require_columns(warehouse.stored_columns(RENT_UPDATES), RENT_UPDATES.columns)
     updates = warehouse.read(RENT_UPDATES)
@@ -122,5 +122,5 @@ def distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each market has an affordability index, and if not, which input it lacks."""
-    marts = open_marts(spark, data_dir, INDEX_FEEDS)
+    marts = open_marts(spark, data_dir)
     return coverage.index_readiness(marts[MONTHLY_METRICS], marts[AFFORDABILITY_INDEX])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.marts.access import INDEX_FEEDS, open_mart, open_marts, open_monthly
+from marketpanel.marts.access import open_mart, open_marts, open_monthly
 from marketpanel.reports import charts, headlines
 from marketpanel.reports.charts import Years
 from marketpanel.schemas import AFFORDABILITY_INDEX, SUPPLY_DEMAND
@@ -13,12 +13,12 @@ from marketpanel.settings import REPORT_YEARS
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's newest row of each mart, with that mart's own as-of date."""
-    return headlines.summary(open_marts(spark, data_dir, INDEX_FEEDS))
+    return headlines.summary(open_marts(spark, data_dir))
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's latest rent and its yearly change, burden, index and trailing permits."""
-    return headlines.overview_kpis(open_marts(spark, data_dir, INDEX_FEEDS))
+    return headlines.overview_kpis(open_marts(spark, data_dir))
 
 
 def rent_vs_cpi(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS) -> DataFrame:

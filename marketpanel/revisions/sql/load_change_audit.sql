@@ -8,12 +8,12 @@ WITH compared AS (
     WINDOW history AS (
         PARTITION BY market_id, region_id, observation_date ORDER BY u.loaded_at, update_id
     )
-), judged AS (
+), marked AS (
     SELECT *, known AND value IS DISTINCT FROM previous AS differs FROM compared
 )
 SELECT load_id, count(*) FILTER (NOT known) AS inserted, count(*) FILTER (differs) AS changed,
        count(*) FILTER (known AND NOT differs) AS unchanged,
        min(observation_date) FILTER (differs) AS oldest_changed,
        max(abs(value - previous)) FILTER (differs) AS max_abs_change
-FROM judged
+FROM marked
 GROUP BY load_id

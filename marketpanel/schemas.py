@@ -24,6 +24,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
     def conform(self, df: DataFrame) -> DataFrame:

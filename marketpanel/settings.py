@@ -47,6 +47,7 @@ class Calendar:
 
     @property
     def first_month(self) -> date:
+        """The first day of the calendar."""
         return shift_month(self.start)
 
     @property

@@ -112,6 +112,7 @@ class Decoded:
 
     @property
     def observations(self) -> DataFrame:
+        """The observations of the accepted deliveries, repeats included."""
         return self.accepted.where("wanted").drop("feed", "request_key", "landed_at", *_VERDICT)
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel import schemas
 from marketpanel.quality.checks import check_contract
 from marketpanel.schemas import OBSERVATION_NOT_NULL, Table
 from marketpanel.sources.crosswalk import Listings, assign_market, assign_market_by_name
 from marketpanel.sources.decoding import RECEIPT_COLUMNS, Decoder, run_decoder
-from marketpanel.sources.deliveries import DELIVERIES
+from marketpanel.sources.deliveries import DELIVERIES, read_delivery_folder
 from marketpanel.sources.labor_json import decode_labor_json
 from marketpanel.sources.rent_csv import decode_rent_csv
 from marketpanel.sources.sales_tsv import decode_sales_tsv
@@ -69,6 +69,10 @@ class Feed:
             from_market.add("geography")
         return [name for name in (*self.order, *self.table.columns) if name not in from_market]
 
+    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
+        """The files under ``path`` as deliveries of this feed."""
+        return read_delivery_folder(spark, path, self.name, "content" in self.landing.columns)
+
     def decode(self, deliveries: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """Parse the deliveries once into stored records, and validate the observations among them.
 

@@ -13,7 +13,6 @@ from marketpanel.operators.filters import filter_members
 from marketpanel.quality.checks import check_not_empty
 from marketpanel.settings import HISTORY_START, LAST_SURVEY_YEAR
 from marketpanel.sources.decoding import Decoded, settle
-from marketpanel.sources.deliveries import read_delivery_folder
 from marketpanel.sources.feeds import FEEDS, Feed
 from marketpanel.vocabulary import ALL_RESIDENTIAL, SURVEY_VARIABLES
 
@@ -22,9 +21,8 @@ def read_folder(
     spark: SparkSession, path: str, feed: Feed, also: Sequence[str] = (), **options
 ) -> Decoded:
     """Decode the files under ``path`` as ``feed``, passing ``options`` on to its decoder."""
-    deliveries = read_delivery_folder(spark, path, feed.name, "content" in feed.landing.columns)
     configured = replace(feed, decoder=partial(feed.decoder, **options))
-    return settle(feed.name, configured.decode(deliveries, also))
+    return settle(feed.name, configured.decode(feed.read_files(spark, path), also))
 
 
 def read_series_json(

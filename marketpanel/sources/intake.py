@@ -7,19 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import broadcast_if_small
 from marketpanel.schemas import MARKET_CODES, MARKETS, Table
 from marketpanel.sources.crosswalk import market_listings
 from marketpanel.sources.decoding import Decoded, settle
 from marketpanel.sources.deliveries import as_deliveries
 from marketpanel.sources.feeds import Feed
+from marketpanel.storage.files import exists
 from marketpanel.storage.warehouse import Tables, Warehouse
 
+DOWNLOADS = "downloads"
 NATIONAL = "National"
 
 
 def landed_deliveries(tables: Tables, feed: Feed) -> DataFrame:
-    return as_deliveries(tables.read(feed.landing), feed.name)
+    """The feed's rows in its landing table, and any files under ``downloads/<feed>/``."""
+    folders = (f"{folder}/{DOWNLOADS}/{feed.name}" for folder in tables.folders)
+    landed = [feed.read_files(tables.spark, path) for path in folders if exists(tables.spark, path)]
+    if not landed or tables.exists(feed.landing):
+        landed.append(as_deliveries(tables.read(feed.landing), feed.name))
+    return stack(landed)
 
 
 def _record(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ class Tables:
         self.folders = list(dict.fromkeys(str(folder).rstrip("/") for folder in folders))
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has an initial file or any complete version."""
         return any(self._current_paths(table))
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:

@@ -65,6 +65,7 @@ _SERIES_BODIES = (
     series_body(("2020-01-01", "1"), ("2020-01-01", "2e1"), ("2025-03-01", "-.5")),
     series_body(("no date", "."), ("2021-05-15", "+7.")),
     '\n{ "y": {"a": [1]},\n "observations": [ {"value": "3", "date": "2022-01-01", "x": null} ] }',
+    series_body(("0001-01-01", "1"), ("1582-10-10", "1"), ("2200-12-31", "1e300")),
     series_body(),
     series_body(("2020-02-30", "1"), ("2020-03-01", "1")),
     series_body(("2020-3-1", "1")),
@@ -116,6 +117,7 @@ _MATRIX = [
 ]
 _MATRICES = (
     *((year, _MATRIX) for year in ("2020", "2020", "2014", "2023", "2024", "20", "2020 ", None)),
+    ("0001", _MATRIX),
     ("2019", _MATRIX[:1]),
     ("2019", []),
     ("2019", [["NAME"], ["County 2"]]),

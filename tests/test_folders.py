@@ -1,14 +1,16 @@
 """Reading each feed from a folder of landed files. All file content is made up."""
 
+import os
 from datetime import date
 
 import pytest
 
+from marketpanel.plans.queries import load_rent
 from marketpanel.quality.checks import ContractViolation
-from marketpanel.schemas import DATE
+from marketpanel.schemas import DATE, MARKET_CODES, MARKETS
 from marketpanel.sources import folders
 from tests.support import payloads
-from tests.support.tables import month, tuples
+from tests.support.tables import month, tuples, write_rows
 
 
 @pytest.fixture
@@ -96,3 +98,16 @@ def test_sales_files_are_checked_for_the_region_before_the_date_filter(spark, la
     assert folders.read_market_tsv(spark, path, "Alder", start=month(1)).observations.isEmpty()
     with pytest.raises(ContractViolation, match="no sales region contains 'alder'"):
         folders.read_market_tsv(spark, path, "alder")
+
+
+def test_downloaded_files_start_a_new_table_and_the_latest_wins(spark, land, tmp_path):
+    def rents(value):
+        return payloads.rent_body("2020-01-31", payloads.rent_line("1", "01001", value))
+
+    folder = land({"downloads/rent/a.csv": rents("1100"), "downloads/rent/b.csv": rents("1000")})
+    os.utime(tmp_path / "downloads/rent/b.csv", (0, 0))
+    write_rows(tmp_path / "markets.parquet", MARKETS, [{"market_id": 7, "market_name": "Alder"}])
+    listing = {"market_id": 7, "feed": "rent", "code": "01001"}
+    write_rows(tmp_path / "market_codes.parquet", MARKET_CODES, [listing])
+    loaded = load_rent(spark, folder)
+    assert tuples(loaded, "market_id", "geography", "value") == [(7, "Alder", 1100.0)]

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketpanel import cli, schemas
+from marketpanel.catalog import all_queries
 from marketpanel.marts.access import RECIPES
 from marketpanel.plans import queries as plans
 from marketpanel.plans.ingest import UndecodableFeed, ingest_feeds
@@ -195,3 +197,8 @@ def test_the_command_line_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) > 80 and all(line.endswith(".") for line in lines)
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []
