@@ -43,15 +43,13 @@ def regional_rent(raw_rent: DataFrame, groups: DataFrame) -> DataFrame:
     """
     usable = raw_rent.where("value > 0 AND region_name IS NOT NULL")
     rents = usable.join(materialize(groups.select("market_id", "group_id")), "market_id")
-    months = rents.withColumn(DATE, period_start())
-    zips = months.groupBy("group_id", DATE, "region_name").agg(
+    zips = rents.groupBy("group_id", period_start().alias(DATE), "region_name").agg(
         F.max("value").alias("rent"), (F.count("*") - 1).alias("repeats")
     )
     return aggregate_ranked(
-        zips,
+        materialize(zips),
         ["group_id", DATE],
         "rent",
         ranked=[median("rent").alias("median_rent")],
         plain=[F.count("*").alias("zip_count"), F.sum("repeats").alias("repeated_rows")],
-        sized_by=months.select("group_id", DATE),
     )

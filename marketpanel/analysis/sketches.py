@@ -10,7 +10,8 @@ from marketpanel.functions.dates import period_start
 from marketpanel.operators.filters import require_all
 from marketpanel.schemas import DATE
 
-# A quantile sketch is off by at most 1 / accuracy in rank.
+# Merged quantile sketches can be off by about 2 / accuracy in rank, and their size grows with it.
+# These keep medians well within 1% and percentiles well within 0.5%.
 MEDIAN_ACCURACY = 1_000
 QUANTILE_ACCURACY = 2_000
 PERCENTILES = (10, 50, 90, 99)

@@ -85,7 +85,10 @@ def tally_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def rank_in_slices(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rank the rows of groups that may be as large as the table, such as all markets in a month."""
+    """Rank the rows of groups that may be as large as the table, such as all markets in a month.
+
+    ``df`` is read twice, so store it first if it is costly.
+    """
     tally = tally_values(df, keys, value).drop("weight")
     return join_null_safe(df, tally, [*keys, value], "left")
 

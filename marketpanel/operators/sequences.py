@@ -34,7 +34,7 @@ def _by_window(
 def _by_rank(
     keys: Sequence[str], order: Sequence[str], df: DataFrame, neighbours: Neighbours
 ) -> DataFrame:
-    ranked = rank_in_slices(df.withColumn("place", F.struct(*order)), keys, "place")
+    ranked = rank_in_slices(materialize(df).withColumn("place", F.struct(*order)), keys, "place")
     numbered = ranked.withColumn("sequence", F.col("smaller") + 1)
     result = rows = materialize(numbered.drop("place", "smaller", "larger", "peers"))
     for name, (column, offset) in neighbours.items():

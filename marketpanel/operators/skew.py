@@ -18,14 +18,18 @@ def _limit(df: DataFrame, setting: str, default: int) -> int:
     return int(df.sparkSession.conf.get(setting, str(default)))
 
 
+def fits_broadcast(df: DataFrame, rows: int) -> bool:
+    """Whether the keys of a table with this many counted ``rows`` may be broadcast."""
+    return rows <= _limit(df, BROADCAST_SETTING, DEFAULT_BROADCAST_ROWS)
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """The small side of a join: broadcast if its counted ``rows`` allow, otherwise shuffled.
 
     Spark's own choice goes by file size, and sorted keys compress so well that it would broadcast
     millions of rows.
     """
-    small = rows <= _limit(df, BROADCAST_SETTING, DEFAULT_BROADCAST_ROWS)
-    return F.broadcast(df) if small else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(df, rows) else df.hint("merge")
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.operators.skew import broadcast_if_small
+from marketpanel.operators.reshape import stack
+from marketpanel.operators.skew import fits_broadcast
+from marketpanel.schemas import DATE
 
 ACTION = "action"
 REVISION = "revision"
@@ -31,27 +33,41 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: in
     return ranked.where(F.col("recency") <= rows).drop("recency")
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """``stored`` with the ``rows`` rows of ``batch``, one per key, replacing or joining its own.
+def _overlay(rows: DataFrame, keys: Sequence[str], precedence: str) -> DataFrame:
+    """Of a key's one or two rows, that with the greater ``precedence``; ``contested`` if two.
 
-    A small batch leaves ``stored`` unshuffled.
+    This shuffles by series, the key without its date, where a join would shuffle by the whole
+    key. A series therefore stays together and in date order, which keeps the stored table small
+    and lets later aggregates combine most of their rows before they shuffle.
     """
-    batch_keys = broadcast_if_small(batch.select(*keys), rows)
-    return batch.unionByName(stored.join(batch_keys, list(keys), "left_anti"))
+    series = [key for key in keys if key != DATE] or keys
+    moment = F.col(DATE if DATE in keys else keys[-1])
+    ordered = Window.partitionBy(*series).orderBy(moment, precedence)
+    marked = rows.withColumns(
+        {
+            "contested": F.lag(moment).over(ordered).eqNullSafe(moment),
+            "beaten": F.lead(moment).over(ordered).eqNullSafe(moment),
+        }
+    )
+    return marked.where("NOT beaten").drop("beaten")
 
 
 def merge_with_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`merge_batch`, with each row's ``action``: kept, updated or inserted."""
-    values = [column for column in stored.columns if column not in keys]
-    old, new = (
-        rows.select(*keys, F.struct(*values).alias(side))
-        for side, rows in (("old", stored), ("new", batch))
-    )
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    row = F.coalesce("new", "old")
-    return old.join(new, list(keys), "full").select(
-        *keys, *(row[column].alias(column) for column in values), action.alias(ACTION)
-    )
+    """``stored`` with ``batch`` merged in, and each row's ``action``: kept, updated or inserted.
+
+    Both have at most one row per key.
+    """
+    rows = stack([stored, batch.withColumn("incoming", F.lit(True))])
+    action = F.when(F.isnull("incoming"), "kept").when(F.col("contested"), "updated")
+    merged = _overlay(rows, keys, "incoming")
+    return merged.select(*stored.columns, action.otherwise("inserted").alias(ACTION))
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """The same merge without the actions. A batch of few ``rows`` leaves ``stored`` unshuffled."""
+    if not fits_broadcast(batch, rows):
+        return merge_with_actions(stored, batch, keys).drop(ACTION)
+    return stack([stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_anti"), batch])
 
 
 def with_revision(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -72,9 +88,12 @@ def newest_revisions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merge_revisions(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with ``changes`` applied, except where it already holds a later revision.
 
-    Only stored rows that both carry a revision and are contested take part in the ranking.
+    With few changes, only the stored rows that could outrank one of them are shuffled.
     """
-    changed_keys = broadcast_if_small(changes.select(*keys).distinct(), changes.count())
-    contested = stored.where(F.isnotnull(REVISION)).join(changed_keys, list(keys), "left_semi")
-    winners = newest_revisions(changes.unionByName(contested), keys)
-    return winners.unionByName(stored.join(changed_keys, list(keys), "left_anti"))
+    if not fits_broadcast(changes, changes.count()):
+        rows = stack([stored, newest_revisions(changes, keys)])
+        return _overlay(rows, keys, REVISION).drop("contested")
+    changed_keys = F.broadcast(changes.select(*keys))
+    rivals = stored.where(F.isnotnull(REVISION)).join(changed_keys, list(keys), "left_semi")
+    winners = newest_revisions(stack([changes, rivals]), keys)
+    return stack([winners, stored.join(changed_keys, list(keys), "left_anti")])

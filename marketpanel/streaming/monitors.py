@@ -19,6 +19,7 @@ from marketpanel.schemas import (
     ZIP_SERIES,
     Table,
 )
+from marketpanel.storage.scratch import materialize
 from marketpanel.storage.warehouse import Tables, Warehouse
 from marketpanel.streaming.runner import for_each_batch, keep_table_current, read_landed
 from marketpanel.vocabulary import SURVEY_INCOME
@@ -69,21 +70,22 @@ def burden_alerts(updates: DataFrame, raw_rent: DataFrame, raw_survey: DataFrame
 
     Rent and income are the latest stored ones dated on or before the update's observation.
     """
-    usable = require_all(updates, [*RAW_RENT.keys, "value"])
-    rents = (
-        require_all(raw_rent, ["value"])
-        .select(*RAW_RENT.keys, F.col("value").alias("stored_rent"))
-        .join(usable.select(*ZIP_SERIES).distinct(), list(ZIP_SERIES), "left_semi")
-    )
     incomes = (
         raw_survey.where((F.col("variable_name") == SURVEY_INCOME) & (F.col("value") > 0))
         .groupBy(*MARKET_MONTH)
         .agg(F.max("value").alias("income"))
     )
     value, income = F.col("value"), F.col("income")
-    once = usable.select("update_id", *RAW_RENT.keys, value).distinct()
-    with_income = join_as_of(once, validity_periods(incomes, MARKET), MARKET)
-    above = with_income.where(is_burdened(value, income))
+    usable = require_all(updates, RAW_RENT.keys).select("update_id", *RAW_RENT.keys, value)
+    with_income = join_as_of(usable.distinct(), validity_periods(incomes, MARKET), MARKET)
+    above = materialize(with_income.where(is_burdened(value, income)))
+
+    # Only now is the large table read, and only for the series that could raise an alert.
+    rents = (
+        require_all(raw_rent.where(could_match(above)), ["value"])
+        .select(*RAW_RENT.keys, value.alias("stored_rent"))
+        .join(above.select(*ZIP_SERIES).distinct(), list(ZIP_SERIES), "left_semi")
+    )
     compared = join_as_of(above, validity_periods(rents, ZIP_SERIES), ZIP_SERIES)
     crossing = compared.where(~is_burdened(F.col("stored_rent"), income))
     return BURDEN_ALERTS.conform(crossing.withColumn("burden_pct", burden_pct(value, income)))
@@ -93,8 +95,7 @@ def follow_burden_alerts(warehouse: Warehouse, landing_dir: str) -> None:
     """Append each new alert to ``burden_alerts``, once, however often its update is delivered."""
 
     def append(batch: DataFrame, _: int) -> None:
-        rents = warehouse.read(RAW_RENT).where(could_match(batch))
-        alerts = burden_alerts(batch, rents, warehouse.read(RAW_SURVEY))
+        alerts = burden_alerts(batch, warehouse.read(RAW_RENT), warehouse.read(RAW_SURVEY))
         raised = warehouse.read(BURDEN_ALERTS, missing_ok=True)
         warehouse.amend(BURDEN_ALERTS, alerts.join(raised, "update_id", "left_anti"))
 

@@ -4,9 +4,11 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from marketpanel.operators.skew import BROADCAST_SETTING
 from marketpanel.quality.checks import ContractViolation
 from marketpanel.schemas import DATE, Table
 from marketpanel.storage import files
@@ -15,7 +17,7 @@ from marketpanel.storage.json_export import export_json, json_records
 from marketpanel.storage.loading import null_key_table, upsert
 from marketpanel.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from marketpanel.storage.warehouse import Warehouse, scan_table
-from tests.support.tables import frame, month, tuples, write_rows
+from tests.support.tables import frame, month, setting, tuples, write_rows
 
 PAIRS = Table("pairs", {"name": "string", "amount": "int"}, ("name",))
 SCORES = Table("scores", {"market_id": "bigint", DATE: "date", "x": "double"}, ("market_id", DATE))
@@ -28,11 +30,17 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path, tmp_path)
 
 
+@pytest.fixture(params=[0, 1000], ids=["shuffled", "broadcast"])
+def either_merge(spark, request):
+    with setting(spark, BROADCAST_SETTING, request.param):
+        yield
+
+
 def batch(spark, *rows):
     return frame(spark, "name string, amount int, turn int", rows)
 
 
-def test_upsert_replaces_inserts_and_keeps(spark, warehouse):
+def test_upsert_replaces_inserts_and_keeps(spark, warehouse, either_merge):
     rows = batch(spark, ("b", 3, 1), ("c", 4, 2), ("b", None, 3))
     merge = upsert(warehouse, PAIRS, rows, ["turn"], with_actions=True)
     assert merge.upserted == 2
@@ -50,6 +58,23 @@ def test_a_table_of_keys_is_created_and_only_gains_rows(spark, warehouse, with_a
     assert tuples(warehouse.read(names)) == [("a",), ("b",), ("c",)]
 
 
+def test_a_large_merge_keeps_each_series_together_and_in_order(spark, warehouse, tmp_path):
+    def scores(months):
+        rows = [(market, month(i), float(len(months))) for i in months for market in range(20)]
+        return frame(spark, SCORES.ddl, rows)
+
+    with (
+        setting(spark, BROADCAST_SETTING, 0),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        for months in ([2, 0], [3, 1, 2]):
+            upsert(warehouse, SCORES, scores(months), [])
+    parts = sorted(tmp_path.glob("scores/00000002-whole/part-*"))
+    rows = [tuple(row.values()) for part in parts for row in pq.read_table(part).to_pylist()]
+    assert len(parts) > 1
+    assert [row[1:] for row in rows] == list(zip(map(month, range(4)), [2.0, 3.0, 3.0, 3.0])) * 20
+
+
 def test_rows_without_a_key_are_quarantined_once(spark, warehouse):
     rows = batch(spark, (None, 7, 1), (None, 7, 1), (None, 8, 2))
     for _ in range(2):
@@ -74,7 +99,7 @@ def test_a_write_that_stops_leaves_the_earlier_table(spark, warehouse, tmp_path)
 
 @pytest.mark.parametrize("pending", [1, 2, 16])
 def test_amendments_give_the_same_table_however_they_are_compacted(
-    spark, warehouse, monkeypatch, pending
+    spark, warehouse, monkeypatch, pending, either_merge
 ):
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", pending)
     newer, older = [("b", None, 5), ("c", 30, 1)], [("b", 20, 4), ("c", 31, 2)]
