@@ -9,6 +9,7 @@ from __future__ import annotations
 import gzip
 import zlib
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,7 +51,6 @@ def cell_under(header: Column, cells: Column, name: Column | str) -> Column:
     return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
 
 
-@task_function
 def _inflate(data: bytes | None) -> str | None:
     try:
         return None if data is None else gzip.decompress(data).decode("utf-8")
@@ -58,9 +58,14 @@ def _inflate(data: bytes | None) -> str | None:
         return None
 
 
+@task_function
+def _inflate_all(contents: pd.Series) -> pd.Series:
+    return contents.map(_inflate)
+
+
 def gunzip(content: Column) -> Column:
     """Gzipped UTF-8 as text, or null unless it decompresses and decodes completely.
 
-    Spark has no function for this, so it is the one step of decoding in Python: one call per file.
+    Spark has no function for this, so it is the one step of decoding in Python.
     """
-    return F.udf(_inflate, "string", useArrow=True)(content)
+    return F.pandas_udf(_inflate_all, "string")(content)

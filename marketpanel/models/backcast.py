@@ -47,9 +47,9 @@ def _shrunk(wider: str) -> Column:
 def market_paths(changes: DataFrame, markets: DataFrame, calendar: Calendar) -> DataFrame:
     """Per market and month: its ``zips``, their mean log ``step``, and the running ``path``."""
     sums = changes.groupBy(*MARKET_MONTH).agg(
-        F.count("*").alias("zips"), F.count("change").alias(
-            "changes"
-        ), F.sum("change").alias("total")
+        F.count("*").alias("zips"),
+        F.count("change").alias("changes"),
+        F.sum("change").alias("total"),
     )
     local = materialize(
         with_state(align_to_spine(markets.select(*MARKET), calendar, [sums]).fillna(0), markets)
@@ -102,6 +102,7 @@ def _error_margins(distances: DataFrame, calendar: Calendar, coverage: float) ->
     step = (F.ceil(F.col("error") * 1000) / 1000).alias("step")
     steps = errors.groupBy("has_peers", "years", step).agg(F.count("*").alias("rows"))
     margins = steps.groupBy("has_peers", "years").agg(F.percentile("step", coverage, F.col("rows")))
+    # At most two rows per year of the calendar.
     measured = {(has_peers, years): margin for has_peers, years, margin in margins.collect()}
 
     def by_years_back(has_peers: bool) -> Column:

@@ -3,12 +3,13 @@
 One vector autoregression of the four yearly growth rates is fitted across all markets. Each
 market's own years then pass through a Kalman filter, which copes with any pattern of missing
 figures. Income is published a year or two late, so its unpublished years are inferred from the
-rent, CPI and supply that are known, and that uncertainty carries into the intervals.
+rent, CPI and supply that are known, and that uncertainty carries into the intervals. They allow for
+shocks of the size seen so far, and are too narrow for a national surge without precedent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.arithmetic import clip, positive, safe_rate
 from marketpanel.functions.dates import month_number
-from marketpanel.marts.derived import COMPONENTS, index_components
+from marketpanel.marts.derived import COMPONENTS, RELIEVING, index_components
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.skew import spread
 from marketpanel.schemas import CPI, INCOME, LABOR_FORCE, PERMITS, RENT
@@ -36,17 +37,11 @@ RIDGE = 0.05
 MAX_PERSISTENCE = 0.9
 DRAWS = 1000
 
-_WEIGHTS = np.array(STANDARD_WEIGHTS)
-_FIGURES = (
-    *VARIABLES,
-    "burden_low",
-    "rent_burden_pct",
-    "burden_high",
-    "probability_above_30",
-    "index_low",
-    "affordability_index",
-    "index_high",
-)
+BURDEN_INTERVAL = ("burden_low", "rent_burden_pct", "burden_high")
+INDEX_INTERVAL = ("index_low", "affordability_index", "index_high")
+FIGURES = (*VARIABLES, *BURDEN_INTERVAL, "probability_above_30", *INDEX_INTERVAL)
+
+_WEIGHTS = STANDARD_WEIGHTS._asdict()
 
 
 class Dynamics(NamedTuple):
@@ -107,6 +102,7 @@ def states_ahead(
     drift = np.tile(dynamics.mean - dynamics.persistence @ dynamics.mean, 2)
     noise = np.tile(dynamics.noise, (2, 2))
 
+    # Nothing is known about the levels until they are first observed.
     mean = np.concatenate([np.zeros(SIZE), dynamics.mean])
     covariance = np.block([[1e3 * identity, zero], [zero, dynamics.noise]])
     states = []
@@ -120,19 +116,33 @@ def states_ahead(
     return states[-years:]
 
 
-def _figures(
-    mean: np.ndarray, draws: np.ndarray, lowest: np.ndarray, highest: np.ndarray, coverage: float
-) -> list[float]:
-    """``_FIGURES`` for one year. Scores use the market's past range, held within 0 and 100."""
-    rent, income, _, supply, _, income_growth, cpi_growth, _ = np.exp(draws).T
-    burden = rent * 12 / income * 100
-    measures = np.column_stack([burden, (cpi_growth - 1) * 100, (income_growth - 1) * 100, supply])
-    width = np.where(highest > lowest, highest - lowest, np.nan)
-    scores = np.clip((measures - lowest) / width, 0, 1)
-    scores[:, 2:] = 1 - scores[:, 2:]
+def _index(measures: Mapping[str, np.ndarray], ranges: Mapping[str, Sequence[float]]) -> np.ndarray:
+    """The index on a market's past ranges. A new extreme widens them, so it scores 0 or 100."""
+    index = 0.0
+    for name, weight in _WEIGHTS.items():
+        lowest, highest = ranges[name]
+        score = np.clip((measures[name] - lowest) / (highest - lowest or np.nan), 0, 1)
+        index = index + 100 * weight * (1 - score if name in RELIEVING else score)
+    return index
+
+
+def _figures(draws: np.ndarray, ranges: Mapping[str, Sequence[float]], coverage: float) -> dict:
+    """One year's ``FIGURES`` from draws of its state."""
+    levels, factors = (dict(zip(VARIABLES, half)) for half in np.split(np.exp(draws.T), 2))
+    burden = levels["rent"] * 12 / levels["income"] * 100
+    measures = {
+        "burden": burden,
+        "cpi": (factors["cpi"] - 1) * 100,
+        "income": (factors["income"] - 1) * 100,
+        "supply": levels["supply_response_rate"],
+    }
     bounds = [(1 - coverage) / 2, 0.5, (1 + coverage) / 2]
-    burdens, indexes = np.quantile([burden, 100 * scores @ _WEIGHTS], bounds, axis=1).T
-    return [*np.exp(mean[:SIZE]), *burdens, np.mean(burden > 100 * BURDEN_LIMIT), *indexes]
+    return {
+        **dict(zip(VARIABLES, np.exp(draws.mean(axis=0)))),
+        **dict(zip(BURDEN_INTERVAL, np.quantile(burden, bounds))),
+        "probability_above_30": np.mean(burden > 100 * BURDEN_LIMIT),
+        **dict(zip(INDEX_INTERVAL, np.quantile(_index(measures, ranges), bounds))),
+    }
 
 
 @task_function
@@ -142,19 +152,25 @@ def _project(
     # Every market gets the same mirrored draws, so results don't depend on the partitioning.
     shocks = np.random.default_rng(0).standard_normal((DRAWS // 2, 2 * SIZE))
     shocks = np.vstack([shocks, -shocks])
+
+    def outlook(market) -> Iterator[dict]:
+        history = np.vstack(market.history).astype(float)
+        never_seen = np.tile(np.isnan(history).all(axis=0), 2)
+        for ahead, (mean, covariance) in enumerate(states_ahead(history, dynamics, years), start=1):
+            scale = np.linalg.cholesky(covariance + 1e-9 * np.eye(2 * SIZE))
+            draws = np.where(never_seen, np.nan, mean) + shocks @ scale.T
+            figures = _figures(draws, market.ranges, coverage)
+            yield {"market_id": market.market_id, "years_ahead": ahead, **figures}
+
     for batch in batches:
-        rows = []
-        for market in batch.itertuples():
-            history = np.vstack(market.history).astype(float)
-            never_seen = np.tile(np.isnan(history).all(axis=0), 2)
-            states = states_ahead(history, dynamics, years)
-            for ahead, (mean, covariance) in enumerate(states, start=1):
-                mean = np.where(never_seen, np.nan, mean)
-                scale = np.linalg.cholesky(covariance + 1e-9 * np.eye(2 * SIZE))
-                draws = mean + shocks @ scale.T
-                figures = _figures(mean, draws, market.lowest, market.highest, coverage)
-                rows.append((market.market_id, ahead, *figures))
-        yield pd.DataFrame(rows, columns=["market_id", "years_ahead", *_FIGURES])
+        yield pd.DataFrame([row for market in batch.itertuples() for row in outlook(market)])
+
+
+def _component_ranges(monthly: DataFrame) -> DataFrame:
+    """Per market, the lowest and highest value by which the mart scales each component."""
+    measures = {name: F.zeroifnull(column) for name, column in COMPONENTS.items()}
+    extremes = (F.array(F.min(value), F.max(value)).alias(name) for name, value in measures.items())
+    return index_components(monthly).groupBy("market_id").agg(F.struct(*extremes).alias("ranges"))
 
 
 def project_affordability(
@@ -168,17 +184,9 @@ def project_affordability(
     monthly = materialize(filter_calendar(monthly, calendar).drop("zip_count"))
     histories = materialize(yearly_histories(monthly, calendar))
     dynamics = fit_dynamics(histories)
-    measures = [F.zeroifnull(measure) for measure in COMPONENTS.values()]
-    ranges = (
-        index_components(monthly)
-        .groupBy("market_id")
-        .agg(
-            F.array(*map(F.min, measures)).alias("lowest"),
-            F.array(*map(F.max, measures)).alias("highest"),
-        )
-    )
-    inputs = histories.join(ranges, "market_id").where(F.lit(dynamics is not None))
-    figures = ", ".join(f"{name} double" for name in _FIGURES)
+    markets = histories.join(_component_ranges(monthly), "market_id")
+    inputs = markets if dynamics else markets.where("false")
+    figures = ", ".join(f"{name} double" for name in FIGURES)
     projected = spread(inputs, "market_id").mapInPandas(
         partial(_project, dynamics, years, coverage),
         f"market_id bigint, years_ahead int, {figures}",
@@ -188,5 +196,5 @@ def project_affordability(
         "market_id",
         "years_ahead",
         period_end.alias("period_end"),
-        *(F.round(name, 4).alias(name) for name in _FIGURES),
+        *(F.round(name, 4).alias(name) for name in FIGURES),
     )
