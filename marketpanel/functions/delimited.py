@@ -26,10 +26,10 @@ def _field_pattern(delimiter: str) -> str:
 def split_lines(text: Column, delimiter: str) -> Column:
     """The non-blank lines of a file, ended by LF or CRLF. A quoted field may span lines."""
     field = _field_pattern(delimiter)
-    plain = F.replace(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), F.lit("\r\n"), F.lit("\n"))
+    plain = F.replace(text, F.lit("\r\n"), F.lit("\n"))
     without_quotes, by_fields = r'[^"\n]*+$', rf"{field}(?:[{delimiter}]{field})*+"
-    line = rf"(?md)^(?! *+$)(?:{without_quotes}|{by_fields})"
-    return F.regexp_extract_all(plain, F.lit(line), 0)
+    line = rf"(?md)^{_BYTE_ORDER_MARK}?+(?! *+$)({without_quotes}|{by_fields})"
+    return F.regexp_extract_all(plain, F.lit(line), 1)
 
 
 def split_fields(line: Column, delimiter: str) -> Column:

@@ -55,11 +55,14 @@ def gini(value: str) -> Column:
 
 def tally_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One ranked row per group and distinct non-null value. No task sees a whole large group."""
+    if not keys:
+        return tally_values(df.withColumn("whole", F.lit(True)), ["whole"], value).drop("whole")
     counts = df.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("weight"))
     # Range bounds come from a sample, so the slices are stored to give both readers the same ones.
     sliced = materialize(
         counts.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id())
     )
+    # This window holds one row per slice of a group, not the group's values.
     group = Window.partitionBy(*keys)
     offsets = (
         sliced.groupBy(*keys, "slice")

@@ -55,7 +55,7 @@ def suggest_codes(audit: DataFrame) -> DataFrame:
     Two codes are taken for the same if they differ only in case, blanks or leading zeros. Among
     several, the one with the most rows is suggested.
     """
-    loose = audit.withColumn("loose_code", F.ltrim(F.lower(F.trim("code")), F.lit("0")))
+    loose = audit.withColumn("loose_code", F.regexp_replace(F.lower(F.trim("code")), "^0+", ""))
     alike = ["market_id", "feed", "loose_code"]
     unmatched = loose.where("stored_rows = 0").select(*alike, F.col("code").alias("listed_code"))
     best = keep_last(loose.where("stored_rows > 0"), alike, ["stored_rows", "code"])

@@ -42,7 +42,9 @@ class Tables:
     def read_with_revisions(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The current rows with the revision that wrote each; null if it wasn't an amendment."""
         whole, changes = self._current_paths(table)
-        if not (whole or changes or missing_ok):
+        if not whole and not changes:
+            if missing_ok:
+                return with_revision(table.of(self.spark, []), order=())
             raise FileNotFoundError(f"no table {table.name} in {', '.join(self.folders)}")
         reader = self.spark.read.schema(f"{table.ddl}, {REVISION} array<bigint>")
         if not changes:

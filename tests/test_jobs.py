@@ -23,6 +23,7 @@ from marketpanel.settings import Calendar
 from marketpanel.sources.decoding import to_observations
 from marketpanel.sources.feeds import FEEDS, Feed, register
 from marketpanel.storage.warehouse import Warehouse, scan_table
+from tests.support.compare import assert_same_rows, stated
 from tests.support.payloads import response, series_body
 from tests.support.tables import frame, month, read_rows, tuples, write_folder, write_rows
 
@@ -146,6 +147,22 @@ def test_a_failed_mart_stops_only_those_that_depend_on_it(warehouse, monkeypatch
     assert [warehouse.exists(mart) for mart in schemas.MARTS] == [True, False, True, False]
 
 
+def test_a_partial_rebuild_that_stopped_is_completed_by_a_rerun(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    plans.rebuild_marts(spark, awkward_dir, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        broken = RECIPES[schemas.SUPPLY_DEMAND]._replace(build=fail)
+        patch.setitem(RECIPES, schemas.SUPPLY_DEMAND, broken)
+        plans.refresh_changed_markets(spark, awkward_dir, tmp_path)
+    plans.refresh_changed_markets(spark, awkward_dir, tmp_path)
+
+    merged = stated(awkward_dir, "upsert_rent_updates").drop_columns("action")
+    for mart in schemas.MARTS:
+        expected = stated(awkward_dir, mart.name, raw_rent=merged)
+        assert_same_rows(scan_table(spark, tmp_path, mart), expected)
+
+
 def test_the_gate_names_the_assertions_that_failed(spark):
     rows = frame(spark, f"market_id int, {DATE} date", [(1, month(0))] * 3 + [(2, month(0))])
     enforce(check_unique("mart", rows.distinct(), rows.columns))

@@ -5,9 +5,18 @@ from dataclasses import replace
 
 import pytest
 
-from marketpanel.schemas import API_PAYLOADS, CPI, DATE, MONTHLY_METRICS, RAW_CPI, RENT_UPDATES
+from marketpanel.schemas import (
+    API_PAYLOADS,
+    CPI,
+    DATE,
+    MONTHLY_METRICS,
+    RAW_CPI,
+    RAW_RENT,
+    RENT_UPDATES,
+)
 from marketpanel.settings import Calendar
 from marketpanel.sources.feeds import FEEDS
+from marketpanel.storage.loading import null_key_table
 from marketpanel.storage.warehouse import Warehouse
 from marketpanel.streaming import monitors, payloads, rent
 from marketpanel.streaming import queries as streaming
@@ -91,6 +100,15 @@ def test_an_alert_is_appended_once_though_its_update_comes_again(spark, awkward_
     assert appended.count() == stated(awkward_dir, "stream_burden_alerts").num_rows
 
 
+def test_streamed_rows_without_a_key_are_quarantined(spark, awkward_dir, tmp_path):
+    streaming.stream_rent_upsert(spark, awkward_dir, tmp_path)
+    warehouse = Warehouse(spark, awkward_dir, tmp_path)
+    updates = warehouse.read(RENT_UPDATES)
+    keyless = updates.where(f"region_id IS NULL OR {DATE} IS NULL").distinct()
+    assert not keyless.isEmpty()
+    assert_same_rows(warehouse.read(null_key_table(RAW_RENT, updates)).drop("row_digest"), keyless)
+
+
 def test_a_dispute_is_reported_by_the_batch_that_reveals_it(spark, tmp_path):
     warehouse, reported = Warehouse(spark, tmp_path, tmp_path), []
     for part, value in enumerate([100.0, 105.0, 105.5]):
