@@ -49,8 +49,8 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("code_host_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
-    Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("code_host_token", r"(?<!\w)gh[opsur]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 
