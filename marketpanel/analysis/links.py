@@ -13,29 +13,38 @@ from marketpanel.schemas import DATE
 from marketpanel.storage.scratch import materialize
 
 
-def linked_markets(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
-    """Each market's group of markets that overlap through any chain, named by its smallest id."""
+def _shared_codes(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
     listings = market_codes.where("code <> ''").join(markets, "market_id", "left_semi")
-    shared = shared_groups(
+    return shared_groups(
         listings.selectExpr("market_id AS member", "struct(feed, code) AS group").distinct()
     )
-    components = materialize(connected_components(shared))
+
+
+def _groups(markets: DataFrame, shared: DataFrame) -> DataFrame:
+    components = materialize(connected_components(shared).toDF("market_id", "component"))
     groups = components.groupBy("component").agg(
-        F.min("member").alias("smallest"), F.count("*").alias("members")
-    )
-    linked = (
-        components.join(splittable(groups), "component")
-        .join(neighbour_counts(shared), "member")
-        .withColumnRenamed("member", "market_id")
+        F.min("market_id").alias("smallest"), F.count("*").alias("members")
     )
+    linked = components.join(splittable(groups), "component")
     return markets.join(linked, "market_id", "left").select(
         "market_id",
         F.coalesce("smallest", "market_id").alias("group_id"),
         F.coalesce("members", F.lit(1)).alias("group_size"),
-        F.zeroifnull("neighbours").alias("direct_links"),
     )
 
 
+def market_groups(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
+    """Each market's group of markets that overlap through any chain, named by its smallest id."""
+    return _groups(markets, _shared_codes(markets, market_codes))
+
+
+def linked_markets(markets: DataFrame, market_codes: DataFrame) -> DataFrame:
+    """:func:`market_groups`, and with how many markets each one shares a code directly."""
+    shared = _shared_codes(markets, market_codes)
+    links = neighbour_counts(shared).toDF("market_id", "direct_links")
+    return _groups(markets, shared).join(links, "market_id", "left").fillna({"direct_links": 0})
+
+
 def regional_rent(raw_rent: DataFrame, groups: DataFrame) -> DataFrame:
     """The exact monthly median rent of each group of linked markets, every ZIP counted once.
 

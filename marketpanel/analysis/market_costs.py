@@ -11,6 +11,7 @@ from marketpanel.marts.derived import burden_pct, is_burdened
 from marketpanel.operators.filters import require_all
 from marketpanel.operators.windows import carried, in_date_order, so_far, whole_series
 from marketpanel.schemas import CPI, DATE, INCOME, MARKET, MARKET_MONTH, RENT
+from marketpanel.settings import Calendar
 
 
 def current_burden(monthly: DataFrame) -> DataFrame:
@@ -91,3 +92,37 @@ def home_price_ratios(monthly: DataFrame) -> DataFrame:
         peak.alias("peak_price"),
         pct_change(price, peak).alias("drawdown_pct"),
     )
+
+
+def _monthly_rates(rates: DataFrame, calendar: Calendar, term_years: int) -> DataFrame:
+    """For the calendar's months that start with a new rate known, the newest positive one."""
+    known_from = F.greatest(F.last_day(F.col(DATE) - 1) + 1, F.lit(calendar.first_month))
+    usable = rates.where((F.col("term_years") == term_years) & (F.col("rate_pct") > 0))
+    newest = usable.groupBy(known_from.alias("month")).agg(F.max_by("rate_pct", DATE))
+    return newest.where(F.col("month") < calendar.end).toDF(DATE, "rate_pct")
+
+
+def buy_vs_rent(
+    monthly: DataFrame, rates: DataFrame, calendar: Calendar, loan_share: float, term_years: int
+) -> DataFrame:
+    """Principal and interest on a fixed-rate loan for the median home, beside rent and income.
+
+    The rate is the newest known, however old. Before the first, the figures that need it are null.
+    """
+    # There is at most one rate per month of the calendar.
+    rated = monthly.join(F.broadcast(_monthly_rates(rates, calendar, term_years)), DATE, "left")
+    price, rent = F.col("metro_median_sale_price"), F.col(RENT)
+    interest = F.col("rate_pct") / 1200
+    payment = price * loan_share * interest / -F.expm1(-12 * term_years * F.log1p(interest))
+    filled = rated.withColumn("rate_pct", carried(F.col("rate_pct"), MARKET))
+    return filled.where((price > 0) & (rent > 0)).select(
+        *MARKET_MONTH,
+        price.alias("price"),
+        rent.alias("rent"),
+        "rate_pct",
+        payment.alias("payment"),
+        (payment / rent).alias("payment_to_rent"),
+        (payment < rent).alias("buying_is_cheaper"),
+        F.try_divide(price * rent, payment).alias("breakeven_price"),
+        (payment * 12 / positive(F.col(INCOME)) * 100).alias("payment_burden_pct"),
+    )

@@ -17,7 +17,7 @@ from marketpanel.analysis import (
     zip_series,
 )
 from marketpanel.analysis.seasonal import seasonally_adjust
-from marketpanel.marts.access import ALL_FEEDS, BURDEN_FEEDS, open_mart, open_monthly
+from marketpanel.marts.access import ALL_FEEDS, BURDEN_FEEDS, mart_calendar, open_mart, open_monthly
 from marketpanel.marts.series import SERIES, stacked_series, zip_rents
 from marketpanel.marts.staging import stage_labor
 from marketpanel.operators.filters import filter_years
@@ -53,7 +53,7 @@ def fill_zip_rent_gaps(
     spark: SparkSession, data_dir: str, calendar: Calendar = STORED_CALENDAR
 ) -> DataFrame:
     """Every ZIP's rent on a complete calendar, both carried forward and interpolated."""
-    return zip_series.fill_gaps(zip_rents(scan_table(spark, data_dir, RAW_RENT)), calendar)
+    return zip_series.fill_gaps(zip_rents(scan_table(spark, data_dir, RAW_RENT)), calendar.uncut)
 
 
 def zip_rent_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +76,11 @@ def fastest_rising_zips(spark: SparkSession, data_dir: str, top: int = 10) -> Da
 
 
 def zip_rent_convergence(
-    spark: SparkSession, data_dir: str, years: Years = (2019, 2024)
+    spark: SparkSession, data_dir: str, years: Years | None = None
 ) -> DataFrame:
     """Whether each market's cheaper ZIPs are catching up, which squeezes the poorest renters."""
-    in_either_year = scan_table(spark, data_dir, RAW_RENT).where(F.year(DATE).isin(*years))
-    return zip_series.convergence(zip_rents(filter_years(in_either_year, *years)), years)
+    raw = scan_table(spark, data_dir, RAW_RENT)
+    return zip_series.convergence(zip_rents(filter_years(raw, *years) if years else raw))
 
 
 def zip_rent_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,16 @@ def home_price_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_costs.home_price_ratios(open_monthly(spark, data_dir, ["sales", *BURDEN_FEEDS]))
 
 
+def buy_vs_rent(
+    spark: SparkSession, data_dir: str, loan_share: float = 0.8, term_years: int = 30
+) -> DataFrame:
+    """The mortgage payment on each market's median home, against its median rent and income."""
+    tables = Tables(spark, data_dir)
+    monthly = open_monthly(spark, data_dir, ["sales", *BURDEN_FEEDS])
+    rates, calendar = tables.read(schemas.MORTGAGE_RATES), mart_calendar(tables)
+    return market_costs.buy_vs_rent(monthly, rates, calendar, loan_share, term_years)
+
+
 def market_labor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counties of each market added up to a true labor force and unemployment rate."""
     return labor.labor_totals(stage_labor(scan_table(spark, data_dir, schemas.RAW_LABOR)))
@@ -205,5 +215,6 @@ def linked_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_region_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly median rent of each group of linked markets, with shared ZIPs counted once."""
-    groups = linked_markets(spark, data_dir)
-    return links.regional_rent(scan_table(spark, data_dir, RAW_RENT), groups)
+    tables = Tables(spark, data_dir)
+    groups = links.market_groups(tables.read(MARKETS), tables.read(schemas.MARKET_CODES))
+    return links.regional_rent(tables.read(RAW_RENT), groups)

@@ -1,13 +1,19 @@
 -- uses: zip_rents
-SELECT market_id, count(*) AS zip_count, avg(last_level - first_level) * 100 AS mean_growth,
-       regr_slope(last_level - first_level, first_level) AS slope,
-       stddev_pop(first_level) * 100 AS first_spread, stddev_pop(last_level) * 100 AS last_spread
-FROM (
-    SELECT market_id, region_id, ln(median(rent) FILTER (year(month) = 2019)) AS first_level,
-           ln(median(rent) FILTER (year(month) = 2024)) AS last_level
+WITH levels AS (
+    SELECT market_id, region_id, CAST(year(month) AS INTEGER) AS year, ln(median(rent)) AS level
     FROM zip_rents
     GROUP BY ALL
 )
-WHERE first_level IS NOT NULL AND last_level IS NOT NULL
-GROUP BY market_id
-HAVING count(*) >= 5 AND count(DISTINCT first_level) > 1
+SELECT market_id, early.year AS first_year, late.year AS last_year, count(*) AS zip_count,
+       avg(late.level - early.level) * 100 AS mean_growth,
+       CASE WHEN early.year < late.year AND count(DISTINCT early.level) > 1
+            THEN regr_slope(late.level - early.level, early.level) END AS slope,
+       stddev_pop(early.level) * 100 AS first_spread, stddev_pop(late.level) * 100 AS last_spread
+FROM levels AS early JOIN levels AS late USING (market_id, region_id)
+WHERE early.year <= late.year
+GROUP BY market_id, early.year, late.year
+QUALIFY row_number() OVER (
+    PARTITION BY market_id
+    ORDER BY (zip_count - 1) * (last_year - first_year) DESC, last_year - first_year DESC,
+             last_year DESC
+) = 1

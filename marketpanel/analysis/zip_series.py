@@ -11,8 +11,9 @@ from marketpanel.functions.statistics import varies
 from marketpanel.marts.derived import burden_pct, is_burdened
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.skew import splittable
+from marketpanel.operators.upsert import keep_last
 from marketpanel.operators.windows import in_date_order, minmax_score, months_earlier, rebase_index
-from marketpanel.schemas import DATE, ZIP_SERIES
+from marketpanel.schemas import DATE, MARKET, ZIP_SERIES
 from marketpanel.settings import Calendar
 from marketpanel.vocabulary import SURVEY_INCOME
 
@@ -97,25 +98,33 @@ def fastest_rising(december_rents: DataFrame, markets: DataFrame, top: int = 10)
     )
 
 
-def convergence(rents: DataFrame, years: tuple[int, int], min_zips: int = 5) -> DataFrame:
-    """Whether a market's cheaper ZIPs caught up with its dearer ones between two years.
+def convergence(rents: DataFrame) -> DataFrame:
+    """For every market with a rent: whether its cheaper ZIPs caught up with its dearer ones.
 
-    ``slope`` regresses each ZIP's log growth on its log rent in the first year, and is negative
-    where they did. Growth and the spreads, which are standard deviations, are in log percent.
+    Each market is judged on the two years that say most: those with the largest product of the time
+    between them and the ZIPs, less one, that have both. ``slope`` regresses a ZIP's log growth on
+    its log rent in the first year, and is negative where the cheaper caught up. It is null without
+    two years or two different rents. Growth and the spreads, standard deviations, are in log
+    percent.
     """
-    typical = (F.log(F.median(F.when(F.year(DATE) == year, F.col("rent")))) for year in years)
-    levels = rents.groupBy(*ZIP_SERIES).agg(*typical).toDF(*ZIP_SERIES, "first", "last")
-    rise = F.col("last") - F.col("first")
+    levels = rents.groupBy(*ZIP_SERIES, F.year(DATE).alias("last_year")).agg(
+        F.log(F.median("rent")).alias("last")
+    )
+    as_first = F.struct(F.col("last_year").alias("first_year"), F.col("last").alias("first"))
+    so_far = F.collect_list(as_first).over(Window.partitionBy(*ZIP_SERIES).orderBy("last_year"))
+    rise, span = F.col("last") - F.col("first"), F.col("last_year") - F.col("first_year")
     slope = F.try_divide(F.covar_pop(rise, "first"), F.var_pop("first"))
-    markets = (
-        levels.where(rise.isNotNull())
-        .groupBy("market_id")
+    comparisons = (
+        levels.withColumn("so_far", so_far)
+        .select("market_id", "last_year", "last", F.inline("so_far"))
+        .groupBy("market_id", "first_year", "last_year")
         .agg(
             F.count("*").alias("zip_count"),
             (F.avg(rise) * 100).alias("mean_growth"),
-            F.when(varies("first"), slope).alias("slope"),
+            F.when(varies("first") & (span > 0), slope).alias("slope"),
             (F.stddev_pop("first") * 100).alias("first_spread"),
             (F.stddev_pop("last") * 100).alias("last_spread"),
         )
     )
-    return markets.where((F.col("zip_count") >= min_zips) & F.isnotnull("slope"))
+    ranked = comparisons.withColumns({"evidence": (F.col("zip_count") - 1) * span, "span": span})
+    return keep_last(ranked, MARKET, ["evidence", "span", "last_year"]).select(comparisons.columns)

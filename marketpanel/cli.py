@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -16,8 +17,8 @@ from marketpanel.plans.transform import STEPS, run_transform
 from marketpanel.quality.assertions import AssertionsFailed
 from marketpanel.quality.queries import source_freshness
 from marketpanel.session import build_session
-from marketpanel.settings import HISTORY_START, Calendar
-from marketpanel.sources.feeds import FEEDS
+from marketpanel.settings import HISTORY_START, LAST_SURVEY_YEAR, Calendar
+from marketpanel.sources.feeds import FEEDS, Feed, with_history
 from marketpanel.storage.warehouse import Warehouse
 from marketpanel.streaming import monitors, payloads, rent
 
@@ -33,8 +34,8 @@ STREAMS = {
 }
 
 
-def _month(text: str) -> date:
-    return datetime.strptime(text, "%Y-%m").date()
+def _day(text: str) -> date:
+    return date.fromisoformat(text if text.count("-") == 2 else f"{text}-01")
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -42,17 +43,22 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _calendar(args: argparse.Namespace) -> Calendar:
-    return Calendar(args.as_of, args.start)
+    return Calendar(args.as_of, args.start, args.max_months)
+
+
+def _feeds(args: argparse.Namespace) -> dict[str, Feed]:
+    return with_history(FEEDS, args.start, args.last_survey_year)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Ingest, load, rebuild the marts and test them."""
-    return run_refresh(_warehouse(spark, args), _calendar(args), args.stage, only=args.feed)
+    warehouse = _warehouse(spark, args)
+    return run_refresh(warehouse, _calendar(args), args.stage, _feeds(args), args.feed)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Decode and upsert the landed feeds, and report on each."""
-    ingest_feeds(_warehouse(spark, args), only=args.feed).show(truncate=80)
+    ingest_feeds(_warehouse(spark, args), _feeds(args), args.feed).show(truncate=80)
     return True
 
 
@@ -67,9 +73,9 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Refresh from just the payloads that are new in a landing folder."""
+    """Refresh from just the payloads and downloads that are new in a landing folder."""
     return payloads.refresh_incrementally(
-        _warehouse(spark, args), args.landing_dir, _calendar(args)
+        _warehouse(spark, args), args.landing_dir, _calendar(args), _feeds(args)
     )
 
 
@@ -90,7 +96,8 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a query without changing the data folder, and preview or save its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    options = {"years": tuple(args.years)} if args.years else {}
+    result = all_queries()[args.name](spark, args.data_dir, **options)
     if args.save_to:
         writer = result.write.options(header="true", ignoreNullFields="false")
         writer.format(args.format).save(args.save_to)
@@ -104,29 +111,37 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, run, writes: bool = False, dated: bool = False):
+    def command(name: str, run, writes: bool = False, dated: bool = False, decodes: bool = False):
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument("data_dir", help="the folder that holds the tables")
         if writes:
             options.add_argument("--output-dir", help="write here and leave data_dir as it is")
+        if dated or decodes:
+            options.add_argument(
+                "--start", type=_day, default=HISTORY_START, metavar="YYYY-MM[-DD]"
+            )
         if dated:
-            options.add_argument("--start", type=_month, default=HISTORY_START, metavar="YYYY-MM")
-            options.add_argument("--as-of", type=_month, default=date.today(), metavar="YYYY-MM")
+            options.add_argument("--as-of", type=_day, default=date.today(), metavar="YYYY-MM")
+            options.add_argument("--max-months", type=int, default=Calendar.max_months)
+        if decodes:
+            options.add_argument("--last-survey-year", type=int, default=LAST_SURVEY_YEAR)
         return options
 
-    refresh = command("refresh", _refresh, writes=True, dated=True)
+    refresh = command("refresh", _refresh, writes=True, dated=True, decodes=True)
     refresh.add_argument("--stage", choices=STAGES)
     refresh.add_argument("--feed", choices=FEEDS)
-    command("ingest", _ingest, writes=True).add_argument("--feed", choices=FEEDS)
+    command("ingest", _ingest, writes=True, decodes=True).add_argument("--feed", choices=FEEDS)
     command("transform", _transform, writes=True, dated=True).add_argument("step", choices=STEPS)
-    command("catch-up", _catch_up, writes=True, dated=True).add_argument("landing_dir")
+    catch_up = command("catch-up", _catch_up, writes=True, dated=True, decodes=True)
+    catch_up.add_argument("landing_dir")
     stream = command("stream", _stream, writes=True)
     stream.add_argument("landing_dir")
     stream.add_argument("job", choices=STREAMS)
     command("freshness", _freshness)
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
     query.add_argument("--save-to", help="a new folder for the whole result")
     query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     return parser
@@ -134,7 +149,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if an assertion or a freshness check failed."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and args.years:
+        if "years" not in inspect.signature(all_queries()[args.name]).parameters:
+            parser.error(f"{args.name} takes no --years")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:28} {query.__doc__.splitlines()[0]}")

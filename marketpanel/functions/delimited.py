@@ -7,29 +7,38 @@ gains a column every month. These expressions keep fields as arrays and stay ins
 from __future__ import annotations
 
 import gzip
+import re
 import zlib
+from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketpanel.session import task_function
 
+BLOCK_CHARS = 1 << 20
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def _field_pattern(delimiter: str) -> str:
+def _field_pattern(delimiter: str, closing: str = '"') -> str:
     """A properly closed quoted field, or else everything up to the next delimiter or line end."""
-    return rf'(?:"(?:[^"]++|"")*+"(?=[{delimiter}\n]|\z)|[^{delimiter}\n]*+)'
+    return rf'(?:"(?:[^"]++|"")*+{closing}(?=[{delimiter}\n]|\z)|[^{delimiter}\n]*+)'
+
+
+def _line_pattern(delimiter: str, closing: str = '"') -> str:
+    field = _field_pattern(delimiter, closing)
+    without_quotes, by_fields = r'[^"\n]*+$', rf"{field}(?:[{delimiter}]{field})*+"
+    return rf"^{_BYTE_ORDER_MARK}?+(?! *+$)({without_quotes}|{by_fields})"
 
 
 def split_lines(text: Column, delimiter: str) -> Column:
     """The non-blank lines of a file, ended by LF or CRLF. A quoted field may span lines."""
-    field = _field_pattern(delimiter)
     plain = F.replace(text, F.lit("\r\n"), F.lit("\n"))
-    without_quotes, by_fields = r'[^"\n]*+$', rf"{field}(?:[{delimiter}]{field})*+"
-    line = rf"(?md)^{_BYTE_ORDER_MARK}?+(?! *+$)({without_quotes}|{by_fields})"
-    return F.regexp_extract_all(plain, F.lit(line), 1)
+    return F.regexp_extract_all(plain, F.lit(f"(?md){_line_pattern(delimiter)}"), 1)
 
 
 def split_fields(line: Column, delimiter: str) -> Column:
@@ -51,21 +60,57 @@ def cell_under(header: Column, cells: Column, name: Column | str) -> Column:
     return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
 
 
-def _inflate(data: bytes | None) -> str | None:
-    try:
-        return None if data is None else gzip.decompress(data).decode("utf-8")
-    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-        return None
+def _line_blocks(content: pa.Buffer, delimiter: str, block_chars: int) -> Iterator[list[str]]:
+    """What :func:`split_lines` gives for gzipped UTF-8, while inflating one block at a time."""
+    last, earlier = (
+        re.compile(_line_pattern(delimiter, closing).replace(r"\z", r"\Z"), re.MULTILINE)
+        for closing in ('"', r'(?:"|\z)')
+    )
+    with gzip.open(pa.BufferReader(content), "rt", encoding="utf-8", newline="\n") as file:
+        unfinished = ""
+        while block := file.read(max(block_chars, len(unfinished))) + file.readline():
+            text = unfinished + block.replace("\r\n", "\n")
+            lines = list(earlier.finditer(text))
+            # A line that reaches the block's end may have a quoted field which the next one closes.
+            unfinished = lines.pop()[0] if lines and lines[-1].end() == len(text) else ""
+            yield [line[1] for line in lines]
+        yield last.findall(unfinished)
 
 
 @task_function
-def _inflate_all(contents: pd.Series) -> pd.Series:
-    return contents.map(_inflate)
-
-
-def gunzip(content: Column) -> Column:
-    """Gzipped UTF-8 as text, or null unless it decompresses and decodes completely.
-
-    Spark has no function for this, so it is the one step of decoding in Python.
+def _inflate(
+    delimiter: str, block_chars: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def blocks(content: pa.Buffer | None) -> Iterator[tuple[list[str] | None, int]]:
+        if content is None:
+            yield None, 0
+            return
+        header, before = [], 0
+        try:
+            for block in filter(None, _line_blocks(content, delimiter, block_chars)):
+                lines = header + block
+                yield lines, before
+                header, before = lines[:1], before + len(lines) - 1
+            if not header:
+                yield [], 0
+        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+            yield None, before
+
+    for batch in batches:
+        for number, content in enumerate(batch["content"]):
+            file = batch.drop_columns(["content"]).slice(number, 1)
+            for lines, before in blocks(content.as_buffer()):
+                listed = file.append_column("lines", pa.array([lines], pa.list_(pa.string())))
+                yield listed.append_column("lines_before", pa.array([before], pa.int32()))
+
+
+def inflate_lines(files: DataFrame, delimiter: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Replace each file's gzipped ``content`` by rows of ``lines``, each led by the first line.
+
+    ``lines_before`` counts the data lines in the file's earlier rows. A file that isn't complete
+    gzipped UTF-8 ends with a row whose lines are null. No file is ever inflated whole. Spark has no
+    function for this, so it is the one step of decoding in Python.
     """
-    return F.pandas_udf(_inflate_all, "string")(content)
+    others = (field for field in files.schema if field.name != "content")
+    schema = StructType([*others, *StructType.fromDDL("lines array<string>, lines_before int")])
+    return files.mapInArrow(partial(_inflate, delimiter, block_chars), schema)

@@ -6,13 +6,17 @@ is broken, so these functions give null for it and let the decoder decide what t
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_END_MARKER = 10**9 + secrets.randbelow(10**9)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,20 +43,34 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def _marked(kind: DataType) -> object:
+    """A JSON value of this type in which every string and whole number is the end marker."""
+    if isinstance(kind, StructType):
+        return {field.name: _marked(field.dataType) for field in kind}
+    if isinstance(kind, ArrayType):
+        return [_marked(kind.elementType)]
+    return _END_MARKER if kind.simpleString() in ("string", "int", "bigint") else None
+
+
 def parse_json(text: Column, schema: str) -> Column:
     """Exactly one complete JSON value of the declared type, or null. Extra fields are ignored.
 
     On its own ``from_json`` stops after the first value and keeps what it could read of a damaged
-    one. Inside an envelope, trailing text and a body that was cut short both become errors.
+    one. Here the text is the first element of a list whose second is a random marker. Only a single
+    complete value leaves that marker in its place, and a text would have to guess it to imitate it.
     """
+    marker = json.dumps(_marked(DataType.fromDDL(schema)))
+    if str(_END_MARKER) not in marker:
+        raise ValueError(f"{schema} has no string or whole number that could hold the marker")
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{schema}>, closed boolean, corrupt string",
+        F.concat(F.lit('{"values":['), text, F.lit(f",{marker}]}}")),
+        f"values array<{schema}>, corrupt string",
         _STRICT_JSON,
     )
+
+    def is_intact(read: Column) -> Column:
+        second = F.to_json(F.slice(read["values"], 2, 1))
+        return read["corrupt"].isNull() & second.contains(str(_END_MARKER))
+
     # Testing the envelope inside a one-element array parses it once, not once per condition.
-    intact = F.filter(
-        F.array(envelope),
-        lambda read: read["corrupt"].isNull() & read["closed"] & (F.size(read["values"]) == 1),
-    )
-    return F.get(F.get(intact, 0)["values"], 0)
+    return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)["values"], 0)

@@ -58,7 +58,7 @@ def mart_calendar(tables: Tables) -> Calendar:
     if not tables.exists(MONTHLY_METRICS):
         return STORED_CALENDAR
     start, as_of = tables.read(MONTHLY_METRICS).agg(F.min(DATE), F.max(DATE)).first()
-    return Calendar(as_of, start) if start else STORED_CALENDAR
+    return Calendar(as_of, start).uncut if start else STORED_CALENDAR
 
 
 def open_monthly(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ are moved to the first of their month; any other row that isn't dated the first
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ from marketpanel.schemas import (
 )
 from marketpanel.settings import Calendar
 
+log = logging.getLogger(__name__)
+
 # The metrics that the mart reads from each long feed, and the columns they become.
 LABOR_COLUMNS = {
     "unemployment_rate": UNEMPLOYMENT,
@@ -108,6 +111,8 @@ def monthly_metrics(
 
     Feeds that aren't passed aren't read, and their columns are left out.
     """
+    if cut := calendar.uncut.months - calendar.months:
+        log.warning("the marts stop %d months short of %s: raise max_months", cut, calendar.as_of)
     frames = [
         _TO_MONTHS[feed](filter_calendar(view, calendar), keys) for feed, view in staged.items()
     ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.dates import period_start
 from marketpanel.operators.reshape import stack
 from marketpanel.schemas import DATE, RAW_TABLES, ZIP_SERIES
+from marketpanel.settings import STORED_CALENDAR, Calendar
 from marketpanel.storage.warehouse import Tables
 
 SERIES = ("table_name", "market_id", "code", "metric_name")
@@ -46,3 +47,9 @@ def zip_rents(raw_rent: DataFrame) -> DataFrame:
     usable = raw_rent.where("value > 0").select(*ZIP_SERIES, period_start().alias(DATE), "value")
     by_series = usable.repartition(*ZIP_SERIES)
     return by_series.groupBy(*ZIP_SERIES, DATE).agg(F.max("value").alias("rent"))
+
+
+def rent_calendar(raw_rent: DataFrame) -> Calendar:
+    """Every month from the first to the last for which :func:`zip_rents` has a rent."""
+    first, last = raw_rent.where("value > 0").agg(F.min(DATE), F.max(DATE)).first()
+    return Calendar(last, first).uncut if first else STORED_CALENDAR

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.statistics import varies
 
+log = logging.getLogger(__name__)
+
 # The order in which tasks finish moves the last digits of a fit. Keeping fewer makes it repeatable.
 COEFFICIENT_DIGITS = 4
-# With fewer examples per feature than this, a model predicts a constant instead of fitting noise.
-MIN_EXAMPLES_PER_FEATURE = 5
+# The ridge penalty is this plus one over the number of examples, so a small sample is shrunk more.
 PENALTY = 0.001
 
 # A predictor depends on the others if they leave less than this share of its variance.
@@ -55,21 +57,27 @@ def _fit(estimator, examples: DataFrame, features: Sequence[str], label: Column)
     return LinearModel(intercept, dict(zip(features, weights)))
 
 
+def _constant(intercept: float, examples: int) -> LinearModel:
+    log.warning("the target doesn't vary in %d examples, so the model is a constant", examples)
+    return LinearModel(intercept, {})
+
+
 def fit_robust(examples: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
     """A regression with Huber loss, which the feeds' occasional tenfold errors can't drag along."""
     size, mean, differs = examples.agg(F.count("*"), F.avg(target), varies(target)).first()
-    if size < MIN_EXAMPLES_PER_FEATURE * len(features) or not differs:
-        return LinearModel(round(mean or 0.0, COEFFICIENT_DIGITS), {})
-    return _fit(LinearRegression(loss="huber", regParam=PENALTY), examples, features, target)
+    if not differs:
+        return _constant(round(mean or 0.0, COEFFICIENT_DIGITS), size)
+    estimator = LinearRegression(loss="huber", regParam=PENALTY + 1 / size)
+    return _fit(estimator, examples, features, target)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """A logistic regression for a boolean ``label``."""
     positives, negatives = examples.agg(F.count_if(label), F.count_if(~label)).first()
-    enough = positives + negatives >= MIN_EXAMPLES_PER_FEATURE * len(features)
-    if not (enough and positives and negatives):
-        return LinearModel(math.log((positives + 1) / (negatives + 1)), {})
-    return _fit(LogisticRegression(regParam=PENALTY), examples, features, label)
+    size = positives + negatives
+    if not (positives and negatives):
+        return _constant(math.log((positives + 1) / (negatives + 1)), size)
+    return _fit(LogisticRegression(regParam=PENALTY + 1 / size), examples, features, label)
 
 
 def least_squares(

@@ -1,26 +1,30 @@
 """Projecting rent, income, CPI and supply together, and from them burden and the index.
 
-One vector autoregression of the four yearly growth rates is fitted across all markets. Each
-market's own years then pass through a Kalman filter, which copes with any pattern of missing
-figures. Income is published a year or two late, so its unpublished years are inferred from the
-rent, CPI and supply that are known, and that uncertainty carries into the intervals. They allow for
-shocks of the size seen so far, and are too narrow for a national surge without precedent.
+One vector autoregression of the four yearly growth rates is fitted across all markets, shrunk
+towards a random walk with drift so that the same method serves one market or a million. Its noise
+has a local part and a national one. Each market's own years then pass through a Kalman filter,
+which copes with any pattern of missing figures: income that isn't published yet is inferred from
+the rent, CPI and supply that are known, and that uncertainty carries into the intervals. Last,
+forecasts from every earlier year are compared with what followed, and intervals that fell short are
+widened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
+from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.arithmetic import clip, positive, safe_rate
 from marketpanel.functions.dates import month_number
 from marketpanel.marts.derived import COMPONENTS, RELIEVING, index_components
+from marketpanel.models.growth_filter import Belief, Dynamics
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.skew import spread
 from marketpanel.schemas import CPI, INCOME, LABOR_FORCE, PERMITS, RENT
@@ -33,9 +37,19 @@ GROWTH_LIMITS = {"rent": 0.25, "income": 0.15, "cpi": 0.25, "supply_response_rat
 VARIABLES = tuple(GROWTH_LIMITS)
 SIZE = len(VARIABLES)
 
+# What is assumed before any data, per variable: its yearly log growth, and the standard deviations
+# of one market's own shocks and of those that all markets share.
+DRIFTS = (0.03, 0.03, 0.03, 0.0)
+LOCAL_SHOCKS = (0.02, 0.02, 0.001, 0.2)
+NATIONAL_SHOCKS = (0.03, 0.02, 0.015, 0.15)
+# How many years of one market, and how many national years, those assumptions count for.
+PRIOR_MARKET_YEARS = 12
+PRIOR_YEARS = 10
+
 RIDGE = 0.05
 MAX_PERSISTENCE = 0.9
 DRAWS = 1000
+MARKETS_AT_ONCE = 250
 
 BURDEN_INTERVAL = ("burden_low", "rent_burden_pct", "burden_high")
 INDEX_INTERVAL = ("index_low", "affordability_index", "index_high")
@@ -44,14 +58,6 @@ FIGURES = (*VARIABLES, *BURDEN_INTERVAL, "probability_above_30", *INDEX_INTERVAL
 _WEIGHTS = STANDARD_WEIGHTS._asdict()
 
 
-class Dynamics(NamedTuple):
-    """Next year's growth is ``mean + persistence @ (this year's - mean)`` plus correlated noise."""
-
-    mean: np.ndarray
-    persistence: np.ndarray
-    noise: np.ndarray
-
-
 def yearly_histories(monthly: DataFrame, calendar: Calendar) -> DataFrame:
     """Per market, the log of each variable in each twelve months up to the as-of month."""
     age = F.floor((month_number(F.lit(calendar.end)) - 1 - month_number()) / 12).alias("age")
@@ -65,8 +71,8 @@ def yearly_histories(monthly: DataFrame, calendar: Calendar) -> DataFrame:
     return years.groupBy("market_id").agg(oldest_first.alias("history"))
 
 
-def fit_dynamics(histories: DataFrame) -> Dynamics | None:
-    """Fit on every run of three complete years of any market; None if there are too few."""
+def _yearly_moments(histories: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per year: the markets with growth in it and before it, and its means and covariances."""
     years = histories.select("history", F.posexplode("history").alias("year", "logs"))
     growth = {
         f"{name}_{back}": clip(
@@ -77,93 +83,136 @@ def fit_dynamics(histories: DataFrame) -> Dynamics | None:
     }
     pairs = years.where("year >= 2").withColumns(growth).dropna(subset=list(growth))
     covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in growth for b in growth)
-    size, means, cells = pairs.agg(
+    moments = pairs.groupBy("year").agg(
         F.count("*"), F.array(*map(F.avg, growth)), F.expr(f"array({covariances})")
-    ).first()
-    if size <= 2 * SIZE:
-        return None
+    )
+    # At most one row per year of the calendar.
+    rows = sorted(moments.collect())
+    counts, means, cells = (np.array([row[n] for row in rows], float) for n in (1, 2, 3))
+    return counts, means.reshape(-1, 2 * SIZE), cells.reshape(-1, 2 * SIZE, 2 * SIZE)
+
 
-    joint = np.reshape(cells, (2 * SIZE, 2 * SIZE))
+def fit_dynamics(histories: DataFrame) -> Dynamics:
+    """Fit on every run of three complete years of any market; with none, the prior remains.
+
+    Persistence and local noise come from how markets differ within a year. National noise comes
+    from how the years differ, and no number of markets makes a few calm years more than a few.
+    """
+    counts, means, covariances = _yearly_moments(histories)
+    weight = counts.sum() + PRIOR_MARKET_YEARS
+    unrelated = PRIOR_MARKET_YEARS * np.diag(np.tile(LOCAL_SHOCKS, 2) ** 2)
+    joint = (np.tensordot(counts, covariances, 1) + unrelated) / weight
     before, across = joint[:SIZE, :SIZE], joint[SIZE:, :SIZE]
-    persistence = across @ np.linalg.inv(before + np.diag(RIDGE * np.diag(before) + 1e-8))
+    persistence = across @ np.linalg.inv(before + np.diag(RIDGE * np.diag(before)))
     # Growth must return to its mean; a short, trending sample can suggest otherwise.
     persistence /= max(1.0, np.abs(np.linalg.eigvals(persistence)).max() / MAX_PERSISTENCE)
+    mean = (counts @ means[:, SIZE:] + PRIOR_MARKET_YEARS * np.array(DRIFTS)) / weight
+
     residual = np.hstack([-persistence, np.eye(SIZE)])
-    noise = residual @ joint @ residual.T + 1e-8 * np.eye(SIZE)
-    return Dynamics(np.array(means[SIZE:]), persistence, noise)
-
-
-def states_ahead(
-    history: np.ndarray, dynamics: Dynamics, years: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The mean and covariance of (log levels, log growth) for each year after ``history``."""
-    identity, zero = np.eye(SIZE), np.zeros((SIZE, SIZE))
-    transition = np.block([[identity, dynamics.persistence], [zero, dynamics.persistence]])
-    drift = np.tile(dynamics.mean - dynamics.persistence @ dynamics.mean, 2)
-    noise = np.tile(dynamics.noise, (2, 2))
-
-    # Nothing is known about the levels until they are first observed.
-    mean = np.concatenate([np.zeros(SIZE), dynamics.mean])
-    covariance = np.block([[1e3 * identity, zero], [zero, dynamics.noise]])
-    states = []
-    for observed in np.vstack([history, np.full((years, SIZE), np.nan)]):
-        mean, covariance = transition @ mean + drift, transition @ covariance @ transition.T + noise
-        seen = np.flatnonzero(~np.isnan(observed))
-        gain = np.linalg.solve(covariance[np.ix_(seen, seen)], covariance[seen]).T
-        mean = mean + gain @ (observed[seen] - mean[seen])
-        covariance = covariance - gain @ covariance[seen]
-        states.append((mean, covariance))
-    return states[-years:]
-
-
-def _index(measures: Mapping[str, np.ndarray], ranges: Mapping[str, Sequence[float]]) -> np.ndarray:
-    """The index on a market's past ranges. A new extreme widens them, so it scores 0 or 100."""
-    index = 0.0
-    for name, weight in _WEIGHTS.items():
-        lowest, highest = ranges[name]
-        score = np.clip((measures[name] - lowest) / (highest - lowest or np.nan), 0, 1)
-        index = index + 100 * weight * (1 - score if name in RELIEVING else score)
-    return index
+    shocks = (means - np.tile(mean, 2)) @ residual.T
+    usual = PRIOR_YEARS * np.diag(np.square(NATIONAL_SHOCKS))
+    national = (shocks.T @ shocks + usual) / (len(shocks) + PRIOR_YEARS)
+    return Dynamics(mean, persistence, residual @ joint @ residual.T + national)
+
+
+def _stacked(batch: pa.RecordBatch) -> np.ndarray:
+    """The histories by market, year and variable; a shorter one begins with unknown years."""
+    lengths = batch["history"].value_lengths().to_numpy()
+    values = batch["history"].flatten().flatten().to_numpy(zero_copy_only=False)
+    stacked = np.full((len(batch), lengths.max(), SIZE), np.nan)
+    stacked[np.arange(lengths.max(), 0, -1) <= lengths[:, None]] = values.reshape(-1, SIZE)
+    return stacked
 
 
-def _figures(draws: np.ndarray, ranges: Mapping[str, Sequence[float]], coverage: float) -> dict:
-    """One year's ``FIGURES`` from draws of its state."""
-    levels, factors = (dict(zip(VARIABLES, half)) for half in np.split(np.exp(draws.T), 2))
-    burden = levels["rent"] * 12 / levels["income"] * 100
+def _log_burden(belief: Belief) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and deviation of log rent less log income, which are the first two variables."""
+    mean, covariance = belief
+    variance = covariance[:, 0, 0] + covariance[:, 1, 1] - 2 * covariance[:, 0, 1]
+    return mean[:, 0] - mean[:, 1], np.sqrt(variance)
+
+
+@task_function
+def _backtest(
+    dynamics: Dynamics, years: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """By how many deviations the burden missed what each earlier year would have projected."""
+    for batch in batches:
+        histories = _stacked(batch)
+        outcomes = (histories[:, :, 0] - histories[:, :, 1]).T
+        for origin, belief in enumerate(dynamics.follow(histories)):
+            followed = zip(outcomes[origin + 1 :], dynamics.ahead(belief, years))
+            for ahead, (outcome, projected) in enumerate(followed, start=1):
+                middle, deviation = _log_burden(projected)
+                misses = (abs(outcome - middle) / deviation)[~np.isnan(outcome + outcomes[origin])]
+                horizon = np.full(len(misses), ahead)
+                yield pa.record_batch({"years_ahead": horizon, "miss": misses.round(2)})
+
+
+def _widening(histories: DataFrame, dynamics: Dynamics, years: int, coverage: float) -> list[float]:
+    """For each year ahead, how much wider past intervals should have been; at least 1."""
+    backtest = partial(_backtest, dynamics, years)
+    misses = histories.mapInArrow(backtest, "years_ahead long, miss double")
+    reached = dict(misses.groupBy("years_ahead").agg(F.percentile("miss", coverage)).collect())
+    expected = NormalDist().inv_cdf((1 + coverage) / 2)
+    return [max(reached.get(ahead, 0.0) / expected, 1.0) for ahead in range(1, years + 1)]
+
+
+def _index(draws: np.ndarray, ranges: pa.StructArray) -> np.ndarray:
+    """The index on a market's past ranges. A new extreme widens them, so it scores 0 or 100."""
+    levels, factors = (dict(zip(VARIABLES, half)) for half in np.split(np.exp(draws), 2))
     measures = {
-        "burden": burden,
+        "burden": levels["rent"] * 12 / levels["income"] * 100,
         "cpi": (factors["cpi"] - 1) * 100,
         "income": (factors["income"] - 1) * 100,
         "supply": levels["supply_response_rate"],
     }
+    index = 0.0
+    for name, weight in _WEIGHTS.items():
+        lowest, highest = ranges.field(name).flatten().to_numpy().reshape(-1, 2, 1).swapaxes(0, 1)
+        width = np.where(highest > lowest, highest - lowest, np.nan)
+        score = np.clip((measures[name] - lowest) / width, 0, 1)
+        index = index + 100 * weight * (1 - score if name in RELIEVING else score)
+    return index
+
+
+def _figures(belief: Belief, ranges: pa.StructArray, coverage: float) -> dict[str, np.ndarray]:
+    """One year's ``FIGURES``. The burden is log-normal; only the index needs draws."""
+    mean, covariance = belief
     bounds = [(1 - coverage) / 2, 0.5, (1 + coverage) / 2]
+    middle, deviation = _log_burden(belief)
+    burdens = (1200 * np.exp(middle + NormalDist().inv_cdf(q) * deviation) for q in bounds)
+    headroom = (np.log(BURDEN_LIMIT / 12) - middle) / deviation
+    # Every market gets the same mirrored draws, so results don't depend on the partitioning.
+    shocks = np.random.default_rng(0).standard_normal((2 * SIZE, DRAWS // 2))
+    scale = np.linalg.cholesky(covariance + 1e-9 * np.eye(2 * SIZE))
+    draws = (mean[:, :, None] + scale @ np.hstack([shocks, -shocks])).swapaxes(0, 1)
     return {
-        **dict(zip(VARIABLES, np.exp(draws.mean(axis=0)))),
-        **dict(zip(BURDEN_INTERVAL, np.quantile(burden, bounds))),
-        "probability_above_30": np.mean(burden > 100 * BURDEN_LIMIT),
-        **dict(zip(INDEX_INTERVAL, np.quantile(_index(measures, ranges), bounds))),
+        **dict(zip(VARIABLES, np.exp(mean.T))),
+        **dict(zip(BURDEN_INTERVAL, burdens)),
+        "probability_above_30": np.vectorize(math.erfc)(headroom / math.sqrt(2)) / 2,
+        **dict(zip(INDEX_INTERVAL, np.quantile(_index(draws, ranges), bounds, axis=1))),
     }
 
 
 @task_function
 def _project(
-    dynamics: Dynamics, years: int, coverage: float, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    # Every market gets the same mirrored draws, so results don't depend on the partitioning.
-    shocks = np.random.default_rng(0).standard_normal((DRAWS // 2, 2 * SIZE))
-    shocks = np.vstack([shocks, -shocks])
-
-    def outlook(market) -> Iterator[dict]:
-        history = np.vstack(market.history).astype(float)
-        never_seen = np.tile(np.isnan(history).all(axis=0), 2)
-        for ahead, (mean, covariance) in enumerate(states_ahead(history, dynamics, years), start=1):
-            scale = np.linalg.cholesky(covariance + 1e-9 * np.eye(2 * SIZE))
-            draws = np.where(never_seen, np.nan, mean) + shocks @ scale.T
-            figures = _figures(draws, market.ranges, coverage)
-            yield {"market_id": market.market_id, "years_ahead": ahead, **figures}
-
-    for batch in batches:
-        yield pd.DataFrame([row for market in batch.itertuples() for row in outlook(market)])
+    dynamics: Dynamics, widening: list[float], coverage: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tables = (pa.Table.from_batches([batch]) for batch in batches)
+    for markets in (part for table in tables for part in table.to_batches(MARKETS_AT_ONCE)):
+        histories = _stacked(markets)
+        *_, latest = dynamics.follow(histories)
+        never_seen = np.tile(np.isnan(histories).all(axis=1), 2)
+        for year, (mean, covariance) in enumerate(dynamics.ahead(latest, len(widening))):
+            belief = np.where(never_seen, np.nan, mean), covariance * widening[year] ** 2
+            figures = _figures(belief, markets["ranges"], coverage)
+            yield pa.record_batch(
+                {
+                    "market_id": markets["market_id"],
+                    "years_ahead": np.full(len(markets), year + 1, np.int32),
+                    **{name: pa.array(figures[name], from_pandas=True) for name in FIGURES},
+                }
+            )
 
 
 def _component_ranges(monthly: DataFrame) -> DataFrame:
@@ -179,16 +228,15 @@ def project_affordability(
     """Each market's figures for each of the next ``years`` twelve-month periods, with intervals.
 
     ``period_end`` is a period's last month. Every market that ever had a rent burden is projected;
-    its index is null where the mart's is. Without enough history to learn from there are no rows.
+    its index is null where the mart's is. Nothing dated after the calendar is used.
     """
     monthly = materialize(filter_calendar(monthly, calendar).drop("zip_count"))
     histories = materialize(yearly_histories(monthly, calendar))
     dynamics = fit_dynamics(histories)
     markets = histories.join(_component_ranges(monthly), "market_id")
-    inputs = markets if dynamics else markets.where("false")
     figures = ", ".join(f"{name} double" for name in FIGURES)
-    projected = spread(inputs, "market_id").mapInPandas(
-        partial(_project, dynamics, years, coverage),
+    projected = spread(markets, "market_id").mapInArrow(
+        partial(_project, dynamics, _widening(histories, dynamics, years, coverage), coverage),
         f"market_id bigint, years_ahead int, {figures}",
     )
     period_end = F.add_months(F.lit(shift_month(calendar.end, -1)), F.col("years_ahead") * 12)

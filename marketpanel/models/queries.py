@@ -16,7 +16,7 @@ from marketpanel.marts.access import (
     open_marts,
     open_monthly,
 )
-from marketpanel.marts.series import zip_rents
+from marketpanel.marts.series import rent_calendar, zip_rents
 from marketpanel.models import rent_growth, repeat_rent, similarity
 from marketpanel.models.backcast import backcast_rents, balanced_medians
 from marketpanel.models.crossing import crossing_risk
@@ -24,7 +24,7 @@ from marketpanel.models.income import nowcast_income
 from marketpanel.models.outlook import project_affordability
 from marketpanel.models.smoothing import smooth_rents
 from marketpanel.schemas import AFFORDABILITY_INDEX, MARKETS, RAW_RENT, RENT_BURDEN, SUPPLY_DEMAND
-from marketpanel.settings import HISTORY_START, LAST_SURVEY_YEAR, STORED_CALENDAR, Calendar
+from marketpanel.settings import HISTORY_START, LAST_SURVEY_YEAR, Calendar
 from marketpanel.storage.warehouse import Tables, Warehouse, scan_table
 
 
@@ -39,19 +39,24 @@ def smoothed_rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backcast_zip_rent(
-    spark: SparkSession, data_dir: str, calendar: Calendar = STORED_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
-    """Each ZIP's likely rent before it entered the feed, which gives markets a balanced history."""
-    rents = zip_rents(scan_table(spark, data_dir, RAW_RENT))
-    return backcast_rents(rents, scan_table(spark, data_dir, MARKETS), calendar)
+    """Each ZIP's likely rent before it entered the feed, which gives markets a balanced history.
+
+    Without a ``calendar``, rents of every date are used and history starts with the earliest.
+    """
+    raw = scan_table(spark, data_dir, RAW_RENT)
+    calendar = (calendar or rent_calendar(raw)).uncut
+    return backcast_rents(zip_rents(raw), scan_table(spark, data_dir, MARKETS), calendar)
 
 
 def balanced_market_rent(
-    spark: SparkSession, data_dir: str, calendar: Calendar = STORED_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Each market's monthly median rent over observed, interpolated and backcast ZIP rents."""
-    rents = zip_rents(scan_table(spark, data_dir, RAW_RENT))
-    return balanced_medians(rents, backcast_zip_rent(spark, data_dir, calendar), calendar)
+    raw = scan_table(spark, data_dir, RAW_RENT)
+    calendar = (calendar or rent_calendar(raw)).uncut
+    return balanced_medians(zip_rents(raw), backcast_zip_rent(spark, data_dir, calendar), calendar)
 
 
 def rent_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:

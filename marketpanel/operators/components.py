@@ -65,22 +65,22 @@ def connected_components(shared: DataFrame) -> DataFrame:
 def _reach_of_large_groups(signatures: DataFrame) -> DataFrame:
     """Per list of large groups, how many members belong to at least one of them.
 
-    Members with the same list are interchangeable, so lists are compared and not members. A list
-    is walked from its largest group down, counting those that each group adds. That gain is
-    computed once for all lists that begin alike, so the very largest groups are met rarely.
+    Each group becomes bitmaps of its members' numbers, 32,768 to a bitmap. A list is answered once,
+    however many members have it, by OR-ing the bitmaps of its groups. No members are paired.
     """
-    classes = signatures.groupBy("large").agg(F.count("*").alias("members"))
-    steps = classes.select("*", F.posexplode("large").alias("place", "group"))
-    walks = steps.select("large", "group", F.slice("large", 1, "place").alias("earlier"))
-    gains = (
-        splittable(walks.select("group", "earlier").distinct())
-        .join(steps, "group")
-        .where(~F.arrays_overlap("earlier", "large"))
-        .groupBy("group", "earlier")
-        .agg(F.sum("members").alias("gain"))
+    bitmaps = (
+        signatures.select("number", F.explode("large").alias("group"))
+        .groupBy("group", F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"))
+    )
+    lists = signatures.select("large").distinct().withColumn("group", F.explode("large"))
+    return (
+        lists.join(bitmaps, "group")
+        .groupBy("large", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("members"))
+        .groupBy("large")
+        .agg(F.sum("members").alias("reach"))
     )
-    gained = walks.join(splittable(gains), ["group", "earlier"])
-    return gained.groupBy("large").agg(F.sum("gain").alias("reach"))
 
 
 def neighbour_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -92,12 +92,14 @@ def neighbour_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataF
     if large.isEmpty():
         return pairs.groupBy("member").agg(F.count("*").alias("neighbours"))
 
-    largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)
-    signatures = materialize(large.groupBy("member").agg(largest_first.alias("large")))
+    listed = large.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("large"))
+    # Numbering in this order keeps the members of a group in few bitmaps.
+    numbered = listed.orderBy("large").withColumn("number", F.monotonically_increasing_id() + 1)
+    signatures = materialize(numbered)
     through_large = signatures.join(splittable(_reach_of_large_groups(signatures)), "large")
     only_through_small = (
         pairs.join(signatures, "member", "left")
-        .join(signatures.toDF("other", "other_large"), "other", "left")
+        .join(signatures.selectExpr("member AS other", "large AS other_large"), "other", "left")
         .where("arrays_overlap(large, other_large) IS NOT TRUE")
     )
     return (

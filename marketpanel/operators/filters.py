@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from marketpanel.schemas import DATE
 from marketpanel.settings import Calendar
 
 MAX_LISTED_VALUES = 1_000
+MAX_LISTED_YEARS = 100
 
 
 def since(start: date, grain: str = "day", end_year: int | None = None) -> Column:
@@ -47,6 +50,20 @@ def filter_members(df: DataFrame, column: str, members: Collection | DataFrame)
     return df.where(F.col(column).isin(*members))
 
 
+def in_range(batch: DataFrame, column: str) -> Column:
+    """A filter for the values from the least to the greatest that ``column`` has in ``batch``."""
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+
+def in_months_of(batch: DataFrame) -> Column:
+    """A filter that keeps, of each year in ``batch``, the months from its first to its last."""
+    years = batch.groupBy(F.year(DATE)).agg(F.trunc(F.min(DATE), "month"), F.last_day(F.max(DATE)))
+    spans = years.take(MAX_LISTED_YEARS + 1)
+    if len(spans) > MAX_LISTED_YEARS:
+        return F.lit(True)
+    return reduce(or_, (F.col(DATE).between(first, last) for _, first, last in spans), F.lit(False))
+
+
 def could_match(batch: DataFrame, column: str = "market_id") -> Column:
     """A filter on an integer column that every row with a partner in ``batch`` passes.
 
@@ -56,7 +73,7 @@ def could_match(batch: DataFrame, column: str = "market_id") -> Column:
     values = require_all(batch, [column]).select(column).distinct()
     listed = [str(value) for (value,) in values.take(MAX_LISTED_VALUES + 1)]
     if len(listed) > MAX_LISTED_VALUES:
-        return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+        return in_range(batch, column)
     return F.expr(f"`{column}` IN ({', '.join(listed)})" if listed else "false")
 
 

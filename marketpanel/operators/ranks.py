@@ -124,10 +124,23 @@ def aggregate_ranked(
     :func:`marketpanel.operators.skew.split_hot_keys`.
     """
     usual, hot = split_hot_keys(df, df.select(*keys) if sized_by is None else sized_by)
+    return aggregate_split(usual, hot, keys, value, ranked, plain)
+
+
+def aggregate_split(
+    usual: DataFrame | None,
+    hot: DataFrame | None,
+    keys: Sequence[str],
+    value: str,
+    ranked: Sequence[Column],
+    plain: Sequence[Column],
+) -> DataFrame:
+    """:func:`aggregate_ranked` for rows whose hot groups have been split off already."""
     parts = []
     if usual is not None:
         parts.append(_rank_in_place(usual, keys, value).groupBy(*keys).agg(*plain, *ranked))
     if hot is not None:
+        hot = materialize(hot)
         from_tally = tally_values(hot, keys, value).groupBy(*keys).agg(*ranked)
         parts.append(join_null_safe(hot.groupBy(*keys).agg(*plain), from_tally, keys, "left"))
     return stack(parts)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import fits_broadcast
-from marketpanel.schemas import DATE
+from marketpanel.schemas import DATE, Table
 
 ACTION = "action"
 REVISION = "revision"
@@ -33,6 +34,10 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: in
     return ranked.where(F.col("recency") <= rows).drop("recency")
 
 
+def _series(keys: Sequence[str]) -> list[str]:
+    return [key for key in keys if key != DATE] or list(keys)
+
+
 def _overlay(rows: DataFrame, keys: Sequence[str], precedence: str) -> DataFrame:
     """Of a key's one or two rows, that with the greater ``precedence``; ``contested`` if two.
 
@@ -40,9 +45,8 @@ def _overlay(rows: DataFrame, keys: Sequence[str], precedence: str) -> DataFrame
     key. A series therefore stays together and in date order, which keeps the stored table small
     and lets later aggregates combine most of their rows before they shuffle.
     """
-    series = [key for key in keys if key != DATE] or keys
     moment = F.col(DATE if DATE in keys else keys[-1])
-    ordered = Window.partitionBy(*series).orderBy(moment, precedence)
+    ordered = Window.partitionBy(*_series(keys)).orderBy(moment, precedence)
     marked = rows.withColumns(
         {
             "contested": F.lag(moment).over(ordered).eqNullSafe(moment),
@@ -52,22 +56,46 @@ def _overlay(rows: DataFrame, keys: Sequence[str], precedence: str) -> DataFrame
     return marked.where("NOT beaten").drop("beaten")
 
 
-def merge_with_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merge_large(stored: DataFrame, batch: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """:func:`_overlay` for both tables. Series that the batch leaves alone skip the shuffle."""
+    series = _series(keys)
+    touched = batch.select(*series).distinct()
+    if not fits_broadcast(touched, touched.count()):
+        return _overlay(stack([stored, batch]), keys, by)
+    near, apart = (stored.join(F.broadcast(touched), series, how) for how in ("semi", "anti"))
+    return stack([_overlay(stack([near, batch]), keys, by), apart])
+
+
+def merge_with_actions(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], rows: int
+) -> DataFrame:
     """``stored`` with ``batch`` merged in, and each row's ``action``: kept, updated or inserted.
 
-    Both have at most one row per key.
+    Both have at most one row per key. A batch of few ``rows`` leaves ``stored`` unshuffled.
     """
-    rows = stack([stored, batch.withColumn("incoming", F.lit(True))])
+    keys, incoming = list(keys), batch.withColumn("incoming", F.lit(True))
+    if fits_broadcast(batch, rows):
+        batch_keys = F.broadcast(batch.select(*keys))
+        known = stored.join(batch_keys, keys, "semi").select(*keys, F.lit(True).alias("contested"))
+        marked = incoming.join(F.broadcast(known), keys, "left")
+        merged = stack([stored.join(batch_keys, keys, "anti"), marked])
+    else:
+        merged = _merge_large(stored, incoming, keys, "incoming")
     action = F.when(F.isnull("incoming"), "kept").when(F.col("contested"), "updated")
-    merged = _overlay(rows, keys, "incoming")
     return merged.select(*stored.columns, action.otherwise("inserted").alias(ACTION))
 
 
 def merge_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """The same merge without the actions. A batch of few ``rows`` leaves ``stored`` unshuffled."""
+    """The same merge without the actions, which spares a small batch one pass over ``stored``."""
     if not fits_broadcast(batch, rows):
-        return merge_with_actions(stored, batch, keys).drop(ACTION)
-    return stack([stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_anti"), batch])
+        return merge_with_actions(stored, batch, keys, rows).drop(ACTION)
+    kept = stored.join(F.broadcast(batch.select(*keys)), list(keys), "anti")
+    return stack([kept, batch]).select(stored.columns)
+
+
+def revised(table: Table) -> Table:
+    """The table with the column ``revision``."""
+    return replace(table, columns={**table.columns, REVISION: "array<bigint>"})
 
 
 def with_revision(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -85,14 +113,16 @@ def newest_revisions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_last(changes, keys, [REVISION])
 
 
-def merge_revisions(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_revisions(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], rows: int
+) -> DataFrame:
     """``stored`` with ``changes`` applied, except where it already holds a later revision.
 
-    With few changes, only the stored rows that could outrank one of them are shuffled.
+    With few ``rows`` of changes, only the stored rows that could outrank one of them are shuffled.
     """
-    if not fits_broadcast(changes, changes.count()):
-        rows = stack([stored, newest_revisions(changes, keys)])
-        return _overlay(rows, keys, REVISION).drop("contested")
+    if not fits_broadcast(changes, rows):
+        merged = _merge_large(stored, newest_revisions(changes, keys), keys, REVISION)
+        return merged.select(stored.columns)
     changed_keys = F.broadcast(changes.select(*keys))
     rivals = stored.where(F.isnotnull(REVISION)).join(changed_keys, list(keys), "left_semi")
     winners = newest_revisions(stack([changes, rivals]), keys)

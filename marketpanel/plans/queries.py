@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.marts.access import mart_calendar
-from marketpanel.plans.ingest import ingest_feed, ingest_feeds, load_feed
+from marketpanel.marts.access import mart_calendar, open_marts
+from marketpanel.operators.reshape import stack
+from marketpanel.plans.ingest import ingest_feed, ingest_feeds, load_feed, yearly_gains
 from marketpanel.plans.refresh import headline_panel, run_refresh
 from marketpanel.plans.transform import mart_contents, rebuild_markets, run_transform
+from marketpanel.revisions.mart_changes import MART_CHANGES, changed_figures
 from marketpanel.schemas import (
     AFFORDABILITY_INDEX,
     MARKET_MONTH,
@@ -17,16 +21,16 @@ from marketpanel.schemas import (
     RENT_UPDATES,
     UPDATE_ORDER,
 )
-from marketpanel.settings import REFRESH_CALENDAR, STORED_CALENDAR, Calendar
-from marketpanel.sources.feeds import FEEDS
+from marketpanel.session import run_together
+from marketpanel.settings import LAST_SURVEY_YEAR, REFRESH_CALENDAR, STORED_CALENDAR, Calendar
+from marketpanel.sources.feeds import FEEDS, Feed, with_history
 from marketpanel.storage.loading import upsert
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.warehouse import Warehouse
 
 
 def _load(warehouse: Warehouse, feed: str) -> DataFrame:
-    ingest_feed(warehouse, FEEDS[feed])
-    return load_feed(warehouse, FEEDS[feed]).after
+    return load_feed(warehouse, FEEDS[feed], ingest_feed(warehouse, FEEDS[feed])).after
 
 
 def load_cpi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,13 +94,35 @@ def monthly_refresh(
     return headline_panel(warehouse)
 
 
+def backfill_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = date(2014, 10, 15),
+    last_survey_year: int = LAST_SURVEY_YEAR,
+    as_of: date = REFRESH_CALENDAR.as_of,
+) -> DataFrame:
+    """Load all feeds back to one earlier start, rebuild the marts, and report the gains per year.
+
+    Each feed applies ``start`` at its own grain, and stored rows from before it stay.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+
+    def extend(feed: Feed) -> DataFrame:
+        return yearly_gains(feed.table, load_feed(warehouse, feed, ingest_feed(warehouse, feed)))
+
+    gains = run_together(spark, extend, with_history(FEEDS, start, last_survey_year).values())
+    run_transform(warehouse, "marts", Calendar(as_of, start))
+    return stack(gains)
+
+
 def upsert_rent_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the pending rent updates; return the table with what happened to each row."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     updates = warehouse.read(RENT_UPDATES)
-    return upsert(warehouse, RAW_RENT, updates, UPDATE_ORDER, with_actions=True).after
+    return upsert(warehouse, RAW_RENT, updates, UPDATE_ORDER).actions
 
 
 def refresh_changed_markets(
@@ -119,3 +145,21 @@ def refresh_changed_markets(
     )
     rebuilt = F.isnotnull("rebuilt").alias("rebuilt")
     return marked.select(*MARKET_MONTH, "rent_burden_pct", "affordability_index", rebuilt)
+
+
+def mart_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = REFRESH_CALENDAR,
+) -> DataFrame:
+    """Run the monthly refresh, and store as ``mart_changes`` every figure that it changed.
+
+    The earlier figures are the marts of ``data_dir``: as stored, or else as its raw tables give
+    them.
+    """
+    before = open_marts(spark, data_dir, whole=True)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    run_refresh(warehouse, calendar)
+    changes = (changed_figures(mart, before[mart], warehouse.read(mart)) for mart in MARTS)
+    return warehouse.replace(MART_CHANGES, stack(changes))

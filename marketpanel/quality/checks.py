@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,17 +20,22 @@ def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
         raise ContractViolation(f"missing required columns: {', '.join(absent)}")
 
 
+def null_counts(columns: Iterable[str], among: Column | bool = True) -> dict[str, Column]:
+    """For each column, an aggregate that counts its nulls ``among`` some rows."""
+    return {column: F.count_if(F.isnull(column) & among) for column in columns}
+
+
+def refuse_nulls(counts: Mapping[str, int]) -> None:
+    """Raise, naming the columns, if any of :func:`null_counts` isn't zero."""
+    if columns := sorted(name for name, count in counts.items() if count):
+        raise ContractViolation(f"nulls in non-null columns: {', '.join(columns)}")
+
+
 def check_contract(df: DataFrame, required: Iterable[str], not_null: Sequence[str]) -> None:
     """Raise if a ``required`` column is absent or a ``not_null`` column holds a null."""
     require_columns(df.columns, [*required, *not_null])
-    # As a filter this is answered from Parquet's null counts; clean row groups aren't read.
-    offending = df.where(" OR ".join(f"`{column}` IS NULL" for column in not_null) or "false")
-    if offending.count():
-        nulls = offending.select(
-            *(F.count_if(F.isnull(name)).alias(name) for name in set(not_null))
-        )
-        columns = sorted(name for name, count in nulls.first().asDict().items() if count)
-        raise ContractViolation(f"nulls in non-null columns: {', '.join(columns)}")
+    if counts := null_counts(not_null):
+        refuse_nulls(dict(zip(counts, df.agg(*counts.values()).first())))
 
 
 def check_not_empty(df: DataFrame, complaint: str) -> None:

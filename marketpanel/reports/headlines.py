@@ -35,6 +35,19 @@ _SUMMARY = {
     AFFORDABILITY_INDEX: ("affordability_as_of", ("affordability_index",)),
 }
 
+SUMMARY = Table(
+    "market_summary",
+    {
+        "market_id": "bigint",
+        **{
+            name: mart.columns.get(name, "date")
+            for mart, (as_of, figures) in _SUMMARY.items()
+            for name in (as_of, *figures)
+        },
+    },
+    MARKET,
+)
+
 
 def summary(marts: Mapping[Table, DataFrame], keys: Sequence[str] = MARKET) -> DataFrame:
     """The newest row of each mart with its own date, even where its figures are still null."""

@@ -1,14 +1,26 @@
-"""The dashboard reports, for every market of a data folder."""
+"""The dashboard reports, for every market of a data folder.
+
+``years`` is an inclusive range. By default it covers the marts, up to their as-of month.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketpanel.marts.access import open_mart, open_marts, open_monthly
+from marketpanel.marts.access import mart_calendar, open_mart, open_marts, open_monthly
+from marketpanel.plans.refresh import run_refresh
 from marketpanel.reports import charts, headlines
 from marketpanel.reports.charts import Years
+from marketpanel.reports.dashboard import publish_pages
 from marketpanel.schemas import AFFORDABILITY_INDEX, SUPPLY_DEMAND
-from marketpanel.settings import REPORT_YEARS
+from marketpanel.settings import REFRESH_CALENDAR, Calendar
+from marketpanel.storage.json_export import export_json
+from marketpanel.storage.warehouse import Tables, Warehouse
+
+
+def _span(spark: SparkSession, data_dir: str, years: Years | None) -> Years:
+    return years or mart_calendar(Tables(spark, data_dir)).years
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,33 +28,62 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.summary(open_marts(spark, data_dir))
 
 
+def export_summary_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the summaries as JSON lines to a new ``market_summary_json``, and read that back."""
+    table = headlines.SUMMARY
+    folder = Warehouse(spark, data_dir, output_dir).next_version(f"{table.name}_json")
+    lines = export_json(market_summary(spark, data_dir), table, folder)
+    market = F.from_json("record", "market_id bigint")["market_id"]
+    return lines.select(market.alias("market_id"), "record")
+
+
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's latest rent and its yearly change, burden, index and trailing permits."""
     return headlines.overview_kpis(open_marts(spark, data_dir))
 
 
-def rent_vs_cpi(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS) -> DataFrame:
+def rent_vs_cpi(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
     """Each market's rent against the national CPI, both rebased to 100."""
-    return charts.rent_vs_cpi(open_monthly(spark, data_dir, ["cpi", "rent"]), years)
+    monthly = open_monthly(spark, data_dir, ["cpi", "rent"])
+    return charts.rent_vs_cpi(monthly, _span(spark, data_dir, years))
 
 
-def rent_trends(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS) -> DataFrame:
+def rent_trends(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
     """Each market's rent level, and its yearly growth beside that of the national CPI."""
-    return charts.rent_trends(open_monthly(spark, data_dir, ["cpi", "rent"]), years)
+    monthly = open_monthly(spark, data_dir, ["cpi", "rent"])
+    return charts.rent_trends(monthly, _span(spark, data_dir, years))
 
 
-def supply_report(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS) -> DataFrame:
+def supply_report(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
     """Each market's permits, labor force and short-term growth series."""
-    return charts.supply_report(open_mart(spark, data_dir, SUPPLY_DEMAND), years)
+    supply = open_mart(spark, data_dir, SUPPLY_DEMAND)
+    return charts.supply_report(supply, _span(spark, data_dir, years))
 
 
 def affordability_report(
-    spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS
+    spark: SparkSession, data_dir: str, years: Years | None = None
 ) -> DataFrame:
     """Each market's rent burden and index, and its income growth against CPI growth."""
-    return charts.affordability_report(open_mart(spark, data_dir, AFFORDABILITY_INDEX), years)
+    affordability = open_mart(spark, data_dir, AFFORDABILITY_INDEX)
+    return charts.affordability_report(affordability, _span(spark, data_dir, years))
 
 
-def labor_report(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS) -> DataFrame:
+def labor_report(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
     """Each market's unemployment and labor force, and yearly labor and rent growth."""
-    return charts.labor_report(open_monthly(spark, data_dir, ["labor", "rent"]), years)
+    monthly = open_monthly(spark, data_dir, ["labor", "rent"])
+    return charts.labor_report(monthly, _span(spark, data_dir, years))
+
+
+def publish_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Years | None = None,
+    calendar: Calendar = REFRESH_CALENDAR,
+) -> DataFrame:
+    """Run the monthly refresh, then store and return all five chart reports, up to the present."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    run_refresh(warehouse, calendar)
+    return publish_pages(warehouse, years or calendar.years)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import period_start
 from marketpanel.operators.filters import require_all
-from marketpanel.operators.ranks import aggregate_ranked, median
+from marketpanel.operators.ranks import aggregate_split, median
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.sequences import Sequencer, in_sequence
-from marketpanel.operators.skew import splittable
+from marketpanel.operators.skew import split_hot_keys
 from marketpanel.operators.upsert import keep_last
 from marketpanel.schemas import DATE, RAW_RENT, UPDATE_ORDER
 
@@ -21,6 +21,7 @@ KEY = list(RAW_RENT.keys)
 
 # The stored row comes before all updates, whatever its load time.
 _VERSION_ORDER = ("is_update", *UPDATE_ORDER)
+_MONTH = ("market_id", "month")
 _SECONDS_PER_DAY = 86_400
 
 
@@ -80,43 +81,49 @@ def load_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _on_days(versions: DataFrame, days: Column, touched: Column) -> DataFrame:
+    """Each value once per day on which it held; in a month that isn't ``touched``, once only."""
+    observation = Window.partitionBy(*_MONTH, "region_id", DATE).orderBy("known_from")
+    marked = versions.withColumns(
+        {"known_until": F.lead("known_from").over(observation), "touched": touched}
+    )
+    begins, ends = F.col("known_from"), F.col("known_until")
+    held = F.filter(days, lambda day: ~((day < begins) | (day >= ends)).eqNullSafe(True))
+    listed = F.when(F.col("touched"), held).otherwise(F.array(F.lit(None).cast("date")))
+    valued = marked.where("value IS NOT NULL")
+    return valued.select(*_MONTH, F.explode(listed).alias("known_on"), "value")
+
+
 def rent_as_known(stored: DataFrame, updates: DataFrame, known_on: Sequence[date]) -> DataFrame:
     """Each market's monthly median rent as it stood at the start (UTC) of each given day.
 
-    A month that no update touches has the same median on every day. Its rows are ranked once,
-    under a null day, and only the result is repeated.
+    The stored rents are shuffled once, by market and month; updates are resolved and medians taken
+    within that partitioning. A month that no update touches has the same median on every day, so
+    its rows are ranked once, under a null day. A hot month is resolved by observation instead.
     """
     days = F.lit(sorted(set(known_on))).cast("array<date>")
-    keyed = require_all(updates, KEY)
-    day_start = F.unix_date("known_on").cast("bigint") * _SECONDS_PER_DAY
-    visible = keyed.select(*KEY, "value", *UPDATE_ORDER, F.explode(days).alias("known_on")).where(
-        F.col("loaded_at") < F.timestamp_seconds(day_start)
+    loaded_on = F.floor(F.unix_seconds("loaded_at") / _SECONDS_PER_DAY)
+    first_day = F.get(F.filter(days, lambda day: F.unix_date(day) > loaded_on), 0)
+    visible = require_all(updates.withColumn("known_from", first_day), [*KEY, "known_from"])
+    month = period_start().alias("month")
+    versions = stack([stored, keep_last(visible, [*KEY, "known_from"], UPDATE_ORDER)])
+    usual, hot = split_hot_keys(
+        versions.select(*KEY, month, "known_from", "value"),
+        stack([stored, visible]).select("market_id", month),
     )
-    updated = keep_last(visible, [*KEY, "known_on"], UPDATE_ORDER)
-
-    replaced = visible.groupBy(KEY).agg(F.min("known_on").alias("replaced_on"))
-    touched = keyed.select("market_id", period_start().alias("month")).distinct()
-    still_valid = F.filter(days, lambda day: F.isnull("replaced_on") | (day < F.col("replaced_on")))
-    valid_days = F.when(F.col("touched"), still_valid).otherwise(F.array(F.lit(None).cast("date")))
-    kept = (
-        stored.join(replaced, KEY, "left")
-        .withColumn("month", period_start())
-        .join(splittable(touched).withColumn("touched", F.lit(True)), touched.columns, "left")
-        .withColumn("known_on", F.explode(valid_days))
-    )
-
-    rents = stack(
-        part.select("market_id", period_start().alias(DATE), "known_on", "value")
-        for part in (kept, updated)
-    )
-    medians = aggregate_ranked(
-        rents.where("value IS NOT NULL"),
-        ["market_id", DATE, "known_on"],
+    if usual is not None:
+        touched = F.count("known_from").over(Window.partitionBy(*_MONTH)) > 0
+        usual = _on_days(usual.repartition(*_MONTH), days, touched)
+    if hot is not None:
+        hot = _on_days(hot, days, F.lit(True))
+    medians = aggregate_split(
+        usual,
+        hot,
+        [*_MONTH, "known_on"],
         "value",
         ranked=[median("value").alias("median_rent")],
         plain=[F.count("*").alias("value_count")],
-        sized_by=stack([stored, keyed]).select("market_id", period_start().alias(DATE)),
-    )
+    ).withColumnRenamed("month", DATE)
     result_days = F.when(F.isnull("known_on"), days).otherwise(F.array("known_on"))
     return medians.select(
         F.explode(result_days).alias("known_on"), "market_id", DATE, "median_rent", "value_count"

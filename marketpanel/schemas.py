@@ -16,11 +16,15 @@ ZIP_SERIES = ("market_id", "region_id")
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and the columns that identify a row."""
+    """A table's name, its columns with their SQL types, and the columns that identify a row.
+
+    One that is stored ``by_year`` has files of a single year each, so date filters skip most.
+    """
 
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
+    by_year: bool = False
 
     @property
     def ddl(self) -> str:
@@ -66,6 +70,14 @@ SALES_FILES = Table(
     {"file_id": "bigint", "file_name": "string", "landed_at": "timestamp", "content": "binary"},
     ("file_id",),
 )
+SURVEY_REQUESTS = Table(
+    "survey_requests", {"payload_id": "bigint", "county_code": "string", "county_name": "string"}
+)
+MORTGAGE_RATES = Table(
+    "mortgage_rates",
+    {DATE: "date", "term_years": "int", "rate_pct": "double"},
+    (DATE, "term_years"),
+)
 
 # The columns that every raw table ends with, and those of them that may not be null.
 OBSERVATION = {
@@ -105,6 +117,7 @@ RAW_RENT = Table(
     "raw_rent",
     {"market_id": "bigint", "region_id": "string", "region_name": "string", **OBSERVATION},
     ("market_id", "region_id", DATE),
+    by_year=True,
 )
 RAW_SALES = Table(
     "raw_sales",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from typing import NamedTuple
 
@@ -38,12 +38,12 @@ class Calendar:
     """The months that the marts cover.
 
     ``max_months`` bounds the rows that one market has in any mart. Per-market windows and the
-    broadcast of national series rely on that bound.
+    broadcast of national series rely on that bound. None keeps every month up to ``as_of``.
     """
 
     as_of: date
     start: date = HISTORY_START
-    max_months: int = 300
+    max_months: int | None = 300
 
     @property
     def first_month(self) -> date:
@@ -54,7 +54,17 @@ class Calendar:
     def months(self) -> int:
         """How many months there are; none if the as-of month precedes the start."""
         span = (self.as_of.year - self.start.year) * 12 + self.as_of.month - self.start.month + 1
-        return max(0, min(span, self.max_months))
+        return max(0, span if self.max_months is None else min(span, self.max_months))
+
+    @property
+    def years(self) -> tuple[int, int]:
+        """The years of the start and of the as-of month."""
+        return self.start.year, self.as_of.year
+
+    @property
+    def uncut(self) -> Calendar:
+        """The same calendar without a limit on its months."""
+        return replace(self, max_months=None)
 
     @property
     def end(self) -> date:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.skew import broadcast_if_small
 from marketpanel.sources.deliveries import HTTP_OK
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize, store_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,13 @@ _IDENTITY = ("feed", "landed_id", "request_key", "landed_at")
 _VERDICT = ("fetched", "fault", "wanted")
 
 
+class UndecodableFeed(RuntimeError):
+    """A whole feed is absent, or its decoder failed or broke the contract.
+
+    A broken payload doesn't cause this, and neither does a failure of storage or of the cluster.
+    """
+
+
 def flag(records: DataFrame, *faults: tuple[Column, str | Column]) -> DataFrame:
     """Give records without a fault the reason of the first ``(condition, reason)`` that holds."""
     reasons = (F.when(condition, reason) for condition, reason in faults)
@@ -120,10 +127,14 @@ def settle(
     feed: str, records: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
 ) -> Decoded:
     """Decide which deliveries of stored ``records`` are accepted, and ``store`` the receipts."""
-    receipts = store(receipts_of(records))
-    payloads, rejected, empty = receipts.agg(
-        F.count("*"), F.count("reason"), F.expr("count_if(reason IS NULL AND observations = 0)")
-    ).first()
+    receipts, counts = store_and_measure(
+        store,
+        receipts_of(records),
+        payloads=F.count("*"),
+        rejected=F.count("reason"),
+        empty=F.expr("count_if(reason IS NULL AND observations = 0)"),
+    )
+    payloads, rejected, empty = counts["payloads"], counts["rejected"], counts["empty"]
     level = logging.WARNING if rejected else logging.INFO
     log.log(level, "%s: %d deliveries, %d rejected, %d empty", feed, payloads, rejected, empty)
     return Decoded(records, receipts, payloads, rejected)

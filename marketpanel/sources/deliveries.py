@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.schemas import Table
+from marketpanel.storage.files import listed_files, modified_at
 
 HTTP_OK = 200
 
@@ -24,8 +25,14 @@ DELIVERIES = Table(
     ("feed", "landed_id"),
 )
 
+# Whole files, as Spark's binary file source gives them.
+FILES = Table(
+    "files",
+    {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"},
+)
+
 _LANDED_NAMES = {"payload_id": "landed_id", "file_id": "landed_id", "file_name": "request_key"}
-_KEY_FOLDER = r"/(?:request_key|series_id|survey_year)=([^/]+)/"
+_URIS = Table("uris", {"uri": "string"})
 
 
 def as_deliveries(landed: DataFrame, feed: str) -> DataFrame:
@@ -36,20 +43,38 @@ def as_deliveries(landed: DataFrame, feed: str) -> DataFrame:
     return deliveries.where(F.col("feed") == feed)
 
 
-def read_delivery_folder(
-    spark: SparkSession, path: str, feed: str, binary: bool = False
-) -> DataFrame:
-    """One delivery per file under ``path``, which landed when it was last modified.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row of ``FILES`` for each file under ``path`` that isn't empty."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
+def empty_files(files: DataFrame) -> DataFrame:
+    """The rows that :func:`list_files` lacks: Spark lists an empty file but never opens it."""
+    spark = files.sparkSession
+    listed = _URIS.of(spark, list(zip(listed_files(files))))
+    unopened = listed.join(files.select(F.input_file_name().alias("uri")), "uri", "left_anti")
+    return FILES.of(spark, [(*modified_at(spark, uri), 0, b"") for (uri,) in unopened.collect()])
+
+
+def _label(names: str) -> Column:
+    pattern = rf"[/;](?:{names})=([^/;]*)[/;]"
+    return F.when(F.col("path").rlike(pattern), F.regexp_extract("path", pattern, 1))
+
+
+def file_deliveries(files: DataFrame, feed: str, binary: bool = False) -> DataFrame:
+    """One delivery per file, described by labels ``name=value`` in its path.
 
-    The request key comes from a folder named ``series_id=``, ``survey_year=`` or ``request_key=``.
-    The id is a hash of the file's path. Spark doesn't list empty files.
+    A label is a folder, or starts the file's name and ends in a semicolon. ``series_id``,
+    ``survey_year`` or ``request_key`` gives the URL-encoded request key. Without ``landed_id`` the
+    id is a hash of the path, and without ``landed_at``, in microseconds since 1970, the file landed
+    when it was last modified.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    key = F.replace(F.regexp_extract("path", _KEY_FOLDER, 1), F.lit("+"), F.lit("%2B"))
+    key = F.replace(_label("request_key|series_id|survey_year"), F.lit("+"), F.lit("%2B"))
+    labelled_at = F.timestamp_micros(_label("landed_at").try_cast("bigint"))
     landed = files.select(
-        F.xxhash64("path").alias("landed_id"),
-        F.nullif(F.try_url_decode(key), F.lit("")).alias("request_key"),
-        F.col("modificationTime").alias("landed_at"),
+        F.coalesce(_label("landed_id").try_cast("bigint"), F.xxhash64("path")).alias("landed_id"),
+        F.try_url_decode(key).alias("request_key"),
+        F.coalesce(labelled_at, "modificationTime").alias("landed_at"),
         F.col("content") if binary else F.col("content").cast("string").alias("body"),
     )
     return as_deliveries(landed, feed)

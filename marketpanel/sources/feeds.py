@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
+import inspect
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpanel import schemas
-from marketpanel.quality.checks import check_contract
+from marketpanel.quality.checks import (
+    ContractViolation,
+    null_counts,
+    refuse_nulls,
+    require_columns,
+)
 from marketpanel.schemas import OBSERVATION_NOT_NULL, Table
+from marketpanel.settings import LAST_SURVEY_YEAR
 from marketpanel.sources.crosswalk import Listings, assign_market, assign_market_by_name
-from marketpanel.sources.decoding import RECEIPT_COLUMNS, Decoder, run_decoder
-from marketpanel.sources.deliveries import DELIVERIES, read_delivery_folder
+from marketpanel.sources.decoding import RECEIPT_COLUMNS, Decoder, UndecodableFeed, run_decoder
+from marketpanel.sources.deliveries import DELIVERIES, empty_files, file_deliveries, list_files
 from marketpanel.sources.labor_json import decode_labor_json
 from marketpanel.sources.rent_csv import decode_rent_csv
 from marketpanel.sources.sales_tsv import decode_sales_tsv
 from marketpanel.sources.series_json import decode_series_json
 from marketpanel.sources.survey_matrix import decode_survey_matrix
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize, store_and_measure
+
+# The SQL states of a data exception, and of an error that an expression raised on purpose.
+_DATA_STATES = ("22", "P0001")
 
 
 @dataclass(frozen=True)
@@ -69,21 +85,55 @@ class Feed:
             from_market.add("geography")
         return [name for name in (*self.order, *self.table.columns) if name not in from_market]
 
+    def deliveries_of(self, files: DataFrame) -> DataFrame:
+        """A table or stream of whole files as deliveries of this feed."""
+        return file_deliveries(files, self.name, binary="content" in self.landing.columns)
+
     def read_files(self, spark: SparkSession, path: str) -> DataFrame:
-        """The files under ``path`` as deliveries of this feed."""
-        return read_delivery_folder(spark, path, self.name, "content" in self.landing.columns)
+        """The files under ``path``, empty ones too, as deliveries of this feed."""
+        files = list_files(spark, path)
+        return self.deliveries_of(files.unionByName(empty_files(files)))
 
     def decode(self, deliveries: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """Parse the deliveries once into stored records, and validate the observations among them.
 
-        ``also`` names further columns of the decoder to keep.
+        ``also`` names further columns of the decoder to keep. Whatever is the decoder's fault
+        raises :class:`UndecodableFeed`; any other failure is raised as it is.
         """
         required = self.decoded_columns
+        try:
+            records = run_decoder(self.decoder, deliveries, [*required, *also])
+            require_columns(records.columns, required)
+        except Py4JError:
+            raise
+        except Exception as error:
+            raise UndecodableFeed(f"{type(error).__name__}: {error}") from error
+
         not_null = [name for name in (*self.table.keys, *OBSERVATION_NOT_NULL) if name in required]
-        records = materialize(run_decoder(self.decoder, deliveries, [*required, *also]))
-        check_contract(records.where("wanted AND fault IS NULL"), required, not_null)
+        nulls = null_counts(not_null, F.expr("wanted AND fault IS NULL"))
+        try:
+            records, counts = store_and_measure(materialize, records, **nulls)
+            refuse_nulls(counts)
+        except (ContractViolation, PySparkException) as error:
+            if not _lies_in_the_data(error):
+                raise
+            raise UndecodableFeed(f"{type(error).__name__}: {error}") from error
         return records
 
+    def with_options(self, **options) -> Feed:
+        """The same feed with those of ``options`` that its decoder takes."""
+        taken = options.keys() & inspect.signature(self.decoder).parameters
+        return replace(self, decoder=partial(self.decoder, **{o: options[o] for o in taken}))
+
+
+def _lies_in_the_data(error: ContractViolation | PySparkException) -> bool:
+    """Whether a job failed on the values that it met, going by Spark's SQL state."""
+    if isinstance(error, PythonException):
+        return not re.search(r"MemoryError|OSError|\[Errno", str(error))
+    if isinstance(error, PySparkException):
+        return (error.getSqlState() or "").startswith(_DATA_STATES)
+    return True
+
 
 def register(registry: Mapping[str, Feed], *feeds: Feed) -> dict[str, Feed]:
     """A registry with further feeds, to be passed to the jobs as ``feeds``."""
@@ -119,6 +169,13 @@ FEEDS = register(
 )
 
 
+def with_history(
+    feeds: Mapping[str, Feed], start: date, last_survey_year: int = LAST_SURVEY_YEAR
+) -> dict[str, Feed]:
+    """A registry whose decoders all begin at ``start``, each at its own grain."""
+    return {n: f.with_options(start=start, end_year=last_survey_year) for n, f in feeds.items()}
+
+
 def select_feeds(feeds: Mapping[str, Feed], only: str | None = None) -> list[Feed]:
     """All registered feeds, or the one named."""
     if only is None:

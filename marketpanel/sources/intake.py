@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import broadcast_if_small
 from marketpanel.schemas import MARKET_CODES, MARKETS, Table
 from marketpanel.sources.crosswalk import market_listings
-from marketpanel.sources.decoding import Decoded, settle
+from marketpanel.sources.decoding import Decoded, UndecodableFeed, settle
 from marketpanel.sources.deliveries import as_deliveries
 from marketpanel.sources.feeds import Feed
 from marketpanel.storage.files import exists
@@ -21,12 +22,20 @@ DOWNLOADS = "downloads"
 NATIONAL = "National"
 
 
+def download_folders(spark: SparkSession, roots: Iterable[str], feed: Feed) -> list[str]:
+    """Those of the folders ``<root>/downloads/<feed>`` that exist."""
+    folders = dict.fromkeys(f"{root}/{DOWNLOADS}/{feed.name}" for root in roots)
+    return [folder for folder in folders if exists(spark, folder)]
+
+
 def landed_deliveries(tables: Tables, feed: Feed) -> DataFrame:
     """The feed's rows in its landing table, and any files under ``downloads/<feed>/``."""
-    folders = (f"{folder}/{DOWNLOADS}/{feed.name}" for folder in tables.folders)
-    landed = [feed.read_files(tables.spark, path) for path in folders if exists(tables.spark, path)]
-    if not landed or tables.exists(feed.landing):
+    folders = download_folders(tables.spark, tables.folders, feed)
+    landed = [feed.read_files(tables.spark, path) for path in folders]
+    if tables.exists(feed.landing):
         landed.append(as_deliveries(tables.read(feed.landing), feed.name))
+    if not landed:
+        raise UndecodableFeed(f"no table {feed.landing.name} and no folder {DOWNLOADS}/{feed.name}")
     return stack(landed)
 
 

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.functions.delimited import split_fields, split_lines, unquote
+from marketpanel.functions.delimited import inflate_lines, split_fields, split_lines, unquote
 from marketpanel.operators.skew import spread
 
 LINES_PER_BLOCK = 256
 
 
-def with_header(files: DataFrame, text: Column, delimiter: str) -> DataFrame:
-    """Add each file's non-blank ``lines``, and the names in the first of them as ``header``."""
+def _with_header(files: DataFrame, delimiter: str) -> DataFrame:
     names = F.transform(split_fields(F.get("lines", 0), delimiter), unquote)
-    return files.withColumn("lines", split_lines(text, delimiter)).withColumn("header", names)
+    return files.withColumn("header", names)
+
+
+def plain_lines(files: DataFrame, delimiter: str) -> DataFrame:
+    """Add the non-blank ``lines`` of each ``body``, and the names in the first as ``header``."""
+    lines = {"lines": split_lines(F.col("body"), delimiter), "lines_before": F.lit(0)}
+    return _with_header(files.withColumns(lines), delimiter)
+
+
+def gzipped_lines(files: DataFrame, delimiter: str) -> DataFrame:
+    """The same for each ``content``, but in one row per block; see :func:`inflate_lines`."""
+    return _with_header(inflate_lines(files, delimiter), delimiter)
 
 
 def explode_lines(files: DataFrame, delimiter: str) -> DataFrame:
@@ -25,7 +35,6 @@ def explode_lines(files: DataFrame, delimiter: str) -> DataFrame:
     """
     data = F.when(F.col("fault").isNull(), F.slice("lines", 2, F.size("lines")))
     lines = files.select("*", F.posexplode_outer(data).alias("position", "line"))
-    blocks = spread(lines, "landed_id", F.floor(F.col("position") / LINES_PER_BLOCK))
-    return blocks.withColumns(
-        {"position": F.col("position") + 1, "cells": split_fields(F.col("line"), delimiter)}
-    )
+    numbered = lines.withColumn("position", F.col("lines_before") + F.col("position") + 1)
+    blocks = spread(numbered, "landed_id", F.floor(F.col("position") / LINES_PER_BLOCK))
+    return blocks.withColumn("cells", split_fields(F.col("line"), delimiter))

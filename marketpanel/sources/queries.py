@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.operators.reshape import stack
-from marketpanel.schemas import DATE
+from marketpanel.schemas import DATE, SURVEY_REQUESTS
 from marketpanel.session import run_together
 from marketpanel.sources.decoding import run_decoder
 from marketpanel.sources.feeds import FEEDS, Feed
 from marketpanel.sources.intake import file_receipts, landed_deliveries, quarantine
+from marketpanel.sources.refetch import REFETCH_QUEUE, open_requests
 from marketpanel.storage.warehouse import Warehouse
 
 _SHARED = (DATE, "value", "source", "unit", "is_seasonally_adjusted", "loaded_at")
@@ -83,3 +84,16 @@ def rejected_payloads(
 
     rejected = stack(run_together(spark, set_aside, FEEDS.values()))
     return rejected.select("feed", "landed_id", "landed_at", "stage", "reason")
+
+
+def refetch_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace ``refetch_queue`` by the rejected requests that no later delivery has made good."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+
+    def judge(feed: Feed) -> DataFrame:
+        records = run_decoder(feed.decoder, landed_deliveries(warehouse, feed))
+        return file_receipts(warehouse, feed, records).receipts
+
+    receipts = stack(run_together(spark, judge, FEEDS.values()))
+    queue = open_requests(receipts, warehouse.read(SURVEY_REQUESTS, missing_ok=True))
+    return warehouse.replace(REFETCH_QUEUE, queue)

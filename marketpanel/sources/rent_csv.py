@@ -13,7 +13,7 @@ from marketpanel.operators.filters import since
 from marketpanel.schemas import DATE
 from marketpanel.settings import HISTORY_START
 from marketpanel.sources.decoding import citing, flag, to_observations
-from marketpanel.sources.lines import explode_lines, with_header
+from marketpanel.sources.lines import explode_lines, plain_lines
 from marketpanel.vocabulary import CELL_MARKERS, RENT_METADATA
 
 
@@ -67,7 +67,7 @@ def unpivot_dates(lines: DataFrame) -> DataFrame:
 
 def decode_rent_csv(deliveries: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """One record per region and month with a rent. ZIPs stay text and keep leading zeros."""
-    files = _with_layout(with_header(deliveries, F.col("body"), ","))
+    files = _with_layout(plain_lines(deliveries, ","))
     cells = unpivot_dates(_region_lines(files)).withColumn("value", parse_number(F.col("cell")))
     reported = F.col("reported")
     checked = flag(cells, (reported & F.isnull("value"), citing("not a number", F.col("cell"))))

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.codes import decode_code
-from marketpanel.functions.delimited import cell_under, gunzip, unquote
+from marketpanel.functions.delimited import cell_under, unquote
 from marketpanel.functions.parsing import parse_date, parse_number
 from marketpanel.operators.skew import use_all_cores
 from marketpanel.schemas import DATE
 from marketpanel.settings import HISTORY_START
 from marketpanel.sources.decoding import citing, flag, to_observations
-from marketpanel.sources.lines import explode_lines, with_header
+from marketpanel.sources.lines import explode_lines, gzipped_lines
 from marketpanel.vocabulary import ALL_RESIDENTIAL, CELL_MARKERS, SALES_UNITS
 
 # The columns that a file must have, and what they are called from here on.
@@ -37,12 +37,11 @@ def in_region_segment(region: str = "", property_type: str = ALL_RESIDENTIAL) ->
 
 
 def _sales_lines(deliveries: DataFrame) -> DataFrame:
-    unpacked = use_all_cores(deliveries, "landed_id").withColumn("text", gunzip(F.col("content")))
-    files = with_header(unpacked, F.col("text"), "\t")
+    files = gzipped_lines(use_all_cores(deliveries, "landed_id"), "\t")
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
     readable = flag(
         files.withColumn("header", F.transform("header", F.lower)),
-        (F.col("text").isNull(), "the content isn't complete gzipped UTF-8"),
+        (F.col("lines").isNull(), "the content isn't complete gzipped UTF-8"),
         (F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, ", "))),
     )
     named = {name: _cell(column) for column, name in REQUIRED_COLUMNS.items()}

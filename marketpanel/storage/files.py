@@ -5,7 +5,10 @@ They go through Hadoop, so any path that Spark can read works: HDFS, an object s
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -27,10 +30,33 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes away with the application. An existing path is refused."""
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URIs that Spark listed for a scan, fetched from the JVM in one piece."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\r\n", scan._jdf.inputFiles()).splitlines()
+
+
+def modified_at(spark: SparkSession, uri: str) -> tuple[str, datetime]:
+    """The path that Spark reports for the file at ``uri``, and when it was last modified."""
+    file_system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    status = file_system.getFileStatus(location)
+    seconds = status.getModificationTime() / 1000
+    return status.getPath().toString(), datetime.fromtimestamp(seconds, timezone.utc)
+
+
+def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that goes away with the application. An existing path is refused.
+
+    Returns a function that removes the new folder sooner.
+    """
     file_system, location = _resolve(spark, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove

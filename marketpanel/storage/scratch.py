@@ -2,34 +2,51 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marketpanel.storage.files import make_transient_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 
-    Only a single-machine session that names none falls back on the machine's temporary folder.
+    Only a single-process session that names none falls back on the machine's temporary folder.
     """
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one. It is removed when the application ends."""
+    """A new folder inside the shared one. It goes with its scope, or else with the application."""
     folder = f"{shared_folder(spark)}/marketpanel-{uuid.uuid4().hex}"
-    make_transient_folder(spark, folder)
+    remove = make_transient_folder(spark, folder)
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(remove)
     return folder
 
 
@@ -43,3 +60,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def store_and_measure(
+    store: Callable[[DataFrame], DataFrame], df: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``store(df)``, and aggregates of the rows that are taken as they are written."""
+    observation = Observation()
+    stored = store(df.observe(observation, *(m.alias(name) for name, m in measures.items())))
+    return stored, observation.get

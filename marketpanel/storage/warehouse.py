@@ -3,25 +3,45 @@
 A table starts out as ``<folder>/<name>.parquet`` or not at all. Every write goes to a new numbered
 folder under ``<folder>/<name>/`` and counts once Spark has marked it ``_SUCCESS``, so a job that
 stops half-way leaves the earlier table readable. Each table may have one writer at a time.
+
+A version is the ``whole`` table, ``changes`` that compete with earlier rows by their revision, or
+``winners`` that replace earlier rows outright.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.operators.upsert import REVISION, merge_revisions, newest_revisions, with_revision
-from marketpanel.schemas import Table
+from marketpanel.operators.skew import fits_broadcast
+from marketpanel.operators.upsert import (
+    REVISION,
+    merge_batch,
+    merge_revisions,
+    newest_revisions,
+    revised,
+    with_revision,
+)
+from marketpanel.schemas import DATE, Table
 from marketpanel.storage import files
-from marketpanel.storage.scratch import scratch_folder
+from marketpanel.storage.scratch import scratch_folder, store_and_measure
 
-# Reads merge pending changes on the fly, so they are folded in once there are this many.
+# Reads merge pending versions on the fly, so they are folded in once there are this many, or once
+# the two kinds have taken this many turns.
 MAX_PENDING_CHANGES = 16
+MAX_PENDING_TURNS = 4
+
+_VERSION = re.compile(r"(\d{8})-(whole|changes|winners)")
+
 
-_VERSION = re.compile(r"(\d{8})-(whole|changes)")
+def _turns(paths: Sequence[str]) -> list[tuple[str, list[str]]]:
+    """Consecutive versions of one kind."""
+    return [(kind, list(run)) for kind, run in groupby(paths, lambda p: p.rpartition("-")[2])]
 
 
 class Tables:
@@ -30,6 +50,7 @@ class Tables:
     def __init__(self, spark: SparkSession, *folders: str) -> None:
         self.spark = spark
         self.folders = list(dict.fromkeys(str(folder).rstrip("/") for folder in folders))
+        self._row_counts: dict[str, int] = {}
 
     def exists(self, table: Table) -> bool:
         """Whether the table has an initial file or any complete version."""
@@ -40,43 +61,59 @@ class Tables:
         return self.read_with_revisions(table, missing_ok).drop(REVISION)
 
     def read_with_revisions(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """The current rows with the revision that wrote each; null if it wasn't an amendment."""
-        whole, changes = self._current_paths(table)
-        if not whole and not changes:
+        """The current rows with the revision that wrote each; null if no upsert did."""
+        whole, pending = self._current_paths(table)
+        if not whole and not pending:
             if missing_ok:
                 return with_revision(table.of(self.spark, []), order=())
             raise FileNotFoundError(f"no table {table.name} in {', '.join(self.folders)}")
-        reader = self.spark.read.schema(f"{table.ddl}, {REVISION} array<bigint>")
-        if not changes:
-            return reader.parquet(*whole)
-        if not whole:
-            return newest_revisions(reader.parquet(*changes), table.keys)
-        return merge_revisions(reader.parquet(*whole), reader.parquet(*changes), table.keys)
+        rows = self._scan(table, *whole) if whole else None
+        for kind, paths in _turns(pending):
+            for some in [paths] if kind == "changes" else zip(paths):
+                batch = self._scan(table, *some)
+                if rows is None:
+                    rows = newest_revisions(batch, table.keys) if kind == "changes" else batch
+                else:
+                    merge = merge_revisions if kind == "changes" else merge_batch
+                    rows = merge(rows, batch, table.keys, self._count(table, some))
+        return rows
 
     def stored_columns(self, table: Table) -> list[str]:
         """The columns that the files really have; a read fills absent ones with null."""
-        whole, changes = self._current_paths(table)
-        return [name.lower() for name in self.spark.read.parquet(*whole, *changes).columns]
+        whole, pending = self._current_paths(table)
+        stored = self.spark.read.parquet(*whole, *pending, recursiveFileLookup=True)
+        return [name.lower() for name in stored.columns]
+
+    def _scan(self, table: Table, *paths: str) -> DataFrame:
+        # A table that is stored in folders by year gains that column when it is read.
+        stored = self.spark.read.schema(revised(table).ddl).parquet(*paths)
+        return stored.drop("year") if table.by_year else stored
+
+    def _count(self, table: Table, paths: Sequence[str]) -> int:
+        """The rows of some versions. A version never changes, so it is counted at most once."""
+        for path in set(paths) - set(self._row_counts):
+            self._row_counts[path] = self._scan(table, path).count()
+        return sum(self._row_counts[path] for path in paths)
 
     def _versions(self, folder: str, name: str) -> list[str]:
         children = files.child_names(self.spark, f"{folder}/{name}")
         return [child for child in children if _VERSION.fullmatch(child)]
 
     def _current_paths(self, table: Table) -> tuple[list[str], list[str]]:
-        """The newest complete whole version, if there is one, and the changes written since."""
-        changes: list[str] = []
+        """The newest complete whole version, if there is one, and those since, oldest first."""
+        pending: list[str] = []
         for folder in reversed(self.folders):
             for version in reversed(self._versions(folder, table.name)):
                 path = f"{folder}/{table.name}/{version}"
                 if not files.exists(self.spark, f"{path}/_SUCCESS"):
                     continue
                 if version.endswith("whole"):
-                    return [path], changes
-                changes.append(path)
+                    return [path], pending
+                pending.insert(0, path)
             initial = f"{folder}/{table.name}.parquet"
             if files.exists(self.spark, initial):
-                return [initial], changes
-        return [], changes
+                return [initial], pending
+        return [], pending
 
 
 class Warehouse(Tables):
@@ -92,8 +129,8 @@ class Warehouse(Tables):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        path = self._write(table, table.conform(rows), "whole")
-        return self.spark.read.schema(table.ddl).parquet(path)
+        stored = self._write(table, self.next_version(table.name), table.conform(rows))
+        return table.conform(stored)
 
     def amend(self, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Upsert by the table's key, writing only ``rows``; return them as stored.
@@ -101,17 +138,24 @@ class Warehouse(Tables):
         Per key the greatest ``order`` wins over all amendments, whichever was written first.
         Batches may therefore come late or twice, which is what a stream needs.
         """
-        revised = with_revision(rows, order).select(
-            *(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()), REVISION
-        )
-        path = self._write(table, revised, "changes")
-        self.compact(table, MAX_PENDING_CHANGES)
-        return self.spark.read.schema(table.ddl).parquet(path)
-
-    def compact(self, table: Table, min_changes: int = 1) -> None:
-        """Fold the pending amendments into one whole version, if there are enough of them."""
-        if len(self._current_paths(table)[1]) >= min_changes:
-            self._write(table, self.read_with_revisions(table), "whole")
+        return self._append(table, with_revision(rows, order), "changes")
+
+    def overrule(self, table: Table, winners: DataFrame, rows: int) -> None:
+        """Let so many ``rows``, one per key and each with its revision, replace or join the table.
+
+        A batch whose keys can be broadcast is all that is written. A larger one would make every
+        read shuffle, so it is merged into a new whole version at once.
+        """
+        if fits_broadcast(winners, rows):
+            self._append(table, winners, "winners")
+        else:
+            stored = self.read_with_revisions(table, missing_ok=True)
+            self.replace(revised(table), merge_batch(stored, winners, table.keys, rows))
+
+    def compact(self, table: Table) -> None:
+        """Fold the pending versions, if there are any, into one whole version."""
+        if self._current_paths(table)[1]:
+            self.replace(revised(table), self.read_with_revisions(table))
 
     def superseded(self, table: Table) -> list[str]:
         """The versions that no new read needs. Deleting them is left to the folder's owner."""
@@ -126,10 +170,23 @@ class Warehouse(Tables):
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
         return f"{self.output_dir}/{name}/{number:08d}-{kind}"
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
+    def _append(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
         path = self.next_version(table.name, kind)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return path
+        write = partial(self._write, table, path)
+        stored, measured = store_and_measure(write, revised(table).conform(rows), rows=F.count("*"))
+        self._row_counts[path] = measured["rows"]
+        pending = self._current_paths(table)[1]
+        if len(pending) >= MAX_PENDING_CHANGES or len(_turns(pending)) >= MAX_PENDING_TURNS:
+            self.compact(table)
+        return stored.drop(REVISION)
+
+    def _write(self, table: Table, path: str, rows: DataFrame) -> DataFrame:
+        writer = rows.write
+        if table.by_year and path.endswith("whole"):
+            yearly = rows.withColumn("year", F.year(DATE)).sortWithinPartitions("year", *table.keys)
+            writer = yearly.write.partitionBy("year")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        return self._scan(table, path)
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.marts.derived import burden_pct, is_burdened
-from marketpanel.operators.filters import could_match, require_all
+from marketpanel.operators.filters import could_match, in_range, require_all
 from marketpanel.operators.joins import join_as_of, validity_periods
-from marketpanel.operators.reshape import stack
 from marketpanel.schemas import (
     DATE,
     MARKET,
@@ -21,7 +20,12 @@ from marketpanel.schemas import (
 )
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.warehouse import Tables, Warehouse
-from marketpanel.streaming.runner import for_each_batch, keep_table_current, read_landed
+from marketpanel.streaming.runner import (
+    for_each_batch,
+    keep_table_current,
+    read_landed,
+    store_batch,
+)
 from marketpanel.vocabulary import SURVEY_INCOME
 
 _OBSERVATION_KEY = {"market_id": "bigint", "region_id": "string", DATE: "date"}
@@ -38,6 +42,11 @@ BURDEN_ALERTS = Table(
     },
     ("update_id",),
 )
+RENT_SIGHTINGS = Table(
+    "rent_sightings",
+    {**_OBSERVATION_KEY, "value": "double", "first_seen": "timestamp", "last_seen": "timestamp"},
+    (*RAW_RENT.keys, "value"),
+)
 DISPUTED_RENTS = Table(
     "disputed_rents",
     {
@@ -96,7 +105,7 @@ def follow_burden_alerts(warehouse: Warehouse, landing_dir: str) -> None:
 
     def append(batch: DataFrame, _: int) -> None:
         alerts = burden_alerts(batch, warehouse.read(RAW_RENT), warehouse.read(RAW_SURVEY))
-        raised = warehouse.read(BURDEN_ALERTS, missing_ok=True)
+        raised = warehouse.read(BURDEN_ALERTS, missing_ok=True).where(in_range(batch, "update_id"))
         warehouse.amend(BURDEN_ALERTS, alerts.join(raised, "update_id", "left_anti"))
 
     updates = read_landed(warehouse.spark, landing_dir, RENT_UPDATES)
@@ -106,25 +115,36 @@ def follow_burden_alerts(warehouse: Warehouse, landing_dir: str) -> None:
 def follow_disputed_rents(warehouse: Warehouse, landing_dir: str, spread: float = 1.05) -> None:
     """Keep ``disputed_rents``: observations whose largest value exceeds ``spread`` times the least.
 
-    An observation's state has a fixed size. Its distinct values aren't collected in it; a second
-    branch of the stream contributes one row whenever a value is seen for the first time.
+    The stream's state is one row per observation and distinct value, and repeats are combined
+    before they are shuffled to it. Each batch then judges just the observations that it touched.
     """
-    updates = require_all(read_landed(warehouse.spark, landing_dir, RENT_UPDATES), RAW_RENT.keys)
-    received = updates.where("value > 0").select(*RAW_RENT.keys, "value", "loaded_at")
-    first_sightings = received.drop("loaded_at").dropDuplicates().withColumn("is_new", F.lit(True))
-    watched = (
-        stack([received, first_sightings])
-        .groupBy(*RAW_RENT.keys)
-        .agg(
-            F.count("is_new").alias("versions"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    keys = list(RAW_RENT.keys)
+    updates = require_all(read_landed(warehouse.spark, landing_dir, RENT_UPDATES), keys)
+    sightings = (
+        updates.where("value > 0")
+        .groupBy(*RENT_SIGHTINGS.keys)
+        .agg(F.min("loaded_at").alias("first_seen"), F.max("loaded_at").alias("last_seen"))
     )
-    disputed = watched.where(F.col("max_value") > F.col("min_value") * spread)
-    keep_table_current(disputed, warehouse, DISPUTED_RENTS)
+
+    def judge(changed: DataFrame, batch_id: int) -> None:
+        touched = store_batch(warehouse, RENT_SIGHTINGS, changed, batch_id)
+        watched = (
+            warehouse.read(RENT_SIGHTINGS)
+            .where(could_match(touched))
+            .join(touched.select(keys), keys, "left_semi")
+            .groupBy(keys)
+            .agg(
+                F.count("*").alias("versions"),
+                F.min("value").alias("min_value"),
+                F.max("value").alias("max_value"),
+                F.min("first_seen").alias("first_loaded_at"),
+                F.max("last_seen").alias("last_loaded_at"),
+            )
+        )
+        disputed = watched.where(F.col("max_value") > F.col("min_value") * spread)
+        store_batch(warehouse, DISPUTED_RENTS, disputed, batch_id)
+
+    for_each_batch(sightings, warehouse, RENT_SIGHTINGS.name, judge)
 
 
 def follow_load_activity(warehouse: Warehouse, landing_dir: str) -> None:

@@ -21,12 +21,13 @@ def incremental_refresh(
     output_dir: str | None = None,
     calendar: Calendar = REFRESH_CALENDAR,
 ) -> DataFrame:
-    """Stream the payloads into the raw tables, then rebuild and test the marts.
+    """Stream the payloads and downloads into the raw tables, then rebuild and test the marts.
 
     The result equals the monthly refresh's, whatever the batches and their order.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    replay(warehouse, [API_PAYLOADS, RENT_FILES, SALES_FILES], payloads.load_landed)
+    archives = [t for t in (API_PAYLOADS, RENT_FILES, SALES_FILES) if warehouse.exists(t)]
+    replay(warehouse, archives, payloads.load_landed)
     payloads.publish_loaded(warehouse, calendar)
     return headline_panel(warehouse)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.dates import period_start
 from marketpanel.marts.monthly import monthly_median
 from marketpanel.marts.staging import stage_rent
-from marketpanel.operators.filters import could_match
+from marketpanel.operators.filters import could_match, in_months_of
 from marketpanel.operators.skew import splittable
 from marketpanel.operators.upsert import REVISION
 from marketpanel.schemas import (
@@ -23,7 +23,7 @@ from marketpanel.schemas import (
 from marketpanel.storage.loading import set_aside_null_keys
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.warehouse import Tables, Warehouse
-from marketpanel.streaming.runner import for_each_batch, read_landed
+from marketpanel.streaming.runner import for_each_batch, read_landed, store_batch
 
 MARKET_RENT = Table(
     "market_rent",
@@ -54,6 +54,11 @@ def rents_with_origin(tables: Tables) -> DataFrame:
     return rents.select(*RAW_RENT.keys, "region_name", "value", "loaded_at", from_update)
 
 
+def rents_near(tables: Tables, updates: DataFrame) -> DataFrame:
+    """The current rents, read only for the markets and the months that occur in ``updates``."""
+    return tables.read(RAW_RENT).where(could_match(updates) & in_months_of(updates))
+
+
 def follow_market_rent(warehouse: Warehouse, landing_dir: str) -> None:
     """Like :func:`follow_rent_updates`, and keep ``market_rent`` for every month an update touches.
 
@@ -63,13 +68,12 @@ def follow_market_rent(warehouse: Warehouse, landing_dir: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied = apply_updates(warehouse, batch)
         touched = applied.select("market_id", period_start().alias(DATE)).distinct()
-        rents = stage_rent(warehouse.read(RAW_RENT).where(could_match(applied))).select(
+        rents = stage_rent(rents_near(warehouse, applied)).select(
             "market_id", period_start().alias(DATE), "zip_code", "asking_rent_usd"
         )
         affected = rents.join(splittable(touched), list(MARKET_MONTH), "left_semi")
-        medians = monthly_median(materialize(affected))
-        numbered = medians.withColumns({"median_rent": F.col(RENT), "batch_id": F.lit(batch_id)})
-        warehouse.amend(MARKET_RENT, numbered, ["batch_id"])
+        medians = monthly_median(materialize(affected)).withColumnRenamed(RENT, "median_rent")
+        store_batch(warehouse, MARKET_RENT, medians, batch_id)
 
     updates = read_landed(warehouse.spark, landing_dir, RENT_UPDATES)
     for_each_batch(updates, warehouse, MARKET_RENT.name, apply)

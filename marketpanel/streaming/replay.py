@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
@@ -17,12 +18,18 @@ from marketpanel.storage.warehouse import Warehouse
 DEFAULT_INSTALMENTS = 3
 
 
-def _instalments(warehouse: Warehouse, count: int, table: Table) -> list[DataFrame]:
-    """All rows of an archive, unchanged, cut into equal ranges of its arrival id."""
-    archive, arrival = warehouse.read(table), F.col(table.keys[0])
-    first, last = archive.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+def _instalments(warehouse: Warehouse, landing: str, count: int, table: Table) -> list[DataFrame]:
+    """The rows of an archive whose ids haven't landed yet, cut into equal ranges of those ids."""
+    spark, folder, arrival = warehouse.spark, f"{landing}/{table.name}", F.col(table.keys[0])
+    waiting = warehouse.read(table)
+    if files.exists(spark, folder):
+        landed = spark.read.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
+        waiting = waiting.join(landed, table.keys[0], "left_anti")
+    first, last = waiting.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return [] if files.exists(spark, folder) else [waiting]
     starts = [first + (last - first + 1) * index // count for index in range(count + 1)]
-    return [archive.where(arrival.between(start, end - 1)) for start, end in pairwise(starts)]
+    return [waiting.where(arrival.between(start, end - 1)) for start, end in pairwise(starts)]
 
 
 def replay(
@@ -34,17 +41,16 @@ def replay(
     """Land the archives in instalments, and after each run ``job(warehouse, landing_dir)``.
 
     The job stops and restarts from its checkpoint between instalments, as it does when it is run
-    on a schedule. A replay that is repeated lands nothing twice.
+    on a schedule. A later replay lands just the rows that are new since, whatever their ids. It
+    runs the job even if there are none, because the last one may have stopped before it was done.
     """
     spark, landing_dir = warehouse.spark, f"{warehouse.output_dir}/landing"
-    cut = partial(_instalments, warehouse, instalments)
-    parts = dict(zip(archives, run_together(spark, cut, archives)))
+    cut = partial(_instalments, warehouse, landing_dir, instalments)
+    waiting = dict(zip(archives, run_together(spark, cut, archives)))
 
-    def land(index: int, table: Table) -> None:
-        folder = f"{landing_dir}/{table.name}/instalment-{index}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            parts[table][index].write.mode("append").parquet(folder)
+    def land_next(table: Table) -> None:
+        waiting[table].pop(0).write.parquet(f"{landing_dir}/{table.name}/{uuid.uuid4().hex}")
 
-    for index in range(instalments):
-        run_together(spark, partial(land, index), archives)
+    for _ in range(max([1, *map(len, waiting.values())])):
+        run_together(spark, land_next, [table for table in archives if waiting[table]])
         job(warehouse, landing_dir)

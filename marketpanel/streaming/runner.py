@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from marketpanel.schemas import Table
+from marketpanel.sources.deliveries import FILES
+from marketpanel.storage.scratch import scratch_scope
 from marketpanel.storage.warehouse import Warehouse
 
 # A backlog is cut into batches of this size, which bounds the rows that any key has in a batch.
@@ -16,13 +19,21 @@ BATCH_BYTES_SETTING = "spark.marketpanel.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 16 * 1024**3
 
 
-def read_landed(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
-    """The Parquet files that appear under ``<landing_dir>/<table>``, with the declared schema."""
+def _reader(spark: SparkSession, table: Table) -> DataStreamReader:
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(table.ddl).options(
+    return spark.readStream.schema(table.ddl).options(
         recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
     )
-    return reader.parquet(f"{landing_dir}/{table.name}")
+
+
+def read_landed(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
+    """The Parquet files that appear under ``<landing_dir>/<table>``, with the declared schema."""
+    return _reader(spark, table).parquet(f"{landing_dir}/{table.name}")
+
+
+def read_downloaded(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of any format that appear under ``folder``, one row each unless they are empty."""
+    return _reader(spark, FILES).format("binaryFile").load(folder)
 
 
 def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
@@ -38,14 +49,23 @@ def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], object]
 ) -> None:
-    """Catch up by handing each batch of new or changed rows, and its number, to ``apply``."""
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), warehouse, name)
+    """Catch up by handing each batch of new or changed rows, and its number, to ``apply``.
 
+    The intermediate tables of a batch are freed when it ends.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(process), warehouse, name)
 
-def keep_table_current(aggregate: DataFrame, warehouse: Warehouse, table: Table) -> None:
-    """Catch up by upserting the groups of a streaming aggregate that each batch changes."""
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        warehouse.amend(table, changed.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
+def store_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Upsert the output of one batch. A later batch wins, and a replayed one changes nothing."""
+    return warehouse.amend(table, rows.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
 
-    for_each_batch(aggregate, warehouse, table.name, store)
+
+def keep_table_current(aggregate: DataFrame, warehouse: Warehouse, table: Table) -> None:
+    """Catch up by upserting the groups of a streaming aggregate that each batch changes."""
+    for_each_batch(aggregate, warehouse, table.name, partial(store_batch, warehouse, table))

@@ -180,4 +180,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         api_payloads=payloads.awkward_responses(),
         rent_files=payloads.awkward_rent_files(),
         sales_files=payloads.awkward_sales_files(),
+        mortgage_rates=[
+            {**row, "term_years": term, "rate_pct": row["value"]}
+            for term, usual in ((30, 5), (15, 4))
+            for row in build.series("rates", usual, _MONTHS[term:100])
+        ],
     )

@@ -25,6 +25,8 @@ INPUT_TABLES = (
     schemas.API_PAYLOADS,
     schemas.RENT_FILES,
     schemas.SALES_FILES,
+    schemas.SURVEY_REQUESTS,
+    schemas.MORTGAGE_RATES,
 )
 
 _ARROW_TYPES = {

@@ -1,16 +1,22 @@
 """Reading each feed from a folder of landed files. All file content is made up."""
 
+import json
 import os
 from datetime import date
 
 import pytest
 
-from marketpanel.plans.queries import load_rent
+from marketpanel.plans.queries import load_rent, monthly_refresh
 from marketpanel.quality.checks import ContractViolation
 from marketpanel.schemas import DATE, MARKET_CODES, MARKETS
 from marketpanel.sources import folders
+from marketpanel.sources.feeds import FEEDS
+from marketpanel.storage.warehouse import Tables
+from marketpanel.streaming.payloads import delivery_accounts
+from marketpanel.streaming.queries import incremental_refresh
 from tests.support import payloads
-from tests.support.tables import month, tuples, write_rows
+from tests.support.compare import assert_same_rows
+from tests.support.tables import month, tuples, write_folder, write_rows
 
 
 @pytest.fixture
@@ -111,3 +117,42 @@ def test_downloaded_files_start_a_new_table_and_the_latest_wins(spark, land, tmp
     write_rows(tmp_path / "market_codes.parquet", MARKET_CODES, [listing])
     loaded = load_rent(spark, folder)
     assert tuples(loaded, "market_id", "geography", "value") == [(7, "Alder", 1100.0)]
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+def test_an_empty_file_is_rejected_with_a_receipt(spark, land, feed):
+    path = land({"request_key=a b%25/landed_id=4;x": b"", "landed_id=5;x": payloads.ERROR_PAGE})
+    receipts = folders.read_folder(spark, path, FEEDS[feed]).receipts
+    expected = [(4, "a b%", "decode"), (5, None, "decode")]
+    assert tuples(receipts, "landed_id", "request_key", "stage") == expected
+
+
+def test_streaming_the_downloads_of_all_feeds_equals_the_batch_refresh(spark, land, tmp_path):
+    def download(number, value):
+        series = payloads.series_body(("2020-01-01", value))
+        sale = payloads.sales_line("2020-01-01", "Alder metro area", "7", value)
+        files = {
+            "cpi/series_id=CPI": series,
+            "permits/series_id=P": series,
+            "labor": payloads.labor_body(("C06", ("2020", "M01", value))),
+            "survey/survey_year=2020": json.dumps([["NAME", "B19013_001E"], ["Elm", value]]),
+            "rent": payloads.rent_body("2020-01-31", payloads.rent_line("1", "01", value)),
+            "sales": payloads.sales_content("median_sale_price", sale),
+        }
+        name = f"landed_id={number};landed_at={number};file"
+        land({f"downloads/{key}/{name}": body if value else "" for key, body in files.items()})
+
+    codes = {"permits": "P", "labor": "C06", "survey": "Elm", "rent": "01", "sales": "Alder"}
+    listings = [{"market_id": 1, "feed": feed, "code": code} for feed, code in codes.items()]
+    markets = [{"market_id": 1, "market_name": "Alder"}]
+    folder = write_folder(tmp_path, markets=markets, market_codes=listings)
+    for wave in ({2: "20"}, {3: "30", 1: "10", 4: ""}):
+        for number, value in wave.items():
+            download(number, value)
+        streamed = incremental_refresh(spark, folder, tmp_path / "out")
+
+    assert_same_rows(streamed, monthly_refresh(spark, folder))
+    assert tuples(streamed.where(streamed[DATE] == month(0)))[0][2:8] == (30.0,) * 6
+    outcomes = [(1, True, 1, 0), (2, True, 1, 0), (3, True, 1, 1), (4, False, 0, 0)]
+    accounts = delivery_accounts(Tables(spark, folder, tmp_path / "out"))
+    assert tuples(accounts) == [(feed, *outcome) for feed in sorted(FEEDS) for outcome in outcomes]

@@ -1,6 +1,7 @@
 """Column expressions on hand-picked values."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import date
@@ -23,7 +24,7 @@ from marketpanel.functions.dates import (
     period_start,
     period_to_date,
 )
-from marketpanel.functions.delimited import split_fields, split_lines, unquote
+from marketpanel.functions.delimited import inflate_lines, split_fields, split_lines, unquote
 from marketpanel.functions.parsing import parse_date, parse_json, parse_number
 from marketpanel.functions.statistics import pearson
 from tests.support.tables import frame, tuples
@@ -94,6 +95,7 @@ def test_periods_and_months(check):
 
 def test_json_must_be_one_complete_value(check):
     broken = dict.fromkeys(["[1", "[1]]", "[1] x", "[1],[2]", '["a"]', "{}", "", None])
+    broken |= dict.fromkeys(['[1]],"x":[1', '[1],[2]],"x":[1', "[1],[2]]}", "[1],"])
     check(parse_json(x(), "array<int>"), "string", {" [1,\n2] ": [1, 2], "[]": [], **broken})
 
 
@@ -140,3 +142,20 @@ def test_correlation_uses_complete_pairs_and_needs_variation(spark):
     groups = frame(spark, "name string, x double, y double", rows).groupBy("name")
     found = tuples(groups.agg(pearson(x(), F.col("y"))))
     assert found == [("falling", pytest.approx(-1)), ("flat", None)]
+
+
+@pytest.mark.parametrize("block_chars", [1, 9, 1000])
+def test_inflating_in_blocks_gives_the_lines_of_the_whole_text(spark, block_chars):
+    chance = random.Random(block_chars)
+    pieces = ["a", "é", " ", "\t", '"', '\t"', '"\n', "\n", "\n", "\r\n", "\r"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(300)]
+    rows = [(number, text, gzip.compress(text.encode())) for number, text in enumerate(texts)]
+    files = frame(spark, "number int, x string, content binary", rows)
+    found = {}
+    blocks = tuples(inflate_lines(files, "\t", block_chars), "number", "lines_before", "lines")
+    for number, before, lines in blocks:
+        so_far = found.setdefault(number, lines[:1])
+        assert so_far[:1] == lines[:1] and len(so_far[1:]) == before
+        so_far += lines[1:]
+    assert found == dict(tuples(files.select("number", split_lines(x(), "\t"))))
+    assert block_chars > 9 or len(blocks) > 1.3 * len(texts)

@@ -11,7 +11,7 @@ from marketpanel import cli, schemas
 from marketpanel.catalog import all_queries
 from marketpanel.marts.access import RECIPES
 from marketpanel.plans import queries as plans
-from marketpanel.plans.ingest import UndecodableFeed, ingest_feeds
+from marketpanel.plans.ingest import INGEST_REPORT, ingest_feeds
 from marketpanel.plans.refresh import RUN_STATUS, STAGES, run_refresh
 from marketpanel.plans.transform import run_transform
 from marketpanel.quality import queries as quality
@@ -20,9 +20,11 @@ from marketpanel.quality.checks import ContractViolation, check_contract, check_
 from marketpanel.quality.loads import HELD_UPDATES, split_by_verdict
 from marketpanel.schemas import DATE, RAW_CPI, RAW_PERMITS, RENT_UPDATES, Table
 from marketpanel.settings import Calendar
-from marketpanel.sources.decoding import to_observations
+from marketpanel.sources.decoding import UndecodableFeed, to_observations
 from marketpanel.sources.feeds import FEEDS, Feed, register
+from marketpanel.storage import scratch
 from marketpanel.storage.warehouse import Warehouse, scan_table
+from tests.support import payloads
 from tests.support.compare import assert_same_rows, stated
 from tests.support.payloads import response, series_body
 from tests.support.tables import frame, month, read_rows, tuples, write_folder, write_rows
@@ -97,6 +99,7 @@ def test_a_further_feed_gets_its_own_table(warehouse):
     ("decoder", "problem"),
     [
         (fail, "made to fail"),
+        (decode_rate, "CAST_INVALID_INPUT"),
         (lambda rows: FEEDS["cpi"].decoder(rows).drop("unit"), "missing required columns: unit"),
         (
             lambda rows: FEEDS["cpi"].decoder(rows).withColumn(DATE, F.lit(None).cast("date")),
@@ -107,10 +110,52 @@ def test_a_further_feed_gets_its_own_table(warehouse):
 def test_a_feed_that_fails_is_skipped_and_the_others_load(warehouse, decoder, problem):
     feeds = {**SERIES_FEEDS, "cpi": replace(FEEDS["cpi"], decoder=decoder)}
     cpi, permits = tuples(
-        ingest_feeds(warehouse, feeds), "feed", "status", "rows_stored", "problem"
+        ingest_feeds(warehouse, feeds), "feed", "status", "payloads", "rows_stored", "problem"
     )
-    assert cpi[:3] == ("cpi", "skipped", 0) and problem in cpi[3]
-    assert permits == ("permits", "loaded", 2, None)
+    assert cpi[:4] == ("cpi", "skipped", 1, 0) and problem in cpi[4]
+    assert permits == ("permits", "loaded", 1, 2, None)
+
+
+@pytest.mark.parametrize("job", [plans.ingest_all_feeds, plans.monthly_refresh])
+def test_an_unwritable_shared_folder_stops_the_run(spark, warehouse, tmp_path, monkeypatch, job):
+    (tmp_path / "shared").write_text("a file where the folder should be")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    with pytest.raises(Exception, match="shared") as failure:
+        job(spark, tmp_path, tmp_path)
+    assert not isinstance(failure.value, UndecodableFeed)
+    assert not any(map(warehouse.exists, (*schemas.MARTS, RUN_STATUS, INGEST_REPORT)))
+
+
+def test_a_backfill_starts_each_feed_at_its_own_grain(spark, tmp_path):
+    days = ("2014-09-30", "2014-10-01", "2014-10-15")
+    series, matrix = series_body(*zip(days, "124")), '[["NAME", "B19013_001E"], ["X", "1"]]'
+    sales = (payloads.sales_line(day, "X", "7", value) for day, value in zip(days, "124"))
+    rents = payloads.rent_body(",".join(days), payloads.rent_line("1", "X", *"124"))
+    periods = [("2013", "M12", "1"), ("2014", "M01", "2")]
+    folder = write_folder(
+        tmp_path,
+        markets=[{"market_id": 1, "market_name": "Alder"}],
+        market_codes=[{"market_id": 1, "feed": feed, "code": "X"} for feed in FEEDS],
+        raw_cpi=[{"series_id": "X", DATE: date(2014, m, 15), "value": 8.0} for m in (1, 10)],
+        api_payloads=[
+            response(1, "cpi", "X", series),
+            response(2, "permits", "X", series),
+            response(3, "labor", "X", payloads.labor_body(("X", *periods))),
+            *(response(year, "survey", str(year), matrix) for year in (2013, 2014, 2015)),
+        ],
+        rent_files=[payloads.landed_file(1, body=rents)],
+        sales_files=[payloads.landed_file(1, content=payloads.sales_content("inventory", *sales))],
+    )
+    assert tuples(plans.backfill_history(spark, folder, folder, last_survey_year=2014)) == [
+        ("raw_cpi", 0, 2014, 2, 0, 1, date(2014, 1, 15), 12.0),
+        ("raw_labor", 1, 2014, 1, 1, 0, date(2014, 1, 1), 2.0),
+        ("raw_permits", 1, 2014, 1, 1, 0, date(2014, 10, 15), 4.0),
+        ("raw_rent", 1, 2014, 2, 2, 0, date(2014, 10, 1), 6.0),
+        ("raw_sales", 1, 2014, 1, 1, 0, date(2014, 10, 15), 4.0),
+        ("raw_survey", 1, 2014, 1, 1, 0, date(2014, 1, 1), 1.0),
+    ]
+    months = tuples(scan_table(spark, folder, schemas.MONTHLY_METRICS), DATE)
+    assert (months[0], months[-1]) == ((date(2014, 10, 1),), (date(2025, 5, 1),))
 
 
 def test_a_skipped_feed_does_not_load_the_batch_of_an_earlier_run(warehouse):
@@ -210,6 +255,21 @@ def test_the_command_line_maintains_a_folder_in_place(spark, warehouse, tmp_path
     assert cli.main(["freshness", folder]) == 1
 
 
+def test_dates_on_the_command_line_reach_the_decoders_and_the_reports(spark, tmp_path):
+    def charted(name, *options):
+        cli.main(["query", folder, "rent_vs_cpi", "--save-to", f"{folder}/{name}", *options])
+        return tuples(spark.read.parquet(f"{folder}/{name}"), "value")
+
+    body = series_body(("2009-12-01", "1"), ("2010-01-01", "100"), ("2025-05-01", "150"))
+    landed = [response(1, "cpi", "CPI", body)]
+    folder = write_folder(tmp_path, markets=[{"market_id": 1}], api_payloads=landed)
+    cli.main(["refresh", folder, "--feed", "cpi", "--start", "2010-01", "--as-of", "2025-05"])
+    assert charted("all") == [(100.0,), (150.0,)]
+    assert charted("some", "--years", "2020", "2025") == [(100.0,)]
+    with pytest.raises(SystemExit):
+        cli.main(["query", folder, "market_summary", "--years", "2020", "2025"])
+
+
 def test_the_command_line_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

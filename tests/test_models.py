@@ -14,7 +14,7 @@ from marketpanel.models import queries as models
 from marketpanel.models.backcast import backcast_rents
 from marketpanel.models.crossing import crossing_risk
 from marketpanel.models.income import nowcast_income
-from marketpanel.models.linear import least_squares
+from marketpanel.models.linear import fit_logistic, fit_robust, least_squares
 from marketpanel.models.outlook import project_affordability
 from marketpanel.models.rent_growth import GROWTH, PREDICTORS, forecast_growth
 from marketpanel.models.similarity import INDEX_TRAITS, SUPPLY_TRAITS, TRAITS, market_segments
@@ -252,9 +252,13 @@ def test_principal_components_match_numpy(spark, data_dir):
 
 def test_backcast_covers_exactly_the_months_before_each_entry(spark, data_dir):
     result = indexed(models.backcast_zip_rent(spark, data_dir), ["market_id", "region_id", DATE])
-    filled = indexed(stated(data_dir, "fill_zip_rent_gaps"), ["market_id", "region_id", DATE])
+    rents = stated(data_dir, "zip_rents").to_pandas(date_as_object=False)
     known = {market for (market,) in tuples(scan_table(spark, data_dir, MARKETS), "market_id")}
-    before_entry = filled.index[filled["carried_rent"].isna()]
+    before_entry = [
+        (*series, day)
+        for series, entry in rents.groupby(["market_id", "region_id"])["month"].min().items()
+        for day in pd.date_range(rents["month"].min(), entry, freq="MS")[:-1]
+    ]
     assert list(result.index) == [key for key in before_entry if key[0] in known]
     assert result.eval("0 < rent_low <= estimated_rent <= rent_high").all()
 
@@ -322,3 +326,35 @@ def test_outlook_from_an_earlier_year_anticipates_what_followed(monthly, sample_
     assert len(tested) > 50
     assert errors["rent"] < 0.75 * errors["old_rent"]
     assert tested.eval("burden_low <= actual <= burden_high").mean() >= 0.8
+
+
+def test_outlook_intervals_hold_through_a_surge_that_they_have_not_seen(monthly, sample_dir):
+    burden = stated(sample_dir, "rent_burden").to_pandas(date_as_object=False)
+    actual = burden.groupby(["market_id", burden[DATE].dt.year.rename("year")])["rent_burden_pct"]
+    outlooks = (
+        project_affordability(monthly.where(F.year(DATE) <= year), Calendar(date(year, 12, 1)))
+        for year in (2019, 2020, 2021)
+    )
+    projected = pd.concat(o.withColumn("year", F.year("period_end")).toPandas() for o in outlooks)
+    tested = projected.merge(actual.median().dropna().rename("actual"), on=["market_id", "year"])
+    held = tested.eval("burden_low <= actual <= burden_high").groupby(tested["years_ahead"]).mean()
+    assert len(tested) > 300 and held.between(0.85, 0.99).all(), held
+
+
+@pytest.mark.parametrize("last_year", [2016, 2024])
+def test_a_single_market_gets_an_outlook_however_short_its_history(monthly, last_year):
+    calendar = Calendar(as_of=date(last_year, 12, 1))
+    alone = monthly.where("market_id = 1")
+    outlook = indexed(project_affordability(alone, calendar), "years_ahead")
+    assert list(outlook.index) == [1, 2]
+    assert outlook.eval("0.8 * rent_burden_pct < burden_low < rent_burden_pct").all()
+
+
+def test_a_few_examples_are_fitted_and_only_a_constant_target_is_not(spark, caplog):
+    rows = [(1.0, 0.0, 1.0), (2.0, 1.0, 2.5), (3.0, 0.0, 2.9), (4.0, 1.0, 4.0)]
+    examples, y = frame(spark, "a double, b double, y double", rows), F.col("y")
+    assert fit_robust(examples, ["a", "b"], y).coefficients["a"] > 0.3
+    assert fit_logistic(examples, ["a", "b"], y > 2.7).coefficients["a"] > 0.3
+    assert not caplog.records
+    assert not fit_logistic(examples, ["a", "b"], y > 9).coefficients
+    assert "the model is a constant" in caplog.text

@@ -35,6 +35,7 @@ SHUFFLES = {
     "smoothed_rent_forecast": 1,
     "zip_rent_growth": 1,
     "zip_rent_premium": 1,
+    "rent_as_known": 2,
     "burden_spells": 4,
     "employment_lead_months": 4,
 }
@@ -94,8 +95,8 @@ def test_a_payload_is_parsed_once_and_only_gzip_needs_python(tables, plan, name)
         run_decoder(feed.decoder, landed_deliveries(tables, feed), list(feed.table.columns))
     )
     assert text.count("from_json(") == (name not in ("rent", "sales"))
-    assert text.count("ArrowEvalPython") == (name == "sales")
-    assert "BatchEvalPython" not in text
+    assert text.count("MapInArrow") == (name == "sales")
+    assert "EvalPython" not in text
 
 
 def test_repeated_keys_are_reduced_before_the_shuffle(tables, plan):

@@ -42,19 +42,19 @@ def batch(spark, *rows):
 
 def test_upsert_replaces_inserts_and_keeps(spark, warehouse, either_merge):
     rows = batch(spark, ("b", 3, 1), ("c", 4, 2), ("b", None, 3))
-    merge = upsert(warehouse, PAIRS, rows, ["turn"], with_actions=True)
+    merge = upsert(warehouse, PAIRS, rows, ["turn"])
     assert merge.upserted == 2
-    assert tuples(merge.after) == [("a", 1, "kept"), ("b", None, "updated"), ("c", 4, "inserted")]
+    assert tuples(merge.actions) == [("a", 1, "kept"), ("b", None, "updated"), ("c", 4, "inserted")]
     merged = [("a", 1), ("b", None), ("c", 4)]
     assert tuples(warehouse.read(PAIRS)) == merged
     assert tuples(upsert(warehouse, PAIRS, rows, ["turn"]).after) == merged
 
 
-@pytest.mark.parametrize("with_actions", [False, True])
-def test_a_table_of_keys_is_created_and_only_gains_rows(spark, warehouse, with_actions):
+def test_a_table_of_keys_is_created_and_only_gains_rows(spark, warehouse, either_merge):
     names = Table("names", {"Name": "string"}, ("NAME",))
     for letters in ("aab", "bc"):
-        upsert(warehouse, names, frame(spark, "nAmE string", zip(letters)), [], with_actions)
+        merge = upsert(warehouse, names, frame(spark, "nAmE string", zip(letters)), [])
+    assert tuples(merge.actions) == [("a", "kept"), ("b", "updated"), ("c", "inserted")]
     assert tuples(warehouse.read(names)) == [("a",), ("b",), ("c",)]
 
 
@@ -72,7 +72,7 @@ def test_a_large_merge_keeps_each_series_together_and_in_order(spark, warehouse,
     parts = sorted(tmp_path.glob("scores/00000002-whole/part-*"))
     rows = [tuple(row.values()) for part in parts for row in pq.read_table(part).to_pylist()]
     assert len(parts) > 1
-    assert [row[1:] for row in rows] == list(zip(map(month, range(4)), [2.0, 3.0, 3.0, 3.0])) * 20
+    assert [row[1:3] for row in rows] == list(zip(map(month, range(4)), [2.0, 3.0, 3.0, 3.0])) * 20
 
 
 def test_rows_without_a_key_are_quarantined_once(spark, warehouse):

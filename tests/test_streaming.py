@@ -1,10 +1,12 @@
 """Streaming jobs under late, repeated and replayed batches."""
 
 import random
+import shutil
 from dataclasses import replace
 
 import pytest
 
+from marketpanel.plans.queries import monthly_refresh
 from marketpanel.schemas import (
     API_PAYLOADS,
     CPI,
@@ -18,7 +20,7 @@ from marketpanel.settings import Calendar
 from marketpanel.sources.feeds import FEEDS
 from marketpanel.storage.loading import null_key_table
 from marketpanel.storage.warehouse import Warehouse
-from marketpanel.streaming import monitors, payloads, rent
+from marketpanel.streaming import monitors, payloads, rent, runner
 from marketpanel.streaming import queries as streaming
 from marketpanel.streaming.runner import BATCH_BYTES_SETTING
 from tests.support.compare import assert_same_rows, stated
@@ -127,6 +129,26 @@ def test_a_dispute_is_reported_by_the_batch_that_reveals_it(spark, tmp_path):
     assert reported == [[], [], [(3, 105.5)]]
 
 
+@pytest.mark.parametrize("name", [*JOBS, "incremental_refresh"])
+def test_a_rerun_takes_in_the_new_rows(spark, awkward_dir, tmp_path, monkeypatch, name):
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    query, folder = getattr(streaming, name), shutil.copytree(awkward_dir, tmp_path / "data")
+    archives = {table: read_rows(awkward_dir, table) for table in (RENT_UPDATES, API_PAYLOADS)}
+    for table, rows in archives.items():
+        write_rows(folder / f"{table.name}.parquet", table, rows[1::2])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(runner, "catch_up", stop)
+        query(spark, folder, tmp_path / "out")
+    query(spark, folder, tmp_path / "out")
+
+    for table, rows in archives.items():
+        write_rows(folder / f"{table.name}.parquet", table, rows)
+    expected = stated(awkward_dir, name) if name in JOBS else monthly_refresh(spark, awkward_dir)
+    assert_same_rows(query(spark, folder, tmp_path / "out"), expected)
+
+
 def test_a_backfill_can_be_repeated(spark, awkward_dir, tmp_path):
     streaming.stream_distinct_payloads(spark, awkward_dir, tmp_path)
     again = streaming.stream_distinct_payloads(spark, awkward_dir, tmp_path)
