@@ -106,5 +106,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
-    left = remove_repeated_passages(_texts(spark, data_dir))
+    left = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")

@@ -1,22 +1,25 @@
 """Which hashes of each document occur in other documents too, when there are trillions of hashes.
 
-A row per hash would spend most of the shuffle on row headers. Hashes therefore travel in arrays,
-one per chunk of input and bucket of the hash range, and a task sorts one bucket at a time.
-
-A chunk sends each of its distinct hashes to the hash's own bucket just once, for its earliest
-document. Where it has a hash several times, it sends those occurrences to a salted bucket, where
-they are evidence enough for each other. A passage in a third of all documents crowds no bucket.
+A row per hash would spend most of the shuffle on row headers. Hashes therefore travel in *packets*:
+arrays with all that one task has for one ``part`` of the next step. On the way out a part is a
+bucket of the hash range, which a task sorts. On the way back it is a block of documents.
+
+A block sends each of its distinct hashes to the hash's own bucket just once, for its
+earliest document. Where it has a hash several times, it sends those occurrences to a salted bucket,
+where they are evidence enough for each other. A passage in a third of all documents crowds no
+bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.texts import list_array, run_starts
@@ -34,50 +37,57 @@ class Hashes(NamedTuple):
         return Hashes(*(column[places] for column in self))
 
 
-def _bucket_rows(hashes: Hashes, buckets: int, salt: int) -> pa.RecordBatch:
-    """One row per bucket for occurrences that are sorted by route."""
-    bucket = ((hashes.routes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-    starts = run_starts(bucket)
-    bounds = np.append(starts, len(bucket))
-    return pa.record_batch(
-        {
-            "bucket": (bucket[starts] + salt) % buckets,
-            "doc_ids": list_array(bounds, hashes.doc_ids),
-            "hashes": list_array(bounds, hashes.values),
-        }
-    )
+def part_count(at_least: int) -> int:
+    """A prime number of parts, so that ids which go up in steps still fill all blocks evenly."""
+    candidates = count(max(at_least, 2))
+    return next(n for n in candidates if all(n % d for d in range(2, math.isqrt(n) + 1)))
+
+
+def document_block(parts: int) -> Column:
+    """The part to which a document's hashes come back. Rows without an id are spread evenly."""
+    return F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts))
+
+
+def packet_schema(hash_type: str) -> str:
+    """The columns of packets whose values have this SQL type."""
+    return f"part long, doc_ids array<long>, hashes array<{hash_type}>"
+
+
+def _pack(parts: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
+    starts = run_starts(parts)
+    lists = (list_array(np.append(starts, len(parts)), column) for column in (doc_ids, values))
+    return pa.table([parts[starts], *lists], ["part", "doc_ids", "hashes"])
+
 
+def unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the value of every hash in some packets."""
+    return tuple(pc.list_flatten(packets[name]).to_numpy() for name in ("doc_ids", "hashes"))
+
+
+def to_buckets(hashes: Hashes, parts: int) -> pa.Table:
+    """The packets that one block of documents sends out."""
+
+    def packets(chosen: Hashes, salt: int) -> pa.Table:
+        bucket = ((chosen.routes >> 32) * np.uint64(parts) >> 32).astype(np.int64)
+        return _pack((bucket + salt) % parts, chosen.doc_ids, chosen.values)
 
-def _combine(hashes: Hashes, buckets: int) -> Iterator[pa.RecordBatch]:
     hashes = hashes.take(np.argsort(hashes.routes))
     starts = run_starts(hashes.routes, hashes.values)
     sizes = np.diff(starts, append=len(hashes.values))
     earliest = hashes.take(starts)._replace(doc_ids=np.minimum.reduceat(hashes.doc_ids, starts))
-    salt = hash((int(hashes.doc_ids.sum()), int(hashes.routes.sum()))) % buckets
-    yield _bucket_rows(earliest, buckets, 0)
-    yield _bucket_rows(hashes.take(np.repeat(sizes > 1, sizes)), buckets, salt)
-
-
-def shared_hashes(
-    docs: DataFrame,
-    extract: Callable[[pa.RecordBatch], Iterator[Hashes]],
-    hash_type: str,
-    buckets: int,
-    earlier_only: bool,
-) -> DataFrame:
-    """Per ``doc_id`` that has any, the ``hashes`` which another document has as well.
-
-    With ``earlier_only`` that document must have a smaller id. ``extract`` gives the hashes of a
-    batch of ``docs`` in chunks, as values of the SQL type ``hash_type``.
-    """
+    repeated = hashes.take(np.repeat(sizes > 1, sizes))
+    salt = hash((int(hashes.doc_ids.sum()), int(hashes.routes.sum()))) % parts
+    return pa.concat_tables([packets(earliest, 0), packets(repeated, salt)])
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for hashes in extract(batch):
-                yield from _combine(hashes, buckets)
+
+def shared_hashes(packets: DataFrame, parts: int, earlier_only: bool) -> DataFrame:
+    """Packets, by :func:`document_block`, of the hashes that another document has as well.
+
+    With ``earlier_only`` that document must have a smaller id.
+    """
 
     def compare(bucket: pa.Table) -> pa.Table:
-        ids, values = (pc.list_flatten(bucket[name]).to_numpy() for name in ("doc_ids", "hashes"))
+        ids, values = unpack(bucket)
         order = np.argsort(values)
         ids, values = ids[order], values[order]
         starts = run_starts(values)
@@ -85,17 +95,9 @@ def shared_hashes(
         shared = ids > np.repeat(np.minimum.reduceat(ids, starts), sizes)
         if not earlier_only:
             shared = np.repeat(np.logical_or.reduceat(shared, starts), sizes)
-        order = np.flatnonzero(shared)[np.argsort(ids[shared])]
-        starts = run_starts(ids[order])
-        found = list_array(np.append(starts, len(order)), values[order])
-        return pa.table({"doc_id": ids[order[starts]], "hashes": found})
-
-    hashes = f"hashes array<{hash_type}>"
-    return (
-        docs.mapInArrow(scatter, f"bucket long, doc_ids array<long>, {hashes}")
-        .groupBy("bucket")
-        .applyInArrow(compare, f"doc_id long, {hashes}")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
-    )
+        ids, values = ids[shared], values[shared]
+        # Runs of one id compress well in the shuffle.
+        order = np.lexsort([ids, ids % parts])
+        return _pack(ids[order] % parts, ids[order], values[order])
+
+    return packets.groupBy("part").applyInArrow(compare, packets.schema)

@@ -13,7 +13,7 @@ stay near 1e-13 per window at any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations, count
 
@@ -25,27 +25,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.corpus import shuffle_partitions, text_or_empty
-from marketpanel.llm.shared_hashes import Hashes, shared_hashes
+from marketpanel.llm.shared_hashes import (
+    Hashes,
+    document_block,
+    packet_schema,
+    part_count,
+    shared_hashes,
+    to_buckets,
+    unpack,
+)
 from marketpanel.llm.texts import (
     MULTIPLIERS,
     Words,
     binary_array,
     bounds_of,
-    chunks,
-    per_text,
-    struct_array,
+    owners,
     window_hashes,
-    windows,
 )
 
 WINDOW_WORDS = 13
 PERIOD = 7
 
-# The hashes of this much text share a bucket.
-BUCKET_BYTES = 8 << 20
+# A block of documents has about this much text, and a bucket as many hashes as that yields.
+PART_BYTES = 8 << 20
 
-_CHUNK_BYTES = 4 << 20
-_RESULT = {"n_words": "long", "n_removed": "long", "kept_text": "string"}
+_RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -54,15 +58,26 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(c for c in covers if len({(a - b) % period for a in c for b in c}) == period)
 
 
-def _are_listed(owner: np.ndarray, hashes: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Whether each hash is in the list of its own text."""
+def _lookup(packets: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test of whether pairs of document and hash are among those in ``packets``."""
+
+    def tagged(doc_ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return doc_ids * MULTIPLIERS[0].astype(np.int64) + values
+
+    listed = pd.Index(tagged(*unpack(packets))).unique()
+    return lambda doc_ids, values: listed.get_indexer(tagged(doc_ids, values)) >= 0
+
+
+def _mentioned(docs: pa.Table, packets: pa.Table) -> np.ndarray:
+    return pc.is_in(docs["doc_id"], pc.list_flatten(packets["doc_ids"]).unique()).to_numpy()
 
-    def tagged(texts: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return texts * MULTIPLIERS[0].astype(np.int64) + values
 
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    listed = tagged(np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy())
-    return pd.Index(tagged(owner, hashes)).isin(listed)
+def _whole_runs(words: Words, marked: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the place of each marked word that begins ``length`` words of its text."""
+    starts = np.flatnonzero(marked)
+    owner = owners(np.searchsorted(starts, words.bounds))
+    whole = starts + length <= words.bounds[owner + 1]
+    return owner[whole], starts[whole]
 
 
 def _within_reach(marked: np.ndarray, reach: int) -> np.ndarray:
@@ -80,57 +95,55 @@ class _Passages:
     window: int
     period: int
     cover: tuple[int, ...]
+    parts: int
 
-    def _anchors(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _anchors(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text, start, hash and short hash of each anchor. A chance match only costs time."""
         length, in_cover = self.window - self.period + 1, np.isin(range(self.period), self.cover)
-        for owner, starts in windows(words.bounds, length):
-            chosen = in_cover[(starts - words.bounds[owner]) % self.period]
-            full = window_hashes(hashes, starts[chosen], length)
-            yield owner[chosen], starts[chosen], full, full.astype(np.int32)
+        places = np.arange(len(hashes)) - words.bounds[owners(words.bounds)]
+        owner, starts = _whole_runs(words, in_cover[places % self.period], length)
+        full = window_hashes(hashes, starts, length)
+        return owner, starts, full, full.astype(np.int32)
 
-    def anchors(self, docs: pa.RecordBatch) -> Iterator[Hashes]:
-        """The anchors of the documents."""
+    def anchors(self, docs: pa.Table) -> pa.Table:
+        """Packets of the anchors of a block."""
         docs = docs.filter(docs["doc_id"].is_valid())
-        for part in chunks(docs["text"], _CHUNK_BYTES):
-            ids, words = docs["doc_id"][part].to_numpy(), Words.of(docs["text"][part])
-            for owner, _, full, short in self._anchors(words, words.hashes()):
-                yield Hashes(ids[owner], full, short)
-
-    def extensions(self, docs: pa.RecordBatch) -> Iterator[Hashes]:
-        """The windows that hold one of the anchors in the document's ``hashes``."""
-        docs = docs.filter(docs["hashes"].is_valid())
-        for part in chunks(docs["text"], _CHUNK_BYTES):
-            ids, words = docs["doc_id"][part].to_numpy(), Words.of(docs["text"][part])
-            hashes = words.hashes()
-            is_shared = np.zeros(len(hashes), bool)
-            for owner, starts, _, short in self._anchors(words, hashes):
-                is_shared[starts] = _are_listed(owner, short, docs["hashes"][part])
-            holds_anchor = _within_reach(is_shared[::-1], self.period)[::-1]
-            for owner, starts in windows(words.bounds, self.window):
-                chosen = holds_anchor[starts]
-                value, route = (
-                    window_hashes(hashes, starts[chosen], self.window, m) for m in MULTIPLIERS
-                )
-                yield Hashes(ids[owner[chosen]], route, value.view(np.int64))
-
-    def remove(self, texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        """Take the words of the ``repeated`` windows out of each text."""
-        words = Words.of(texts)
+        ids, words = docs["doc_id"].to_numpy(), Words.of(docs["text"].combine_chunks())
+        owner, _, full, short = self._anchors(words, words.hashes())
+        return to_buckets(Hashes(ids[owner], full, short), self.parts)
+
+    def extend(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
+        """Packets of the windows that hold one of the shared ``anchors`` of a block."""
+        docs, is_listed = docs.filter(_mentioned(docs, anchors)), _lookup(anchors)
+        ids, words = docs["doc_id"].to_numpy(), Words.of(docs["text"].combine_chunks())
         hashes = words.hashes()
+        owner, starts, _, short = self._anchors(words, hashes)
+        is_shared = np.zeros(len(hashes), bool)
+        is_shared[starts] = is_listed(ids[owner], short)
+        precedes_anchor = _within_reach(is_shared[::-1], self.period)[::-1]
+        owner, starts = _whole_runs(words, precedes_anchor, self.window)
+        value, route = (window_hashes(hashes, starts, self.window, m) for m in MULTIPLIERS)
+        return to_buckets(Hashes(ids[owner], route, value.view(np.int64)), self.parts)
+
+    def remove(self, docs: pa.Table, repeated: pa.Table) -> pa.Table:
+        """Take the words of the ``repeated`` windows out of the texts of a block."""
+        affected, is_listed = _mentioned(docs, repeated), _lookup(repeated)
+        ids, words = docs["doc_id"].fill_null(0).to_numpy(), Words.of(docs["text"].combine_chunks())
+        hashes = words.hashes()
+        owner, starts = _whole_runs(words, np.repeat(affected, np.diff(words.bounds)), self.window)
+        values = window_hashes(hashes, starts, self.window).view(np.int64)
         begins_repeat = np.zeros(len(hashes), bool)
-        affected = repeated.is_valid().to_numpy(zero_copy_only=False)
-        for owner, starts in windows(words.bounds, self.window):
-            owner, starts = owner[affected[owner]], starts[affected[owner]]
-            values = window_hashes(hashes, starts, self.window).view(np.int64)
-            begins_repeat[starts] = _are_listed(owner, values, repeated)
+        begins_repeat[starts] = is_listed(ids[owner], values)
         kept, sizes = ~_within_reach(begins_repeat, self.window), np.diff(words.starts)
         kept_bytes = words.data[np.repeat(kept, sizes)]
         left = binary_array(bounds_of(sizes * kept)[words.bounds], kept_bytes)
-        return struct_array(
-            n_words=np.diff(words.bounds),
-            n_removed=np.diff(bounds_of(~kept)[words.bounds]),
-            kept_text=pc.ascii_rtrim(left.view(pa.string()), " "),
+        return pa.table(
+            {
+                "doc_id": docs["doc_id"],
+                "n_words": np.diff(words.bounds),
+                "n_removed": np.diff(bounds_of(~kept)[words.bounds]),
+                "kept_text": pc.ascii_rtrim(left.view(pa.string()), " "),
+            }
         )
 
 
@@ -150,15 +163,20 @@ def remove_repeated_passages(
     if min(window_words, period) < 1:
         raise ValueError("window_words and period must be positive")
     period = min(period, window_words)
-    passages = _Passages(window_words, period, difference_cover(period))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // BUCKET_BYTES, 2 * shuffle_partitions(docs))
-
-    # Both joins are outer joins of the same texts, so the texts are shuffled only once.
-    anchors = shared_hashes(texts, passages.anchors, "int", buckets, earlier_only=False)
-    anchored = texts.join(anchors.hint("merge"), "doc_id", "left")
-    repeated = shared_hashes(anchored, passages.extensions, "long", buckets, earlier_only=True)
-    remove = per_text(passages.remove, ", ".join(map(" ".join, _RESULT.items())))
-    marked = texts.join(repeated.hint("merge"), "doc_id", "left")
-    return marked.withColumn("rest", remove("text", "hashes")).select("doc_id", "rest.*")
+    parts = part_count(max(size // PART_BYTES, 2 * shuffle_partitions(docs)))
+    passages = _Passages(window_words, period, difference_cover(period), parts)
+
+    # All three steps group the same texts alike, so Spark shuffles them only once. A step's output
+    # depends on its block and not on the order of the rows, so a retried task repeats it exactly.
+    blocks = texts.withColumn("part", document_block(parts)).groupBy("part")
+
+    def with_texts(packets: DataFrame, step: Callable, schema: str) -> DataFrame:
+        paired = blocks.cogroup(packets.groupBy("part"))
+        return paired.applyInArrow(lambda block, found: step(block, found), schema)
+
+    anchors = blocks.applyInArrow(lambda block: passages.anchors(block), packet_schema("int"))
+    shared = shared_hashes(anchors, parts, earlier_only=False)
+    extended = with_texts(shared, passages.extend, packet_schema("long"))
+    return with_texts(shared_hashes(extended, parts, earlier_only=True), passages.remove, _RESULT)
