@@ -16,6 +16,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def decodable(text: Column) -> Column:
+    """A text that Python can read: null is empty, and bytes that aren't UTF-8 are replaced."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def row_key() -> Column:
     """Tells documents apart even if their ids are null or repeated; only true repeats share it."""
     return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.corpus import packed, text_or_empty
+from marketpanel.llm.corpus import decodable, packed
 from marketpanel.llm.texts import bounds_of, per_text
 from marketpanel.storage.scratch import materialize
 
@@ -149,14 +149,14 @@ def _matched(docs: DataFrame, items: DataFrame, edit_rate: float, block_chars: i
     """Each document as the struct ``row``, beside its ``matches``."""
     if not 0 <= edit_rate < 1:
         raise ValueError("edit_rate must be at least 0 and below 1")
-    items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    items = items.select(F.col("item_id").cast("long"), decodable(F.col("text")).alias("text"))
     blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
     kind = "array<struct<item_id: long, distance: int>>"
     rows = packed(docs, matches=F.array().cast(kind))
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        match = per_text(_Matcher(chosen.collect(), edit_rate), kind)
-        found = match(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
+        match = per_text(_Matcher(chosen.distinct().collect(), edit_rate), kind)
+        found = match(decodable(F.col("row.text")))
         # Storing each pass keeps just one block in memory at a time.
         earlier = materialize(rows) if block else rows
         rows = earlier.withColumn("matches", F.concat("matches", found))

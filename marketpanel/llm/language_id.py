@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.llm.corpus import packed, row_key, text_or_empty, uniform
+from marketpanel.llm.corpus import decodable, packed, row_key, uniform
 from marketpanel.llm.kneser_ney import CharacterModel, Letters, code_lengths
 from marketpanel.llm.lookups import look_up_salted, look_up_sparse
 from marketpanel.llm.texts import chunks, list_array, per_text, run_starts, struct_array
@@ -60,7 +60,7 @@ def fit_language_models(
                         columns = [pa.repeat(lang, len(grams)), gram, np.bincount(codes)]
                         yield pa.record_batch(columns, _COUNTS)
 
-    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    labelled = docs.select(F.col("lang").cast("string"), decodable(F.col("text")).alias("text"))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = (
         _training_sample(usable, max_training_bytes)
@@ -108,7 +108,7 @@ def best_language(text: Column, models: Mapping[str, CharacterModel]) -> Column:
         )
 
     returns = "lang string, entropy double, runner_up double, length long, score double"
-    return per_text(identify, returns)(F.coalesce(text, F.lit("")))
+    return per_text(identify, returns)(decodable(text))
 
 
 def _identified(
@@ -116,7 +116,7 @@ def _identified(
 ) -> DataFrame:
     labelled = training & F.col("lang").isNotNull()
     models = fit_language_models(docs.where(labelled), order, max_bytes)
-    best = best_language(text_or_empty(), models)
+    best = best_language(F.col("text"), models)
     scored = docs.select(row_key().alias("key"), labelled.alias("labelled"), best.alias("best"))
     # In hundredths of a bit there are few distinct values, so exact percentiles need little memory.
     surprise = F.round(F.col("entropy") - F.try_divide(F.lit(CHANCE_BITS), F.sqrt("length")), 2)

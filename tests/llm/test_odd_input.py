@@ -52,7 +52,9 @@ OPERATORS = {
 
 @pytest.fixture(scope="module")
 def odd_docs(spark):
-    return materialize(with_clashing_columns(documents(spark, ROWS)))
+    # The damage to this text is made up: it ends in half a character.
+    damaged = F.expr("if(doc_id = 4, concat(text, string(x'C3')), text)")
+    return materialize(with_clashing_columns(documents(spark, ROWS).withColumn("text", damaged)))
 
 
 @pytest.fixture(scope="module")
