@@ -19,9 +19,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from marketpanel.llm.corpus import shuffle_partitions
 from marketpanel.llm.texts import list_array, run_starts
 
 
@@ -45,18 +46,23 @@ def part_count(at_least: int) -> int:
 
 def document_block(parts: int) -> Column:
     """The part to which a document's hashes come back. Rows without an id are spread evenly."""
-    return F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts))
+    return F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts)).cast("int")
+
+
+def by_part(rows: DataFrame, parts: int) -> GroupedData:
+    """Group by ``part``. Parts are few and large, so they are dealt out in turn and not by hash."""
+    return rows.repartitionById(min(parts, shuffle_partitions(rows)), "part").groupBy("part")
 
 
 def packet_schema(hash_type: str) -> str:
     """The columns of packets whose values have this SQL type."""
-    return f"part long, doc_ids array<long>, hashes array<{hash_type}>"
+    return f"part int, doc_ids array<long>, hashes array<{hash_type}>"
 
 
 def _pack(parts: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
     starts = run_starts(parts)
     lists = (list_array(np.append(starts, len(parts)), column) for column in (doc_ids, values))
-    return pa.table([parts[starts], *lists], ["part", "doc_ids", "hashes"])
+    return pa.table([parts[starts].astype(np.int32), *lists], ["part", "doc_ids", "hashes"])
 
 
 def unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -100,4 +106,4 @@ def shared_hashes(packets: DataFrame, parts: int, earlier_only: bool) -> DataFra
         order = np.lexsort([ids, ids % parts])
         return _pack(ids[order] % parts, ids[order], values[order])
 
-    return packets.groupBy("part").applyInArrow(compare, packets.schema)
+    return by_part(packets, parts).applyInArrow(compare, packets.schema)

@@ -24,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.corpus import shuffle_partitions, text_or_empty
+from marketpanel.llm.corpus import text_or_empty
 from marketpanel.llm.shared_hashes import (
     Hashes,
+    by_part,
     document_block,
     packet_schema,
     part_count,
@@ -165,15 +166,17 @@ def remove_repeated_passages(
     period = min(period, window_words)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = part_count(max(size // PART_BYTES, 2 * shuffle_partitions(docs)))
+    # Every part sends a packet to every other, so there are no more than memory and cores call for.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    parts = part_count(max(size // PART_BYTES, 4 * cores))
     passages = _Passages(window_words, period, difference_cover(period), parts)
 
     # All three steps group the same texts alike, so Spark shuffles them only once. A step's output
     # depends on its block and not on the order of the rows, so a retried task repeats it exactly.
-    blocks = texts.withColumn("part", document_block(parts)).groupBy("part")
+    blocks = by_part(texts.withColumn("part", document_block(parts)), parts)
 
     def with_texts(packets: DataFrame, step: Callable, schema: str) -> DataFrame:
-        paired = blocks.cogroup(packets.groupBy("part"))
+        paired = blocks.cogroup(by_part(packets, parts))
         return paired.applyInArrow(lambda block, found: step(block, found), schema)
 
     anchors = blocks.applyInArrow(lambda block: passages.anchors(block), packet_schema("int"))

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from marketpanel.llm.substring_dedup import difference_cover, remove_repeated_passages
-from tests.llm.samples import ODD_ROWS, documents, in_order, prose, words_of
+from marketpanel.storage.scratch import materialize
+from tests.llm.samples import ODD_ROWS, documents, final_plan, in_order, prose, words_of
 
 
 def brute_force(rows, size):
@@ -49,3 +50,9 @@ def test_results_equal_brute_force(spark, size, period, partitions):
     rows += [(None, common), (-5, f"{prose(1, 20, 'south')} " * 3), *[(-4, prose(2, 20))] * 2]
     found = remove_repeated_passages(documents(spark, rows + ODD_ROWS, partitions), size, period)
     assert in_order(found) == in_order(brute_force(rows + ODD_ROWS, size))
+
+
+def test_the_texts_are_shuffled_once_for_all_three_steps(spark):
+    docs = materialize(documents(spark, [(n, prose(n % 2, 30)) for n in range(9)]))
+    plan = final_plan(remove_repeated_passages(docs))
+    assert plan.count("ReusedExchange") == 2 and plan.count("- Exchange ") == 5
