@@ -32,9 +32,10 @@ from marketpanel.storage import files
 from marketpanel.storage.scratch import scratch_folder, store_and_measure
 
 # Reads merge pending versions on the fly, so they are folded in once there are this many, or once
-# the two kinds have taken this many turns.
+# the two kinds have taken this many turns. A batch over this share of the table never waits.
 MAX_PENDING_CHANGES = 16
 MAX_PENDING_TURNS = 4
+MAX_PENDING_SHARE = 0.2
 
 _VERSION = re.compile(r"(\d{8})-(whole|changes|winners)")
 
@@ -143,10 +144,12 @@ class Warehouse(Tables):
     def overrule(self, table: Table, winners: DataFrame, rows: int) -> None:
         """Let so many ``rows``, one per key and each with its revision, replace or join the table.
 
-        A batch whose keys can be broadcast is all that is written. A larger one would make every
-        read shuffle, so it is merged into a new whole version at once.
+        A small batch is all that is written. One whose keys can't be broadcast, or that is a large
+        share of the table, would slow down every read, so it is merged into a whole version at
+        once.
         """
-        if fits_broadcast(winners, rows):
+        whole = self._current_paths(table)[0]
+        if fits_broadcast(winners, rows) and rows <= MAX_PENDING_SHARE * self._count(table, whole):
             self._append(table, winners, "winners")
         else:
             stored = self.read_with_revisions(table, missing_ok=True)
