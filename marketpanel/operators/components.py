@@ -26,10 +26,10 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     return materialize(memberships.join(splittable(groups.where("size > 1")), "group"))
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first of itself and its neighbours in a shuffled order."""
     pairs = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-    first = F.min_by("near", F.xxhash64("near", F.lit(step)))
+    first = F.min_by("near", F.xxhash64("near", F.lit(seed)))
     return pairs.groupBy("node").agg(first.alias("leader"))
 
 
@@ -43,13 +43,15 @@ def connected_components(shared: DataFrame) -> DataFrame:
     """A ``component`` label for each member of :func:`shared_groups`.
 
     Every step merges each node into a neighbour and keeps only the edges between what remains
-    (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions").
-    The graph shrinks by a constant factor each time, so long chains take few steps.
+    (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions"). The
+    graph shrinks by a constant factor each time, so long chains take few steps. Each shuffled order
+    serves two steps: the first gives a hub the lead of its neighbourhood, and the second merges all
+    its neighbours into it, however many they are.
     """
     edges = shared.selectExpr("member AS a", "anchor AS b").where("a <> b")
     merges = []
     for step in count():
-        leaders = materialize(_leaders(edges, step))
+        leaders = materialize(_leaders(edges, step // 2))
         merges.append(leaders)
         merged = _follow(_follow(edges, "a", leaders), "b", leaders).where("a <> b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
