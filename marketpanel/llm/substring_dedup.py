@@ -158,8 +158,9 @@ def remove_repeated_passages(
     longer ``period`` takes fewer but shorter anchors, and never changes the result.
 
     A null or empty text has no words, and texts of any length are compared whole. Repeats within a
-    document stay, and so do repeats between rows of one id. A row without an id neither loses words
-    nor takes any from others. Other columns are ignored, and no rows give no rows.
+    document stay, and so do repeats between rows of one id, which share a task. A row without an id
+    neither loses words nor takes any from others. Other columns are ignored, and no rows give no
+    rows.
     """
     if min(window_words, period) < 1:
         raise ValueError("window_words and period must be positive")
