@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Log events to a new ``folder``. After the block, gives the rows shuffled and written."""
+    """Log events to a new ``folder``. After the block, gives the rows shuffled, written and read.
+
+    ``most_sent`` and ``most_received`` are the most rows that one task had in a shuffle.
+    """
     folder.mkdir()
     jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
     conf = context.getConf()
@@ -33,6 +36,10 @@ def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         listener.stop()
     for event in map(json.loads, (folder / "log").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
-            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            totals["most_sent"] = max(totals["most_sent"], sent)
+            totals["most_received"] = max(totals["most_received"], received)
+            totals["shuffled"] += sent
             totals["written"] += metrics["Output Metrics"]["Records Written"]
             totals["read"] += metrics["Input Metrics"]["Records Read"]
