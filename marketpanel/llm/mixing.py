@@ -21,12 +21,28 @@ from marketpanel.storage.scratch import materialize
 SMOOTHING = 0.5
 PARTITION_BYTES = 128 << 20
 
+# A small source may lie in a few input partitions and yet make up much of the mixture. Above this
+# rate it is spread over the cluster before it is copied, in runs of bounded length and volume.
+MAX_RATE_IN_PLACE = 8
+RUN_COPIES = 10_000
+RUN_BYTES = 32 << 20
+
+# From this count on, two terms of Stirling's series give a factorial to thirteen digits.
+_STIRLING_FROM = 100
+
+
+def _log_poisson(mean: Column, count: Column) -> Column:
+    """The log probability of a ``count`` that is zero or large enough for Stirling's series."""
+    n = count.cast("double")
+    correction = F.log(2 * math.pi * n) / 2 + 1 / (12 * n) - 1 / (360 * n**3)
+    return F.when(n == 0, -mean).otherwise(n * F.log1p((mean - n) / n) - (mean - n) - correction)
+
 
 def poisson_quantile(mean: Column, chance: Column) -> Column:
     """The smallest count whose cumulative Poisson probability exceeds ``chance``.
 
-    Terms are carried as logarithms, so large means don't underflow. The sum runs ten standard
-    deviations past the mean, where less is left than a double can tell from one.
+    Terms are carried as logarithms, so large means don't underflow. The sum spans ten standard
+    deviations on each side of the mean; beyond them less is left than a double can tell from one.
     """
 
     def state(log_term: Column, total: Column, count: Column) -> Column:
@@ -37,8 +53,23 @@ def poisson_quantile(mean: Column, chance: Column) -> Column:
         further = state(log_term, so_far["total"] + F.exp(log_term), count)
         return F.when(so_far["total"] <= chance, further).otherwise(so_far)
 
-    counts = F.sequence(F.lit(1), (mean + 10 * F.sqrt(mean) + 12).cast("int"))
-    return F.aggregate(counts, state(-mean, F.exp(-mean), F.lit(0)), step)["count"]
+    reach = 10 * F.sqrt(mean)
+    lowest = F.when(mean - reach >= _STIRLING_FROM, mean - reach).otherwise(0).cast("int")
+    log_first = _log_poisson(mean, lowest)
+    counts = F.sequence(lowest + 1, (mean + reach + 12).cast("int"))
+    return F.aggregate(counts, state(log_first, F.exp(log_first), lowest), step)["count"]
+
+
+def _spread_high_rates(drawn: DataFrame, partitions: int) -> DataFrame:
+    """Cut the ``copies`` of much repeated rows into runs, each after ``earlier`` ones."""
+    high = F.col("rate") > MAX_RATE_IN_PLACE
+    length = F.least(F.ceil(RUN_BYTES / F.col("volume")), F.lit(RUN_COPIES)).cast("int")
+    runs = (
+        drawn.where(high)
+        .withColumn("earlier", F.explode(F.sequence(F.lit(0), "copies", length)))
+        .withColumn("copies", F.least(F.col("copies") - F.col("earlier"), length))
+    )
+    return drawn.where(~high).unionByName(runs.repartition(partitions, "draw", "earlier"))
 
 
 def _weight(weights: Mapping[str | None, float] | None, smoothing: float) -> Column:
@@ -82,18 +113,22 @@ def mix_sources(
     volumes = rows.groupBy("source").agg(F.sum("volume").alias("volume"))
     sources = materialize(volumes.withColumn("weight", _weight(weights, smoothing)))
     # Decimals add up to the same total in any order, which doubles don't.
-    weight, volume = sources.selectExpr("sum(weight::decimal(38, 18))", "sum(volume)").first()
-    target = epochs * (volume or 0)
-    rate = F.col("weight") / float(weight or 1) * target / F.col("volume")
+    totals = ("sum(weight::decimal(38, 18))", "sum(volume)", "max(weight / volume)")
+    weight, volume, densest = (float(total or 0) for total in sources.selectExpr(*totals).first())
+    target = epochs * volume
+    partitions = max(shuffle_partitions(docs), math.ceil(target / PARTITION_BYTES))
+    rate = F.col("weight") / (weight or 1) * target / F.col("volume")
     rates = sources.select("source", rate.alias("rate"))
 
-    copies = poisson_quantile(F.col("rate"), uniform("draw"))
-    repeated = look_up_salted(rows, rates, "source", salt="draw").select(
-        "row", "rate", "draw", F.posexplode(F.array_repeat(F.lit(True), copies))
+    drawn = look_up_salted(rows, rates, "source", salt="draw").withColumns(
+        {"earlier": F.lit(0), "copies": poisson_quantile(F.col("rate"), uniform("draw"))}
     )
-    shuffle_key = uniform("draw", "pos").alias("shuffle_key")
-    mixture = repeated.select("row.*", "rate", (F.col("pos") + 1).alias("copy"), shuffle_key)
+    if densest * target > MAX_RATE_IN_PLACE * weight:
+        drawn = _spread_high_rates(drawn, partitions)
+    repeated = drawn.select("*", F.posexplode(F.array_repeat(F.lit(True), "copies")))
+    place = F.col("earlier") + F.col("pos")
+    shuffle_key = uniform("draw", place).alias("shuffle_key")
+    mixture = repeated.select("row.*", "rate", (place + 1).alias("copy"), shuffle_key)
     # The keys are uniform, so equal ranges of them need no sampling pass to find their limits.
-    partitions = max(shuffle_partitions(docs), math.ceil(target / PARTITION_BYTES))
     partition = (F.col("shuffle_key") * partitions).cast("int")
     return mixture.repartitionById(partitions, partition).sortWithinPartitions("shuffle_key")

@@ -6,8 +6,10 @@ from itertools import accumulate, count
 import pytest
 from pyspark.sql import functions as F
 
+from marketpanel.llm import mixing
 from marketpanel.llm.mixing import mix_sources, poisson_quantile
 from tests.llm.samples import documents
+from tests.support.events import task_totals
 
 
 @pytest.fixture
@@ -26,7 +28,8 @@ def test_the_inversion_equals_the_summed_distribution(spark):
         terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(terms)) if total > chance) if mean else 0
 
-    cases = [(m, u) for m in (0.0, 0.01, 1.0, 7.5, 2000.0) for u in (1e-9, 0.3, 0.5, 0.999999)]
+    means = (0.0, 0.01, 1.0, 7.5, 261.0, 262.0, 2000.0, 250_000.5)
+    cases = [(mean, chance) for mean in means for chance in (1e-9, 0.3, 0.5, 0.999999)]
     grid = spark.createDataFrame(cases, "mean double, chance double")
     found = grid.select(poisson_quantile(F.col("mean"), F.col("chance"))).collect()
     assert [row[0] for row in found] == [quantile(*case) for case in cases]
@@ -58,6 +61,21 @@ def test_the_order_is_global_and_depends_only_on_the_seed(skewed):
     assert mix_sources(skewed, seed=1).head(5) != rows[:5]
 
 
+def test_many_tasks_share_the_copies_of_a_tiny_source(spark, tmp_path, monkeypatch, either_join):
+    source = "if(id = 0, 'rare', 'web') AS source"
+    docs = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "lpad(id, 9, '0') AS text", source)
+
+    def mixture():
+        return mix_sources(docs, {"rare": 299, "web": 1}, epochs=300).toArrow()
+
+    with task_totals(spark, tmp_path / "events") as totals:
+        spread = mixture()
+    assert len(spread) == pytest.approx(300_000, rel=0.01)
+    assert totals["most_sent"] < len(spread) / 3
+    monkeypatch.setattr(mixing, "MAX_RATE_IN_PLACE", math.inf)
+    assert mixture().to_pydict() == spread.to_pydict()
+
+
 def test_no_weight_gives_no_rows_and_a_negative_one_is_refused(skewed):
     assert mix_sources(skewed, {}).isEmpty()
     with pytest.raises(ValueError):
