@@ -21,11 +21,13 @@ from itertools import islice, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.corpus import decodable, packed
+from marketpanel.llm.corpus import decodable, packed, row_key
+from marketpanel.llm.lookups import look_up_sparse
 from marketpanel.llm.texts import bounds_of, per_text
+from marketpanel.operators.reshape import stack
 from marketpanel.storage.scratch import materialize
 
 EDIT_RATE = 0.1
@@ -152,15 +154,22 @@ def _matched(docs: DataFrame, items: DataFrame, edit_rate: float, block_chars: i
     items = items.select(F.col("item_id").cast("long"), decodable(F.col("text")).alias("text"))
     blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
     kind = "array<struct<item_id: long, distance: int>>"
-    rows = packed(docs, matches=F.array().cast(kind))
-    for block in range(blocks):
+
+    def matches_in(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         match = per_text(_Matcher(chosen.distinct().collect(), edit_rate), kind)
-        found = match(decodable(F.col("row.text")))
-        # Storing each pass keeps just one block in memory at a time.
-        earlier = materialize(rows) if block else rows
-        rows = earlier.withColumn("matches", F.concat("matches", found))
-    return rows
+        return match(decodable(F.col("text")))
+
+    if blocks == 1:
+        return packed(docs, matches=matches_in(0))
+    # Storing each pass keeps just one block in memory at a time. It stores its hits, and no text.
+    hits = stack(
+        materialize(docs.select(row_key().alias("key"), F.explode(matches_in(block)).alias("hit")))
+        for block in range(blocks)
+    )
+    found = hits.groupBy("key").agg(F.collect_set("hit").alias("matches"))
+    rows = look_up_sparse(packed(docs, key=row_key()), found, "key")
+    return rows.select("row", F.coalesce("matches", F.array().cast(kind)).alias("matches"))
 
 
 def with_benchmark_matches(
@@ -169,11 +178,12 @@ def with_benchmark_matches(
     edit_rate: float = EDIT_RATE,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """Add ``matches`` to every row, replacing a column of that name. Documents aren't shuffled.
+    """Add ``matches`` to every row, replacing a column of that name.
 
     It lists, in order, the ``item_id`` and least ``distance`` of each item of ``benchmark`` that is
     part of the text but for ``edit_rate`` edits per character of the item, rounded down. Case and
-    the kind and amount of white space don't count.
+    the kind and amount of white space don't count. The documents are read once for every
+    ``block_chars`` of the benchmark, and if that takes several passes, once more to add the hits.
 
     Null, empty and blank texts match nothing, on either side. Texts and items of any length are
     compared whole. A repeated item is listed once, ids may be null, and each row is judged on its

@@ -12,7 +12,8 @@ from marketpanel.llm.decontamination import (
     substring_distance,
     with_benchmark_matches,
 )
-from tests.llm.samples import ODD_ROWS, documents, in_order, prose
+from tests.llm.samples import ODD_ROWS, documents, in_order, prose, with_clashing_columns
+from tests.support.events import task_totals
 
 ITEMS = [
     *((n, prose(f"item {n}", words)) for n, words in enumerate((2, 4, 9, 14, 25, 45))),
@@ -77,5 +78,16 @@ def test_case_and_spacing_do_not_hide_an_item_but_two_halves_are_clean(spark):
     assert in_order(clean.select("doc_id")) == [(2,), (3,), (4,)]
 
 
+def test_a_benchmark_of_many_blocks_stores_hits_and_not_the_corpus(spark, tmp_path, either_join):
+    items = [(n, prose(f"item {n}", 20)) for n in range(6)]
+    clean = [*((n, prose(n, 12, "south")) for n in range(500)), *ODD_ROWS]
+    leaked = [(3, f"{items[0][1]} {items[5][1]}"), (None, items[2][1]), *[(600, items[4][1])] * 2]
+    docs = with_clashing_columns(documents(spark, clean + leaked))
+    with task_totals(spark, tmp_path / "events") as totals:
+        kept = in_order(drop_contaminated(docs, benchmark(spark, items), block_chars=200))
+    assert kept == in_order(with_clashing_columns(documents(spark, clean)))
+    assert totals["written"] < 20
+
+
 def test_an_empty_benchmark_keeps_everything(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == 12
