@@ -2,7 +2,8 @@
 
 A row per hash would spend most of the shuffle on row headers. Hashes therefore travel in *packets*:
 arrays with all that one task has for one ``part`` of the next step. On the way out a part is a
-bucket of the hash range, which a task sorts. On the way back it is a block of documents.
+bucket of the hash range, which a task sorts. On the way back it is the block of documents that
+was the packet's ``origin``.
 
 A block sends each of its distinct hashes to the hash's own bucket just once, for its
 earliest document. Where it has a hash several times, it sends those occurrences to a salted bucket,
@@ -12,8 +13,6 @@ bucket.
 
 from __future__ import annotations
 
-import math
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -38,15 +37,14 @@ class Hashes(NamedTuple):
         return Hashes(*(column[places] for column in self))
 
 
-def part_count(at_least: int) -> int:
-    """A prime number of parts, so that ids which go up in steps still fill all blocks evenly."""
-    candidates = count(max(at_least, 2))
-    return next(n for n in candidates if all(n % d for d in range(2, math.isqrt(n) + 1)))
+def document_block(parts: int) -> Column:
+    """A document's part. Neither the rows of one id nor the copies of one text crowd a block."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
 
 
-def document_block(parts: int) -> Column:
-    """The part to which a document's hashes come back. Rows without an id are spread evenly."""
-    return F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts)).cast("int")
+def part_of(group: pa.Table) -> int:
+    """The number of the block or bucket to which these rows belong."""
+    return group["part"][0].as_py()
 
 
 def by_part(rows: DataFrame, parts: int) -> GroupedData:
@@ -56,13 +54,14 @@ def by_part(rows: DataFrame, parts: int) -> GroupedData:
 
 def packet_schema(hash_type: str) -> str:
     """The columns of packets whose values have this SQL type."""
-    return f"part int, doc_ids array<long>, hashes array<{hash_type}>"
+    return f"part int, origin int, doc_ids array<long>, hashes array<{hash_type}>"
 
 
-def _pack(parts: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
+def _pack(origin: int, parts: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
     starts = run_starts(parts)
+    addresses = parts[starts].astype(np.int32), np.full(len(starts), origin, np.int32)
     lists = (list_array(np.append(starts, len(parts)), column) for column in (doc_ids, values))
-    return pa.table([parts[starts].astype(np.int32), *lists], ["part", "doc_ids", "hashes"])
+    return pa.table([*addresses, *lists], ["part", "origin", "doc_ids", "hashes"])
 
 
 def unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -70,20 +69,19 @@ def unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tuple(pc.list_flatten(packets[name]).to_numpy() for name in ("doc_ids", "hashes"))
 
 
-def to_buckets(hashes: Hashes, parts: int) -> pa.Table:
-    """The packets that one block of documents sends out."""
+def to_buckets(block: int, hashes: Hashes, parts: int) -> pa.Table:
+    """The packets that one ``block`` of documents sends out."""
 
     def packets(chosen: Hashes, salt: int) -> pa.Table:
         bucket = ((chosen.routes >> 32) * np.uint64(parts) >> 32).astype(np.int64)
-        return _pack((bucket + salt) % parts, chosen.doc_ids, chosen.values)
+        return _pack(block, (bucket + salt) % parts, chosen.doc_ids, chosen.values)
 
     hashes = hashes.take(np.argsort(hashes.routes))
     starts = run_starts(hashes.routes, hashes.values)
     sizes = np.diff(starts, append=len(hashes.values))
     earliest = hashes.take(starts)._replace(doc_ids=np.minimum.reduceat(hashes.doc_ids, starts))
     repeated = hashes.take(np.repeat(sizes > 1, sizes))
-    salt = hash((int(hashes.doc_ids.sum()), int(hashes.routes.sum()))) % parts
-    return pa.concat_tables([packets(earliest, 0), packets(repeated, salt)])
+    return pa.concat_tables([packets(earliest, 0), packets(repeated, block)])
 
 
 def shared_hashes(packets: DataFrame, parts: int, earlier_only: bool) -> DataFrame:
@@ -94,16 +92,18 @@ def shared_hashes(packets: DataFrame, parts: int, earlier_only: bool) -> DataFra
 
     def compare(bucket: pa.Table) -> pa.Table:
         ids, values = unpack(bucket)
+        lengths = pc.list_value_length(bucket["hashes"]).to_numpy()
+        blocks = np.repeat(bucket["origin"].to_numpy(), lengths)
         order = np.argsort(values)
-        ids, values = ids[order], values[order]
+        blocks, ids, values = blocks[order], ids[order], values[order]
         starts = run_starts(values)
         sizes = np.diff(starts, append=len(values))
         shared = ids > np.repeat(np.minimum.reduceat(ids, starts), sizes)
         if not earlier_only:
             shared = np.repeat(np.logical_or.reduceat(shared, starts), sizes)
-        ids, values = ids[shared], values[shared]
+        blocks, ids, values = blocks[shared], ids[shared], values[shared]
         # Runs of one id compress well in the shuffle.
-        order = np.lexsort([ids, ids % parts])
-        return _pack(ids[order] % parts, ids[order], values[order])
+        order = np.lexsort([ids, blocks])
+        return _pack(part_of(bucket), blocks[order], ids[order], values[order])
 
     return by_part(packets, parts).applyInArrow(compare, packets.schema)

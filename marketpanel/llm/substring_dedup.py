@@ -30,7 +30,7 @@ from marketpanel.llm.shared_hashes import (
     by_part,
     document_block,
     packet_schema,
-    part_count,
+    part_of,
     shared_hashes,
     to_buckets,
     unpack,
@@ -108,14 +108,15 @@ class _Passages:
 
     def anchors(self, docs: pa.Table) -> pa.Table:
         """Packets of the anchors of a block."""
-        docs = docs.filter(docs["doc_id"].is_valid())
+        block, docs = part_of(docs), docs.filter(docs["doc_id"].is_valid())
         ids, words = docs["doc_id"].to_numpy(), Words.of(docs["text"].combine_chunks())
         owner, _, full, short = self._anchors(words, words.hashes())
-        return to_buckets(Hashes(ids[owner], full, short), self.parts)
+        return to_buckets(block, Hashes(ids[owner], full, short), self.parts)
 
     def extend(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
         """Packets of the windows that hold one of the shared ``anchors`` of a block."""
-        docs, is_listed = docs.filter(_mentioned(docs, anchors)), _lookup(anchors)
+        block, is_listed = part_of(docs), _lookup(anchors)
+        docs = docs.filter(_mentioned(docs, anchors))
         ids, words = docs["doc_id"].to_numpy(), Words.of(docs["text"].combine_chunks())
         hashes = words.hashes()
         owner, starts, _, short = self._anchors(words, hashes)
@@ -124,7 +125,7 @@ class _Passages:
         precedes_anchor = _within_reach(is_shared[::-1], self.period)[::-1]
         owner, starts = _whole_runs(words, precedes_anchor, self.window)
         value, route = (window_hashes(hashes, starts, self.window, m) for m in MULTIPLIERS)
-        return to_buckets(Hashes(ids[owner], route, value.view(np.int64)), self.parts)
+        return to_buckets(block, Hashes(ids[owner], route, value.view(np.int64)), self.parts)
 
     def remove(self, docs: pa.Table, repeated: pa.Table) -> pa.Table:
         """Take the words of the ``repeated`` windows out of the texts of a block."""
@@ -158,9 +159,9 @@ def remove_repeated_passages(
     longer ``period`` takes fewer but shorter anchors, and never changes the result.
 
     A null or empty text has no words, and texts of any length are compared whole. Repeats within a
-    document stay, and so do repeats between rows of one id, which share a task. A row without an id
-    neither loses words nor takes any from others. Other columns are ignored, and no rows give no
-    rows.
+    document stay, and so do repeats between rows of one id; only rows that are equal in both id and
+    text share a task for certain. A row without an id neither loses words nor takes any from
+    others. Other columns are ignored, and no rows give no rows.
     """
     if min(window_words, period) < 1:
         raise ValueError("window_words and period must be positive")
@@ -169,7 +170,7 @@ def remove_repeated_passages(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Every part sends a packet to every other, so there are no more than memory and cores call for.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    parts = part_count(max(size // PART_BYTES, 4 * cores))
+    parts = max(size // PART_BYTES, 4 * cores)
     passages = _Passages(window_words, period, difference_cover(period), parts)
 
     # All three steps group the same texts alike, so Spark shuffles them only once. A step's output

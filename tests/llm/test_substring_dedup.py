@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketpanel.llm.substring_dedup import difference_cover, remove_repeated_passages
 from marketpanel.storage.scratch import materialize
@@ -52,6 +53,14 @@ def test_results_equal_brute_force(spark, size, period, partitions):
     assert in_order(found) == in_order(brute_force(rows + ODD_ROWS, size))
 
 
+def test_the_rows_of_a_hot_id_are_spread_and_still_judged_as_one_document(spark):
+    early, own = prose("early", 15), prose("own", 15)
+    rows = [(1, early), (9, own), *((5, f"{early} {prose(n, 3)} {own}") for n in range(400))]
+    found = remove_repeated_passages(documents(spark, rows))
+    assert in_order(found) == in_order(brute_force(rows, 13))
+    assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 90
+
+
 def test_the_texts_are_shuffled_once_for_all_three_steps(spark):
     docs = materialize(documents(spark, [(n, prose(n % 2, 30)) for n in range(9)]))
     plan = final_plan(remove_repeated_passages(docs))
