@@ -17,7 +17,7 @@ from marketpanel.analysis.states import with_state
 from marketpanel.analysis.zip_series import fill_gaps
 from marketpanel.functions.dates import month_number
 from marketpanel.operators.filters import filter_calendar
-from marketpanel.operators.joins import align_to_spine
+from marketpanel.operators.joins import align_to_spine, join_skewed
 from marketpanel.operators.ranks import aggregate_ranked, median
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import splittable
@@ -73,7 +73,7 @@ def _distances(changes: DataFrame, paths: DataFrame) -> DataFrame:
     own_pull = (F.col("change") - F.col("step")) / (F.col("changes") + PRIOR_ZIPS - 1)
     path_of_others = F.col("path") - F.zeroifnull(F.sum(own_pull).over(so_far(ZIP_SERIES)))
     place = F.row_number().over(in_date_order(ZIP_SERIES))
-    return changes.join(paths.hint("merge"), list(MARKET_MONTH)).select(
+    return join_skewed(changes, paths.hint("merge"), MARKET_MONTH).select(
         *ZIP_SERIES,
         DATE,
         (F.col("zips") > 1).alias("has_peers"),
@@ -139,19 +139,16 @@ def backcast_rents(
     applicable = F.when(F.col("zips") > 0, margins[True]).otherwise(margins[False])
     margin = F.get(applicable, _years_back(back))
     estimate = F.col("path") + F.col("distance")
-    return (
-        entries.withColumn("months_before_entry", F.explode(F.sequence(F.lit(1), missing)))
-        .withColumn(DATE, F.add_months("entry", -back))
-        .join(paths.hint("merge"), list(MARKET_MONTH))
-        .select(
-            *ZIP_SERIES,
-            DATE,
-            back,
-            F.col("zips").alias("peer_zips"),
-            F.round(F.exp(estimate), 2).alias("estimated_rent"),
-            F.round(F.exp(estimate - margin), 2).alias("rent_low"),
-            F.round(F.exp(estimate + margin), 2).alias("rent_high"),
-        )
+    months = entries.withColumn("months_before_entry", F.explode(F.sequence(F.lit(1), missing)))
+    dated = months.withColumn(DATE, F.add_months("entry", -back))
+    return join_skewed(dated, paths.hint("merge"), MARKET_MONTH).select(
+        *ZIP_SERIES,
+        DATE,
+        back,
+        F.col("zips").alias("peer_zips"),
+        F.round(F.exp(estimate), 2).alias("estimated_rent"),
+        F.round(F.exp(estimate - margin), 2).alias("rent_low"),
+        F.round(F.exp(estimate + margin), 2).alias("rent_high"),
     )
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.reshape import month_spine, stack
-from marketpanel.operators.skew import splittable
+from marketpanel.operators.skew import row_salt, split_hot_keys
 from marketpanel.schemas import DATE
 from marketpanel.settings import Calendar
 
@@ -23,6 +23,31 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which any share of ``rows`` may have one key.
+
+    Hot keys are counted, in ``sized_by`` if that is a cheaper table with as many rows per key.
+    Their rows are salted, and ``lookup`` is copied to just the salts that occur. This needs no help
+    from adaptive execution, and without a hot key it is the plain join.
+    """
+    join: Callable[..., DataFrame] = join_null_safe if null_safe else type(rows).join
+    keys, salted_keys = list(keys), [*keys, "join_salt"]
+    usual, hot = split_hot_keys(rows, (rows if sized_by is None else sized_by).select(keys))
+    parts = [] if usual is None else [join(usual, lookup, keys, how)]
+    if hot is not None:
+        salted = hot.withColumn("join_salt", row_salt(hot))
+        copies = join(salted.select(salted_keys).distinct(), lookup, keys, "inner")
+        parts.append(join(salted, copies, salted_keys, how).drop("join_salt"))
+    return stack(parts)
+
+
 def align_to_spine(
     entities: DataFrame, calendar: Calendar, frames: Iterable[DataFrame]
 ) -> DataFrame:
@@ -65,7 +90,7 @@ def join_as_of(rows: DataFrame, periods: DataFrame, keys: Sequence[str]) -> Data
     """
     day, ends = F.col(DATE), F.col("valid_to")
     holds = (F.col("valid_from") <= day) & (ends.isNull() | (day < ends))
-    return rows.join(splittable(periods), list(keys)).where(holds).drop("valid_from", "valid_to")
+    return join_skewed(rows, periods, keys).where(holds).drop("valid_from", "valid_to")
 
 
 def join_on_substring(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketpanel.operators.joins import join_null_safe
+from marketpanel.operators.joins import join_null_safe, join_skewed
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import split_hot_keys
 from marketpanel.storage.scratch import materialize
@@ -90,10 +90,10 @@ def tally_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def rank_in_slices(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank the rows of groups that may be as large as the table, such as all markets in a month.
 
-    ``df`` is read twice, so store it first if it is costly.
+    Any number of rows may tie. ``df`` is read several times, so store it first if it is costly.
     """
     tally = tally_values(df, keys, value).drop("weight")
-    return join_null_safe(df, tally, [*keys, value], "left")
+    return join_skewed(df, tally, [*keys, value], "left", null_safe=True)
 
 
 def _rank_in_place(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -156,5 +156,6 @@ def with_rank_and_median(df: DataFrame, keys: Sequence[str], value: str) -> Data
     if hot is not None:
         tally = tally_values(hot, keys, value)
         medians = tally.groupBy(*keys).agg(median(value).alias("group_median"))
-        parts.append(join_null_safe(hot, join_null_safe(tally, medians, keys), [*keys, value]))
+        ranks = join_skewed(tally, medians, keys, null_safe=True)
+        parts.append(join_skewed(hot, ranks, [*keys, value], null_safe=True))
     return stack(parts).drop("weight")

@@ -74,6 +74,12 @@ def split_hot_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame | None, Da
     return _match(df, found, "left_anti"), _match(df, found, "left_semi")
 
 
+def row_salt(df: DataFrame) -> Column:
+    """One of as many numbers as there are shuffle partitions; a retried task picks the same."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64("*"), F.lit(partitions))
+
+
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle small rows that each stand for much work.
 

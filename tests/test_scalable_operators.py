@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components, neighbour_counts, shared_groups
-from marketpanel.operators.joins import join_on_substring
+from marketpanel.operators.joins import join_null_safe, join_on_substring, join_skewed
 from marketpanel.operators.ranks import aggregate_ranked, gini, median, quantile, rank_in_slices
 from marketpanel.operators.sequences import in_sequence
 from marketpanel.operators.skew import BROADCAST_SETTING, split_hot_keys
+from tests.support.events import task_totals
 from tests.support.tables import frame, setting, tuples
 
 NONE_SOME_OR_ALL_HOT = pytest.mark.parametrize("hot_key_rows", [10_000, 50, 0], indirect=True)
@@ -55,7 +56,8 @@ def test_quantiles_and_gini_are_exact(values, groups, hot_key_rows):
         )
 
 
-def test_ranks_across_many_slices_count_ties_once(spark, values, groups):
+@NONE_SOME_OR_ALL_HOT
+def test_ranks_across_many_slices_count_ties_once(spark, values, groups, hot_key_rows):
     xs = [x for group in groups.values() for x in group if x is not None]
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         ranked = rank_in_slices(values, [], "x").where("x IS NOT NULL")
@@ -74,6 +76,28 @@ def test_only_whole_keys_above_the_limit_are_hot(spark, values, hot_key_rows):
     assert split_hot_keys(values, values.select()) == (None, values)
 
 
+@NONE_SOME_OR_ALL_HOT
+@pytest.mark.parametrize(("how", "null_safe"), [("inner", True), ("left", False)])
+def test_a_salted_join_equals_the_plain_one(spark, values, hot_key_rows, how, null_safe):
+    labels = [("big", 1, "a"), ("big", 1, "b"), (None, None, "c"), ("lone", 1, "d"), ("x", 1, "e")]
+    lookup, keys = frame(spark, "name string, part int, label string", labels), ["name", "part"]
+    plain = join_null_safe(values, lookup, keys) if null_safe else values.join(lookup, keys, how)
+    assert tuples(join_skewed(values, lookup, keys, how, null_safe)) == tuples(plain)
+
+
+@pytest.mark.parametrize("hot_key_rows", [1000], indirect=True)
+def test_a_hot_join_key_is_spread_without_adaptive_execution(spark, tmp_path, hot_key_rows):
+    rows = spark.range(20_000).selectExpr("if(id < 100, id, 0) AS key", "id")
+    lookup = spark.range(100).selectExpr("id AS key", "id + 1 AS factor")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        task_totals(spark, tmp_path / "events") as totals,
+    ):
+        assert len(join_skewed(rows, lookup, ["key"]).toArrow()) == 20_000
+    assert totals["most_received"] < 10_000
+
+
 @NONE_SOME_OR_ALL_HOT
 def test_sequences_see_the_rows_before_and_after(values, groups, hot_key_rows):
     def step(rows, sequenced):
