@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.catalog import all_queries
 from marketpanel.marts.access import derive_mart
+from marketpanel.marts.staging import stage_feeds
 from marketpanel.operators.skew import BROADCAST_SETTING, splittable
 from marketpanel.operators.upsert import keep_last, merge_batch
+from marketpanel.quality.assertions import quality_report
 from marketpanel.schemas import MARTS, RAW_RENT, RENT_BURDEN, RENT_UPDATES, UPDATE_ORDER
 from marketpanel.settings import STORED_CALENDAR
 from marketpanel.sources.decoding import run_decoder
@@ -88,6 +90,13 @@ def test_the_calendar_and_the_needed_columns_reach_the_scan(tables, plan):
     assert "raw_labor" not in text
 
 
+def test_row_assertions_reach_the_scans_and_share_one_aggregate(tables, plan):
+    text = plan(quality_report(stage_feeds(tables), marts={}))
+    (scan,) = (line for line in text.splitlines() if "raw_rent.parquet" in line)
+    assert re.search(r"PushedFilters: \[Or\(.*IsNull\(value\)", scan)
+    assert shuffles(text) == 1
+
+
 @pytest.mark.parametrize("name", FEEDS)
 def test_a_payload_is_parsed_once_and_only_gzip_needs_python(tables, plan, name):
     feed = FEEDS[name]
