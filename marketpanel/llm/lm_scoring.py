@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from marketpanel.llm.context_tree import BOUNDARY, DEPTH, context_tree_table
 from marketpanel.llm.texts import Words, owners
 from marketpanel.llm.token_tables import (
     COMMON_TOKENS,
+    MAX_TOKEN_BYTES,
     Tokenizer,
     TokenTable,
     count_tokens,
@@ -22,8 +25,13 @@ from marketpanel.llm.token_tables import (
 
 
 def _words_and_end(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """A long word goes by its digest, which unlike any word doesn't end in a space."""
     words = Words.of(texts, lower=True, last_word=BOUNDARY)
-    yield owners(words.bounds), words.array()
+    tokens, is_long = words.array(), np.diff(words.starts) > MAX_TOKEN_BYTES
+    if is_long.any():
+        digests = [hashlib.sha256(word).hexdigest() for word in tokens.filter(is_long).to_pylist()]
+        tokens = pc.replace_with_mask(tokens, is_long, pa.array(digests, pa.binary()))
+    yield owners(words.bounds), tokens
 
 
 def _word_table(docs: DataFrame, training: Column) -> tuple[TokenTable, int]:

@@ -20,9 +20,9 @@ from marketpanel.llm.corpus import text_or_empty
 from marketpanel.llm.texts import bounds_of, chunks, list_array, per_text, struct_array
 from marketpanel.storage.scratch import materialize
 
-# At most this many tokens, of at most this many bytes each, are sent to the tasks.
+# At most this many tokens are sent to the tasks, and no tokenizer may yield longer ones than this.
 COMMON_TOKENS = 500_000
-COMMON_TOKEN_BYTES = 64
+MAX_TOKEN_BYTES = 64
 
 _CHUNK_BYTES = 4 << 20
 
@@ -71,14 +71,13 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, training: Column) -> Dat
 
 def _is_common(table: TokenTable, limit: int) -> Column:
     """Picks up to ``limit`` of the most used rows, from a histogram and so without a sort."""
-    short = F.octet_length(F.col("token").cast("string")) <= COMMON_TOKEN_BYTES
     band = F.floor(8 * F.log2("uses"))
-    histogram = table.rows.where(short).groupBy(band.alias("band")).count().collect()
+    histogram = table.rows.groupBy(band.alias("band")).count().collect()
     for level, tokens in sorted(histogram, reverse=True):
         limit -= tokens
         if limit < 0:
-            return short & (band > level)
-    return short
+            return band > level
+    return F.lit(True)
 
 
 def _sum_common(table: TokenTable, is_common: Column) -> Column:

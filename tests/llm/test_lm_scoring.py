@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.lm_scoring import score_likelihood
 from tests.llm.samples import ODD_ROWS, documents, lower_ascii, prose, words_of
+from tests.support.events import task_totals
 
 ROWS = [(1, "Abab abab ba"), (2, "abba BAB"), (3, "abab ba"), (4, "abc ba"), *ODD_ROWS]
 HELD_OUT = (3, 4, 9005, None)
@@ -61,6 +62,19 @@ def test_scores_equal_brute_force_however_many_tokens_are_joined(spark, depth, c
     assert [row[4:6] for row in found] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
 
 
+def test_a_frequent_long_word_is_counted_exactly_and_crowds_no_task(spark, tmp_path):
+    text = "concat(repeat(repeat('x', 200) || ' ', 50), repeat('x', 200), id % 2) AS text"
+    docs = spark.range(400).selectExpr("id AS doc_id", text)
+    with task_totals(spark, tmp_path / "events") as totals:
+        scores = score_likelihood(docs, F.col("doc_id") % 2 == 0).collect()
+    shares = 200 * 52 + 3 + 1
+    for row in scores:
+        last_word = 0 if row.doc_id % 2 else 200
+        expected = sum(math.log10((c + 1) / shares) for c in [*[10_000] * 50, last_word, 200])
+        assert (row.n_known, row.base_score) == (51 + bool(last_word), pytest.approx(expected))
+    assert totals["most_received"] < 2000
+
+
 def test_held_out_prose_is_cheaper_than_foreign_prose(spark):
     rows = [*((n, prose(n, 200)) for n in range(40)), (40, prose(0, 200, "island"))]
     scores = score_likelihood(documents(spark, rows), F.col("doc_id") < 39)
