@@ -112,8 +112,11 @@ def trigram_query(pattern: str) -> Query | None:
 
 
 def posting_id() -> Column:
-    """The number under which a document is indexed. Rows that share one pool their trigrams."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    """The number under which a document is indexed: its id, or without one a hash of its text.
+
+    Rows that share a number pool their trigrams.
+    """
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()))
 
 
 def trigram_postings(docs: DataFrame) -> DataFrame:

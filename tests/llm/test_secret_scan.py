@@ -88,3 +88,10 @@ def test_every_text_with_a_match_satisfies_the_query():
         narrowed += query is not None
         assert all(satisfies(query, t) for t in texts if re.search(expression, t)), expression
     assert narrowed > 150
+
+
+def test_rows_without_an_id_are_indexed_apart(spark):
+    docs = documents(spark, [(None, "secr"), (None, "cret"), (None, "a secret"), (None, None)])
+    assert search_postings(trigram_postings(docs), {0: trigram_query("secret")}).count() == 1
+    halves = trigram_postings(docs.where("length(text) = 4"))
+    assert search_postings(halves, {0: trigram_query("secret")}).isEmpty()
