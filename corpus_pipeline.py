@@ -3,10 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
 The first four only remove rows and leave every column as it is, whatever its name. Any column may
 hold nulls, rows may repeat, texts may have any length, and no rows in give no rows out.
+
+As a job, ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`` keeps the result of every stage,
+and after a stop goes on with the first unfinished one.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.llm.corpus import read_table
@@ -15,6 +21,8 @@ from marketpanel.llm.exact_dedup import drop_exact_duplicates
 from marketpanel.llm.language_id import drop_rejected_languages
 from marketpanel.llm.mixing import mix_sources
 from marketpanel.llm.simhash import drop_near_duplicates
+from marketpanel.llm.stages import run_stages, stage_volumes
+from marketpanel.session import build_session
 from marketpanel.storage.scratch import materialize
 
 
@@ -58,3 +66,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Store every stage, log where it lies, and print how much text each one left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets a folder for each stage")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("marketpanel").setLevel(logging.INFO)
+    with build_session() as spark:
+        volumes = stage_volumes(run_stages(spark, STAGES, arguments.data_dir, arguments.output_dir))
+        volumes.groupBy("step", "stage").sum("documents", "bytes").sort("step").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
