@@ -24,7 +24,7 @@ from marketpanel.llm.gray_index import link_fingerprints
 from marketpanel.llm.lookups import look_up_salted, look_up_sparse
 from marketpanel.llm.texts import Words, bounds_of, per_text, run_starts, windows
 from marketpanel.operators.components import connected_components
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize, store_and_measure
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -58,20 +58,19 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per input row: ``key``, ``fingerprint`` and, unless alone, ``group`` and ``first_id``."""
+    """Per input row: ``key``, ``fingerprint`` and, unless alone, its group's ``first`` key."""
     fingerprint = simhash(text_or_empty(), shingle_words)
     rows = materialize(docs.select(row_key().alias("key"), fingerprint.alias("fingerprint")))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("key.doc_id").alias("id"), F.count("*").alias("rows"))
-    )
+    place = F.min(F.struct(F.isnull("key.doc_id").alias("without_id"), "key")).alias("place")
+    distinct = materialize(rows.groupBy("fingerprint").agg(place, F.count("*").alias("rows")))
     components = connected_components(link_fingerprints(distinct, max_distance))
     shared = materialize(
         distinct.join(components.toDF("fingerprint", "group").hint("merge"), "fingerprint", "left")
         .where("rows > 1 OR group IS NOT NULL")
-        .select("fingerprint", "id", F.coalesce("group", "fingerprint").alias("group"))
+        .select("fingerprint", "place", F.coalesce("group", "fingerprint").alias("group"))
     )
-    firsts = shared.groupBy("group").agg(F.min("id").alias("first_id"))
-    groups = look_up_salted(shared.drop("id"), firsts, "group", salt="fingerprint")
+    firsts = shared.groupBy("group").agg(F.min("place")["key"].alias("first"))
+    groups = look_up_salted(shared.drop("place"), firsts, "group", salt="fingerprint")
     return look_up_salted(rows, groups, "fingerprint", salt="key")
 
 
@@ -83,16 +82,24 @@ def near_duplicate_groups(
     That id is null only if no row of the group has one. Other columns are ignored.
     """
     return _grouped(docs, shingle_words, max_distance).select(
-        "key.doc_id", "fingerprint", F.coalesce("first_id", "key.doc_id").alias("component_id")
+        "key.doc_id", "fingerprint", F.coalesce("first.doc_id", "key.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, one with its smallest id, with all its columns unchanged."""
+    """Exactly one row of each group, one with its smallest id, with all its columns unchanged.
+
+    Only the rows that go are looked up. One that stays passes straight through, unless it is
+    repeated with the same id and text.
+    """
     grouped = _grouped(docs, shingle_words, max_distance).where("group IS NOT NULL")
-    verdicts = grouped.selectExpr("key", "group", "key.doc_id <=> first_id AS leads").distinct()
+    members = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("leads")).count()
+    surplus = members.where("NOT leads OR count > 1").drop("count")
+    verdicts, measured = store_and_measure(materialize, surplus, repeats=F.count_if("leads"))
     rows = look_up_sparse(packed(docs, key=row_key()), verdicts, "key")
-    leaders = rows.where("leads").groupBy("group").agg(F.min_by("row", "key").alias("row"))
-    return rows.where("group IS NULL").select("row.*").union(leaders.select("row.*"))
+    kept = rows.where("leads IS NULL")
+    if measured["repeats"]:
+        kept = kept.unionByName(rows.where("leads").dropDuplicates(["key"]))
+    return kept.select("row.*")

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.gray_index import PAGE_SIZE, bucket_masks, gray_rank, link_fingerprints
 from marketpanel.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.samples import ODD_ROWS, documents, in_order, lower_ascii, prose, words_of
+from marketpanel.storage.scratch import materialize
+from tests.llm.samples import (
+    ODD_ROWS,
+    documents,
+    final_plan,
+    in_order,
+    lower_ascii,
+    prose,
+    words_of,
+)
 
 
 def signed(bits):
@@ -72,6 +81,14 @@ def test_one_row_of_each_group_stays(spark, either_join):
     assert in_order(left.select("doc_id")) == in_order(firsts.values())
 
 
+def test_the_texts_that_stay_are_read_once_and_not_shuffled(spark):
+    rows = [(None, prose(0, 30)), *((n, prose(n % 3, 30) + " " * n) for n in range(9))]
+    left = drop_near_duplicates(materialize(documents(spark, rows)))
+    plan = final_plan(left)
+    assert "- Exchange " not in plan and "Union" not in plan
+    assert in_order(left.select("doc_id", "text")) == rows[1:4]
+
+
 @pytest.mark.parametrize(("distance", "page_size"), [(4, PAGE_SIZE), (4, 7), (7, 60), (0, 60)])
 def test_the_index_loses_no_link_in_chains_and_crowds(spark, distance, page_size):
     rng = random.Random(distance)
