@@ -10,8 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.operators.reshape import stack
-
 
 class ContractViolation(ValueError):
     """A table lacks columns, types, values or rows that its consumers rely on."""
@@ -66,20 +64,7 @@ def check_accepted(column: str, values: Collection[str]) -> list[RowCheck]:
     return [RowCheck("accepted_values", column, ~F.col(column).isin(*values))]
 
 
-class Failures(NamedTuple):
-    """Assertions by table, check and column, and a row that names its ``assertion`` per failure."""
-
-    assertions: Sequence[tuple[str, str, str]]
-    rows: DataFrame
-
-
-def _label(assertion: tuple[str, str, str]) -> Column:
-    return F.lit(" ".join(assertion))
-
-
-def _result(assertion: tuple[str, str, str]) -> Column:
-    table, check, column = assertion
-    failures = F.count_if(F.col("assertion") == _label(assertion))
+def _result(table: str, check: str, column: str, failures: Column) -> Column:
     return F.struct(
         F.lit(table).alias("table_name"),
         F.lit(check).alias("check_name"),
@@ -89,31 +74,19 @@ def _result(assertion: tuple[str, str, str]) -> Column:
     )
 
 
-def failing_rows(table: str, df: DataFrame, checks: Sequence[RowCheck]) -> Failures:
-    """The failures of all ``checks``, from a single pass over the table.
+def run_row_checks(table: str, df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """One result row per check, all from a single pass over the table.
 
-    Their conditions reach the scan, so Parquet skips the row groups that its statistics clear.
+    The conditions reach the scan, so Parquet can skip the row groups that its statistics clear.
     """
-    assertions = {(table, check.name, check.column): check.fails for check in checks}
-    failed = F.array(*(F.when(fails, _label(name)) for name, fails in assertions.items()))
-    failing = df.where(reduce(operator.or_, assertions.values()))
-    return Failures(list(assertions), failing.select(F.explode(failed).alias("assertion")))
-
-
-def repeated_keys(table: str, df: DataFrame, keys: Sequence[str]) -> Failures:
-    """One failure for each key that occurs more than once, under the last key column's name."""
-    assertion = (table, "unique", keys[-1])
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1)
-    return Failures([assertion], repeated.select(_label(assertion).alias("assertion")))
-
-
-def count_failures(found: Sequence[Failures]) -> DataFrame:
-    """One result row per assertion, also if it passed, from one aggregate over all tables."""
-    results = (_result(assertion) for some in found for assertion in some.assertions)
-    counted = stack(some.rows for some in found).agg(F.array(*results).alias("results"))
-    return counted.select(F.inline("results"))
+    failing = df.where(reduce(operator.or_, (check.fails for check in checks)))
+    results = (
+        _result(table, check.name, check.column, F.count_if(check.fails)) for check in checks
+    )
+    return failing.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def check_unique(table: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result row of :func:`repeated_keys` alone."""
-    return count_failures([repeated_keys(table, df, keys)])
+    """One result row that counts the keys occurring more than once, under the last key's name."""
+    result = _result(table, "unique", keys[-1], F.count_if(F.col("count") > 1))
+    return df.groupBy(*keys).count().agg(result.alias("result")).select("result.*")

@@ -90,11 +90,10 @@ def test_the_calendar_and_the_needed_columns_reach_the_scan(tables, plan):
     assert "raw_labor" not in text
 
 
-def test_row_assertions_reach_the_scans_and_share_one_aggregate(tables, plan):
+def test_row_assertions_reach_the_scan(tables, plan):
     text = plan(quality_report(stage_feeds(tables), marts={}))
     (scan,) = (line for line in text.splitlines() if "raw_rent.parquet" in line)
     assert re.search(r"PushedFilters: \[Or\(.*IsNull\(value\)", scan)
-    assert shuffles(text) == 1
 
 
 @pytest.mark.parametrize("name", FEEDS)
