@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.corpus import shuffle_partitions
-from marketpanel.llm.texts import flat_bytes, lower_ascii, windows
+from marketpanel.llm.texts import bounds_of, flat_bytes, lower_ascii
 from marketpanel.llm.token_tables import Tokenizer, TokenTable, count_tokens
 from marketpanel.storage.scratch import materialize
 
@@ -38,6 +38,8 @@ GRAMS_PER_GROUP = 200_000
 # UTF-8 never uses this byte. It ends every text and is the context of its first bytes.
 BOUNDARY = b"\xff"
 
+_GRAMS_AT_ONCE = 9 << 18
+
 
 def byte_grams(depth: int) -> Tokenizer:
     """One gram for each byte of a text, with A to Z in lower case, and one for its end."""
@@ -46,8 +48,14 @@ def byte_grams(depth: int) -> Tokenizer:
         data, bounds = flat_bytes(texts, BOUNDARY * depth, BOUNDARY)
         padded = np.concatenate([lower_ascii(data), np.zeros(8, np.uint8)])
         eight_bytes = np.ndarray(len(data), "<i8", padded, strides=1)
-        for owner, starts in windows(bounds, depth + 1, 3 << 19):
-            yield owner, pa.array(eight_bytes[starts] & (256 ** (depth + 1) - 1))
+        begins, ends = bounds[:-1], bounds[1:] - depth
+        starts_gram = np.ones(len(data), bool)
+        starts_gram[ends[:, None] + np.arange(depth)] = False
+        for low in range(0, len(data), _GRAMS_AT_ONCE):
+            high = low + _GRAMS_AT_ONCE
+            grams = eight_bytes[low:high][starts_gram[low:high]]
+            grams &= 256 ** (depth + 1) - 1
+            yield bounds_of(ends.clip(low, high) - begins.clip(low, high)), pa.array(grams)
 
     return Tokenizer(split, "long")
 

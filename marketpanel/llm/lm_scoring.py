@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.context_tree import BOUNDARY, DEPTH, context_tree_table
-from marketpanel.llm.texts import Words, owners
+from marketpanel.llm.texts import Words
 from marketpanel.llm.token_tables import (
     COMMON_TOKENS,
     MAX_TOKEN_BYTES,
@@ -31,7 +31,7 @@ def _words_and_end(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     if is_long.any():
         digests = [hashlib.sha256(word).hexdigest() for word in tokens.filter(is_long).to_pylist()]
         tokens = pc.replace_with_mask(tokens, is_long, pa.array(digests, pa.binary()))
-    yield owners(words.bounds), tokens
+    yield words.bounds, tokens
 
 
 def _word_table(docs: DataFrame, training: Column) -> tuple[TokenTable, int]:

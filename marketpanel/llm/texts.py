@@ -6,6 +6,7 @@ A flat array comes with ``bounds``: text ``i`` owns the items ``bounds[i]:bounds
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,12 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on this much text at a time, whatever the size of Spark's batches.
 CHUNK_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Odd 64-bit multipliers for two independent polynomial hashes.
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -30,6 +33,20 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(low, high) for low, high in pairwise(cuts))
 
 
+@contextmanager
+def batches_of(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Limit the Arrow batches of the jobs that run inside the block.
+
+    An executor holds several copies of each batch outside its heap, where nothing can spill.
+    """
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, str(max_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def per_text(
     function: Callable[..., pa.Array], returns: str, max_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:

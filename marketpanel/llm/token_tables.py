@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.corpus import text_or_empty
-from marketpanel.llm.texts import bounds_of, chunks, list_array, per_text, struct_array
+from marketpanel.llm.texts import batches_of, bounds_of, chunks, list_array, per_text, struct_array
 from marketpanel.storage.scratch import materialize
 
 # At most this many tokens are sent to the tasks, and no tokenizer may yield longer ones than this.
@@ -29,7 +29,7 @@ _CHUNK_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """``split`` yields the tokens of some texts in order, in portions of (text number, token)."""
+    """``split`` yields the tokens of some texts in order, in portions of (bounds, tokens)."""
 
     split: Callable[[pa.Array], Iterator[tuple[np.ndarray, pa.Array]]]
     token_type: str
@@ -48,6 +48,12 @@ class TokenTable:
         return [name for name in self.rows.columns if name not in ("token", "uses")]
 
 
+def _store(from_texts: DataFrame) -> DataFrame:
+    """Run a pass over the texts. Tasks hold large tables, so they get just a chunk at a time."""
+    with batches_of(from_texts.sparkSession, _CHUNK_BYTES):
+        return materialize(from_texts)
+
+
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, training: Column) -> DataFrame:
     """Each distinct ``token``, its ``uses`` in all documents and its ``count`` in training ones."""
 
@@ -55,16 +61,16 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, training: Column) -> Dat
         for batch in batches:
             for part in chunks(batch["text"], _CHUNK_BYTES):
                 learned = batch["training"][part].to_numpy(zero_copy_only=False)
-                for owner, tokens in tokenizer.split(batch["text"][part]):
+                for bounds, tokens in tokenizer.split(batch["text"][part]):
                     encoded = tokens.dictionary_encode()
                     codes, distinct = encoded.indices.to_numpy(), encoded.dictionary
-                    uses = np.bincount(codes)
-                    counts = uses - np.bincount(codes[~learned[owner]], minlength=len(uses))
+                    uses, held_out = np.bincount(codes), np.repeat(~learned, np.diff(bounds))
+                    counts = uses - np.bincount(codes[held_out], minlength=len(uses))
                     yield pa.record_batch({"token": distinct, "uses": uses, "count": counts})
 
     texts = docs.select(text_or_empty().alias("text"), training.eqNullSafe(True).alias("training"))
     partial = texts.mapInArrow(count, f"token {tokenizer.token_type}, uses long, count long")
-    return materialize(
+    return _store(
         partial.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
     )
 
@@ -90,14 +96,15 @@ def _sum_common(table: TokenTable, is_common: Column) -> Column:
         sums = {name: np.zeros(len(texts)) for name in values}
         counts, rare_counts = np.zeros((2, len(texts)), np.int64)
         rare = [known[:0]]
-        for owner, tokens in split(texts):
+        for bounds, tokens in split(texts):
             place = pc.index_in(tokens, known).fill_null(len(known)).to_numpy()
+            present = np.flatnonzero(np.diff(bounds))
             for name, column in values.items():
-                sums[name] += np.bincount(owner, column[place], len(texts))
+                sums[name][present] += np.add.reduceat(column[place], bounds[present])
             missed = np.flatnonzero(place == len(known))
             rare.append(tokens.take(missed))
-            counts += np.bincount(owner, minlength=len(texts))
-            rare_counts += np.bincount(owner[missed], minlength=len(texts))
+            counts += np.diff(bounds)
+            rare_counts += np.diff(np.searchsorted(missed, bounds))
         rare = list_array(bounds_of(rare_counts), pa.concat_arrays(rare))
         return struct_array(tokens=counts, rare=rare, **sums)
 
@@ -114,7 +121,7 @@ def sum_over_tokens(
     The texts are read once for all tables. ``common_tokens`` changes the plan, not the result.
     """
     common = {name: _is_common(table, common_tokens) for name, table in tables.items()}
-    partial = materialize(
+    partial = _store(
         docs.select(
             F.monotonically_increasing_id().alias("number"),
             "doc_id",

@@ -4,12 +4,17 @@ import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketpanel.llm import context_tree
 from marketpanel.llm.lm_scoring import score_likelihood
+from marketpanel.llm.texts import BATCH_BYTES_SETTING
 from tests.llm.samples import ODD_ROWS, documents, lower_ascii, prose, words_of
 from tests.support.events import task_totals
+from tests.support.tables import setting
 
 ROWS = [(1, "Abab abab ba"), (2, "abba BAB"), (3, "abab ba"), (4, "abc ba"), *ODD_ROWS]
 HELD_OUT = (3, 4, 9005, None)
@@ -62,6 +67,24 @@ def test_scores_equal_brute_force_however_many_tokens_are_joined(spark, depth, c
     assert [row[4:6] for row in found] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
 
 
+@pytest.mark.parametrize("at_once", [1, 3, 7, 1000])
+def test_each_text_gets_its_own_grams_wherever_portions_end(monkeypatch, at_once):
+    monkeypatch.setattr(context_tree, "_GRAMS_AT_ONCE", at_once)
+    texts = ["", "a", "Zwölf Wörter", "", "abcdefgh"]
+    found = [[] for _ in texts]
+    for bounds, grams in context_tree.byte_grams(4).split(pa.array(texts)):
+        for own, some in zip(found, np.split(grams.to_numpy(), bounds[1:-1])):
+            own += [gram.to_bytes(5, "little") for gram in some.tolist()]
+    framed = [b"\xff" * 4 + lower_ascii(text).encode() + b"\xff" for text in texts]
+    assert found == [[data[n : n + 5] for n in range(len(data) - 4)] for data in framed]
+
+
+def test_the_session_keeps_its_own_batch_size(spark):
+    with setting(spark, BATCH_BYTES_SETTING, "33m"):
+        score_likelihood(documents(spark, ROWS), F.lit(True))
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "33m"
+
+
 def test_a_frequent_long_word_is_counted_exactly_and_crowds_no_task(spark, tmp_path):
     text = "concat(repeat(repeat('x', 200) || ' ', 50), repeat('x', 200), id % 2) AS text"
     docs = spark.range(400).selectExpr("id AS doc_id", text)
