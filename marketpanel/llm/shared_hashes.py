@@ -3,27 +3,34 @@
 A row per hash would spend most of the shuffle on row headers. Hashes therefore travel in *packets*:
 arrays with all that one task has for one ``part`` of the next step. On the way out a part is a
 bucket of the hash range, which a task sorts. On the way back it is the block of documents that
-was the packet's ``origin``.
+was the hash's origin.
 
-A block sends each of its distinct hashes to the hash's own bucket just once, for its
-earliest document. Where it has a hash several times, it sends those occurrences to a salted bucket,
-where they are evidence enough for each other. A passage in a third of all documents crowds no
-bucket.
+A packet from every part to every other would in the end be a row per hash again. Many parts are
+therefore laid out as a square, and hashes change packets once: in the row of their target and the
+column of their origin. Each part then sends to only the square root of all parts.
+
+A block sends each of its distinct hashes to the hash's own bucket just once, for its earliest
+document. Where it has a hash several times, it sends those occurrences to a salted bucket, where
+they are evidence enough for each other. A passage in a third of all documents crowds no bucket.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from marketpanel.llm.corpus import shuffle_partitions
 from marketpanel.llm.texts import list_array, run_starts
 
+# Up to this many parts, packets are full enough not to be worth a second shuffle.
+MAX_FAN_OUT = 32_768
+
 
 class Hashes(NamedTuple):
     """Occurrences in documents. An unsigned 64-bit route picks the bucket, and stays behind."""
@@ -37,44 +44,90 @@ class Hashes(NamedTuple):
         return Hashes(*(column[places] for column in self))
 
 
-def document_block(parts: int) -> Column:
-    """A document's part. Neither the rows of one id nor the copies of one text crowd a block."""
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
-
-
 def part_of(group: pa.Table) -> int:
     """The number of the block or bucket to which these rows belong."""
     return group["part"][0].as_py()
 
 
-def by_part(rows: DataFrame, parts: int) -> GroupedData:
-    """Group by ``part``. Parts are few and large, so they are dealt out in turn and not by hash."""
-    return rows.repartitionById(min(parts, shuffle_partitions(rows)), "part").groupBy("part")
+def packet_schema(hash_type: str) -> str:
+    """The columns of packets whose values have this SQL type. Addresses are run-length encoded."""
+    addresses = "origins array<int>, targets array<int>, runs array<int>"
+    return f"part int, doc_ids array<long>, hashes array<{hash_type}>, {addresses}"
 
 
-def packet_schema(hash_type: str) -> str:
-    """The columns of packets whose values have this SQL type."""
-    return f"part int, origin int, doc_ids array<long>, hashes array<{hash_type}>"
+def _pack(
+    parts: np.ndarray, origins: np.ndarray, targets: np.ndarray, ids: np.ndarray, values: np.ndarray
+) -> pa.Table:
+    bounds, runs = np.append(run_starts(parts), len(parts)), run_starts(origins, targets)
+    run_bounds = np.searchsorted(runs, bounds)
+    return pa.table(
+        {
+            "part": parts[bounds[:-1]].astype(np.int32),
+            "doc_ids": list_array(bounds, ids),
+            "hashes": list_array(bounds, values),
+            "origins": list_array(run_bounds, origins[runs].astype(np.int32)),
+            "targets": list_array(run_bounds, targets[runs].astype(np.int32)),
+            "runs": list_array(run_bounds, np.diff(runs, append=len(parts)).astype(np.int32)),
+        }
+    )
+
 
+def _flat(packets: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(packets[name]).to_numpy()
 
-def _pack(origin: int, parts: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
-    starts = run_starts(parts)
-    addresses = parts[starts].astype(np.int32), np.full(len(starts), origin, np.int32)
-    lists = (list_array(np.append(starts, len(parts)), column) for column in (doc_ids, values))
-    return pa.table([*addresses, *lists], ["part", "origin", "doc_ids", "hashes"])
+
+def _addresses(packets: pa.Table, name: str) -> np.ndarray:
+    return np.repeat(_flat(packets, name), _flat(packets, "runs"))
 
 
 def unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The document and the value of every hash in some packets."""
-    return tuple(pc.list_flatten(packets[name]).to_numpy() for name in ("doc_ids", "hashes"))
+    return _flat(packets, "doc_ids"), _flat(packets, "hashes")
+
+
+def _forward(packets: pa.Table) -> pa.Table:
+    origins, targets = _addresses(packets, "origins"), _addresses(packets, "targets")
+    order = np.argsort(targets, kind="stable")
+    return _pack(*(column[order] for column in (targets, origins, targets, *unpack(packets))))
+
+
+@dataclass(frozen=True)
+class Routing:
+    """How packets get from each of so many ``parts`` to the others."""
+
+    parts: int
+    max_fan_out: int = MAX_FAN_OUT
+
+    @property
+    def columns(self) -> int:
+        """The width of the square, or 1 if packets go straight to their targets."""
+        return math.isqrt(self.parts) if self.parts > self.max_fan_out else 1
+
+    def send(
+        self, origin: int, targets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray
+    ) -> pa.Table:
+        """The packets of one part, from hashes that come grouped by their ``targets``."""
+        stops = targets - targets % self.columns + origin % self.columns
+        return _pack(stops, np.broadcast_to(origin, targets.shape), targets, doc_ids, values)
+
+    def by_part(self, rows: DataFrame) -> GroupedData:
+        """Group by ``part``. Parts are large, so they are dealt out in turn and not by hash."""
+        partitions = min(self.parts, shuffle_partitions(rows))
+        return rows.repartitionById(partitions, "part").groupBy("part")
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        """Group what :meth:`send` gave by its targets."""
+        if self.columns > 1:
+            packets = self.by_part(packets).applyInArrow(_forward, packets.schema)
+        return self.by_part(packets)
 
 
-def to_buckets(block: int, hashes: Hashes, parts: int) -> pa.Table:
+def to_buckets(block: int, hashes: Hashes, routing: Routing) -> pa.Table:
     """The packets that one ``block`` of documents sends out."""
 
     def packets(chosen: Hashes, salt: int) -> pa.Table:
-        bucket = ((chosen.routes >> 32) * np.uint64(parts) >> 32).astype(np.int64)
-        return _pack(block, (bucket + salt) % parts, chosen.doc_ids, chosen.values)
+        bucket = ((chosen.routes >> 32) * np.uint64(routing.parts) >> 32).astype(np.int32)
+        return routing.send(block, (bucket + salt) % routing.parts, chosen.doc_ids, chosen.values)
 
     hashes = hashes.take(np.argsort(hashes.routes))
     starts = run_starts(hashes.routes, hashes.values)
@@ -84,18 +137,16 @@ def to_buckets(block: int, hashes: Hashes, parts: int) -> pa.Table:
     return pa.concat_tables([packets(earliest, 0), packets(repeated, block)])
 
 
-def shared_hashes(packets: DataFrame, parts: int, earlier_only: bool) -> DataFrame:
-    """Packets, by :func:`document_block`, of the hashes that another document has as well.
+def shared_hashes(packets: DataFrame, routing: Routing, earlier_only: bool) -> DataFrame:
+    """Packets, back to their blocks, of the hashes that another document has as well.
 
     With ``earlier_only`` that document must have a smaller id.
     """
 
     def compare(bucket: pa.Table) -> pa.Table:
         ids, values = unpack(bucket)
-        lengths = pc.list_value_length(bucket["hashes"]).to_numpy()
-        blocks = np.repeat(bucket["origin"].to_numpy(), lengths)
         order = np.argsort(values)
-        blocks, ids, values = blocks[order], ids[order], values[order]
+        blocks, ids, values = _addresses(bucket, "origins")[order], ids[order], values[order]
         starts = run_starts(values)
         sizes = np.diff(starts, append=len(values))
         shared = ids > np.repeat(np.minimum.reduceat(ids, starts), sizes)
@@ -104,6 +155,6 @@ def shared_hashes(packets: DataFrame, parts: int, earlier_only: bool) -> DataFra
         blocks, ids, values = blocks[shared], ids[shared], values[shared]
         # Runs of one id compress well in the shuffle.
         order = np.lexsort([ids, blocks])
-        return _pack(part_of(bucket), blocks[order], ids[order], values[order])
+        return routing.send(part_of(bucket), blocks[order], ids[order], values[order])
 
-    return by_part(packets, parts).applyInArrow(compare, packets.schema)
+    return routing.deliver(packets).applyInArrow(compare, packets.schema)

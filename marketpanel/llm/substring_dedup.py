@@ -24,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.llm.bloom import bloom_filter
 from marketpanel.llm.corpus import text_or_empty
 from marketpanel.llm.shared_hashes import (
+    MAX_FAN_OUT,
     Hashes,
-    by_part,
-    document_block,
+    Routing,
     packet_schema,
     part_of,
     shared_hashes,
@@ -43,6 +44,7 @@ from marketpanel.llm.texts import (
     owners,
     window_hashes,
 )
+from marketpanel.storage.scratch import materialize
 
 WINDOW_WORDS = 13
 PERIOD = 7
@@ -50,6 +52,9 @@ PERIOD = 7
 # A block of documents has about this much text, and a bucket as many hashes as that yields.
 PART_BYTES = 8 << 20
 
+# What a row weighs in a task beside its text, so that empty ones fill blocks too.
+_ROW_BYTES = 16
+
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
@@ -96,7 +101,7 @@ class _Passages:
     window: int
     period: int
     cover: tuple[int, ...]
-    parts: int
+    routing: Routing
 
     def _anchors(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text, start, hash and short hash of each anchor. A chance match only costs time."""
@@ -111,7 +116,7 @@ class _Passages:
         block, docs = part_of(docs), docs.filter(docs["doc_id"].is_valid())
         ids, words = docs["doc_id"].to_numpy(), Words.of(docs["text"].combine_chunks())
         owner, _, full, short = self._anchors(words, words.hashes())
-        return to_buckets(block, Hashes(ids[owner], full, short), self.parts)
+        return to_buckets(block, Hashes(ids[owner], full, short), self.routing)
 
     def extend(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
         """Packets of the windows that hold one of the shared ``anchors`` of a block."""
@@ -125,7 +130,7 @@ class _Passages:
         precedes_anchor = _within_reach(is_shared[::-1], self.period)[::-1]
         owner, starts = _whole_runs(words, precedes_anchor, self.window)
         value, route = (window_hashes(hashes, starts, self.window, m) for m in MULTIPLIERS)
-        return to_buckets(block, Hashes(ids[owner], route, value.view(np.int64)), self.parts)
+        return to_buckets(block, Hashes(ids[owner], route, value.view(np.int64)), self.routing)
 
     def remove(self, docs: pa.Table, repeated: pa.Table) -> pa.Table:
         """Take the words of the ``repeated`` windows out of the texts of a block."""
@@ -149,39 +154,64 @@ class _Passages:
         )
 
 
+def _in_blocks(texts: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
+    """The texts, each with the ``part`` that is its block, and the number of blocks.
+
+    A hash of id and text picks the block, so neither the rows of one id nor the copies of one text
+    crowd it. Rows that are equal in both and would fill a block draw a number each instead. Those
+    rows are stored, so that a retried task finds the same numbers.
+    """
+    rows = texts.withColumn("hash", F.xxhash64("doc_id", "text"))
+    volumes = rows.groupBy("hash").agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length("text") + _ROW_BYTES).alias("volume")
+    )
+    is_crowd = (F.col("rows") > 1) & (F.col("volume") > part_bytes)
+    volume, crowds = volumes.agg(F.sum("volume"), F.count_if(is_crowd)).first()
+    if crowds:
+        crowded, others = bloom_filter(materialize(volumes.where(is_crowd))).split(rows)
+        drawn = crowded.withColumn("hash", F.xxhash64(F.monotonically_increasing_id()))
+        rows = others.unionByName(materialize(drawn))
+    # More parts mean smaller packets, so there are no more than memory and cores call for.
+    parts = max((volume or 0) // part_bytes, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("part", F.pmod("hash", F.lit(parts)).cast("int")).drop("hash"), parts
+
+
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, period: int = PERIOD
+    docs: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    period: int = PERIOD,
+    part_bytes: int = PART_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word goes if it lies in ``window_words`` consecutive words that a document with a smaller id
     has too, judged on the input. ``kept_text`` is the other words, joined by single spaces. A
-    longer ``period`` takes fewer but shorter anchors, and never changes the result.
+    longer ``period`` takes fewer but shorter anchors. Like ``part_bytes`` and ``max_fan_out``, it
+    never changes the result.
 
     A null or empty text has no words, and texts of any length are compared whole. Repeats within a
-    document stay, and so do repeats between rows of one id; only rows that are equal in both id and
-    text share a task for certain. A row without an id neither loses words nor takes any from
-    others. Other columns are ignored, and no rows give no rows.
+    document stay, and so do repeats between rows of one id; repeated rows each get a result. A row
+    without an id neither loses words nor takes any from others. Other columns are ignored, and no
+    rows give no rows.
     """
     if min(window_words, period) < 1:
         raise ValueError("window_words and period must be positive")
     period = min(period, window_words)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Every part sends a packet to every other, so there are no more than memory and cores call for.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    parts = max(size // PART_BYTES, 4 * cores)
-    passages = _Passages(window_words, period, difference_cover(period), parts)
+    texts, parts = _in_blocks(texts, part_bytes)
+    routing = Routing(parts, max_fan_out)
+    passages = _Passages(window_words, period, difference_cover(period), routing)
 
-    # All three steps group the same texts alike, so Spark shuffles them only once. A step's output
-    # depends on its block and not on the order of the rows, so a retried task repeats it exactly.
-    blocks = by_part(texts.withColumn("part", document_block(parts)), parts)
+    # All three steps group the same texts alike, so Spark shuffles them only once. What a step sends
+    # to each part doesn't depend on the order of its rows, so a retried task sends the same.
+    blocks = routing.by_part(texts)
 
     def with_texts(packets: DataFrame, step: Callable, schema: str) -> DataFrame:
-        paired = blocks.cogroup(by_part(packets, parts))
+        paired = blocks.cogroup(routing.deliver(packets))
         return paired.applyInArrow(lambda block, found: step(block, found), schema)
 
     anchors = blocks.applyInArrow(lambda block: passages.anchors(block), packet_schema("int"))
-    shared = shared_hashes(anchors, parts, earlier_only=False)
+    shared = shared_hashes(anchors, routing, earlier_only=False)
     extended = with_texts(shared, passages.extend, packet_schema("long"))
-    return with_texts(shared_hashes(extended, parts, earlier_only=True), passages.remove, _RESULT)
+    return with_texts(shared_hashes(extended, routing, earlier_only=True), passages.remove, _RESULT)

@@ -1,6 +1,7 @@
 """Passage removal against hashing every window."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from marketpanel.llm.substring_dedup import difference_cover, remove_repeated_passages
 from marketpanel.storage.scratch import materialize
 from tests.llm.samples import ODD_ROWS, documents, final_plan, in_order, prose, words_of
+from tests.support.events import task_totals
 
 
 def brute_force(rows, size):
@@ -43,13 +45,17 @@ def test_a_window_is_found_at_every_alignment_and_a_shorter_one_never(spark):
     assert removed == {n: 13 if n % 2 and n < 98 else 0 for n in range(196)}
 
 
-@pytest.mark.parametrize(("size", "period", "partitions"), [(13, 7, 1), (13, 7, 16), (4, 7, 3)])
-def test_results_equal_brute_force(spark, size, period, partitions):
+@pytest.mark.parametrize(
+    ("size", "period", "partitions", "plan"),
+    [(13, 7, 1, {}), (13, 7, 16, {}), (4, 7, 3, {}), (13, 7, 3, {"max_fan_out": 1})],
+)
+def test_results_equal_brute_force(spark, size, period, partitions, plan):
     rng, common = random.Random(size), prose("common", 55)
     rows = [(n, " ".join(rng.choices("abA"[: 2 + n % 2], k=n * 7 % 71))) for n in range(150)]
     rows += [(200 + n, f"{prose(n, n % 9)} {common} {prose(-n, 20)}") for n in range(75)]
     rows += [(None, common), (-5, f"{prose(1, 20, 'south')} " * 3), *[(-4, prose(2, 20))] * 2]
-    found = remove_repeated_passages(documents(spark, rows + ODD_ROWS, partitions), size, period)
+    docs = documents(spark, rows + ODD_ROWS, partitions)
+    found = remove_repeated_passages(docs, size, period, **plan)
     assert in_order(found) == in_order(brute_force(rows + ODD_ROWS, size))
 
 
@@ -61,6 +67,28 @@ def test_the_rows_of_a_hot_id_are_spread_and_still_judged_as_one_document(spark)
     assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 90
 
 
+@pytest.mark.parametrize("repeated", [(5, prose("hot", 15)), (None, None)])
+def test_a_much_repeated_row_is_spread_and_every_copy_answered(spark, repeated):
+    rows = [(1, prose("hot", 14)), (9, prose("hot", 15)), *[repeated] * 400]
+    found = remove_repeated_passages(documents(spark, rows), part_bytes=4000)
+    placed = found.withColumn("partition", F.spark_partition_id()).collect()
+    assert in_order(row[:-1] for row in placed) == in_order(brute_force(rows, 13))
+    assert max(Counter(row.partition for row in placed).values()) < 90
+
+
+def test_many_parts_exchange_few_packets(spark, tmp_path):
+    rows = [(n, prose(n % 200, 400)) for n in range(400)]
+    docs, expected = materialize(documents(spark, rows)), in_order(brute_force(rows, 13))
+
+    def shuffled(max_fan_out):
+        found = remove_repeated_passages(docs, part_bytes=10_000, max_fan_out=max_fan_out)
+        with task_totals(spark, tmp_path / str(max_fan_out)) as totals:
+            assert in_order(found) == expected
+        return totals["shuffled"]
+
+    assert shuffled(10) < shuffled(1000) / 2
+
+
 def test_the_texts_are_shuffled_once_for_all_three_steps(spark):
     docs = materialize(documents(spark, [(n, prose(n % 2, 30)) for n in range(9)]))
     plan = final_plan(remove_repeated_passages(docs))
