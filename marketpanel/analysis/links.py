@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import period_start
 from marketpanel.operators.components import connected_components, neighbour_counts, shared_groups
+from marketpanel.operators.joins import look_up
 from marketpanel.operators.ranks import aggregate_ranked, median
-from marketpanel.operators.skew import splittable
 from marketpanel.schemas import DATE
 from marketpanel.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def _groups(markets: DataFrame, shared: DataFrame) -> DataFrame:
     groups = components.groupBy("component").agg(
         F.min("market_id").alias("smallest"), F.count("*").alias("members")
     )
-    linked = components.join(splittable(groups), "component")
+    linked = look_up(components, groups, ["component"])
     return markets.join(linked, "market_id", "left").select(
         "market_id",
         F.coalesce("smallest", "market_id").alias("group_id"),
@@ -51,7 +51,8 @@ def regional_rent(raw_rent: DataFrame, groups: DataFrame) -> DataFrame:
     ``repeated_rows`` is how many more rows adding up the markets would have counted.
     """
     usable = raw_rent.where("value > 0 AND region_name IS NOT NULL")
-    rents = usable.join(materialize(groups.select("market_id", "group_id")), "market_id")
+    usable = usable.select("market_id", "region_name", DATE, "value")
+    rents = look_up(usable, groups.select("market_id", "group_id"), ["market_id"])
     zips = rents.groupBy("group_id", period_start().alias(DATE), "region_name").agg(
         F.max("value").alias("rent"), (F.count("*") - 1).alias("repeats")
     )

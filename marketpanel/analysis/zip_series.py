@@ -10,7 +10,7 @@ from marketpanel.functions.dates import month_number
 from marketpanel.functions.statistics import varies
 from marketpanel.marts.derived import burden_pct, is_burdened
 from marketpanel.operators.filters import filter_calendar
-from marketpanel.operators.skew import splittable
+from marketpanel.operators.joins import look_up
 from marketpanel.operators.upsert import keep_last
 from marketpanel.operators.windows import in_date_order, minmax_score, months_earlier, rebase_index
 from marketpanel.schemas import DATE, MARKET, ZIP_SERIES
@@ -72,7 +72,7 @@ def yearly_burden(rents: DataFrame, raw_survey: DataFrame) -> DataFrame:
         F.avg("rent").alias("mean_rent"), F.collect_list("rent").alias("rents")
     )
     income = F.col("income")
-    return years.join(splittable(incomes), ["market_id", "year"]).select(
+    return look_up(years, incomes, ["market_id", "year"]).select(
         *ZIP_SERIES,
         "year",
         income,

@@ -17,10 +17,9 @@ from marketpanel.analysis.states import with_state
 from marketpanel.analysis.zip_series import fill_gaps
 from marketpanel.functions.dates import month_number
 from marketpanel.operators.filters import filter_calendar
-from marketpanel.operators.joins import align_to_spine, join_skewed
+from marketpanel.operators.joins import align_to_spine, join_skewed, look_up
 from marketpanel.operators.ranks import aggregate_ranked, median
 from marketpanel.operators.reshape import stack
-from marketpanel.operators.skew import splittable
 from marketpanel.operators.windows import in_date_order, months_earlier, so_far, whole_series
 from marketpanel.schemas import DATE, MARKET, MARKET_MONTH, ZIP_SERIES
 from marketpanel.settings import Calendar
@@ -62,7 +61,7 @@ def market_paths(changes: DataFrame, markets: DataFrame, calendar: Calendar) ->
     states = by_state.join(nation, DATE).select(
         "state_code", DATE, _shrunk("nation_step").alias("state_step")
     )
-    stepped = local.join(splittable(states), ["state_code", DATE])
+    stepped = look_up(local, states, ["state_code", DATE])
     stepped = stepped.withColumn("step", _shrunk("state_step"))
     path = F.sum("step").over(so_far(MARKET)).alias("path")
     return materialize(stepped.select(*MARKET_MONTH, "zips", "changes", "step", path))

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.operators.skew import splittable
+from marketpanel.operators.joins import join_skewed, look_up
 from marketpanel.storage.scratch import materialize
 
 # Members of a group up to this size are paired directly; larger groups are counted as wholes.
@@ -23,7 +23,7 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     groups = memberships.groupBy("group").agg(
         F.count("*").alias("size"), F.min("member").alias("anchor")
     )
-    return materialize(memberships.join(splittable(groups.where("size > 1")), "group"))
+    return materialize(look_up(memberships, groups.where("size > 1"), ["group"]))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -98,7 +98,7 @@ def neighbour_counts(shared: DataFrame, small_group: int = SMALL_GROUP) -> DataF
     # Numbering in this order keeps the members of a group in few bitmaps.
     numbered = listed.orderBy("large").withColumn("number", F.monotonically_increasing_id() + 1)
     signatures = materialize(numbered)
-    through_large = signatures.join(splittable(_reach_of_large_groups(signatures)), "large")
+    through_large = join_skewed(signatures, _reach_of_large_groups(signatures), ["large"])
     only_through_small = (
         pairs.join(signatures, "member", "left")
         .join(signatures.selectExpr("member AS other", "large AS other_large"), "other", "left")

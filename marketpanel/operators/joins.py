@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.reshape import month_spine, stack
-from marketpanel.operators.skew import row_salt, split_hot_keys
+from marketpanel.operators.skew import fits_broadcast, row_salt, split_hot_keys
 from marketpanel.schemas import DATE
 from marketpanel.settings import Calendar
+from marketpanel.storage.scratch import materialize, store_and_measure
 
 
 def join_null_safe(
@@ -48,6 +49,20 @@ def join_skewed(
     return stack(parts)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a narrow ``table`` of one row per key, at any size and skew.
+
+    The table is stored and counted. If it is small it is broadcast, and ``rows`` stay where they
+    are. Otherwise this is :func:`join_skewed`.
+    """
+    table, measured = store_and_measure(materialize, table, rows=F.count("*"))
+    if fits_broadcast(table, measured["rows"]):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_skewed(rows, table.hint("merge"), keys, how)
+
+
 def align_to_spine(
     entities: DataFrame, calendar: Calendar, frames: Iterable[DataFrame]
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.operators.joins import look_up
 from marketpanel.operators.reshape import stack
-from marketpanel.operators.skew import splittable
 from marketpanel.operators.upsert import keep_last
 from marketpanel.sources.crosswalk import market_listings
 from marketpanel.sources.decoding import run_decoder
@@ -38,7 +38,7 @@ def crosswalk_audit(market_codes: DataFrame, raw: Mapping[str, DataFrame]) -> Da
     )
     sharing = listed.groupBy("feed", "code").agg(F.count_distinct("market_id").alias("markets"))
     status = F.when(F.col("stored_rows") == 0, "no_data").when(F.col("listings") == 0, "not_listed")
-    return counts.join(splittable(sharing), ["feed", "code"], "left").select(
+    return look_up(counts, sharing, ["feed", "code"], "left").select(
         "market_id",
         "feed",
         "code",

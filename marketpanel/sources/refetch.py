@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.operators.skew import splittable
+from marketpanel.operators.joins import look_up
 from marketpanel.schemas import Table
 
 REFETCH_QUEUE = Table(
@@ -45,8 +45,7 @@ def open_requests(receipts: DataFrame, survey_requests: DataFrame) -> DataFrame:
     )
     accepted = answers.where("stage IS NULL").groupBy("request").agg(F.max("turn").alias("mended"))
     unmended = (
-        answers.where("stage IS NOT NULL")
-        .join(splittable(accepted), "request", "left")
+        look_up(answers.where("stage IS NOT NULL"), accepted, ["request"], "left")
         .where("mended IS NULL OR turn > mended")
         .groupBy("request")
         .agg(

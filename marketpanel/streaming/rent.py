@@ -9,7 +9,7 @@ from marketpanel.functions.dates import period_start
 from marketpanel.marts.monthly import monthly_median
 from marketpanel.marts.staging import stage_rent
 from marketpanel.operators.filters import could_match, in_months_of
-from marketpanel.operators.skew import splittable
+from marketpanel.operators.joins import look_up
 from marketpanel.operators.upsert import REVISION
 from marketpanel.schemas import (
     DATE,
@@ -71,7 +71,7 @@ def follow_market_rent(warehouse: Warehouse, landing_dir: str) -> None:
         rents = stage_rent(rents_near(warehouse, applied)).select(
             "market_id", period_start().alias(DATE), "zip_code", "asking_rent_usd"
         )
-        affected = rents.join(splittable(touched), list(MARKET_MONTH), "left_semi")
+        affected = look_up(rents, touched, MARKET_MONTH)
         medians = monthly_median(materialize(affected)).withColumnRenamed(RENT, "median_rent")
         store_batch(warehouse, MARKET_RENT, medians, batch_id)
 

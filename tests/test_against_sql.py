@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from marketpanel.catalog import all_queries
+from marketpanel.operators.skew import BROADCAST_SETTING
 from marketpanel.sqltext import statement_files
 from tests.support.compare import assert_same_rows, run_sql, stated
-from tests.support.tables import frame
+from tests.support.tables import frame, setting
 
 QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & statement_files())
@@ -47,6 +48,13 @@ def test_splitting_hot_keys_changes_nothing(spark, awkward_dir, name, hot_key_ro
     assert_same_rows(QUERIES[name](spark, awkward_dir), stated(awkward_dir, name))
 
 
+@pytest.mark.parametrize("hot_key_rows", [2], indirect=True)
+@pytest.mark.parametrize("name", ["crosswalk_audit", "linked_markets", "zip_rent_burden"])
+def test_lookups_too_large_to_broadcast_change_nothing(spark, awkward_dir, name, hot_key_rows):
+    with setting(spark, BROADCAST_SETTING, 1):
+        assert_same_rows(QUERIES[name](spark, awkward_dir), stated(awkward_dir, name))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables_give_every_statement_rows(awkward_dir, name):
     assert stated(awkward_dir, name).num_rows > 0

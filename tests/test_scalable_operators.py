@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components, neighbour_counts, shared_groups
-from marketpanel.operators.joins import join_null_safe, join_on_substring, join_skewed
+from marketpanel.operators.joins import join_null_safe, join_on_substring, join_skewed, look_up
 from marketpanel.operators.ranks import aggregate_ranked, gini, median, quantile, rank_in_slices
 from marketpanel.operators.sequences import in_sequence
 from marketpanel.operators.skew import BROADCAST_SETTING, split_hot_keys
@@ -85,6 +85,23 @@ def test_a_salted_join_equals_the_plain_one(spark, values, hot_key_rows, how, nu
     assert tuples(join_skewed(values, lookup, keys, how, null_safe)) == tuples(plain)
 
 
+@pytest.mark.parametrize("hot_key_rows", [1000], indirect=True)
+@pytest.mark.parametrize(("broadcast_rows", "most_received"), [(50, 0), (49, 9999)])
+def test_a_lookup_is_broadcast_if_counted_small_and_else_salted(
+    spark, tmp_path, hot_key_rows, broadcast_rows, most_received
+):
+    rows = spark.range(20_000).selectExpr("if(id < 100, nullif(id, 7), 0) AS key", "id")
+    table = spark.range(50).selectExpr("id AS key", "id + 1 AS factor")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, BROADCAST_SETTING, broadcast_rows),
+        task_totals(spark, tmp_path / "events") as totals,
+    ):
+        found = tuples(look_up(rows, table, ["key"], "left"))
+    assert found == tuples(rows.join(table, "key", "left"))
+    assert totals["most_received"] <= most_received
+
+
 @pytest.mark.parametrize("hot_key_rows", [1000], indirect=True)
 def test_a_hot_join_key_is_spread_without_adaptive_execution(spark, tmp_path, hot_key_rows):
     rows = spark.range(20_000).selectExpr("if(id < 100, id, 0) AS key", "id")
