@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.corpus import packed, row_key, shuffle_partitions, text_or_empty, uniform
 from marketpanel.llm.lookups import look_up_salted
+from marketpanel.llm.repeats import in_runs, tell_apart
 from marketpanel.storage.scratch import materialize
 
 SMOOTHING = 0.5
@@ -24,8 +25,6 @@ PARTITION_BYTES = 128 << 20
 # A small source may lie in a few input partitions and yet make up much of the mixture. Above this
 # rate it is spread over the cluster before it is copied, in runs of bounded length and volume.
 MAX_RATE_IN_PLACE = 8
-RUN_COPIES = 10_000
-RUN_BYTES = 32 << 20
 
 # From this count on, two terms of Stirling's series give a factorial to thirteen digits.
 _STIRLING_FROM = 100
@@ -63,13 +62,8 @@ def poisson_quantile(mean: Column, chance: Column) -> Column:
 def _spread_high_rates(drawn: DataFrame, partitions: int) -> DataFrame:
     """Cut the ``copies`` of much repeated rows into runs, each after ``earlier`` ones."""
     high = F.col("rate") > MAX_RATE_IN_PLACE
-    length = F.least(F.ceil(RUN_BYTES / F.col("volume")), F.lit(RUN_COPIES)).cast("int")
-    runs = (
-        drawn.where(high)
-        .withColumn("earlier", F.explode(F.sequence(F.lit(0), "copies", length)))
-        .withColumn("copies", F.least(F.col("copies") - F.col("earlier"), length))
-    )
-    return drawn.where(~high).unionByName(runs.repartition(partitions, "draw", "earlier"))
+    runs = in_runs(drawn.where(high)).repartition(partitions, "hash", "earlier")
+    return drawn.where(~high).unionByName(runs)
 
 
 def _weight(weights: Mapping[str | None, float] | None, smoothing: float) -> Column:
@@ -99,8 +93,8 @@ def mix_sources(
 
     Three columns are added, replacing any of their names: the source's ``rate``, the row's ``copy``
     from 1, and ``shuffle_key``, by which the partitions and their rows are sorted. Null is a source
-    like any other, and a null text has the volume of an empty one. Rows with equal id and text draw
-    the same count. No rows, or no weight on any, give an empty result.
+    like any other, and a null text has the volume of an empty one. Repeated rows each draw their
+    own count and places. No rows, or no weight on any, give an empty result.
     """
     if not 0 <= epochs < math.inf:
         raise ValueError("epochs must be finite and not negative")
@@ -108,26 +102,32 @@ def mix_sources(
         docs.drop("rate", "copy", "shuffle_key"),
         source=F.struct("source"),
         volume=F.octet_length(text_or_empty()).cast("long") + 1,
-        draw=F.xxhash64(F.lit(seed), row_key()),
+        hash=F.xxhash64(F.lit(seed), row_key()),
     )
-    volumes = rows.groupBy("source").agg(F.sum("volume").alias("volume"))
+    in_all = F.sum("volume").alias("volume")
+    draws = rows.groupBy("source", "hash").agg(in_all, (F.count("*") > 1).alias("repeated"))
+    volumes = draws.groupBy("source").agg(in_all, F.bool_or("repeated").alias("repeated"))
     sources = materialize(volumes.withColumn("weight", _weight(weights, smoothing)))
     # Decimals add up to the same total in any order, which doubles don't.
-    totals = ("sum(weight::decimal(38, 18))", "sum(volume)", "max(weight / volume)")
-    weight, volume, densest = (float(total or 0) for total in sources.selectExpr(*totals).first())
+    totals = sources.selectExpr(
+        "sum(weight::decimal(38, 18))", "sum(volume)", "max(weight / volume)", "count_if(repeated)"
+    )
+    weight, volume, densest, repeats = (float(total or 0) for total in totals.first())
+    if repeats:
+        rows = tell_apart(rows, draws.where("repeated"))
     target = epochs * volume
     partitions = max(shuffle_partitions(docs), math.ceil(target / PARTITION_BYTES))
     rate = F.col("weight") / (weight or 1) * target / F.col("volume")
     rates = sources.select("source", rate.alias("rate"))
 
-    drawn = look_up_salted(rows, rates, "source", salt="draw").withColumns(
-        {"earlier": F.lit(0), "copies": poisson_quantile(F.col("rate"), uniform("draw"))}
+    drawn = look_up_salted(rows, rates, "source", salt="hash").withColumns(
+        {"earlier": F.lit(0), "copies": poisson_quantile(F.col("rate"), uniform("hash"))}
     )
     if densest * target > MAX_RATE_IN_PLACE * weight:
         drawn = _spread_high_rates(drawn, partitions)
     repeated = drawn.select("*", F.posexplode(F.array_repeat(F.lit(True), "copies")))
     place = F.col("earlier") + F.col("pos")
-    shuffle_key = uniform("draw", place).alias("shuffle_key")
+    shuffle_key = uniform("hash", place).alias("shuffle_key")
     mixture = repeated.select("row.*", "rate", (place + 1).alias("copy"), shuffle_key)
     # The keys are uniform, so equal ranges of them need no sampling pass to find their limits.
     partition = (F.col("shuffle_key") * partitions).cast("int")

@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.bloom import bloom_filter
 from marketpanel.llm.corpus import text_or_empty
+from marketpanel.llm.repeats import tell_apart
 from marketpanel.llm.shared_hashes import (
     MAX_FAN_OUT,
     Hashes,
@@ -44,7 +44,6 @@ from marketpanel.llm.texts import (
     owners,
     window_hashes,
 )
-from marketpanel.storage.scratch import materialize
 
 WINDOW_WORDS = 13
 PERIOD = 7
@@ -158,22 +157,20 @@ def _in_blocks(texts: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
     """The texts, each with the ``part`` that is its block, and the number of blocks.
 
     A hash of id and text picks the block, so neither the rows of one id nor the copies of one text
-    crowd it. Rows that are equal in both and would fill a block draw a number each instead. Those
-    rows are stored, so that a retried task finds the same numbers.
+    crowd it. Rows that are equal in both and would fill a block are told apart first.
     """
-    rows = texts.withColumn("hash", F.xxhash64("doc_id", "text"))
-    volumes = rows.groupBy("hash").agg(
-        F.count("*").alias("rows"), F.sum(F.octet_length("text") + _ROW_BYTES).alias("volume")
+    rows = texts.withColumns(
+        {"hash": F.xxhash64("doc_id", "text"), "volume": F.octet_length("text") + _ROW_BYTES}
     )
+    volumes = rows.groupBy("hash").agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
     is_crowd = (F.col("rows") > 1) & (F.col("volume") > part_bytes)
     volume, crowds = volumes.agg(F.sum("volume"), F.count_if(is_crowd)).first()
     if crowds:
-        crowded, others = bloom_filter(materialize(volumes.where(is_crowd))).split(rows)
-        drawn = crowded.withColumn("hash", F.xxhash64(F.monotonically_increasing_id()))
-        rows = others.unionByName(materialize(drawn))
+        rows = tell_apart(rows, volumes.where(is_crowd))
     # More parts mean smaller packets, so there are no more than memory and cores call for.
     parts = max((volume or 0) // part_bytes, 4 * texts.sparkSession.sparkContext.defaultParallelism)
-    return rows.withColumn("part", F.pmod("hash", F.lit(parts)).cast("int")).drop("hash"), parts
+    part = F.pmod("hash", F.lit(parts)).cast("int").alias("part")
+    return rows.select("doc_id", "text", part), parts
 
 
 def remove_repeated_passages(

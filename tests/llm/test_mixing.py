@@ -1,6 +1,7 @@
 """Source mixing: the Poisson inversion, the shares that come out, and the shuffle."""
 
 import math
+from collections import Counter
 from itertools import accumulate, count
 
 import pytest
@@ -61,6 +62,21 @@ def test_the_order_is_global_and_depends_only_on_the_seed(skewed):
     assert mix_sources(skewed, seed=1).head(5) != rows[:5]
 
 
+def test_repeated_rows_draw_on_their_own_however_they_are_partitioned(spark):
+    docs = spark.range(36_000).selectExpr(
+        "if(id < 12000, NULL, id) AS doc_id",
+        "lpad(ifnull(doc_id, 0), 9, '0') AS text",
+        "if(id < 12000, 'repeats', 'web') AS source",
+        "map('half', id % 2) AS notes",
+    )
+    weights = {"repeats": 1, "web": 1}
+    rows = mix_sources(docs, weights).collect()
+    drawn = Counter((row.source, row.notes["half"]) for row in rows)
+    assert list(drawn.values()) == pytest.approx([9000] * 4, rel=0.05)
+    assert len({row.shuffle_key for row in rows}) == len(rows)
+    assert mix_sources(docs.repartition(3), weights).collect() == rows
+
+
 def test_many_tasks_share_the_copies_of_a_tiny_source(spark, tmp_path, monkeypatch, either_join):
     source = "if(id = 0, 'rare', 'web') AS source"
     docs = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "lpad(id, 9, '0') AS text", source)
