@@ -59,8 +59,9 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per input row: ``key``, ``fingerprint`` and, unless alone, its group's ``first`` key."""
-    fingerprint = simhash(text_or_empty(), shingle_words)
-    rows = materialize(docs.select(row_key().alias("key"), fingerprint.alias("fingerprint")))
+    fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
+    number = F.monotonically_increasing_id().alias("number")
+    rows = materialize(docs.select(row_key().alias("key"), fingerprint, number))
     place = F.min(F.struct(F.isnull("key.doc_id").alias("without_id"), "key")).alias("place")
     distinct = materialize(rows.groupBy("fingerprint").agg(place, F.count("*").alias("rows")))
     components = connected_components(link_fingerprints(distinct, max_distance))
@@ -71,7 +72,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
     firsts = shared.groupBy("group").agg(F.min("place")["key"].alias("first"))
     groups = look_up_salted(shared.drop("place"), firsts, "group", salt="fingerprint")
-    return look_up_salted(rows, groups, "fingerprint", salt="key")
+    return look_up_salted(rows, groups, "fingerprint", salt="number")
 
 
 def near_duplicate_groups(
