@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.corpus import text_or_empty, uniform
+from marketpanel.llm.lookups import look_up_sparse
 from marketpanel.llm.text_features import FEATURES, text_features
-from marketpanel.operators.skew import splittable
 from marketpanel.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
@@ -154,8 +154,10 @@ def score_quality(
     rows = materialize(docs.select("doc_id", F.lit(training).alias("training"), features))
     has_words = F.col("features")[0] > 0
     unlabelled = rows.where(F.col("training") & has_words)
-    ids = splittable(trusted.select("doc_id").distinct()).hint("merge")
-    positives = materialize(unlabelled.join(ids, "doc_id", "left_semi"))
+    key = F.col("doc_id").cast("long").alias("key")
+    ids = trusted.select(key, F.lit(True).alias("trusted")).distinct()
+    marked = look_up_sparse(unlabelled.select("*", key), ids, "key")
+    positives = materialize(marked.where("trusted").select("doc_id", "features"))
     model, prior = fit_quality_model(positives, unlabelled, max_training_rows)
     return rows.select(
         "doc_id",

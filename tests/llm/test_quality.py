@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.llm.quality import MAX_TRAINING_ROWS, minimise_risk, score_quality
+from marketpanel.operators.skew import BROADCAST_SETTING
+from marketpanel.storage.scratch import materialize
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose
+from tests.support.tables import setting
 
 SPOILERS = (
     lambda text: text.upper().replace(" ", "!! "),
@@ -43,6 +46,15 @@ def test_held_out_labels_and_the_partitioning_change_nothing(spark):
     assert scores[0] == scores[1]
 
 
+def test_trusted_ids_of_another_type_are_found_without_a_broadcast(spark):
+    docs = materialize(documents(spark, corpus(2)))
+    ids = trusted(spark, "id % 10 > 6").selectExpr("int(doc_id) AS doc_id")
+    with setting(spark, BROADCAST_SETTING, -1):
+        shuffled = in_order(score_quality(docs, ids))
+    assert shuffled == in_order(score_quality(docs, ids))
+    assert shuffled[0][2] == pytest.approx(0.8, abs=0.05)
+
+
 def test_the_estimated_loss_on_bad_rows_is_not_driven_negative():
     rng = np.random.default_rng(0)
     positives, unlabelled = rng.normal(size=(20, 60)), rng.normal(size=(30, 60))
