@@ -40,6 +40,7 @@ def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             totals["most_sent"] = max(totals["most_sent"], sent)
             totals["most_received"] = max(totals["most_received"], received)
+            totals["tasks"] += 1
             totals["shuffled"] += sent
             totals["written"] += metrics["Output Metrics"]["Records Written"]
             totals["read"] += metrics["Input Metrics"]["Records Read"]
