@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import period_start
 from marketpanel.operators.reshape import stack
+from marketpanel.operators.skew import partition_by_rows
 from marketpanel.schemas import DATE, RAW_TABLES, ZIP_SERIES
 from marketpanel.settings import STORED_CALENDAR, Calendar
 from marketpanel.storage.warehouse import Tables
@@ -42,10 +43,11 @@ def zip_rents(raw_rent: DataFrame) -> DataFrame:
 
     Nearly every month has a single row, so combining before the shuffle would save nothing.
     Shuffling by series instead lets all later per-series work run without another shuffle, and
-    spreads a large market over as many tasks as it has ZIPs.
+    spreads a large market over as many tasks as it has ZIPs. The rows are counted first, so that
+    more rents make more tasks and not larger ones.
     """
     usable = raw_rent.where("value > 0").select(*ZIP_SERIES, period_start().alias(DATE), "value")
-    by_series = usable.repartition(*ZIP_SERIES)
+    by_series = partition_by_rows(usable, ZIP_SERIES, raw_rent.count())
     return by_series.groupBy(*ZIP_SERIES, DATE).agg(F.max("value").alias("rent"))
 
 

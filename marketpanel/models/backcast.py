@@ -20,10 +20,11 @@ from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.joins import align_to_spine, join_skewed, look_up
 from marketpanel.operators.ranks import aggregate_ranked, median
 from marketpanel.operators.reshape import stack
+from marketpanel.operators.skew import partition_by_rows
 from marketpanel.operators.windows import in_date_order, months_earlier, so_far, whole_series
 from marketpanel.schemas import DATE, MARKET, MARKET_MONTH, ZIP_SERIES
 from marketpanel.settings import Calendar
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize, store_and_measure
 
 # A monthly log change beyond this is a slipped decimal point and says nothing about other ZIPs.
 PLAUSIBLE_CHANGE = 0.25
@@ -67,12 +68,15 @@ def market_paths(changes: DataFrame, markets: DataFrame, calendar: Calendar) ->
     return materialize(stepped.select(*MARKET_MONTH, "zips", "changes", "step", path))
 
 
-def _distances(changes: DataFrame, paths: DataFrame) -> DataFrame:
+def _distances(changes: DataFrame, paths: DataFrame, rows: int) -> DataFrame:
     """Each rent's log ``distance`` from the path that its market would have without its ZIP."""
     own_pull = (F.col("change") - F.col("step")) / (F.col("changes") + PRIOR_ZIPS - 1)
     path_of_others = F.col("path") - F.zeroifnull(F.sum(own_pull).over(so_far(ZIP_SERIES)))
     place = F.row_number().over(in_date_order(ZIP_SERIES))
-    return join_skewed(changes, paths.hint("merge"), MARKET_MONTH).select(
+    # The paths hold each key's number of rents, so hot keys are found without another shuffle.
+    keys = paths.select(*MARKET_MONTH, F.explode(F.array_repeat(F.lit(0), F.expr("int(zips)"))))
+    joined = join_skewed(changes, paths.hint("merge"), MARKET_MONTH, sized_by=keys, row_count=rows)
+    return partition_by_rows(joined, ZIP_SERIES, rows).select(
         *ZIP_SERIES,
         DATE,
         (F.col("zips") > 1).alias("has_peers"),
@@ -124,8 +128,10 @@ def backcast_rents(
     """
     changes = _with_changes(filter_calendar(rents, calendar))
     paths = market_paths(changes, markets, calendar)
-    distances = materialize(_distances(changes, paths))
-    margins = _error_margins(distances, calendar, coverage)
+    rent_rows, path_rows = paths.agg(F.zeroifnull(F.sum("zips")), F.count("*")).first()
+    distances = materialize(_distances(changes, paths, rent_rows + path_rows))
+    by_series = partition_by_rows(distances, ZIP_SERIES, rent_rows)
+    margins = _error_margins(by_series, calendar, coverage)
 
     entries = (
         distances.where("is_early")
@@ -134,13 +140,15 @@ def backcast_rents(
         .where(F.col("entry") > calendar.first_month)
     )
     missing = month_number("entry") - month_number(F.lit(calendar.first_month))
+    entries, measured = store_and_measure(materialize, entries, rows=F.zeroifnull(F.sum(missing)))
     back = F.col("months_before_entry")
     applicable = F.when(F.col("zips") > 0, margins[True]).otherwise(margins[False])
     margin = F.get(applicable, _years_back(back))
     estimate = F.col("path") + F.col("distance")
     months = entries.withColumn("months_before_entry", F.explode(F.sequence(F.lit(1), missing)))
     dated = months.withColumn(DATE, F.add_months("entry", -back))
-    return join_skewed(dated, paths.hint("merge"), MARKET_MONTH).select(
+    rows = measured["rows"] + path_rows
+    return join_skewed(dated, paths.hint("merge"), MARKET_MONTH, row_count=rows).select(
         *ZIP_SERIES,
         DATE,
         back,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.reshape import month_spine, stack
-from marketpanel.operators.skew import fits_broadcast, row_salt, split_hot_keys
+from marketpanel.operators.skew import fits_broadcast, partition_by_rows, row_salt, split_hot_keys
 from marketpanel.schemas import DATE
 from marketpanel.settings import Calendar
 from marketpanel.storage.scratch import materialize, store_and_measure
@@ -31,16 +31,20 @@ def join_skewed(
     how: str = "inner",
     null_safe: bool = False,
     sized_by: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """An inner or left join in which any share of ``rows`` may have one key.
 
     Hot keys are counted, in ``sized_by`` if that is a cheaper table with as many rows per key.
     Their rows are salted, and ``lookup`` is copied to just the salts that occur. This needs no help
-    from adaptive execution, and without a hot key it is the plain join.
+    from adaptive execution, and without a hot key it is the plain join. Given the ``row_count`` of
+    both sides together, the other keys are joined in tasks of a bounded size.
     """
     join: Callable[..., DataFrame] = join_null_safe if null_safe else type(rows).join
     keys, salted_keys = list(keys), [*keys, "join_salt"]
     usual, hot = split_hot_keys(rows, (rows if sized_by is None else sized_by).select(keys))
+    if usual is not None and row_count is not None:
+        usual = partition_by_rows(usual, keys, row_count)
     parts = [] if usual is None else [join(usual, lookup, keys, how)]
     if hot is not None:
         salted = hot.withColumn("join_salt", row_salt(hot))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,10 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 BROADCAST_SETTING = "spark.marketpanel.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 400_000
 
+# Sorting or grouping this many observations takes a few hundred megabytes.
+TASK_ROWS_SETTING = "spark.marketpanel.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 
 def _limit(df: DataFrame, setting: str, default: int) -> int:
     return int(df.sparkSession.conf.get(setting, str(default)))
@@ -88,6 +95,24 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def fits_task(df: DataFrame, rows: int) -> bool:
+    """Whether one task may sort or group this many counted ``rows``."""
+    return rows <= _limit(df, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
+
+
+def partition_by_rows(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle about so many ``rows`` by ``keys``, some ``spark.marketpanel.taskRows`` to a task.
+
+    Spark goes by compressed bytes and never exceeds the session's number of partitions, so its
+    tasks grow with the table. Here their number grows instead, in whole waves of the cores.
+    """
+    if fits_task(df, rows):
+        return df.repartition(*keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(rows / _limit(df, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS) / cores)
+    return df.repartition(waves * cores, *keys)
+
+
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan by ``key`` before costly per-row work, unless it fills the cluster already."""
     cores = df.sparkSession.sparkContext.defaultParallelism
