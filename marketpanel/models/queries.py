@@ -30,7 +30,8 @@ from marketpanel.storage.warehouse import Tables, Warehouse, scan_table
 
 def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A constant-quality rent index per market, fitted on its unbalanced panel of ZIPs."""
-    return repeat_rent.repeat_rent_index(zip_rents(scan_table(spark, data_dir, RAW_RENT)))
+    raw = scan_table(spark, data_dir, RAW_RENT)
+    return repeat_rent.repeat_rent_index(zip_rents(raw), raw.count())
 
 
 def smoothed_rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import month_from_number, month_number
+from marketpanel.operators.skew import partition_by_rows
 from marketpanel.operators.windows import in_date_order, whole_series
 from marketpanel.schemas import DATE, ZIP_SERIES
 from marketpanel.session import task_function
@@ -79,10 +80,15 @@ def _solve_market(months: pa.Table, corners: pa.Table) -> pa.Table:
     return months.drop_columns("deviation").append_column("rent_index", index)
 
 
-def repeat_rent_index(rents: DataFrame) -> DataFrame:
-    """Each market's index, 100 in its first month; null for months that no ZIP links to it."""
+def repeat_rent_index(rents: DataFrame, rows: int | None = None) -> DataFrame:
+    """Each market's index, 100 in its first month; null for months that no ZIP links to it.
+
+    ``rows`` is about how many rents there are, if that is known already.
+    """
+    rows = rents.count() if rows is None else rows
     logs = rents.withColumns({"month": month_number(), "log": F.log("rent")})
-    months, corners = _month_totals(logs), _corner_totals(logs)
+    months = partition_by_rows(_month_totals(logs), ["market_id"], rows)
+    corners = partition_by_rows(_corner_totals(logs), ["market"], rows)
     systems = months.groupBy("market_id").cogroup(corners.groupBy("market"))
     solved = systems.applyInArrow(
         _solve_market, "market_id bigint, month int, series_count bigint, rent_index double"
