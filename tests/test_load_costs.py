@@ -1,12 +1,50 @@
 """Loads start few tasks and move each row as seldom as they can."""
 
-from marketpanel.schemas import RAW_CPI
+import pytest
+
+from marketpanel.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, TASK_ROWS_SETTING
+from marketpanel.plans import ingest
+from marketpanel.schemas import DATE, RAW_CPI, RAW_RENT
 from marketpanel.sources.feeds import FEEDS
 from marketpanel.storage.warehouse import Warehouse
 from marketpanel.streaming.payloads import load_landed
 from marketpanel.streaming.runner import LISTING_TASKS_SETTING
 from tests.support.events import task_totals
 from tests.support.payloads import series_body
+from tests.support.tables import moment, month, setting, tuples, write_folder
+
+ZIPS = [f"{number:07d}" for number in range(400)]
+STORED = [
+    {"market_id": 1, "region_id": code, DATE: month(offset), "value": 900.0}
+    for code in ZIPS
+    for offset in range(20)
+]
+# The batch revises the later half of the stored months and adds as many.
+BATCH_MONTHS = [month(offset) for offset in range(10, 30)]
+BATCH = [
+    {"market_id": 1, "region_id": code, DATE: day, "value": 950.0, "loaded_at": moment()}
+    for code in ZIPS
+    for day in BATCH_MONTHS
+]
+MERGED = [(900.0, len(STORED) // 2), (950.0, len(BATCH))]
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """Stored rents and a batch that counts as large, both as a made-up file and as updates."""
+    header = ",".join(["RegionID", "RegionName", *map(str, BATCH_MONTHS)])
+    lines = (f"{code},{code}" + ",950" * len(BATCH_MONTHS) for code in ZIPS)
+    body = "\n".join([header, *lines])
+    folder = write_folder(
+        tmp_path,
+        markets=[{"market_id": 1, "market_name": "Alder"}],
+        market_codes=[{"market_id": 1, "feed": "rent", "code": code} for code in ZIPS],
+        raw_rent=STORED,
+        rent_files=[{"file_id": 1, "file_name": "a.csv", "landed_at": moment(), "body": body}],
+        rent_updates=[row | {"update_id": number} for number, row in enumerate(BATCH)],
+    )
+    with setting(spark, BROADCAST_SETTING, 1000), setting(spark, TASK_ROWS_SETTING, 1000):
+        yield Warehouse(spark, folder, folder)
 
 
 def test_small_downloads_share_their_tasks(spark, tmp_path):
@@ -23,3 +61,16 @@ def test_small_downloads_share_their_tasks(spark, tmp_path):
     assert warehouse.read(RAW_CPI).count() == files
     assert warehouse.read(FEEDS["cpi"].receipts).count() == files + 1
     assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+
+
+def test_a_large_feed_is_merged_in_small_tasks(spark, warehouse, tmp_path):
+    with task_totals(spark, tmp_path / "events") as totals:
+        ingest.load_feed(warehouse, FEEDS["rent"], ingest.ingest_feed(warehouse, FEEDS["rent"]))
+    assert totals["most_received"] < len(BATCH) / 3
+    assert tuples(warehouse.read(RAW_RENT).groupBy("value").count()) == MERGED
+
+
+def test_series_that_count_as_hot_are_merged_alike(spark, warehouse):
+    with setting(spark, HOT_KEY_SETTING, len(BATCH_MONTHS) - 1):
+        ingest.load_feed(warehouse, FEEDS["rent"], ingest.ingest_feed(warehouse, FEEDS["rent"]))
+    assert tuples(warehouse.read(RAW_RENT).groupBy("value").count()) == MERGED
