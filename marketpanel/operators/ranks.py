@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import join_null_safe, join_skewed
 from marketpanel.operators.reshape import stack
-from marketpanel.operators.skew import split_hot_keys
+from marketpanel.operators.skew import fits_task, partition_by_rows, split_hot_keys
 from marketpanel.storage.scratch import materialize
 
 
@@ -110,6 +110,17 @@ def _rank_in_place(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _split_groups(
+    df: DataFrame, keys: Sequence[str], sized_by: DataFrame
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The usual groups, dealt to tasks of a bounded size, and the hot ones."""
+    rows = sized_by.count()
+    usual, hot = split_hot_keys(df, sized_by, rows)
+    if usual is not None and keys and not fits_task(df, rows):
+        usual = partition_by_rows(usual, keys, rows)
+    return usual, hot
+
+
 def aggregate_ranked(
     df: DataFrame,
     keys: Sequence[str],
@@ -123,7 +134,7 @@ def aggregate_ranked(
     ``sized_by`` can stand in for a costly ``df`` when looking for hot groups; see
     :func:`marketpanel.operators.skew.split_hot_keys`.
     """
-    usual, hot = split_hot_keys(df, df.select(*keys) if sized_by is None else sized_by)
+    usual, hot = _split_groups(df, keys, df.select(*keys) if sized_by is None else sized_by)
     return aggregate_split(usual, hot, keys, value, ranked, plain)
 
 
@@ -148,7 +159,7 @@ def aggregate_split(
 
 def with_rank_and_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Every row that has a value, ranked, beside its ``group_median``."""
-    usual, hot = split_hot_keys(df.where(F.isnotnull(value)), df.select(*keys))
+    usual, hot = _split_groups(df.where(F.isnotnull(value)), keys, df.select(*keys))
     parts = []
     if usual is not None:
         group_median = median(value, Window.partitionBy(*keys))

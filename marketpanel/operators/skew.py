@@ -60,15 +60,20 @@ def _match(df: DataFrame, found: pa.Table, how: str) -> DataFrame:
     return df.join(F.broadcast(listed.select(key.alias("listed"))), key == F.col("listed"), how)
 
 
-def split_hot_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+def split_hot_keys(
+    df: DataFrame, keys: DataFrame, total: int | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of keys that fit in one task, and the rows of keys that don't; None for no rows.
 
     ``keys`` holds just the key columns, of ``df`` or of a cheaper table with as many rows per key.
     A key is hot above ``spark.marketpanel.hotKeyRows`` rows. Counting by the first column alone
     shuffles next to nothing and usually settles the matter; whole keys are counted only where it
-    doesn't. If the hot keys are too many to broadcast, all rows are treated as hot.
+    doesn't. If the hot keys are too many to broadcast, all rows are treated as hot. Nothing is
+    counted if the ``total`` of the rows is known and too small for any key to be hot.
     """
     rows = _limit(df, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS)
+    if total is not None and total <= rows:
+        return df, None
     too_many = _limit(df, BROADCAST_SETTING, DEFAULT_BROADCAST_ROWS) + 1
     found = _keys_above(keys.select(keys.columns[:1]), rows, too_many)
     if len(found) and len(keys.columns) > 1:

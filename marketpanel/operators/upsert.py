@@ -39,11 +39,11 @@ def _series(keys: Sequence[str]) -> list[str]:
 
 
 def _thin_hot_series(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame, rows: int
 ) -> DataFrame:
     """``df``, in which series too long for one task have only their last row per key left."""
     series = [key for key in _series(keys) if key in sized_by.columns]
-    usual, hot = split_hot_keys(df, sized_by.select(series))
+    usual, hot = split_hot_keys(df, sized_by.select(series), rows)
     parts = [] if usual is None else [usual]
     return stack(parts if hot is None else [*parts, keep_last(hot, keys, order)])
 
@@ -55,8 +55,9 @@ def keep_last_by_series(
 
     ``sized_by`` is a cheaper table with about as many rows and some of the series' columns.
     """
-    thinned = _thin_hot_series(df, keys, order, sized_by)
-    return keep_last(partition_by_rows(thinned, _series(keys), sized_by.count()), keys, order)
+    rows = sized_by.count()
+    thinned = _thin_hot_series(df, keys, order, sized_by, rows)
+    return keep_last(partition_by_rows(thinned, _series(keys), rows), keys, order)
 
 
 def _overlay(rows: DataFrame, keys: Sequence[str], precedence: str, count: int) -> DataFrame:
