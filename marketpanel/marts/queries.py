@@ -11,11 +11,11 @@ from marketpanel.marts.access import derive_mart, open_mart, open_marts
 from marketpanel.marts.staging import publish_views, stage_feeds, view_name
 from marketpanel.operators import latest
 from marketpanel.operators.reshape import stack
-from marketpanel.operators.windows import in_date_order
+from marketpanel.operators.skew import fits_task
 from marketpanel.schemas import DATE, Table
 from marketpanel.session import run_together
 from marketpanel.settings import STORED_CALENDAR, Calendar
-from marketpanel.storage.json_export import export_json
+from marketpanel.storage.json_export import export_json, numbered_records
 from marketpanel.storage.warehouse import Tables, Warehouse
 
 # How each view's own columns appear in the common shape of publish_staging.
@@ -174,18 +174,22 @@ def ordered_series(
 
 
 def export_marts_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gzipped: bool | None = None
 ) -> DataFrame:
-    """Export each mart as JSON lines to a new version of ``<mart>_json``, and read that back."""
+    """Export each mart as JSON lines to a new version of ``<mart>_json``, and read that back.
+
+    Every record repeats its keys, so unless ``gzipped`` says otherwise, the files are gzipped once
+    the base mart has more than ``spark.marketpanel.taskRows`` rows.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     marts = open_marts(spark, data_dir, whole=True)
+    if gzipped is None:
+        base = marts[schemas.MONTHLY_METRICS]
+        gzipped = not fits_task(base, base.count())
 
     def export(mart: Table) -> DataFrame:
-        lines = export_json(marts[mart], mart, warehouse.next_version(f"{mart.name}_json"))
-        return lines.withColumn("mart", F.lit(mart.name))
-
-    key = F.from_json("record", f"market_id bigint, {DATE} date").alias("key")
-    records = stack(run_together(spark, export, marts)).select("mart", key, "record")
-    position = F.row_number().over(in_date_order(["mart", "market_id"]))
-    keyed = records.select("mart", "key.*", "record")
-    return keyed.select("mart", "market_id", DATE, position.alias("position"), "record")
+        lines = export_json(marts[mart], mart, warehouse.next_version(f"{mart.name}_json"), gzipped)
+        return numbered_records(lines, gzipped).withColumn("mart", F.lit(mart.name))
+
+    records = stack(run_together(spark, export, marts))
+    return records.select("mart", "market_id", DATE, "position", "record")

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.reshape import normalize_names
+from marketpanel.operators.windows import in_date_order
 from marketpanel.quality.checks import ContractViolation, require_columns
-from marketpanel.schemas import DATE, Table
+from marketpanel.schemas import DATE, MARKET, Table
+from marketpanel.session import task_function
 
 
 def json_records(mart: DataFrame, table: Table) -> DataFrame:
@@ -33,12 +39,40 @@ def json_records(mart: DataFrame, table: Table) -> DataFrame:
     return mart.select(*table.keys, checked.alias("record"))
 
 
-def export_json(mart: DataFrame, table: Table, folder: str) -> DataFrame:
+def export_json(mart: DataFrame, table: Table, folder: str, gzipped: bool = False) -> DataFrame:
     """Write JSON lines to a new folder, each market's together and in date order.
 
     Returns the lines as they read back, in the column ``record``.
     """
     series = (key for key in table.keys if key != DATE)
     ordered = mart.repartition(*series).sortWithinPartitions(*table.keys)
-    json_records(ordered, table).select("record").write.text(folder)
+    records = json_records(ordered, table).select("record")
+    records.write.text(folder, compression="gzip" if gzipped else None)
     return mart.sparkSession.read.text(folder).toDF("record")
+
+
+@task_function
+def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each row's ``position`` among the adjacent rows of its market."""
+    last_market, last_position = None, 0
+    for batch in filter(len, batches):
+        markets, places = batch["market_id"].to_numpy(), np.arange(len(batch))
+        opens = np.append(True, markets[1:] != markets[:-1])
+        starts = np.maximum.accumulate(np.where(opens, places, 0))
+        carried = last_position if markets[0] == last_market else 0
+        positions = places - starts + 1 + carried * (starts == 0)
+        last_market, last_position = markets[-1], positions[-1]
+        yield batch.append_column("position", pa.array(positions, pa.int32()))
+
+
+def numbered_records(lines: DataFrame, gzipped: bool) -> DataFrame:
+    """The lines of a mart's :func:`export_json`, each with its key and ``position`` in its market.
+
+    A market lies in one file, and one task reads a gzipped file from start to end. Such lines are
+    therefore numbered as they pass, and their text is never shuffled.
+    """
+    key = f"market_id bigint, {DATE} date"
+    keyed = lines.withColumn("key", F.from_json("record", key)).select("key.*", "record")
+    if gzipped:
+        return keyed.mapInArrow(_number_runs, f"{key}, record string, position int")
+    return keyed.withColumn("position", F.row_number().over(in_date_order(MARKET)))
