@@ -61,7 +61,7 @@ def keep_last_by_series(
 
 
 def _overlay(rows: DataFrame, keys: Sequence[str], precedence: str, count: int) -> DataFrame:
-    """Of a key's one or two rows, that with the greater ``precedence``; ``contested`` if two.
+    """Of a key's rows, that with the greatest ``precedence``; ``contested`` if it had several.
 
     This shuffles by series, the key without its date, where a join would shuffle by the whole
     key. A series therefore stays together and in date order, which keeps the stored table small
@@ -145,8 +145,8 @@ def merge_revisions(
     With few ``rows`` of changes, only the stored rows that could outrank one of them are shuffled.
     """
     if not fits_broadcast(changes, rows):
-        merged = _merge_large(stored, newest_revisions(changes, keys), keys, REVISION, rows)
-        return merged.select(stored.columns)
+        thinned = _thin_hot_series(changes, keys, [REVISION], changes, rows)
+        return _merge_large(stored, thinned, keys, REVISION, rows).select(stored.columns)
     changed_keys = F.broadcast(changes.select(*keys))
     rivals = stored.where(F.isnotnull(REVISION)).join(changed_keys, list(keys), "left_semi")
     winners = newest_revisions(stack([changes, rivals]), keys)

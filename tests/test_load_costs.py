@@ -4,7 +4,7 @@ import pytest
 
 from marketpanel.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, TASK_ROWS_SETTING
 from marketpanel.plans import ingest
-from marketpanel.schemas import DATE, RAW_CPI, RAW_RENT
+from marketpanel.schemas import DATE, RAW_CPI, RAW_RENT, RENT_UPDATES, UPDATE_ORDER
 from marketpanel.sources.feeds import FEEDS
 from marketpanel.storage.warehouse import Warehouse
 from marketpanel.streaming.payloads import load_landed
@@ -74,3 +74,14 @@ def test_series_that_count_as_hot_are_merged_alike(spark, warehouse):
     with setting(spark, HOT_KEY_SETTING, len(BATCH_MONTHS) - 1):
         ingest.load_feed(warehouse, FEEDS["rent"], ingest.ingest_feed(warehouse, FEEDS["rent"]))
     assert tuples(warehouse.read(RAW_RENT).groupBy("value").count()) == MERGED
+
+
+def test_many_streamed_changes_are_shuffled_once(spark, warehouse, tmp_path):
+    updates = warehouse.read(RENT_UPDATES)
+    stale = updates.withColumns({"update_id": -1 - updates.update_id, "value": -updates.value})
+    for changes in (updates, stale):
+        warehouse.amend(RAW_RENT, changes, UPDATE_ORDER)
+    with task_totals(spark, tmp_path / "events") as totals:
+        warehouse.compact(RAW_RENT)
+    assert totals["shuffled"] < len(STORED) + 2.5 * len(BATCH)
+    assert tuples(warehouse.read(RAW_RENT).groupBy("value").count()) == MERGED
