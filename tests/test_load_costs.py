@@ -85,3 +85,13 @@ def test_many_streamed_changes_are_shuffled_once(spark, warehouse, tmp_path):
         warehouse.compact(RAW_RENT)
     assert totals["shuffled"] < len(STORED) + 2.5 * len(BATCH)
     assert tuples(warehouse.read(RAW_RENT).groupBy("value").count()) == MERGED
+
+
+def test_the_gains_of_a_large_load_need_no_second_merge(spark, warehouse, tmp_path):
+    merge = ingest.load_feed(warehouse, FEEDS["rent"], ingest.ingest_feed(warehouse, FEEDS["rent"]))
+    counts = ("rows_stored", "rows_inserted", "rows_replaced")
+    with task_totals(spark, tmp_path / "events") as totals:
+        gains = tuples(ingest.yearly_gains(RAW_RENT, merge), "year", *counts)
+    assert gains == [(2020, 4800, 0, 800), (2021, 4800, 1600, 3200), (2022, 2400, 2400, 0)]
+    assert totals["shuffled"] < len(ZIPS)
+    assert warehouse.read(RAW_RENT).columns == list(RAW_RENT.columns)
