@@ -3,7 +3,7 @@
 import pytest
 
 from marketpanel.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, TASK_ROWS_SETTING
-from marketpanel.plans import ingest
+from marketpanel.plans import ingest, queries
 from marketpanel.schemas import DATE, RAW_CPI, RAW_RENT, RENT_UPDATES, UPDATE_ORDER
 from marketpanel.sources.feeds import FEEDS
 from marketpanel.storage.warehouse import Warehouse
@@ -95,3 +95,11 @@ def test_the_gains_of_a_large_load_need_no_second_merge(spark, warehouse, tmp_pa
     assert gains == [(2020, 4800, 0, 800), (2021, 4800, 1600, 3200), (2022, 2400, 2400, 0)]
     assert totals["shuffled"] < len(ZIPS)
     assert warehouse.read(RAW_RENT).columns == list(RAW_RENT.columns)
+
+
+def test_many_updates_are_merged_in_small_tasks(spark, warehouse, tmp_path):
+    with task_totals(spark, tmp_path / "events") as totals:
+        merged = queries.upsert_rent_updates(spark, warehouse.output_dir)
+        actions = tuples(merged.groupBy("action").count())
+    assert actions == [("inserted", 4000), ("kept", 4000), ("updated", 4000)]
+    assert totals["most_received"] < len(BATCH) / 3
