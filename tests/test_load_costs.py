@@ -103,3 +103,10 @@ def test_many_updates_are_merged_in_small_tasks(spark, warehouse, tmp_path):
         actions = tuples(merged.groupBy("action").count())
     assert actions == [("inserted", 4000), ("kept", 4000), ("updated", 4000)]
     assert totals["most_received"] < len(BATCH) / 3
+
+
+def test_the_report_of_a_large_load_needs_no_second_merge(spark, warehouse, tmp_path):
+    with task_totals(spark, tmp_path / "events") as totals:
+        report = ingest.ingest_feeds(warehouse, only="rent")
+    assert tuples(report, "rows_upserted", "rows_inserted", "rows_stored") == [(8000, 4000, 12_000)]
+    assert totals["shuffled"] < len(STORED) + 2.5 * len(BATCH)
