@@ -110,3 +110,12 @@ def test_the_report_of_a_large_load_needs_no_second_merge(spark, warehouse, tmp_
         report = ingest.ingest_feeds(warehouse, only="rent")
     assert tuples(report, "rows_upserted", "rows_inserted", "rows_stored") == [(8000, 4000, 12_000)]
     assert totals["shuffled"] < len(STORED) + 2.5 * len(BATCH)
+
+
+def test_a_large_load_returns_the_table_as_it_was_written(spark, warehouse, tmp_path):
+    loaded = queries.load_rent(spark, warehouse.output_dir)
+    with task_totals(spark, tmp_path / "events") as totals:
+        rows = loaded.toArrow()
+    assert totals["shuffled"] == 0
+    assert rows.column_names == list(RAW_RENT.columns)
+    assert tuples(loaded.groupBy("value").count()) == MERGED
