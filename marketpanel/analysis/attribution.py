@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.arithmetic import weighted_score
 from marketpanel.marts.derived import with_scores
 from marketpanel.operators.filters import require_all
+from marketpanel.operators.skew import in_bounded_tasks
 from marketpanel.operators.windows import months_earlier
 from marketpanel.schemas import INCOME, MARKET, MARKET_MONTH, RENT
 from marketpanel.settings import STANDARD_WEIGHTS, IndexWeights
@@ -26,18 +27,20 @@ def index_attribution(
     return parts.select(*MARKET_MONTH, change.alias("index_change"), *points)
 
 
-def burden_attribution(burden: DataFrame, same_zip_index: DataFrame) -> DataFrame:
+def burden_attribution(burden: DataFrame, same_zip_index: DataFrame, rows: int = 0) -> DataFrame:
     """The burden's change over twelve months in log percent, split three ways.
 
     ``rent_effect`` is what the same ZIPs cost more, and ``income_effect`` what income took off.
-    ``mix_effect`` is the rest of the median's move, as when dearer ZIPs enter the feed.
+    ``mix_effect`` is the rest of the median's move, as when dearer ZIPs enter the feed. Given
+    about how many ``rows`` the inputs have at most, the work runs in tasks of a bounded size.
     """
 
     def change(column: str) -> Column:
         return 100 * F.log(F.col(column) / months_earlier(column, 12, MARKET))
 
     usable = burden.where((F.col(RENT) > 0) & (F.col(INCOME) > 0))
-    parts = usable.join(same_zip_index, list(MARKET_MONTH)).select(
+    usable, index = (in_bounded_tasks(df, MARKET_MONTH, rows) for df in (usable, same_zip_index))
+    parts = in_bounded_tasks(usable.join(index, list(MARKET_MONTH)), MARKET, rows).select(
         *MARKET_MONTH,
         (change(RENT) - change(INCOME)).alias("burden_change"),
         change("rent_index").alias("rent_effect"),

@@ -80,7 +80,8 @@ def zip_rent_convergence(
 ) -> DataFrame:
     """Whether each market's cheaper ZIPs are catching up, which squeezes the poorest renters."""
     raw = scan_table(spark, data_dir, RAW_RENT)
-    return zip_series.convergence(zip_rents(filter_years(raw, *years) if years else raw))
+    raw = filter_years(raw, *years) if years else raw
+    return zip_series.convergence(zip_rents(raw), raw.select(*MARKET))
 
 
 def zip_rent_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +188,8 @@ def index_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def burden_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a year's change in burden is rent, income, or a changed mix of ZIPs."""
     burden = open_mart(spark, data_dir, RENT_BURDEN)
-    return attribution.burden_attribution(burden, same_zip_rent_index(spark, data_dir))
+    rows = scan_table(spark, data_dir, RAW_RENT).count()
+    return attribution.burden_attribution(burden, same_zip_rent_index(spark, data_dir), rows)
 
 
 def approx_market_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.arithmetic import pct_change
 from marketpanel.functions.dates import month_number, period_start
-from marketpanel.marts.series import zip_rents
+from marketpanel.marts.series import rent_months, zip_rents
 from marketpanel.operators.ranks import (
     aggregate_ranked,
     gini,
@@ -15,6 +15,7 @@ from marketpanel.operators.ranks import (
     quantile,
     with_rank_and_median,
 )
+from marketpanel.operators.skew import in_bounded_tasks
 from marketpanel.operators.windows import in_date_order, months_earlier, so_far
 from marketpanel.schemas import DATE, MARKET, MARKET_MONTH, ZIP_SERIES
 
@@ -36,13 +37,13 @@ def premiums(raw_rent: DataFrame) -> DataFrame:
 def distribution(raw_rent: DataFrame) -> DataFrame:
     """The deciles, median and Gini coefficient of each market's positive rents per month."""
     deciles = (quantile("value", percent / 100).alias(f"p{percent}") for percent in (10, 50, 90))
-    zips = F.count_distinct("region_name").alias("zip_count")
     return aggregate_ranked(
         raw_rent.where("value > 0").withColumn(DATE, period_start()),
         MARKET_MONTH,
         "value",
         ranked=[*deciles, gini("value").alias("gini")],
-        plain=[F.count("*").alias("value_count"), zips],
+        plain=[F.count("*").alias("value_count")],
+        distinct={"zip_count": "region_name"},
     )
 
 
@@ -58,10 +59,10 @@ def chained_index(raw_rent: DataFrame) -> DataFrame:
         "ratio",
         ranked=[median("ratio").alias("link")],
         plain=[F.count("ratio").alias("matched")],
-        sized_by=raw_rent.select("market_id", period_start().alias(DATE)),
+        sized_by=rent_months(raw_rent),
     ).fillna({"link": 1.0})
     empty_after = month_number(F.lead(DATE).over(in_date_order(MARKET))) - month_number() - 1
-    chained = links.withColumns(
+    chained = in_bounded_tasks(links, MARKET, raw_rent.count()).withColumns(
         {
             "rent_index": 100 * F.product("link").over(so_far(MARKET)),
             "empty_after": F.zeroifnull(empty_after),

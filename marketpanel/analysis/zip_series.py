@@ -11,6 +11,7 @@ from marketpanel.functions.statistics import varies
 from marketpanel.marts.derived import burden_pct, is_burdened
 from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.joins import look_up
+from marketpanel.operators.skew import per_group
 from marketpanel.operators.upsert import keep_last
 from marketpanel.operators.windows import in_date_order, minmax_score, months_earlier, rebase_index
 from marketpanel.schemas import DATE, MARKET, ZIP_SERIES
@@ -98,18 +99,7 @@ def fastest_rising(december_rents: DataFrame, markets: DataFrame, top: int = 10)
     )
 
 
-def convergence(rents: DataFrame) -> DataFrame:
-    """For every market with a rent: whether its cheaper ZIPs caught up with its dearer ones.
-
-    Each market is judged on the two years that say most: those with the largest product of the time
-    between them and the ZIPs, less one, that have both. ``slope`` regresses a ZIP's log growth on
-    its log rent in the first year, and is negative where the cheaper caught up. It is null without
-    two years or two different rents. Growth and the spreads, standard deviations, are in log
-    percent.
-    """
-    levels = rents.groupBy(*ZIP_SERIES, F.year(DATE).alias("last_year")).agg(
-        F.log(F.median("rent")).alias("last")
-    )
+def _compare_years(levels: DataFrame) -> DataFrame:
     as_first = F.struct(F.col("last_year").alias("first_year"), F.col("last").alias("first"))
     so_far = F.collect_list(as_first).over(Window.partitionBy(*ZIP_SERIES).orderBy("last_year"))
     rise, span = F.col("last") - F.col("first"), F.col("last_year") - F.col("first_year")
@@ -128,3 +118,18 @@ def convergence(rents: DataFrame) -> DataFrame:
     )
     ranked = comparisons.withColumns({"evidence": (F.col("zip_count") - 1) * span, "span": span})
     return keep_last(ranked, MARKET, ["evidence", "span", "last_year"]).select(comparisons.columns)
+
+
+def convergence(rents: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """For every market with a rent: whether its cheaper ZIPs caught up with its dearer ones.
+
+    Each market is judged on the two years that say most: those with the largest product of the time
+    between them and the ZIPs, less one, that have both. ``slope`` regresses a ZIP's log growth on
+    its log rent in the first year, and is negative where the cheaper caught up. It is null without
+    two years or two different rents. Growth and the spreads, standard deviations, are in log
+    percent. ``sized_by`` has the market of about as many rows as ``rents``, at less cost.
+    """
+    levels = rents.groupBy(*ZIP_SERIES, F.year(DATE).alias("last_year")).agg(
+        F.log(F.median("rent")).alias("last")
+    )
+    return per_group(levels, MARKET, _compare_years, sized_by)

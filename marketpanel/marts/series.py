@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.dates import period_start
 from marketpanel.operators.reshape import stack
 from marketpanel.operators.skew import partition_by_rows
+from marketpanel.operators.upsert import keep_last
 from marketpanel.schemas import DATE, RAW_TABLES, ZIP_SERIES
 from marketpanel.settings import STORED_CALENDAR, Calendar
 from marketpanel.storage.warehouse import Tables
@@ -44,11 +45,17 @@ def zip_rents(raw_rent: DataFrame) -> DataFrame:
     Nearly every month has a single row, so combining before the shuffle would save nothing.
     Shuffling by series instead lets all later per-series work run without another shuffle, and
     spreads a large market over as many tasks as it has ZIPs. The rows are counted first, so that
-    more rents make more tasks and not larger ones.
+    more rents make more tasks and not larger ones. The month's rent is picked in the sort that
+    windows along the series need anyway, so a task holds its rents once.
     """
     usable = raw_rent.where("value > 0").select(*ZIP_SERIES, period_start().alias(DATE), "value")
     by_series = partition_by_rows(usable, ZIP_SERIES, raw_rent.count())
-    return by_series.groupBy(*ZIP_SERIES, DATE).agg(F.max("value").alias("rent"))
+    return keep_last(by_series.withColumnRenamed("value", "rent"), [*ZIP_SERIES, DATE], ["rent"])
+
+
+def rent_months(raw_rent: DataFrame) -> DataFrame:
+    """The market and month of every row, to size work on :func:`zip_rents` without a shuffle."""
+    return raw_rent.select("market_id", period_start().alias(DATE))
 
 
 def rent_calendar(raw_rent: DataFrame) -> Calendar:

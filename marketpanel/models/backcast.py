@@ -20,7 +20,7 @@ from marketpanel.operators.filters import filter_calendar
 from marketpanel.operators.joins import align_to_spine, join_skewed, look_up
 from marketpanel.operators.ranks import aggregate_ranked, median
 from marketpanel.operators.reshape import stack
-from marketpanel.operators.skew import partition_by_rows
+from marketpanel.operators.skew import in_bounded_tasks, partition_by_rows, per_group
 from marketpanel.operators.windows import in_date_order, months_earlier, so_far, whole_series
 from marketpanel.schemas import DATE, MARKET, MARKET_MONTH, ZIP_SERIES
 from marketpanel.settings import Calendar
@@ -44,16 +44,22 @@ def _shrunk(wider: str) -> Column:
     return (F.col("total") + PRIOR_ZIPS * F.col(wider)) / (F.col("changes") + PRIOR_ZIPS)
 
 
-def market_paths(changes: DataFrame, markets: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per market and month: its ``zips``, their mean log ``step``, and the running ``path``."""
-    sums = changes.groupBy(*MARKET_MONTH).agg(
+def _monthly_sums(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*MARKET_MONTH).agg(
         F.count("*").alias("zips"),
         F.count("change").alias("changes"),
         F.sum("change").alias("total"),
     )
-    local = materialize(
-        with_state(align_to_spine(markets.select(*MARKET), calendar, [sums]).fillna(0), markets)
-    )
+
+
+def market_paths(
+    changes: DataFrame, markets: DataFrame, calendar: Calendar, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Per market and month: its ``zips``, their mean log ``step``, and the running ``path``."""
+    rows = markets.count() * calendar.months
+    sums = per_group(changes, MARKET_MONTH, _monthly_sums, sized_by)
+    aligned = align_to_spine(markets.select(*MARKET), calendar, [sums], rows).fillna(0)
+    local = materialize(with_state(in_bounded_tasks(aligned, MARKET, rows), markets))
     pooled = (F.sum("changes").alias("changes"), F.sum("total").alias("total"))
     by_state = local.groupBy("state_code", DATE).agg(*pooled)
     nation_step = F.zeroifnull(F.try_divide("total", "changes")).alias("nation_step")
@@ -63,7 +69,7 @@ def market_paths(changes: DataFrame, markets: DataFrame, calendar: Calendar) ->
         "state_code", DATE, _shrunk("nation_step").alias("state_step")
     )
     stepped = look_up(local, states, ["state_code", DATE])
-    stepped = stepped.withColumn("step", _shrunk("state_step"))
+    stepped = in_bounded_tasks(stepped.withColumn("step", _shrunk("state_step")), MARKET, rows)
     path = F.sum("step").over(so_far(MARKET)).alias("path")
     return materialize(stepped.select(*MARKET_MONTH, "zips", "changes", "step", path))
 
@@ -119,15 +125,20 @@ def _error_margins(distances: DataFrame, calendar: Calendar, coverage: float) ->
 
 
 def backcast_rents(
-    rents: DataFrame, markets: DataFrame, calendar: Calendar, coverage: float = 0.9
+    rents: DataFrame,
+    markets: DataFrame,
+    calendar: Calendar,
+    coverage: float = 0.9,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """An estimate and an interval for each series and calendar month before its first rent.
 
     ``peer_zips`` is how many ZIPs of the market reported in that month. The interval should hold
     the true rent with probability ``coverage``; it is null if no ZIP has a history to test on.
+    ``sized_by`` has the market and month of about as many rows as ``rents``, at less cost.
     """
     changes = _with_changes(filter_calendar(rents, calendar))
-    paths = market_paths(changes, markets, calendar)
+    paths = market_paths(changes, markets, calendar, sized_by)
     rent_rows, path_rows = paths.agg(F.zeroifnull(F.sum("zips")), F.count("*")).first()
     distances = materialize(_distances(changes, paths, rent_rows + path_rows))
     by_series = partition_by_rows(distances, ZIP_SERIES, rent_rows)

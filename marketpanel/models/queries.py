@@ -16,7 +16,7 @@ from marketpanel.marts.access import (
     open_marts,
     open_monthly,
 )
-from marketpanel.marts.series import rent_calendar, zip_rents
+from marketpanel.marts.series import rent_calendar, rent_months, zip_rents
 from marketpanel.models import rent_growth, repeat_rent, similarity
 from marketpanel.models.backcast import backcast_rents, balanced_medians
 from marketpanel.models.crossing import crossing_risk
@@ -48,7 +48,8 @@ def backcast_zip_rent(
     """
     raw = scan_table(spark, data_dir, RAW_RENT)
     calendar = (calendar or rent_calendar(raw)).uncut
-    return backcast_rents(zip_rents(raw), scan_table(spark, data_dir, MARKETS), calendar)
+    markets = scan_table(spark, data_dir, MARKETS)
+    return backcast_rents(zip_rents(raw), markets, calendar, sized_by=rent_months(raw))
 
 
 def balanced_market_rent(

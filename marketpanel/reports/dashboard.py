@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.reshape import stack
+from marketpanel.operators.skew import in_bounded_tasks
 from marketpanel.reports import charts
-from marketpanel.schemas import AFFORDABILITY_INDEX, DATE, MONTHLY_METRICS, SUPPLY_DEMAND, Table
+from marketpanel.schemas import (
+    AFFORDABILITY_INDEX,
+    DATE,
+    MARKET,
+    MONTHLY_METRICS,
+    SUPPLY_DEMAND,
+    Table,
+)
 from marketpanel.session import run_together
 from marketpanel.storage.warehouse import Warehouse
 
@@ -30,6 +38,9 @@ def page_table(page: str) -> Table:
 def publish_pages(warehouse: Warehouse, years: charts.Years) -> DataFrame:
     """Replace every page's table from the stored marts, and return all their rows by ``report``."""
     marts = {mart: warehouse.read(mart) for mart in {mart for _, mart in PAGES.values()}}
+    # Only the pages drawn from the base mart sort along its markets; in small tasks none spills.
+    monthly = marts[MONTHLY_METRICS]
+    marts[MONTHLY_METRICS] = in_bounded_tasks(monthly, MARKET, monthly.count())
 
     def publish(page: str) -> DataFrame:
         report, mart = PAGES[page]

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """Log events to a new ``folder``. After the block, gives the rows shuffled, written and read.
 
-    ``most_sent`` and ``most_received`` are the most rows that one task had in a shuffle.
+    ``most_sent`` and ``most_received`` are the most rows that one task had in a shuffle, and
+    ``most_written`` the most that one stored.
     """
     folder.mkdir()
     jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
@@ -42,5 +43,7 @@ def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             totals["most_received"] = max(totals["most_received"], received)
             totals["tasks"] += 1
             totals["shuffled"] += sent
-            totals["written"] += metrics["Output Metrics"]["Records Written"]
+            written = metrics["Output Metrics"]["Records Written"]
+            totals["most_written"] = max(totals["most_written"], written)
+            totals["written"] += written
             totals["read"] += metrics["Input Metrics"]["Records Read"]

@@ -6,6 +6,7 @@ from marketpanel.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, TASK_
 from marketpanel.plans import ingest, queries
 from marketpanel.schemas import DATE, RAW_CPI, RAW_RENT, RENT_UPDATES, UPDATE_ORDER
 from marketpanel.sources.feeds import FEEDS
+from marketpanel.storage.loading import upsert
 from marketpanel.storage.warehouse import Warehouse
 from marketpanel.streaming.payloads import load_landed
 from marketpanel.streaming.runner import LISTING_TASKS_SETTING
@@ -119,3 +120,43 @@ def test_a_large_load_returns_the_table_as_it_was_written(spark, warehouse, tmp_
     assert totals["shuffled"] == 0
     assert rows.column_names == list(RAW_RENT.columns)
     assert tuples(loaded.groupBy("value").count()) == MERGED
+
+
+def test_codes_too_many_to_broadcast_take_one_shuffle_in_small_tasks(spark, warehouse, tmp_path):
+    with (
+        setting(spark, BROADCAST_SETTING, len(ZIPS) - 1),
+        task_totals(spark, tmp_path / "events") as totals,
+    ):
+        ingested = ingest.ingest_feed(warehouse, FEEDS["rent"])
+    assert totals["most_received"] < len(BATCH) / 3
+    assert totals["shuffled"] < 1.5 * len(BATCH)
+    ingest.load_feed(warehouse, FEEDS["rent"], ingested)
+    assert tuples(warehouse.read(RAW_RENT).groupBy("value").count()) == MERGED
+
+
+@pytest.mark.parametrize("broadcast_rows, hot_rows", [(0, 100), (2, 100), (2, 1), (100, 100)])
+def test_a_region_under_two_zips_keeps_its_last_rent(spark, tmp_path, broadcast_rows, hot_rows):
+    # This file is made up for the test.
+    body = "RegionID,RegionName,2020-01-01\nr1,A,1\nr1,B,2\nr2,C,3\nr2,C,4\nr3,D,5"
+    listed = [(1, "A"), (1, "B"), (1, "C"), (1, "C"), (2, "A")]
+    folder = write_folder(
+        tmp_path,
+        markets=[{"market_id": market, "market_name": "Alder"} for market in (1, 1, 2)],
+        market_codes=[{"market_id": m, "feed": "rent", "code": code} for m, code in listed],
+        rent_files=[{"file_id": 1, "file_name": "a.csv", "landed_at": moment(), "body": body}],
+    )
+    with (
+        setting(spark, BROADCAST_SETTING, broadcast_rows),
+        setting(spark, HOT_KEY_SETTING, hot_rows),
+    ):
+        rents = tuples(queries.load_rent(spark, folder), "market_id", "region_id", "value")
+    assert rents == [(1, "r1", 2.0), (1, "r2", 4.0), (2, "r1", 1.0)]
+
+
+def test_series_that_a_large_batch_lacks_are_sorted_in_small_tasks(spark, warehouse, tmp_path):
+    batch = warehouse.read(RENT_UPDATES).where(f"region_id < '{ZIPS[60]}'")
+    with task_totals(spark, tmp_path / "events") as totals:
+        merge = upsert(warehouse, RAW_RENT, batch, UPDATE_ORDER)
+    assert totals["most_written"] < len(STORED) / 3
+    actions = tuples(merge.actions.groupBy("action").count())
+    assert actions == [("inserted", 600), ("kept", 7400), ("updated", 600)]

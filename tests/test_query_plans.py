@@ -130,3 +130,18 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, plan):
         joined = rows.join(splittable(lookup), "key").agg(F.sum(F.col("id") * F.col("count")))
         joined.collect()
         assert "skew=true" in plan(joined)
+
+
+@pytest.mark.parametrize(
+    "name", ["fill_zip_rent_gaps", "zip_rent_growth", "smoothed_rent_forecast"]
+)
+def test_zip_rents_take_one_sort_and_no_hash_table(spark, awkward_dir, plan, name):
+    text = plan(QUERIES[name](spark, awkward_dir))
+    assert re.findall(r"\b(?:Sort|HashAggregate)\b", text) == ["Sort"]
+
+
+@pytest.mark.parametrize("name", ["rent_distribution", "monthly_median"])
+def test_zips_are_counted_without_a_hash_entry_for_each(spark, awkward_dir, plan, name):
+    text = plan(QUERIES[name](spark, awkward_dir))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", text)
+    assert {re.sub(r"#\w+", "", keys) for keys in groupings} == {"market_id, observation_date"}

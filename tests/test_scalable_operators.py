@@ -182,3 +182,13 @@ def test_substring_join_finds_exactly_the_contained_needles(spark):
     )
     expected = [(text, needle) for text in texts for needle in needles if needle and needle in text]
     assert tuples(pairs, "text", "needle") == sorted(expected)
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 3, 100], indirect=True)
+def test_distinct_counts_leave_out_nulls_and_repeats(spark, hot_key_rows):
+    labels = {1: ["b", None, "a", "b", ""], 2: [None, None], None: ["a", "a"]}
+    rows = [(key, label, 1.0) for key, listed in labels.items() for label in listed]
+    labelled = frame(spark, "key bigint, label string, x double", rows)
+    middle = [median("x").alias("middle")]
+    counted = aggregate_ranked(labelled, ["key"], "x", middle, [], distinct={"labels": "label"})
+    assert tuples(counted) == [(None, 1, 1.0), (1, 3, 1.0), (2, 0, 1.0)]
