@@ -22,6 +22,12 @@ DEFAULT_BROADCAST_ROWS = 400_000
 TASK_ROWS_SETTING = "spark.marketpanel.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
 
+# Up to this many partitions a task streams its rows into a shuffle; beyond, it buffers them all.
+STREAMED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+DEFAULT_STREAMED_PARTITIONS = 200
+# To stay within that number, a task may get this many times its usual rows.
+MAX_STRETCH = 4
+
 
 def _limit(df: DataFrame, setting: str, default: int) -> int:
     return int(df.sparkSession.conf.get(setting, str(default)))
@@ -112,11 +118,16 @@ def partition_by_rows(df: DataFrame, keys: Sequence[str], rows: int) -> DataFram
 
     Spark goes by compressed bytes and never exceeds the session's number of partitions, so its
     tasks grow with the table. Here their number grows instead, in whole waves of the cores.
+    One task can scan tens of millions of rows, so the number pauses where scans would start to
+    buffer them, until the receiving tasks have grown to ``MAX_STRETCH`` times their size.
     """
     if fits_task(df, rows):
         return df.repartition(*keys)
     cores = df.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(rows / _limit(df, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS) / cores)
+    streamed = _limit(df, STREAMED_PARTITIONS_SETTING, DEFAULT_STREAMED_PARTITIONS) // cores
+    if streamed < waves <= MAX_STRETCH * streamed:
+        waves = streamed
     return df.repartition(waves * cores, *keys)
 
 

@@ -16,7 +16,8 @@ def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """Log events to a new ``folder``. After the block, gives the rows shuffled, written and read.
 
     ``most_sent`` and ``most_received`` are the most rows that one task had in a shuffle, and
-    ``most_written`` the most that one stored.
+    ``most_written`` the most that one stored. ``scan_memory`` is the most bytes that a task held
+    while it sent rows from files straight to a shuffle.
     """
     folder.mkdir()
     jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
@@ -46,4 +47,7 @@ def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             written = metrics["Output Metrics"]["Records Written"]
             totals["most_written"] = max(totals["most_written"], written)
             totals["written"] += written
-            totals["read"] += metrics["Input Metrics"]["Records Read"]
+            read = metrics["Input Metrics"]["Records Read"]
+            totals["read"] += read
+            if sent == read > 1:
+                totals["scan_memory"] = max(totals["scan_memory"], metrics["Peak Execution Memory"])
