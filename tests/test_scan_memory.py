@@ -12,6 +12,7 @@ from tests.support.tables import month, setting, write_folder
 QUERIES = all_queries()
 BY_SERIES = [
     "fill_zip_rent_gaps",
+    "zip_rent_growth",
 ]
 RENTS = [
     {"market_id": 1, "region_id": f"r{region}", DATE: month(offset), "value": 9.0 + region + offset}
