@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import join_null_safe, join_skewed
 from marketpanel.operators.reshape import stack
-from marketpanel.operators.skew import split_groups
+from marketpanel.operators.skew import PORTION, split_groups, split_nested_groups
 from marketpanel.storage.scratch import materialize
 
 
@@ -132,7 +132,7 @@ def aggregate_ranked(
     whose distinct values are counted. They follow ``plain``, in which ``count_distinct`` would
     keep all the aggregates once for every distinct value.
     """
-    usual, hot = split_groups(df, keys, sized_by)
+    usual, hot = split_nested_groups(df, keys, sized_by)
     return aggregate_split(usual, hot, keys, value, ranked, plain, distinct)
 
 
@@ -148,11 +148,12 @@ def aggregate_split(
     """:func:`aggregate_ranked` for rows whose hot groups have been split off already."""
     parts, distinct = [], distinct or {}
     if usual is not None:
+        dealt = [*keys, PORTION] if PORTION in usual.columns else keys
         for name, column in distinct.items():
-            usual = usual.withColumn(name, _once_per_group(column, keys))
+            usual = usual.withColumn(name, _once_per_group(column, dealt))
         counts = (F.count_if(name).alias(name) for name in distinct)
-        groups = _rank_in_place(usual, keys, value).groupBy(*keys)
-        parts.append(groups.agg(*plain, *counts, *ranked))
+        groups = _rank_in_place(usual, dealt, value).groupBy(*dealt)
+        parts.append(groups.agg(*plain, *counts, *ranked).drop(PORTION))
     if hot is not None:
         hot = materialize(hot)
         from_tally = tally_values(hot, keys, value).groupBy(*keys).agg(*ranked)

@@ -28,6 +28,9 @@ DEFAULT_STREAMED_PARTITIONS = 200
 # To stay within that number, a task may get this many times its usual rows.
 MAX_STRETCH = 4
 
+# Tells apart the groups of a first key that is too large to stay in one task.
+PORTION = "group_portion"
+
 
 def _limit(df: DataFrame, setting: str, default: int) -> int:
     return int(df.sparkSession.conf.get(setting, str(default)))
@@ -151,6 +154,32 @@ def split_groups(
     return usual, hot
 
 
+def split_nested_groups(
+    df: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """:func:`split_groups`, but groups that share their first key, like a market's months, meet.
+
+    Scattered rows compress the worse the more tasks there are, so their shuffle would grow faster
+    than the table. Only first keys that fill over a quarter of a task are scattered. The usual
+    groups then gain the column ``PORTION``; naming it among the keys spares a second shuffle.
+    """
+    sized_by = df.select(*keys) if sized_by is None else sized_by
+    rows = sized_by.count()
+    usual, hot = split_hot_keys(df, sized_by, rows)
+    if usual is None or not keys or fits_task(df, rows):
+        return usual, hot
+    too_many = _limit(df, BROADCAST_SETTING, DEFAULT_BROADCAST_ROWS) + 1
+    quarter = _limit(df, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS) // 4
+    large = _keys_above(sized_by.select(keys[0]), quarter, too_many)
+    if not len(large):
+        return partition_by_rows(usual, keys[:1], rows), hot
+    if len(large) == too_many:
+        return partition_by_rows(usual, keys, rows), hot
+    portion = F.when(F.isnotnull("listed"), F.hash(*keys))
+    marked = _match(usual, large, "left").withColumn(PORTION, portion).drop("listed")
+    return partition_by_rows(marked, [keys[0], PORTION], rows), hot
+
+
 def per_group(
     df: DataFrame,
     keys: Sequence[str],
