@@ -193,12 +193,27 @@ def per_group(
     return stack(work(part) for part in split_groups(df, keys, sized_by) if part is not None)
 
 
+def is_balanced(scan: DataFrame, weight: Column) -> bool:
+    """Whether no task of a scan reads over one and a half times a core's share of ``weight``."""
+    most = 1.5 / scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() * most < 1:
+        return False
+    tasks = scan.groupBy(F.spark_partition_id()).agg(F.sum(weight).alias("weight"))
+    largest, total = tasks.agg(F.max("weight"), F.sum("weight")).first()
+    return bool(total) and largest <= most * total
+
+
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan by ``key`` before costly per-row work, unless it fills the cluster already."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() > cores else df.repartition(cores, key)
 
 
+def balance(scan: DataFrame, key: str) -> DataFrame:
+    """:func:`use_all_cores` for bulky rows, which are counted first to spare a needless shuffle."""
+    return scan if is_balanced(scan, F.lit(1)) else use_all_cores(scan, key)
+
+
 def full_width(spark: SparkSession) -> int:
     """Enough tasks to keep the cluster busy: one per core or shuffle partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

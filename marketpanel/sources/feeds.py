@@ -32,6 +32,7 @@ from marketpanel.sources.sales_tsv import decode_sales_tsv
 from marketpanel.sources.series_json import decode_series_json
 from marketpanel.sources.survey_matrix import decode_survey_matrix
 from marketpanel.storage.scratch import materialize, store_and_measure
+from marketpanel.storage.warehouse import COMPRESSION
 
 # The SQL states of a data exception, and of an error that an expression raised on purpose.
 _DATA_STATES = ("22", "P0001")
@@ -111,8 +112,9 @@ class Feed:
 
         not_null = [name for name in (*self.table.keys, *OBSERVATION_NOT_NULL) if name in required]
         nulls = null_counts(not_null, F.expr("wanted AND fault IS NULL"))
+        store = partial(materialize, compression=COMPRESSION)
         try:
-            records, counts = store_and_measure(materialize, records, **nulls)
+            records, counts = store_and_measure(store, records, **nulls)
             refuse_nulls(counts)
         except (ContractViolation, PySparkException) as error:
             if not _lies_in_the_data(error):

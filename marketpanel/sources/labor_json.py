@@ -11,7 +11,7 @@ from marketpanel.functions.codes import classify_suffix
 from marketpanel.functions.dates import period_to_date
 from marketpanel.functions.parsing import parse_json, parse_number
 from marketpanel.operators.filters import since
-from marketpanel.operators.skew import use_all_cores
+from marketpanel.operators.skew import balance
 from marketpanel.schemas import DATE
 from marketpanel.settings import HISTORY_START
 from marketpanel.sources.decoding import citing, flag, to_observations
@@ -35,7 +35,7 @@ def decode_labor_json(deliveries: DataFrame, start: date = HISTORY_START) -> Dat
     """One record per series and period. Months are wanted, also those whose value is missing."""
     status, series = F.col("response.status"), F.col("response.Results.series")
     responses = flag(
-        use_all_cores(deliveries, "landed_id").withColumn(
+        balance(deliveries, "landed_id").withColumn(
             "response", parse_json(F.col("body"), BODY_SCHEMA)
         ),
         (F.col("response").isNull(), "the body isn't a complete labor response"),

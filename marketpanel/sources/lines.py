@@ -27,14 +27,16 @@ def gzipped_lines(files: DataFrame, delimiter: str) -> DataFrame:
     return _with_header(inflate_lines(files, delimiter), delimiter)
 
 
-def explode_lines(files: DataFrame, delimiter: str) -> DataFrame:
+def explode_lines(files: DataFrame, delimiter: str, balanced: bool = False) -> DataFrame:
     """One row per data line, with its ``position`` from 1 and its ``cells``.
 
     A file that has a fault or no data keeps one row of nulls. The lines are shuffled in blocks
-    before they are split, so that one very large file is parsed by many tasks.
+    before they are split, so that one very large file is parsed by many tasks. Files whose bytes
+    are ``balanced`` over the tasks already stay where they are.
     """
     data = F.when(F.col("fault").isNull(), F.slice("lines", 2, F.size("lines")))
     lines = files.select("*", F.posexplode_outer(data).alias("position", "line"))
     numbered = lines.withColumn("position", F.col("lines_before") + F.col("position") + 1)
-    blocks = spread(numbered, "landed_id", F.floor(F.col("position") / LINES_PER_BLOCK))
-    return blocks.withColumn("cells", split_fields(F.col("line"), delimiter))
+    if not balanced:
+        numbered = spread(numbered, "landed_id", F.floor(F.col("position") / LINES_PER_BLOCK))
+    return numbered.withColumn("cells", split_fields(F.col("line"), delimiter))

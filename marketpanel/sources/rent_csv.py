@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.delimited import unquote
 from marketpanel.functions.parsing import parse_date, parse_number
 from marketpanel.operators.filters import since
+from marketpanel.operators.skew import is_balanced
 from marketpanel.schemas import DATE
 from marketpanel.settings import HISTORY_START
 from marketpanel.sources.decoding import citing, flag, to_observations
@@ -37,8 +38,8 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _region_lines(files: DataFrame) -> DataFrame:
-    lines = explode_lines(files, ",").withColumns(
+def _region_lines(files: DataFrame, balanced: bool) -> DataFrame:
+    lines = explode_lines(files, ",", balanced).withColumns(
         {
             name: F.nullif(unquote(F.get("cells", F.col(column))), F.lit(""))
             for name, column in (("region_id", "id_column"), ("region_name", "zip_column"))
@@ -68,7 +69,8 @@ def unpivot_dates(lines: DataFrame) -> DataFrame:
 def decode_rent_csv(deliveries: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """One record per region and month with a rent. ZIPs stay text and keep leading zeros."""
     files = _with_layout(plain_lines(deliveries, ","))
-    cells = unpivot_dates(_region_lines(files)).withColumn("value", parse_number(F.col("cell")))
+    lines = _region_lines(files, is_balanced(deliveries, F.octet_length("body")))
+    cells = unpivot_dates(lines).withColumn("value", parse_number(F.col("cell")))
     reported = F.col("reported")
     checked = flag(cells, (reported & F.isnull("value"), citing("not a number", F.col("cell"))))
     return to_observations(checked, "USD", adjusted=True, wanted=reported & since(start, "month"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.codes import decode_code
 from marketpanel.functions.delimited import cell_under, unquote
 from marketpanel.functions.parsing import parse_date, parse_number
-from marketpanel.operators.skew import use_all_cores
+from marketpanel.operators.skew import is_balanced, use_all_cores
 from marketpanel.schemas import DATE
 from marketpanel.settings import HISTORY_START
 from marketpanel.sources.decoding import citing, flag, to_observations
@@ -37,7 +37,8 @@ def in_region_segment(region: str = "", property_type: str = ALL_RESIDENTIAL) ->
 
 
 def _sales_lines(deliveries: DataFrame) -> DataFrame:
-    files = gzipped_lines(use_all_cores(deliveries, "landed_id"), "\t")
+    balanced = is_balanced(deliveries, F.octet_length("content"))
+    files = gzipped_lines(deliveries if balanced else use_all_cores(deliveries, "landed_id"), "\t")
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
     readable = flag(
         files.withColumn("header", F.transform("header", F.lower)),
@@ -45,7 +46,7 @@ def _sales_lines(deliveries: DataFrame) -> DataFrame:
         (F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, ", "))),
     )
     named = {name: _cell(column) for column, name in REQUIRED_COLUMNS.items()}
-    return explode_lines(readable, "\t").withColumns(named)
+    return explode_lines(readable, "\t", balanced).withColumns(named)
 
 
 def unpivot_metrics(lines: DataFrame, kept: Column) -> DataFrame:

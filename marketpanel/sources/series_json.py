@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.parsing import parse_date, parse_json, parse_number
 from marketpanel.operators.filters import since
-from marketpanel.operators.skew import use_all_cores
+from marketpanel.operators.skew import balance
 from marketpanel.schemas import DATE
 from marketpanel.settings import HISTORY_START
 from marketpanel.sources.decoding import citing, flag, to_observations
@@ -21,7 +21,7 @@ BODY_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
 def decode_series_json(deliveries: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """One record per list element. The series is the one requested; missing values are dropped."""
     responses = flag(
-        use_all_cores(deliveries, "landed_id").withColumn(
+        balance(deliveries, "landed_id").withColumn(
             "elements", parse_json(F.col("body"), BODY_SCHEMA)["observations"]
         ),
         (F.col("request_key").isNull(), "the request names no series"),
