@@ -77,15 +77,17 @@ def market_paths(
 def _distances(changes: DataFrame, paths: DataFrame, rows: int) -> DataFrame:
     """Each rent's log ``distance`` from the path that its market would have without its ZIP."""
     own_pull = (F.col("change") - F.col("step")) / (F.col("changes") + PRIOR_ZIPS - 1)
-    path_of_others = F.col("path") - F.zeroifnull(F.sum(own_pull).over(so_far(ZIP_SERIES)))
+    path_of_others = F.col("path") - F.zeroifnull(F.sum("own_pull").over(so_far(ZIP_SERIES)))
     place = F.row_number().over(in_date_order(ZIP_SERIES))
     # The paths hold each key's number of rents, so hot keys are found without another shuffle.
     keys = paths.select(*MARKET_MONTH, F.explode(F.array_repeat(F.lit(0), F.expr("int(zips)"))))
     joined = join_skewed(changes, paths.hint("merge"), MARKET_MONTH, sized_by=keys, row_count=rows)
-    return partition_by_rows(joined, ZIP_SERIES, rows).select(
+    # Two columns stand in for four in the shuffle and the sort that follow.
+    narrowed = joined.withColumns({"own_pull": own_pull, "has_peers": F.col("zips") > 1})
+    return partition_by_rows(narrowed, ZIP_SERIES, rows).select(
         *ZIP_SERIES,
         DATE,
-        (F.col("zips") > 1).alias("has_peers"),
+        "has_peers",
         (F.log("rent") - path_of_others).alias("distance"),
         (place <= ANCHOR_RENTS).alias("is_early"),
         (place > F.count("*").over(whole_series(ZIP_SERIES)) - ANCHOR_RENTS).alias("is_late"),

@@ -3,8 +3,14 @@
 import pytest
 
 from marketpanel.catalog import all_queries
-from marketpanel.operators.skew import MAX_STRETCH, TASK_ROWS_SETTING, partition_by_rows
+from marketpanel.operators.skew import (
+    BROADCAST_SETTING,
+    MAX_STRETCH,
+    TASK_ROWS_SETTING,
+    partition_by_rows,
+)
 from marketpanel.schemas import DATE
+from marketpanel.vocabulary import SURVEY_INCOME
 from tests.support.compare import assert_same_rows
 from tests.support.events import task_totals
 from tests.support.tables import month, setting, write_folder
@@ -16,6 +22,9 @@ BY_SERIES = [
     "zip_rent_convergence",
     "smoothed_rent_forecast",
 ]
+BY_MARKET = [
+    "balanced_market_rent",
+]
 RENTS = [
     {"market_id": 1, "region_id": f"r{region}", DATE: month(offset), "value": 9.0 + region + offset}
     for region in range(100)
@@ -33,6 +42,25 @@ def test_rents_are_streamed_from_the_scan_to_the_shuffle(spark, tmp_path, name):
     assert_same_rows(QUERIES[name](spark, folder), in_many_tasks)
 
 
+@pytest.mark.parametrize("name", BY_MARKET)
+def test_market_figures_buffer_no_scan_either(spark, tmp_path, name):
+    incomes = [
+        {"market_id": 1, "variable_name": SURVEY_INCOME, DATE: month(offset), "value": 5000.0}
+        for offset in (0, 12)
+    ]
+    folder = write_folder(tmp_path, markets=[{"market_id": 1}], raw_rent=RENTS, raw_survey=incomes)
+    # A broadcast table would count as memory of the scans that read it.
+    with (
+        setting(spark, TASK_ROWS_SETTING, 10),
+        setting(spark, BROADCAST_SETTING, 0),
+        task_totals(spark, tmp_path / "events") as totals,
+    ):
+        in_many_tasks = QUERIES[name](spark, folder).toArrow()
+    assert in_many_tasks.num_rows
+    assert totals["scan_memory"] == 0
+    assert_same_rows(QUERIES[name](spark, folder), in_many_tasks)
+
+
 @pytest.mark.parametrize("rows", [1_000, 5_000, 10_000, 100_000])
 def test_receiving_tasks_stay_bounded_at_any_size(spark, rows):
     with setting(spark, TASK_ROWS_SETTING, 10):
