@@ -49,7 +49,9 @@ def test_market_figures_buffer_no_scan_either(spark, tmp_path, name):
         {"market_id": 1, "variable_name": SURVEY_INCOME, DATE: month(offset), "value": 5000.0}
         for offset in (0, 12)
     ]
-    folder = write_folder(tmp_path, markets=[{"market_id": 1}], raw_rent=RENTS, raw_survey=incomes)
+    # A lone market's sums by state would combine no rows, and so pass for a plain scan.
+    markets = [{"market_id": 1}, {"market_id": 2}]
+    folder = write_folder(tmp_path, markets=markets, raw_rent=RENTS, raw_survey=incomes)
     # A broadcast table would count as memory of the scans that read it.
     with (
         setting(spark, TASK_ROWS_SETTING, 10),
