@@ -117,7 +117,9 @@ def monthly_metrics(
     """
     if cut := calendar.uncut.months - calendar.months:
         log.warning("the marts stop %d months short of %s: raise max_months", cut, calendar.as_of)
-    rows = markets.count() * calendar.months
+    # A task holds a market's months once for the spine and once more for each of its feeds.
+    local_feeds = sum(set(keys) <= set(view.columns) for view in staged.values())
+    rows = markets.count() * calendar.months * (1 + local_feeds)
 
     def to_months(feed: str) -> DataFrame:
         view = filter_calendar(staged[feed], calendar)

@@ -97,7 +97,7 @@ def align_to_spine(
     A frame has one row per entity and date. It grows with the entities and is never broadcast; if
     it is an aggregate on those columns, the join reuses its partitioning. A frame without the
     entity columns is national: it has at most one row per day of the calendar, and is broadcast.
-    If the result has more ``rows`` than fit one task, it is put together in tasks of a bounded
+    If there are more ``rows`` to put together than fit one task, that is done in tasks of a bounded
     size, and frames that were dealt to those by entity aren't shuffled again.
     """
     keys, frames = [*entities.columns, DATE], list(frames)

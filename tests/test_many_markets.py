@@ -91,3 +91,23 @@ def test_pages_are_published_in_small_tasks_and_files(spark, folder, largest_tas
     materialize_marts(warehouse, STORED_CALENDAR)
     assert largest_task(lambda: publish_pages(warehouse, STORED_CALENDAR.years)) < MARKET_MONTHS / 2
     assert {file.suffixes[-2] for file in tmp_path.rglob("part-*.parquet")} == {".zstd"}
+
+
+def test_the_months_of_every_feed_count_towards_the_size_of_a_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    markets = [{"market_id": market} for market in range(30 * cores)]
+    rents, incomes = (
+        [row | market for row in rows if row["market_id"] == 1 for market in markets]
+        for rows in (RENTS, INCOMES)
+    )
+    folder = write_folder(tmp_path, markets=markets, raw_rent=rents, raw_survey=incomes)
+    # The calendars alone fill one task on each core.
+    task_rows = 30 * STORED_CALENDAR.months
+    with (
+        setting(spark, TASK_ROWS_SETTING, task_rows),
+        task_totals(spark, tmp_path / "events") as totals,
+    ):
+        in_small_tasks = QUERIES["burden_change_attribution"](spark, folder).toArrow()
+    assert totals["most_received"] < 2 * task_rows
+    assert in_small_tasks.num_rows == len(markets) * (MONTHS - 12)
+    assert_same_rows(QUERIES["burden_change_attribution"](spark, folder), in_small_tasks)
