@@ -50,7 +50,8 @@ def test_market_figures_buffer_no_scan_either(spark, tmp_path, name):
         for offset in (0, 12)
     ]
     # A lone market's sums by state would combine no rows, and so pass for a plain scan.
-    markets = [{"market_id": 1}, {"market_id": 2}]
+    # These two ids hash alike, so they share a task and a file however many there are.
+    markets = [{"market_id": 1}, {"market_id": 8_280_181_128}]
     folder = write_folder(tmp_path, markets=markets, raw_rent=RENTS, raw_survey=incomes)
     # A broadcast table would count as memory of the scans that read it.
     with (
